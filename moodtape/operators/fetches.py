@@ -60,10 +60,10 @@ def precedence() -> Column:
 
 
 def daily_records(records: DataFrame) -> DataFrame:
-    """The record that counts for each ``feed``, fetch and day, unrounded, with its ``payload_id``."""
+    """The record that counts for each ``feed``, fetch and day, with its ``payload_id``."""
     keys = ["feed", *FETCH_KEY, "date"]
     ranked = records.select(*keys, "value", "payload_id", precedence().alias("precedence"))
-    return keep_last(ranked, keys, ["precedence"]).drop("precedence")
+    return round_coin_prices(keep_last(ranked, keys, ["precedence"]).drop("precedence"))
 
 
 def spot_quotes(records: DataFrame) -> DataFrame:
@@ -79,18 +79,19 @@ def stock_scores(records: DataFrame) -> DataFrame:
     return first_response.withColumn("value", F.rint("value")).drop("payload_id")
 
 
-def rounded_coin_price() -> Column:
-    """A record's value with its coin feed's own rounding; other feeds' values stay as they are."""
+def round_coin_prices(records: DataFrame) -> DataFrame:
+    """Round each coin feed's values in that feed's own way. Other feeds' values stay as they are."""
     feed, value = F.col("feed"), F.col("value")
-    return (
+    rounded = (
         F.when(feed == PRIMARY_COIN_FEED, round_exact(value, COIN_DECIMALS))
         .when(feed == FALLBACK_COIN_FEED, round_scaled(value, COIN_DECIMALS))
         .otherwise(value)
     )
+    return records.withColumn("value", rounded)
 
 
 def choose_coin_source(days: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Keep each fetch's primary coin prices if there are any, else its fallback's, and round them.
+    """Keep each fetch's primary coin prices if there are any, else its fallback's.
 
     The primary exchange only counts for series that the catalog gives a symbol. The kept prices
     get the ``source`` ``coin``; rows of other feeds pass through with their feed as source.
@@ -103,7 +104,7 @@ def choose_coin_source(days: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("source", F.when(feed.isin(*COIN_FEEDS), "coin").otherwise(feed))
     )
     chosen = first_available(offered, [*FETCH_KEY, "source"], feed == FALLBACK_COIN_FEED)
-    return chosen.select(*FETCH_KEY, "date", rounded_coin_price().alias("value"), "feed", "source")
+    return chosen.select(*FETCH_KEY, "date", "value", "feed", "source")
 
 
 def current_rates(spot_records: DataFrame, bars: DataFrame, runs: DataFrame) -> DataFrame:

@@ -33,13 +33,13 @@ def crypto_sentiment_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def kline_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily coin closes from the primary exchange. Where its pages overlap, the first counts."""
     closes = fetches.daily_records(_records(spark, data_dir, "kline"))
-    return closes.select(*FETCH_KEY, "date", fetches.rounded_coin_price().alias("close_price"))
+    return closes.select(*FETCH_KEY, "date", F.col("value").alias("close_price"))
 
 
 def market_chart_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price point from the fallback coin provider, repeats included."""
-    points = _records(spark, data_dir, "market_chart")
-    price = fetches.rounded_coin_price().alias("price")
+    points = fetches.round_coin_prices(_records(spark, data_dir, "market_chart"))
+    price = F.col("value").alias("price")
     return points.select("payload_id", "position", *FETCH_KEY, "date", price)
 
 

@@ -69,7 +69,8 @@ def stream_coin_panel(
         days = offers.upsert(offered, ["is_of_day", "precedence"])
 
         chosen = fetches.choose_coin_source(offers.read(days), landed.catalog())
-        rows = coin_panel(landed.boards(), chosen.where("value IS NOT NULL"))
+        values = fetches.round_coin_prices(chosen.where("is_of_day"))
+        rows = coin_panel(landed.boards(), values)
         panel.rewrite(keep_last(rows, BOARD_DAY, ["run_id"]), days, batch_no)
 
     stream = stream_table(spark, data_dir, "raw_payloads", pace.files_per_batch)
