@@ -36,11 +36,11 @@ def run_independently(spark: SparkSession, steps: Mapping[str, Callable[[], obje
         raise StepsFailed(errors) from next(iter(errors.values()))
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write rows to the shared folder and read them back, for a result that outlives its job."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder and read them back, so that they are computed only once."""
     spark = rows.sparkSession
     folder = store_folder(spark, None)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -8,7 +8,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.operators.skew import drop_unused, fan_out
+from moodtape.sizing import drop_unused
+from moodtape.operators.skew import fan_out
 
 
 class Leg(NamedTuple):
@@ -18,17 +19,12 @@ class Leg(NamedTuple):
     source: str | None = None
 
 
-def subscriptions(boards: DataFrame, legs: Sequence[Leg]) -> DataFrame:
-    """``board_id``, ``leg`` number, ``source`` and ``series_id`` for every filled slot."""
-    each = [
-        F.struct(
-            F.lit(number).alias("leg"),
-            F.lit(leg.source).cast("string").alias("source"),
-            boards[f"{leg.slot}_id"].alias("series_id"),
-        )
-        for number, leg in enumerate(legs)
-    ]
-    return boards.select("board_id", F.inline(F.array(*each))).where("series_id IS NOT NULL")
+def subscriptions(boards: DataFrame, slots: Sequence[str]) -> DataFrame:
+    """``board_id``, ``series_id`` and ``leg``, the place among ``slots``, for every filled slot."""
+    numbered = [boards[f"{slot}_id"].alias(str(number)) for number, slot in enumerate(slots)]
+    # Spark's size estimate counts the extra rows of an unpivot, but not those of an explode.
+    filled = boards.unpivot("board_id", numbered, "leg", "series_id").where("series_id IS NOT NULL")
+    return filled.withColumn("leg", F.col("leg").cast("int"))
 
 
 def align(
@@ -46,11 +42,14 @@ def align(
     However many legs there are, this is one join and one shuffle of narrow rows. The result is
     partitioned by board, so windows over a board's days need no further shuffle.
     """
-    wanted = subscriptions(boards, list(legs.values()))
-    keys = ["series_id", "source"] if "source" in values.columns else ["series_id"]
-    values = drop_unused(values.select(*keys, *by, "value"), wanted, "series_id")
-
     leg, value = F.col("leg"), F.col("value")
+    wanted = subscriptions(boards, [slot for slot, _ in legs.values()])
+    keys = ["series_id"]
+    if "source" in values.columns:
+        keys.append("source")
+        wanted = wanted.withColumn("source", F.lit([source for _, source in legs.values()])[leg])
+    values = drop_unused(values.select(*keys, *by, value), wanted, "series_id")
+
     cells = [F.max(F.when(leg == number, value)).alias(name) for number, name in enumerate(legs)]
     wide = (
         fan_out(values, wanted, keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodtape.functions.dates import days_through
 from moodtape.operators.history import by_date, up_to_date
-from moodtape.operators.skew import as_lookup
+from moodtape.sizing import as_lookup
 
 _SATURDAY = 5
 

@@ -8,7 +8,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.functions.dates import format_date, parse_date
+from moodtape.functions.dates import parse_date
+from moodtape.functions.evaluation import computed_once
 from moodtape.functions.formatting import plain_decimal
 from moodtape.functions.text import trim
 from moodtape.sources.csv_text import column_index, header_names, split_lines
@@ -75,11 +76,7 @@ def upserted_files(files: DataFrame, incoming: DataFrame) -> DataFrame:
     side lacks is empty there. The new text has the last line of each valid date, in date order.
     Files without any such line are left alone.
     """
-    cells = {
-        name: plain_decimal(incoming[name]) if kind == "double" else incoming[name].cast("string")
-        for name, kind in incoming.drop("board_id", "date").dtypes
-    }
-    cells["date"] = format_date(incoming["date"])
+    cells = _cell_texts(incoming)
     by_name = F.map_from_arrays(F.lit(list(cells)), F.array(*cells.values()))
     targets = files.join(incoming.select("board_id", "date", by_name.alias("cells")), "board_id")
 
@@ -111,13 +108,22 @@ def upserted_files(files: DataFrame, incoming: DataFrame) -> DataFrame:
             "merged",
             F.sort_array(F.array_append(stored, entry(F.col("date"), after_all_lines, new_line))),
         )
-        .withColumn("new_text", F.explode(F.array(F.when(F.size(stored) > 0, new_text))))
+        .select("*", computed_once(new_text=F.when(F.size(stored) > 0, new_text)))
         .where(F.col("new_text") != text)
         .withColumn("file_text", F.col("new_text"))
         .select(*files.columns)
     )
 
 
+def render_files(table: DataFrame) -> DataFrame:
+    """Each board's rows of a typed table, one per date, as ``file_text`` in date order."""
+    cells = _cell_texts(table)
+    line = F.array_join(F.array(*cells.values()), ",", null_replacement="").alias("line")
+    lines = F.sort_array(F.collect_list(F.struct("date", line)))["line"]
+    text = join_lines(F.array_prepend(lines, ",".join(cells)))
+    return table.groupBy("board_id").agg(text.alias("file_text"))
+
+
 def select_cells(line: Column, indexes: Column) -> Column:
     """A CSV line made of another's trimmed cells at ``indexes``; absent cells are empty."""
     cells = F.split(line, ",")
@@ -130,5 +136,12 @@ def join_lines(lines: Column) -> Column:
     return F.concat(F.array_join(lines, "\n"), F.lit("\n"))
 
 
+def _cell_texts(table: DataFrame) -> dict[str, Column]:
+    return {
+        name: plain_decimal(F.col(name)) if kind == "double" else F.col(name).cast("string")
+        for name, kind in table.drop("board_id").dtypes
+    }
+
+
 def _column(name: Column, index: Column) -> Column:
     return F.struct(name.alias("name"), index.alias("index"))

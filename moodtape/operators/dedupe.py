@@ -35,12 +35,14 @@ def first_available(rows: DataFrame, keys: Sequence[str], preference: Column) ->
 
 
 def _keep(
-    pick: Callable[[str, Column | str], Column],
+    pick: Callable[[Column | str, Column | str], Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
 ) -> DataFrame:
-    # A struct would rule out hash aggregation, so a single ordering column is left bare.
-    ordering = order[0] if len(order) == 1 else F.struct(*order)
-    cells = [pick(name, ordering).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*cells)
+    cells = [name for name in rows.columns if name not in keys]
+    groups = rows.groupBy(*keys)
+    if len(order) == 1:
+        # Without structs, rows of plain numbers get a hash aggregate and need no sort.
+        return groups.agg(*(pick(name, order[0]).alias(name) for name in cells))
+    return groups.agg(pick(F.struct(*cells), F.struct(*order)).alias("kept")).select(*keys, "kept.*")

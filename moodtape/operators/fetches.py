@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.functions.numbers import finite
 from moodtape.functions.rounding import round_exact, round_scaled
 from moodtape.operators.dedupe import first_available, keep_last
-from moodtape.sources.feeds import FEEDS, Winner
+from moodtape.sources.feeds import Winner, feeds_won_by
 
 HISTORY_START = dt.date(2000, 1, 1)
 COIN_DECIMALS = 4
@@ -24,6 +24,7 @@ FALLBACK_COIN_FEED = "market_chart"
 COIN_FEEDS = (PRIMARY_COIN_FEED, FALLBACK_COIN_FEED)
 
 FETCH_KEY = ("series_id", "run_id")
+PRECEDENCE = ("response_rank", "time", "record_rank")
 
 
 def in_requested_range(rows: DataFrame, runs: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
@@ -46,24 +47,25 @@ def last_closes(bars: DataFrame, runs: DataFrame) -> DataFrame:
     return keep_last(closes, FETCH_KEY, ["date", "bar_id"]).select(*FETCH_KEY, "value")
 
 
-def precedence() -> Column:
-    """Orders the records of one feed, fetch and day so that the one that counts comes last."""
+def with_precedence(records: DataFrame) -> DataFrame:
+    """Add the ``PRECEDENCE`` columns, by which the record that counts for a day comes last."""
     feed, payload_id, position = F.col("feed"), F.col("payload_id"), F.col("position")
-
-    def wins_by(winner: Winner) -> Column:
-        return feed.isin([name for name, layout in FEEDS.items() if layout.winner is winner])
-
-    # Bitwise negation reverses the order of integers and, unlike a minus, can't overflow.
-    response = F.when(wins_by(Winner.LAST_LANDED), payload_id).otherwise(F.bitwise_not(payload_id))
-    place = F.when(wins_by(Winner.FIRST_LANDED), -position).otherwise(position)
-    return F.struct(response.alias("response"), F.col("time"), place.alias("place"))
+    last_response = feed.isin(feeds_won_by(Winner.LAST_LANDED))
+    first_record = feed.isin(feeds_won_by(Winner.FIRST_LANDED))
+    ranks = {
+        # Bitwise negation reverses the order of integers and, unlike a minus, can't overflow.
+        "response_rank": F.when(last_response, payload_id).otherwise(F.bitwise_not(payload_id)),
+        "record_rank": F.when(first_record, -position).otherwise(position),
+    }
+    return records.withColumns(ranks)
 
 
 def daily_records(records: DataFrame) -> DataFrame:
     """The record that counts for each ``feed``, fetch and day, with its ``payload_id``."""
-    keys = ["feed", *FETCH_KEY, "date"]
-    ranked = records.select(*keys, "value", "payload_id", precedence().alias("precedence"))
-    return round_coin_prices(keep_last(ranked, keys, ["precedence"]).drop("precedence"))
+    keys = [*FETCH_KEY, "date", "feed"]
+    winner = F.max_by(F.struct("value", "payload_id"), F.struct(*PRECEDENCE)).alias("winner")
+    days = with_precedence(records).groupBy(*keys).agg(winner).select(*keys, "winner.*")
+    return round_coin_prices(days)
 
 
 def spot_quotes(records: DataFrame) -> DataFrame:

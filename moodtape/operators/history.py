@@ -16,7 +16,7 @@ from moodtape.functions.bands import is_score
 from moodtape.functions.dates import days_through, utc_day
 from moodtape.functions.numbers import finite
 from moodtape.operators.dedupe import keep_first, keep_last
-from moodtape.operators.skew import as_lookup, drop_unused
+from moodtape.sizing import as_lookup, drop_unused
 
 SENTIMENT_KINDS = ("stock_sentiment", "crypto_sentiment")
 DAY_KEY = ("series_id", "date")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from moodtape.functions.prices import GRAMS_PER_OUNCE, premium_percent
 from moodtape.operators.align import Leg, align, stack
 
+DECIMALS = 2
+
 
 class Asset(NamedTuple):
     """The slots of an asset's two markets, and how many local units make a foreign one."""

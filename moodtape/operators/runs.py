@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodtape.functions.dates import utc_day
 from moodtape.operators.dedupe import keep_last
-from moodtape.operators.skew import as_lookup
+from moodtape.sizing import as_lookup
 
 FULL = "full"
 DAILY = "daily"

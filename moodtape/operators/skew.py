@@ -12,26 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from moodtape.sizing import fits_broadcast
+
 # Any key outside the busiest 10,000 holds less than a ten-thousandth of the rows.
 MAX_BUSY_KEYS = 10_000
 MAX_SHARDS = 4_096
 SUBSCRIBERS_PER_SHARD = 500
 ROWS_PER_SHARD = 200_000
-LOOKUP_BYTES = 64 * 2**20
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Mark a table that grows only with the calendar, such as runs or holidays, for broadcast.
-
-    Its few keys would make a shuffled join lopsided. If it is unexpectedly large, Spark chooses.
-    """
-    return F.broadcast(rows) if _estimated_bytes(rows) <= LOOKUP_BYTES else rows
 
 
 def busy_keys(rows: DataFrame, keys: Sequence[str], per_shard: int) -> DataFrame:
@@ -68,15 +55,6 @@ def fan_out(
     return rows.join(subscribers, [*keys, *salts]).drop(*salts)
 
 
-def drop_unused(rows: DataFrame, used: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose key is not in ``used``, if that takes no shuffle; otherwise keep them all.
-
-    Catalyst moves a broadcast semi-join below aggregates, so unused series leave at the scan.
-    """
-    used = used.select(key)
-    return rows.join(F.broadcast(used), key, "semi") if fits_broadcast(used) else rows
-
-
 def preceding_max(
     rows: DataFrame,
     key: str,
@@ -131,7 +109,3 @@ def _salt(
         split.join(busy, list(keys), "left").withColumn(salt, one_shard).drop("shards"),
         copied.join(busy, list(keys), "left").withColumn(salt, every_shard).drop("shards"),
     )
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

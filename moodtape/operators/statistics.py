@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,6 +40,35 @@ def correlation(x: Column, y: Column) -> Column:
     return F.when(varies(x) & varies(y), ratio)
 
 
+def with_trailing_range(days: DataFrame, width: int) -> DataFrame:
+    """Add ``low`` and ``high``: the extremes of the series in the ``width`` days ending on ``date``.
+
+    Spark works a sliding frame out anew for every row, which is slow for a wide one. Cut the
+    calendar into blocks of ``width`` days, and each frame is the head of the row's own block plus
+    the tail of the block before: two running aggregates, whatever the width.
+    """
+    value, is_tail = F.col("value"), F.col("is_tail")
+    day_number = F.unix_date("date")
+    block = Window.partitionBy("series_id", "block")
+    head = block.orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    tail = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
+    tail_value = F.when(is_tail, value)
+    return (
+        days.withColumn("is_tail", F.explode(F.lit([False, True])))
+        .withColumn("block", F.floor(day_number / width) + is_tail.cast("int"))
+        .withColumn("offset", F.pmod(day_number, width))
+        .withColumns({"low": F.min(tail_value).over(tail), "high": F.max(tail_value).over(tail)})
+        .where(~is_tail)
+        .withColumns(
+            {
+                "low": F.least("low", F.min(value).over(head)),
+                "high": F.greatest("high", F.max(value).over(head)),
+            }
+        )
+        .drop("is_tail", "block", "offset")
+    )
+
+
 def smooth_exponentially(days: DataFrame, weight: float) -> DataFrame:
     """``value`` per series and day with ``smoothed``: ``weight`` of it plus the rest of the last.
 

@@ -5,78 +5,47 @@ How fetched rows reach a stored table is the business of :mod:`moodtape.plans.co
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.functions.prices import GRAMS_PER_OUNCE, premium_percent
+from moodtape.functions.lookup import lookup
+from moodtape.functions.prices import premium_percent
 from moodtape.functions.rounding import round_exact, round_scaled
 from moodtape.operators import fetches
 from moodtape.operators.align import Leg, align
-from moodtape.operators.runs import DAILY, FULL, run_days
-from moodtape.sources.responses import valid_records
-from moodtape.sources.tables import read_table
+from moodtape.operators.premiums import ASSETS, DECIMALS, Asset
+from moodtape.operators.runs import DAILY, FULL
+from moodtape.plans.landed import Landed
 
-DECIMALS = 2
+BOARD_DAY = ["board_id", "date"]
 COINS = ("bitcoin", "ethereum", "solana", "ripple")
-COIN_PANEL_FEEDS = ("crypto_sentiment", *fetches.COIN_FEEDS)
 
 _RUN_AND_DAY = ("run_id", "date")
 _PREMIUM_CELLS = "local_price double, foreign_price double, fx_rate double, premium_percent double"
 
-
-@dataclass(frozen=True)
-class Landed:
-    """The landed data of the runs with one of ``modes`` and an id in ``(after, through]``.
-
-    A table is opened only when it is asked for, so a broken source harms only those who need it.
-    """
-
-    spark: SparkSession
-    data_dir: str
-    modes: tuple[str, ...] = (FULL, DAILY)
-    after: int | None = None
-    through: int | None = None
-
-    def of_mode(self, mode: str) -> Landed:
-        return replace(self, modes=(mode,))
-
-    def boards(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "boards")
-
-    def catalog(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "series_catalog")
-
-    def runs(self) -> DataFrame:
-        return run_days(self._in_range("collection_runs").where(F.col("run_mode").isin(*self.modes)))
-
-    def bars(self) -> DataFrame:
-        return self._in_range("market_bars")
-
-    def records(self, *feeds: str) -> DataFrame:
-        return valid_records(self._in_range("raw_payloads").join(self.runs(), "run_id", "semi"), feeds)
-
-    def _in_range(self, name: str) -> DataFrame:
-        """Plain bounds on ``run_id`` reach the scan, so a daily run skips the files of earlier ones."""
-        rows = read_table(self.spark, self.data_dir, name)
-        if self.after is not None:
-            rows = rows.where(F.col("run_id") > self.after)
-        if self.through is not None:
-            rows = rows.where(F.col("run_id") <= self.through)
-        return rows
+# The leg of a premium that each feed supplies, in full runs and in daily runs.
+_COIN_HISTORY = {"local_candle": "local_price", "kline": "foreign_price"}
+_COIN_QUOTES = {"local_ticker": "local_price", "foreign_ticker": "foreign_price"}
+_GOLD_HISTORY = {"gold_daily": "local_price", "fx_table": "fx_rate"}
+_GOLD_QUOTES = {"gold_spot": "local_price"}
 
 
 @dataclass(frozen=True)
 class BoardTable:
-    """``fetch`` gives the ``cells`` per ``board_id``, ``run_id`` and ``date``.
+    """``fetch`` gives the ``cells`` per ``board_id``, ``run_id`` and ``date``, decoding ``feeds``.
 
-    A daily run corrects its own day and the ``overlap_days`` before it.
+    A daily run corrects its own day and the ``overlap_days`` before it. The dashboard knows the
+    table as ``file_name``.
     """
 
     name: str
+    file_name: str
     cells: str
+    feeds: tuple[str, ...]
     fetch: Callable[[Landed], DataFrame]
     overlap_days: int = 0
 
@@ -94,123 +63,145 @@ def coin_panel(boards: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _fetch_coins(landed: Landed) -> DataFrame:
-    days = fetches.daily_records(landed.records(*COIN_PANEL_FEEDS))
-    return coin_panel(landed.boards(), fetches.choose_coin_source(days, landed.catalog()))
+    days = fetches.daily_records(landed.records(*COIN.feeds))
+    return coin_panel(landed.boards, fetches.choose_coin_source(days, landed.catalog))
 
 
 def _fetch_stocks(landed: Landed) -> DataFrame:
-    values = _sources(
-        fetches.stock_scores(landed.records("stock_sentiment")),
-        bars=fetches.market_closes(landed.bars(), landed.runs()),
-    )
+    closes = _offer(fetches.market_closes(landed.bars, landed.runs), "bars")
+    scores = _offer(fetches.stock_scores(landed.records(*STOCK.feeds)), "scores")
     legs = {
         "nasdaq": Leg("nasdaq", "bars"),
         "sp500": Leg("sp500", "bars"),
-        "sentiment": Leg("sentiment", "stock_sentiment"),
+        "sentiment": Leg("sentiment", "scores"),
     }
-    panel = align(landed.boards(), values, legs, _RUN_AND_DAY)
+    panel = align(landed.boards, closes.union(scores), legs, _RUN_AND_DAY)
     return panel.withColumn("sentiment", F.col("sentiment").cast("int"))
 
 
 def _fetch_volatility(landed: Landed) -> DataFrame:
-    closes = fetches.market_closes(landed.bars(), landed.runs(), skip_missing=True)
+    closes = fetches.market_closes(landed.bars, landed.runs, skip_missing=True)
     rounded = closes.withColumn("value", round_scaled(F.col("value"), DECIMALS))
-    return align(landed.boards(), rounded, {"close_price": Leg("vix")}, _RUN_AND_DAY)
-
-
-def _coin_premium_history(landed: Landed) -> DataFrame:
-    legs = _premium_legs(Leg("local_coin", "local_candle"), Leg("bitcoin", "kline"), "bars")
-    return _premium_history(landed, landed.records("local_candle", "kline"), legs, unit=1.0)
+    return align(landed.boards, rounded, {"close_price": Leg("vix")}, _RUN_AND_DAY)
+
+
+def _fetch_coin_premium(landed: Landed) -> DataFrame:
+    offers = [
+        _decoded_legs(landed, _COIN_HISTORY, _COIN_QUOTES),
+        _offer(fetches.market_closes(landed.bars, _runs(landed, FULL)), "fx_rate"),
+    ]
+    if DAILY in landed.modes:
+        offers.append(_current_rates(landed))
+    stored = {
+        name: F.when(_is_daily(), round_exact(F.col(name), DECIMALS)).otherwise(F.col(name))
+        for name in ("foreign_price", "fx_rate")
+    }
+    return _premiums(landed, ASSETS["coin"], offers).withColumns(stored).drop("run_mode")
 
 
-def _gold_premium_history(landed: Landed) -> DataFrame:
-    legs = _premium_legs(Leg("local_gold", "gold_daily"), Leg("gold", "bars"), "fx_table")
-    return _premium_history(landed, landed.records("gold_daily", "fx_table"), legs, GRAMS_PER_OUNCE)
+def _fetch_gold_premium(landed: Landed) -> DataFrame:
+    offers = [
+        _decoded_legs(landed, _GOLD_HISTORY, _GOLD_QUOTES),
+        _offer(fetches.market_closes(landed.bars, _runs(landed, FULL)), "foreign_price"),
+    ]
+    if DAILY in landed.modes:
+        futures = fetches.last_closes(landed.bars, _runs(landed, DAILY))
+        offers += [_offer(_on_run_day(futures, landed), "foreign_price"), _current_rates(landed)]
+    return _premiums(landed, ASSETS["gold"], offers).drop("run_mode")
 
 
-def _coin_premium_snapshots(landed: Landed) -> DataFrame:
-    quotes = _sources(
-        fetches.spot_quotes(landed.records("local_ticker", "foreign_ticker")),
-        rate=fetches.current_rates(landed.records("fx_spot"), landed.bars(), landed.runs()),
-    )
-    legs = _premium_legs(Leg("local_coin", "local_ticker"), Leg("bitcoin", "foreign_ticker"), "rate")
-    stored = {name: round_exact(F.col(name), DECIMALS) for name in ("foreign_price", "fx_rate")}
-    return _premium_snapshots(landed, quotes, legs, unit=1.0).withColumns(stored)
+def _premiums(landed: Landed, asset: Asset, offers: list[DataFrame]) -> DataFrame:
+    """The premium of every day on which a run has all three legs. Nothing is carried forward.
 
-
-def _gold_premium_snapshots(landed: Landed) -> DataFrame:
-    bars, runs = landed.bars(), landed.runs()
-    quotes = _sources(
-        fetches.spot_quotes(landed.records("gold_spot")),
-        bars=fetches.last_closes(bars, runs),
-        rate=fetches.current_rates(landed.records("fx_spot"), bars, runs),
+    A full run's history keeps a day whose premium can't be computed. A daily run's snapshot is
+    skipped instead, so that it doesn't replace a good one.
+    """
+    slots = {"local_price": asset.local, "foreign_price": asset.foreign, "fx_rate": "fx"}
+    legs = {name: Leg(slot, name) for name, slot in slots.items()}
+    premium = F.col("premium_percent")
+    rounded = F.when(_is_daily(), round_exact(premium, DECIMALS)).otherwise(
+        round_scaled(premium, DECIMALS)
     )
-    legs = _premium_legs(Leg("local_gold", "gold_spot"), Leg("gold", "bars"), "rate")
-    return _premium_snapshots(landed, quotes, legs, GRAMS_PER_OUNCE)
-
-
-def _premium_history(
-    landed: Landed, records: DataFrame, legs: dict[str, Leg], unit: float
-) -> DataFrame:
-    """The premium of every day on which a run fetched all three legs. Nothing is carried."""
-    values = _sources(
-        fetches.daily_records(records), bars=fetches.market_closes(landed.bars(), landed.runs())
+    return (
+        align(landed.boards, reduce(DataFrame.union, offers), legs, _RUN_AND_DAY, how="inner")
+        .join(landed.runs, "run_id")
+        .withColumn("premium_percent", premium_percent(*map(F.col, legs), asset.unit))
+        .where(~_is_daily() | premium.isNotNull())
+        .withColumn("premium_percent", rounded)
+        .drop("run_day")
     )
-    days = align(landed.boards(), values, legs, _RUN_AND_DAY, how="inner")
-    return days.withColumn("premium_percent", round_scaled(_premium(unit), DECIMALS))
 
 
-def _premium_snapshots(
-    landed: Landed, quotes: DataFrame, legs: dict[str, Leg], unit: float
+def _decoded_legs(
+    landed: Landed, history: Mapping[str, str], quotes: Mapping[str, str]
 ) -> DataFrame:
-    """One premium per run, dated the run's day, if all three quotes are there to divide by."""
-    return (
-        align(landed.boards(), quotes, legs, ["run_id"], how="inner")
-        .where("foreign_price != 0 AND fx_rate != 0")
-        .join(landed.runs(), "run_id")
-        .select("board_id", "run_id", F.col("run_day").alias("date"), *legs)
-        .withColumn("premium_percent", _premium(unit))
-        .withColumn("premium_percent", round_exact(F.col("premium_percent"), DECIMALS))
+    """The ``history`` feeds of full runs, and the ``quotes`` of daily runs dated the run's day."""
+    leg_of = {**history, **quotes} if DAILY in landed.modes else history
+    is_quote = F.col("feed").isin(*quotes)
+    records = (
+        landed.records(*leg_of)
+        .join(landed.runs, "run_id")
+        .where(is_quote == _is_daily())
+        .withColumn("date", F.when(is_quote, F.col("run_day")).otherwise(F.col("date")))
     )
+    return _offer(fetches.daily_records(records), lookup(F.col("feed"), leg_of))
 
 
-def _by_mode(
-    full: Callable[[Landed], DataFrame], daily: Callable[[Landed], DataFrame]
-) -> Callable[[Landed], DataFrame]:
-    """A fetch that takes histories from full runs and snapshots from daily runs."""
+def _current_rates(landed: Landed) -> DataFrame:
+    rates = fetches.current_rates(landed.records("fx_spot"), landed.bars, _runs(landed, DAILY))
+    return _offer(_on_run_day(rates, landed), "fx_rate")
 
-    def fetch(landed: Landed) -> DataFrame:
-        rows = full(landed.of_mode(FULL))
-        return rows.unionByName(daily(landed.of_mode(DAILY))) if DAILY in landed.modes else rows
 
-    return fetch
+def _on_run_day(quotes: DataFrame, landed: Landed) -> DataFrame:
+    return quotes.join(_runs(landed, DAILY), "run_id").withColumnRenamed("run_day", "date")
 
 
-def _premium_legs(local: Leg, foreign: Leg, rate_source: str) -> dict[str, Leg]:
-    return {"local_price": local, "foreign_price": foreign, "fx_rate": Leg("fx", rate_source)}
+def _offer(values: DataFrame, source: Column | str) -> DataFrame:
+    return values.select(*fetches.FETCH_KEY, "date", "value", F.lit(source).alias("source"))
 
 
-def _premium(unit: float) -> Column:
-    return premium_percent(F.col("local_price"), F.col("foreign_price"), F.col("fx_rate"), unit)
+def _runs(landed: Landed, mode: str) -> DataFrame:
+    return landed.runs.where(F.col("run_mode") == mode)
 
 
-def _sources(decoded: DataFrame, **others: DataFrame) -> DataFrame:
-    """One long table whose ``source`` is the feed for decoded rows and the given name for others."""
-    values = decoded.withColumnRenamed("feed", "source")
-    for name, rows in others.items():
-        values = values.unionByName(rows.withColumn("source", F.lit(name)), allowMissingColumns=True)
-    return values
+def _is_daily() -> Column:
+    return F.col("run_mode") == DAILY
 
 
-STOCK = BoardTable("stock", "nasdaq double, sp500 double, sentiment int", _fetch_stocks)
+STOCK = BoardTable(
+    name="stock",
+    file_name="stock.csv",
+    cells="nasdaq double, sp500 double, sentiment int",
+    feeds=("stock_sentiment",),
+    fetch=_fetch_stocks,
+)
 COIN = BoardTable(
-    "coin", "crypto_sentiment int, " + ", ".join(f"{coin} double" for coin in COINS), _fetch_coins
+    name="coin",
+    file_name="coin.csv",
+    cells="crypto_sentiment int, " + ", ".join(f"{coin} double" for coin in COINS),
+    feeds=("crypto_sentiment", *fetches.COIN_FEEDS),
+    fetch=_fetch_coins,
+)
+VOLATILITY = BoardTable(
+    name="volatility",
+    file_name="vix_index.csv",
+    cells="close_price double",
+    feeds=(),
+    fetch=_fetch_volatility,
+    overlap_days=7,
 )
-VOLATILITY = BoardTable("volatility", "close_price double", _fetch_volatility, overlap_days=7)
 COIN_PREMIUM = BoardTable(
-    "coin_premium", _PREMIUM_CELLS, _by_mode(_coin_premium_history, _coin_premium_snapshots)
+    name="coin_premium",
+    file_name="coin_premium.csv",
+    cells=_PREMIUM_CELLS,
+    feeds=(*_COIN_HISTORY, *_COIN_QUOTES, "fx_spot"),
+    fetch=_fetch_coin_premium,
 )
 GOLD_PREMIUM = BoardTable(
-    "gold_premium", _PREMIUM_CELLS, _by_mode(_gold_premium_history, _gold_premium_snapshots)
+    name="gold_premium",
+    file_name="gold.csv",
+    cells=_PREMIUM_CELLS,
+    feeds=(*_GOLD_HISTORY, *_GOLD_QUOTES, "fx_spot"),
+    fetch=_fetch_gold_premium,
 )
 BOARD_TABLES = (STOCK, COIN, VOLATILITY, COIN_PREMIUM, GOLD_PREMIUM)

@@ -14,8 +14,9 @@ from moodtape.functions.numbers import parse_number
 from moodtape.operators import csv_edits
 from moodtape.operators.dedupe import keep_last
 from moodtape.operators.runs import DAILY
-from moodtape.plans.board_tables import COIN, Landed
+from moodtape.plans.board_tables import COIN
 from moodtape.plans.consolidation import COIN_FILE, report_absent
+from moodtape.plans.landed import Landed
 from moodtape.session import store_folder
 from moodtape.sinks.file_store import FileStore
 from moodtape.sources import csv_text
@@ -55,7 +56,7 @@ def drop_coin_classification(
 def coin_file_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert the latest daily run's row into each coin file, and list all files' cells."""
     store = _coin_files(spark, data_dir, store_dir)
-    run = Landed(spark, data_dir, (DAILY,)).runs().orderBy(F.desc("run_id")).first()
+    run = Landed(spark, data_dir, (DAILY,)).last_run()
     if run:
         panel = COIN.fetch(Landed(spark, data_dir, after=run.run_id - 1, through=run.run_id))
         incoming = panel.where(F.col("date") == run.run_day).drop("run_id")

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from moodtape.execution import cached, run_independently
 from moodtape.operators.runs import DAILY, FULL, net_changes
 from moodtape.plans import board_tables
-from moodtape.plans.board_tables import BOARD_TABLES, BoardTable, Landed
+from moodtape.plans.board_tables import BOARD_DAY, BOARD_TABLES, BoardTable
+from moodtape.plans.landed import Landed
 from moodtape.session import store_folder
 from moodtape.sinks.csv_export import CsvExport
 from moodtape.sinks.table import StoredTable
 from moodtape.sources.tables import read_table
 
-BOARD_DAY = ["board_id", "date"]
-
 _RUNS_APPLIED = {FULL: (FULL,), DAILY: (FULL, DAILY)}
 
 
@@ -45,18 +44,23 @@ def collect(
     if mode not in _RUNS_APPLIED:
         raise ValueError(f"mode must be {FULL!r} or {DAILY!r}, not {mode!r}")
     root = store_folder(spark, store_dir)
-    landed = Landed(spark, data_dir, _RUNS_APPLIED[mode], through=through_run)
-    last_run = landed.runs().orderBy(F.desc("run_id")).first()
     stored = {
         table.name: StoredTable(spark, f"{root}/{table.name}", table.schema, BOARD_DAY)
         for table in tables
     }
+    applied = {name: table.progress if mode == DAILY else None for name, table in stored.items()}
+    applied_by_all = None if None in applied.values() else min(applied.values())
+    landed = Landed(spark, data_dir, _RUNS_APPLIED[mode], applied_by_all, through_run)
+    last_run = landed.last_run()
+    if last_run:
+        landed = replace(landed, through=last_run.run_id)
+    if len(tables) > 1:
+        landed = landed.decoding_once(*sorted({feed for table in tables for feed in table.feeds}))
 
     def update(table: BoardTable) -> None:
-        target = stored[table.name]
-        if last_run and (mode == FULL or not target.has_applied(last_run.run_id)):
-            applied = target.progress if mode == DAILY else None
-            _apply_runs(table, target, replace(landed, after=applied, through=last_run.run_id))
+        target, after = stored[table.name], applied[table.name]
+        if last_run and (after is None or after < last_run.run_id):
+            _apply_runs(table, target, replace(landed, after=after))
         if export:
             CsvExport(spark, f"{root}/exports/{table.name}").write(target.read(), "board_id")
 
@@ -172,7 +176,7 @@ def _collect_one(
 
 def _apply_runs(table: BoardTable, target: StoredTable, landed: Landed) -> None:
     stored_boards = None if target.is_empty or DAILY not in landed.modes else target.read()
-    changes = net_changes(table.fetch(landed), landed.runs(), table.overlap_days, stored_boards)
+    changes = net_changes(table.fetch(landed), landed.runs, table.overlap_days, stored_boards)
     if target.is_empty:
         target.append(changes, landed.through)
         return

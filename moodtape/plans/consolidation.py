@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.execution import run_independently
+from moodtape.functions.evaluation import computed_once
 from moodtape.functions.lookup import lookup
 from moodtape.functions.numbers import parse_number, parse_whole_number
 from moodtape.session import store_folder
@@ -126,13 +127,14 @@ def csv_history_import(
     path = f"{store_folder(spark, store_dir)}/imported_history"
     history = StoredTable(spark, path, _IMPORT_SCHEMA, _IMPORT_KEY)
     files = read_table(spark, data_dir, "csv_files").where(F.col("file_name").isin(file_names))
-    candidates = csv_text.read_cells(files).withColumns(
-        {
-            "series": lookup(F.concat_ws(":", "file_name", "column_name"), series_at),
-            "value": parse_number(F.col("cell")),
-            "trust": lookup(F.col("folder"), FOLDER_TRUST, default=0),
-            "import_no": F.lit(history.version + 1),
-        }
+    candidates = csv_text.read_cells(files).select(
+        "*",
+        computed_once(
+            series=lookup(F.concat_ws(":", "file_name", "column_name"), series_at),
+            value=parse_number(F.col("cell")),
+        ),
+        lookup(F.col("folder"), FOLDER_TRUST, default=0).alias("trust"),
+        F.lit(history.version + 1).alias("import_no"),
     )
     history.upsert(candidates.where("series IS NOT NULL AND value IS NOT NULL"), _IMPORT_ORDER)
     return history.read().select(*_IMPORT_KEY, "value", "file_id")

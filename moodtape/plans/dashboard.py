@@ -1,4 +1,4 @@
-"""What each board's dashboard shows, read from its published CSV files: cards, charts and labels."""
+"""What each board's dashboard shows, from its published CSV files: cards, charts and labels."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from collections import defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.functions import dates
 from moodtape.functions.bands import band_color, band_label
+from moodtape.functions.evaluation import computed_once
 from moodtape.functions.formatting import display_number
 from moodtape.functions.lookup import lookup
 from moodtape.functions.numbers import leading_integer, leading_number
@@ -22,17 +23,23 @@ from moodtape.sources.tables import read_table
 
 
 class Style(NamedTuple):
+    """How a series' values are written in a tooltip."""
+
     decimals: int = 2
     prefix: str = ""
     suffix: str = ""
 
 
 class ChartSeries(NamedTuple):
+    """The file and column that hold a charted series."""
+
     file_name: str
     header: str
     style: Style = Style()
 
 
+Chart = Mapping[str, ChartSeries]
+
 STOCK_CHART = {
     "sentiment": ChartSeries("stock.csv", "sentiment", Style(decimals=0)),
     "sp500": ChartSeries("stock.csv", "sp500"),
@@ -59,47 +66,89 @@ DEFAULT_PERIOD_DAYS = 90
 WHOLE_HISTORY = "all"
 
 
-def dashboard_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each of a board's five dashboard files is missing, empty or loaded, and its rows."""
+def load_states(boards: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``state`` and ``row_count`` of each dashboard file of each board."""
     key = ["board_id", "file_name"]
-    files = _published(spark, data_dir, ALL_CHARTS)
-    lines = csv_text.read_columns(files, {}, typed_dates=False)
+    published = _published(files, ALL_CHARTS)
     counts = (
-        lines.select(*key, "line_no")
-        .unionByName(files.select(*key), allowMissingColumns=True)
+        csv_text.read_columns(published, {}, typed_dates=False)
+        .select(*key, "line_no")
+        .unionByName(published.select(*key), allowMissingColumns=True)
         .groupBy(*key)
         .agg(F.count("line_no").alias("lines"))
     )
-    expected = read_table(spark, data_dir, "boards").select(
-        "board_id", F.explode(F.lit(_file_names(ALL_CHARTS))).alias("file_name")
-    )
-    count = F.col("lines")
-    state = F.when(count.isNull(), "missing").when(count == 0, "empty").otherwise("loaded")
-    return expected.join(counts, key, "left").select(
-        *key, state.alias("state"), F.coalesce(count, F.lit(0)).alias("row_count")
+    lines = F.col("lines")
+    state = F.when(lines.isNull(), "missing").when(lines == 0, "empty").otherwise("loaded")
+    return (
+        boards.select("board_id", F.explode(F.lit(_file_names(ALL_CHARTS))).alias("file_name"))
+        .join(counts, key, "left")
+        .select(*key, state.alias("state"), F.coalesce(lines, F.lit(0)).alias("row_count"))
     )
 
 
-def sentiment_cards(spark: SparkSession, data_dir: str, korean: bool = False) -> DataFrame:
-    """Each board's stock and crypto card: the last readable score in the file, with its band."""
-    header = lookup(F.col("file_name"), {card.file_name: card.header for card in CARDS.values()})
-    market = lookup(F.col("file_name"), {card.file_name: name for name, card in CARDS.items()})
-    files = _published(spark, data_dir, CARDS).select("board_id", "file_name", "file_text")
-    score = F.col("score")
+def cards(boards: DataFrame, files: DataFrame, korean: bool = False) -> DataFrame:
+    """Each board's card per market: the last line of the file that starts with a whole score."""
+    key = ["board_id", "market"]
+    file_name, score = F.col("file_name"), F.col("score")
+    header = lookup(file_name, {card.file_name: card.header for card in CARDS.values()})
+    market = lookup(file_name, {card.file_name: name for name, card in CARDS.items()})
+    published = _published(files, CARDS).withColumn("market", market)
     scores = (
-        csv_text.read_columns(files.withColumn("market", market), {"score": header}, False)
-        .withColumn("score", leading_integer(score))
+        csv_text.read_columns(published, {"cell": header}, typed_dates=False)
+        .select(*key, "line_no", "date_text", computed_once(score=leading_integer(F.col("cell"))))
         .where(score.isNotNull())
     )
+    label = F.coalesce(band_label(score, korean), F.lit("데이터 없음" if korean else "No data"))
+    return (
+        boards.select("board_id", F.explode(F.lit(list(CARDS))).alias("market"))
+        .join(keep_last(scores, key, ["line_no"]), key, "left")
+        .select(*key, score, "date_text", label.alias("label"), band_color(score).alias("color"))
+    )
 
-    key = ["board_id", "market"]
-    expected = read_table(spark, data_dir, "boards").select(
-        "board_id", F.explode(F.lit(list(CARDS))).alias("market")
+
+def chart_points(boards: DataFrame, files: DataFrame, chart: Chart, now: Column) -> DataFrame:
+    """``date`` and ``value`` of each line of the series that a board shows, within its period.
+
+    A cell counts if it starts with a number. Hidden series are left out before any line is read.
+    """
+
+    def if_shown(name: str, series: ChartSeries) -> Column:
+        is_hidden = F.array_contains("hidden_series", name).eqNullSafe(True)
+        entry = F.struct(F.lit(series.header), F.lit(name))
+        return F.when((F.col("file_name") == series.file_name) & ~is_hidden, entry)
+
+    shown = F.map_from_entries(F.array_compact(F.array(*map(if_shown, chart, chart.values()))))
+    period, days = F.col("chart_period"), F.col("days")
+    period_days = F.when(
+        ~period.eqNullSafe(WHOLE_HISTORY), lookup(period, PERIOD_DAYS, DEFAULT_PERIOD_DAYS)
     )
-    label = F.coalesce(band_label(score, korean), F.lit("데이터 없음" if korean else "No data"))
-    return expected.join(keep_last(scores, key, ["line_no"]), key, "left").select(
-        *key, score, "date_text", label.alias("label"), band_color(score).alias("color")
+    chosen = (
+        _published(files, chart)
+        .join(boards, "board_id")
+        .select("board_id", "file_text", period_days.alias("days"), shown.alias("shown"))
     )
+    return (
+        csv_text.read_cells(chosen, F.map_keys("shown"))
+        .where(days.isNull() | dates.in_trailing_days(F.col("date"), now, days))
+        .select(
+            "board_id",
+            F.try_element_at("shown", F.col("column_name")).alias("series"),
+            "line_no",
+            "date",
+            computed_once(value=leading_number(F.col("cell"))),
+        )
+        .where("value IS NOT NULL")
+    )
+
+
+def dashboard_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of a board's five dashboard files is missing, empty or loaded, and its rows."""
+    return load_states(*_boards_and_files(spark, data_dir))
+
+
+def sentiment_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each board's stock and crypto card: the latest score, with its date, band and colour."""
+    return cards(*_boards_and_files(spark, data_dir))
 
 
 def stock_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +175,7 @@ def tooltip_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("series").isin(names), display_number(F.col("value"), *style))
         for style, names in styled.items()
     ]
-    return chart_points(spark, data_dir, ALL_CHARTS).select(
+    return _current_points(spark, data_dir, ALL_CHARTS).select(
         "board_id",
         "series",
         "line_no",
@@ -135,56 +184,24 @@ def tooltip_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chart_points(spark: SparkSession, data_dir: str, chart: Mapping[str, ChartSeries]) -> DataFrame:
-    """``date`` and ``value`` of each line of the series that a board shows, within its period.
-
-    A cell counts if it starts with a number. Periods end at the start of the latest run.
-    """
-    boards = read_table(spark, data_dir, "boards")
-    period = F.col("chart_period")
-    period_days = F.when(
-        ~period.eqNullSafe(WHOLE_HISTORY), lookup(period, PERIOD_DAYS, DEFAULT_PERIOD_DAYS)
-    )
-    choices = boards.select("board_id", "hidden_series", period_days.alias("period_days"))
-
-    def if_shown(name: str, series: ChartSeries):
-        is_hidden = F.array_contains("hidden_series", name).eqNullSafe(True)
-        entry = F.struct(F.lit(series.header), F.lit(name))
-        return F.when((F.col("file_name") == series.file_name) & ~is_hidden, entry)
+def _feed(spark: SparkSession, data_dir: str, chart: Chart) -> DataFrame:
+    epoch_ms = dates.midnight_epoch_ms(F.col("date")).alias("epoch_ms")
+    points = _current_points(spark, data_dir, chart)
+    return points.select("board_id", "series", "line_no", epoch_ms, "value")
 
-    shown = F.array_compact(F.array(*(if_shown(name, series) for name, series in chart.items())))
-    files = (
-        _published(spark, data_dir, chart)
-        .join(choices, "board_id")
-        .select("board_id", "period_days", "file_text", F.map_from_entries(shown).alias("shown"))
-    )
 
+def _current_points(spark: SparkSession, data_dir: str, chart: Chart) -> DataFrame:
     now = latest_start(read_table(spark, data_dir, "collection_runs"))
-    days = F.col("period_days")
-    return (
-        csv_text.read_cells(files, F.map_keys("shown"))
-        .where(days.isNull() | dates.in_trailing_days(F.col("date"), now, days))
-        .select(
-            "board_id",
-            F.try_element_at("shown", F.col("column_name")).alias("series"),
-            "line_no",
-            "date",
-            leading_number(F.col("cell")).alias("value"),
-        )
-        .where("value IS NOT NULL")
-    )
+    return chart_points(*_boards_and_files(spark, data_dir), chart, now)
 
 
-def _feed(spark: SparkSession, data_dir: str, chart: Mapping[str, ChartSeries]) -> DataFrame:
-    epoch_ms = dates.midnight_epoch_ms(F.col("date")).alias("epoch_ms")
-    points = chart_points(spark, data_dir, chart)
-    return points.select("board_id", "series", "line_no", epoch_ms, "value")
+def _boards_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "boards"), read_table(spark, data_dir, "csv_files")
 
 
-def _file_names(chart: Mapping[str, ChartSeries]) -> list[str]:
+def _file_names(chart: Chart) -> list[str]:
     return sorted({series.file_name for series in chart.values()})
 
 
-def _published(spark: SparkSession, data_dir: str, chart: Mapping[str, ChartSeries]) -> DataFrame:
-    files = read_table(spark, data_dir, "csv_files")
+def _published(files: DataFrame, chart: Chart) -> DataFrame:
     return csv_text.files_named(files, SITE_FOLDER, _file_names(chart))

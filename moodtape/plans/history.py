@@ -18,7 +18,7 @@ from moodtape.operators import history
 from moodtape.operators.align import Leg, align, stack
 from moodtape.operators.history import DAY_KEY
 from moodtape.operators.runs import latest_start
-from moodtape.operators.skew import as_lookup
+from moodtape.sizing import as_lookup
 from moodtape.plans.dashboard import PERIOD_DAYS, WHOLE_HISTORY
 from moodtape.session import store_folder
 from moodtape.sinks.csv_export import CsvExport

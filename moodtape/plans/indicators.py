@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtape.functions.prices import percent_change
 from moodtape.operators import history
+from moodtape.operators.statistics import with_trailing_range
 from moodtape.sources.tables import read_table
 
 
@@ -15,21 +16,21 @@ def rolling_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Windows are in calendar days and end on the row's own day, so no row sees a later one.
     """
+    value = F.col("value")
 
-    def trailing(days: int) -> WindowSpec:
-        return history.day_range(1 - days, 0, "series_id")
+    def mean(days: int) -> Column:
+        return F.avg(value).over(history.day_range(1 - days, 0, "series_id")).alias(f"mean_{days}")
 
     prices = history.price_days(
         read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "series_catalog")
     )
-    value = F.col("value")
     peak = F.max(value).over(history.day_range(Window.unboundedPreceding, 0, "series_id"))
-    return prices.select(
+    return with_trailing_range(prices.repartition("series_id"), 365).select(
         *history.DAY_KEY,
         value,
-        F.avg(value).over(trailing(30)).alias("mean_30"),
-        F.avg(value).over(trailing(90)).alias("mean_90"),
-        F.min(value).over(trailing(365)).alias("low_365"),
-        F.max(value).over(trailing(365)).alias("high_365"),
+        mean(30),
+        mean(90),
+        F.col("low").alias("low_365"),
+        F.col("high").alias("high_365"),
         percent_change(value, peak).alias("drawdown_percent"),
     )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from moodtape.functions.rounding import round_scaled
 from moodtape.operators import history, premiums
 from moodtape.operators.statistics import quantile_summary, varies
-from moodtape.plans.board_tables import DECIMALS
 from moodtape.sources.tables import read_table
 
 PLAUSIBLE_PREMIUM = 25.0
@@ -27,14 +26,14 @@ def premium_carried_fx(spark: SparkSession, data_dir: str) -> DataFrame:
             "fx": F.last("fx", ignorenulls=True).over(so_far),
         }
     )
-    rounded = round_scaled(F.col("premium_percent"), DECIMALS)
+    rounded = round_scaled(F.col("premium_percent"), premiums.DECIMALS)
     return premiums.asset_premiums(legs, ["fx_age_days"]).withColumn("premium_percent", rounded)
 
 
 def premium_daily_leaders(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """For each day, the boards whose coin premium lies furthest from zero."""
     quoted = premiums.coin_premiums(*_boards_and_prices(spark, data_dir)).withColumn(
-        "premium_percent", round_scaled(F.col("premium"), DECIMALS)
+        "premium_percent", round_scaled(F.col("premium"), premiums.DECIMALS)
     )
     # A window that only ranks lets each task keep its own best before the shuffle. Counting in
     # the same window would send all of a day's boards to one task.

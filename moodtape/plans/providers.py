@@ -38,14 +38,15 @@ def payload_quarantine(
 
 def provider_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and feed: responses, failed requests, valid records and series that got nothing."""
-    valid = F.array_size(F.filter("records", responses.is_valid))
+    reason = F.col("reason")
     per_series = (
-        responses.decode(read_table(spark, data_dir, "raw_payloads"))
+        responses.judged_records(read_table(spark, data_dir, "raw_payloads"))
         .groupBy("run_id", "feed", "series_id")
         .agg(
-            F.count("*").alias("payloads"),
-            F.count_if(~responses.succeeded()).alias("http_errors"),
-            F.sum(F.coalesce(valid, F.lit(0))).alias("valid_records"),
+            # A response has either a row at position 0 or a first record.
+            F.count_if(F.col("position") <= 1).alias("payloads"),
+            F.count_if(reason == "http_error").alias("http_errors"),
+            F.count_if(reason.isNull()).alias("valid_records"),
         )
     )
     return per_series.groupBy("run_id", "feed").agg(
@@ -65,9 +66,9 @@ def gold_backfill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     payloads = read_table(spark, data_dir, "raw_payloads")
     requests = payloads.where("feed = 'gold_daily' AND request_date IS NOT NULL")
-    settles = F.exists("records", responses.is_valid) | gold_market_closed(F.col("document"))
+    settles = responses.has_valid_record(["gold_daily"]) | gold_market_closed(F.col("document"))
     asked = (
-        responses.decode(requests, ["gold_daily"])
+        responses.with_documents(requests)
         .groupBy("series_id", F.col("request_date").alias("date"))
         .agg(F.count("*").alias("attempts"), (F.count_if(settles) > 0).alias("is_settled"))
     )

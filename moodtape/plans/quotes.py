@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from moodtape.functions.prices import percent_change, premium_percent
 from moodtape.operators import history, ticks
-from moodtape.operators.align import stack
+from moodtape.operators.align import stack, subscriptions
 from moodtape.operators.history import DAY_KEY
-from moodtape.operators.skew import drop_unused, fan_out
+from moodtape.sizing import drop_unused
+from moodtape.operators.skew import fan_out
 from moodtape.operators.statistics import quantile_summary
 from moodtape.sources.tables import read_table
 
@@ -24,11 +25,11 @@ def intraday_premium(
 
     The default age of five days lets an exchange rate last over a long weekend.
     """
-    slots = ["local_coin_id", "bitcoin_id", "fx_id"]
-    boards = read_table(spark, data_dir, "boards").select("board_id", *slots).dropna()
+    slots = ["local_coin", "bitcoin", "fx"]
+    boards = read_table(spark, data_dir, "boards")
+    boards = boards.select("board_id", *(f"{slot}_id" for slot in slots)).dropna()
     usable = ticks.usable_ticks(read_table(spark, data_dir, "ticks")).drop("date")
-    followed = boards.select(F.explode(F.array(*slots)).alias("series_id"))
-    quotes = drop_unused(usable, followed, "series_id").distinct()
+    quotes = drop_unused(usable, subscriptions(boards, slots), "series_id").distinct()
 
     local_quotes = fan_out(
         quotes.withColumnRenamed("price", "local_price"),

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -49,7 +52,7 @@ class CommitLog:
         finally:
             stream.close()
 
-    def publish(self, base: Commit, folders: list[str], progress: int | None = None) -> None:
+    def publish(self, base: Commit, folders: list[str], progress: int | None = None) -> Commit:
         """Make ``folders`` the dataset's content, in one rename, as the commit after ``base``."""
         commit = Commit(base.number + 1, folders, base.progress if progress is None else progress)
         draft = self._at(f"commits/draft-{uuid.uuid4().hex}")
@@ -60,6 +63,8 @@ class CommitLog:
             stream.close()
         if self._exists(commit.number) or not self._fs.rename(draft, self._note(commit.number)):
             raise ConcurrentWrite(f"commit {commit.number} of {self.path} already exists")
+        log.info("%s is at commit %d", self.path, commit.number)
+        return commit
 
     def new_folder(self) -> str:
         """A relative name for a data folder that no earlier write has used."""

@@ -9,22 +9,20 @@ from moodtape.operators.dedupe import keep_last
 from moodtape.sinks.table import StoredTable
 
 FILE_KEY = ["board_id", "folder", "file_name"]
-
-_SCHEMA = (
-    "board_id bigint, folder string, file_name string, file_text string, "
-    "revision bigint, written_by string"
-)
+FILE_SCHEMA = "board_id bigint, folder string, file_name string, file_text string"
 
 
 class FileStore:
     """One row per revision of a file, so that an edit writes only the files it changes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, _SCHEMA, FILE_KEY, period=None)
+        schema = f"{FILE_SCHEMA}, revision bigint, written_by string"
+        self._table = StoredTable(spark, path, schema, FILE_KEY, period=None)
 
     def read(self) -> DataFrame:
         """The newest revision of each file. ``written_by`` names the job, or is null if unedited."""
-        return keep_last(self._table.read(), FILE_KEY, ["revision"])
+        revisions = self._table.read()
+        return keep_last(revisions, FILE_KEY, ["revision"]) if self._table.version > 1 else revisions
 
     def add_missing(self, files: DataFrame) -> None:
         """Copy in the files that the store lacks. Stored files keep their edits."""

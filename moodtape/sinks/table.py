@@ -135,8 +135,7 @@ class StoredTable:
 
     def _publish(self, folders: list[str], progress: int | None) -> None:
         if folders != self._commit.folders or progress not in (None, self.progress):
-            self._log.publish(self._commit, folders, progress)
-            self._commit = self._log.latest()
+            self._commit = self._log.publish(self._commit, folders, progress)
 
 
 def _period_of(folder: str) -> int:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.functions.dates import parse_date
+from moodtape.functions.evaluation import computed_once
 from moodtape.functions.text import trim
 
 DATA_FOLDER = "data"
@@ -128,8 +129,7 @@ def _dated_lines(files: DataFrame, layout: Column, typed_dates: bool) -> DataFra
         .select("*", F.posexplode(split_lines(text)).alias("line_no", "line"))
         .where("line_no > 0")
         .withColumn("cells", F.split("line", ","))
-        # Filters can't pass a generator, so each date is parsed once, however many of them use it.
-        .withColumn(name, F.explode(F.array(date)))
+        .select("*", computed_once(**{name: date}))
         .where(F.col(name).isNotNull())
         .drop("file_text", "header", "date_index", "line")
     )

@@ -9,12 +9,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodtape.functions import dates, html, numbers
+from moodtape.functions import dates, html
 from moodtape.functions.json import is_complete, json_path
+from moodtape.functions.numbers import (
+    first_number_text,
+    parse_localized_number,
+    parse_number,
+    parse_whole_number,
+)
 
 # Landmarks in the providers' pages: a row heading, a currency sign and two CSS classes.
 SPOT_RATE_HEADING = "기준 원달러 환율"
@@ -24,6 +31,8 @@ RATE_TABLE_CLASS = "tbl_exchange"
 
 SCORE_LIMIT = 1e9
 
+Reader = Callable[[Column], Column]
+
 
 class Winner(Enum):
     """Which record counts when a run fetched several for one series and day."""
@@ -35,134 +44,104 @@ class Winner(Enum):
 
 @dataclass(frozen=True)
 class Feed:
-    """``records`` turns a parsed JSON document, or a page's HTML, into an array of records.
+    """``records`` finds an array of records, good and bad, in a JSON document or a page's HTML.
 
-    A record is a struct of ``date``, ``value`` and ``time``. Bad records keep their place in the
-    array, with a null date or value.
+    A record is two texts, ``time`` and ``value``, which ``read_date`` and ``read_value`` parse.
     """
 
-    records: Callable[[Column], Column]
+    records: Reader
+    read_date: Reader
+    read_value: Reader = parse_number
     is_json: bool = True
     winner: Winner = Winner.LAST_LANDED
 
 
-def _record(date: Column, value: Column, time: Column | None = None) -> Column:
-    time = F.lit(0.0) if time is None else time
-    return F.struct(date.alias("date"), value.cast("double").alias("value"), time.alias("time"))
-
-
-def _quote(value: Column) -> Column:
-    """A spot quote carries no date of its own and belongs to the day it was fetched."""
-    return F.array(_record(dates.utc_day(F.col("fetched_at")), value))
-
-
-def _listed(
-    document: Column, path: str, when: str, what: str, read: Callable[[Column, Column], Column]
-) -> Column:
-    """Apply ``read`` to the texts at ``when`` and ``what`` in each item of the list at ``path``."""
-    texts = F.transform(
-        json_path(document, path, "array<variant>"),
-        lambda item: F.array(*(F.try_variant_get(item, field, "string") for field in (when, what))),
-    )
-    return F.transform(texts, lambda pair: read(pair[0], pair[1]))
-
-
-def _priced_at_millis(time: Column, price: Column) -> Column:
-    return _record(dates.parse_epoch_day(time, dates.MILLIS_PER_DAY), numbers.parse_number(price))
-
-
-def _stock_sentiment(document: Column) -> Column:
-    def point(time: Column, score: Column) -> Column:
-        return _record(
-            dates.parse_epoch_day(time, dates.MILLIS_PER_DAY),
-            numbers.parse_number(score, -SCORE_LIMIT, SCORE_LIMIT),
-            time.try_cast("double"),
-        )
-
-    return _listed(document, "$.sentiment_historical.data", "$.x", "$.y", point)
-
-
-def _crypto_sentiment(document: Column) -> Column:
-    def point(time: Column, score: Column) -> Column:
-        day = dates.parse_epoch_day(time, dates.SECONDS_PER_DAY)
-        return _record(day, numbers.parse_whole_number(score))
-
-    return _listed(document, "$.data", "$.timestamp", "$.value", point)
-
-
-def _kline(document: Column) -> Column:
-    return _listed(document, "$", "$[0]", "$[4]", _priced_at_millis)
+def gold_market_closed(document: Column) -> Column:
+    """Whether a ``gold_daily`` response is the empty list that the exchange sends when closed."""
+    prices = json_path(document, "$.result.output", "array<variant>")
+    return is_complete(document) & F.array_size(prices).eqNullSafe(0)
 
 
-def _market_chart(document: Column) -> Column:
-    return _listed(document, "$.prices", "$[0]", "$[1]", _priced_at_millis)
+def _record(time: Column, value: Column) -> Column:
+    return F.struct(time.alias("time"), value.alias("value"))
 
 
-def _local_candle(document: Column) -> Column:
-    def candle(time: Column, price: Column) -> Column:
-        return _record(dates.parse_date(time), numbers.parse_number(price))
+def _only(value: Column) -> Column:
+    return F.array(_record(F.lit(None).cast("string"), value))
 
-    return _listed(document, "$", "$.candle_date_time_utc", "$.trade_price", candle)
 
+def _json_value(path: str) -> Reader:
+    return lambda document: _only(json_path(document, path))
 
-def _gold_daily(document: Column) -> Column:
-    price = numbers.parse_localized_number(json_path(document, "$.result.output[0].end_pr"))
-    return F.array(_record(F.col("request_date"), price))
 
+def _json_list(path: str, time: str, value: str) -> Reader:
+    def record(item: Column) -> Column:
+        return _record(*(F.try_variant_get(item, field, "string") for field in (time, value)))
 
-def gold_market_closed(document: Column) -> Column:
-    """Whether a ``gold_daily`` response is the empty list that the exchange sends when closed."""
-    prices = json_path(document, "$.result.output", "array<variant>")
-    return is_complete(document) & F.array_size(prices).eqNullSafe(0)
+    return lambda document: F.transform(json_path(document, path, "array<variant>"), record)
 
 
-def _local_ticker(document: Column) -> Column:
-    return _quote(numbers.parse_number(json_path(document, "$[0].trade_price")))
+def _rate_table(page: Column) -> Column:
+    table = html.first_element(page, "table", RATE_TABLE_CLASS)
+    rows = F.transform(html.elements(table, "tr"), lambda row: html.elements(row, "td"))
+    return F.transform(
+        F.filter(rows, lambda cells: F.size(cells) > 0),
+        lambda cells: _record(*(html.element_text(F.get(cells, index)) for index in (0, 1))),
+    )
 
 
-def _foreign_ticker(document: Column) -> Column:
-    return _quote(numbers.parse_number(json_path(document, "$.price")))
+def _spot_rate(page: Column) -> Column:
+    text = html.element_text(html.labelled_cell(page, SPOT_RATE_HEADING))
+    return _only(F.replace(text, F.lit(CURRENCY_SIGN)))
 
 
-def _fx_table(page: Column) -> Column:
-    def cell_texts(row: Column) -> Column:
-        return F.transform(html.elements(row, "td"), html.element_text)
+def _gold_price(page: Column) -> Column:
+    text = html.element_text(html.first_element(page, "p", GOLD_PRICE_CLASS))
+    return _only(first_number_text(text))
 
-    def rate(cells: Column) -> Column:
-        day = dates.parse_dotted_date(F.get(cells, 0))
-        return _record(day, numbers.parse_localized_number(F.get(cells, 1)))
 
-    table = html.first_element(page, "table", RATE_TABLE_CLASS)
-    rows = F.transform(html.elements(table, "tr"), cell_texts)
-    return F.transform(F.filter(rows, lambda cells: F.size(cells) > 0), rate)
+def _epoch_millis(time: Column) -> Column:
+    return dates.parse_epoch_day(time, dates.MILLIS_PER_DAY)
 
 
-def _scraped_quote(text: Column, ignored: str) -> Column:
-    # Going through an array searches the page once, however often the parser reads the text.
-    values = F.transform(F.array(text), lambda item: numbers.parse_localized_number(item, ignored))
-    return _quote(values[0])
+def _epoch_seconds(time: Column) -> Column:
+    return dates.parse_epoch_day(time, dates.SECONDS_PER_DAY)
 
 
-def _fx_spot(page: Column) -> Column:
-    text = html.element_text(html.labelled_cell(page, SPOT_RATE_HEADING))
-    return _scraped_quote(text, "," + CURRENCY_SIGN)
+def _day_requested(_: Column) -> Column:
+    return F.col("request_date")
 
 
-def _gold_spot(page: Column) -> Column:
-    text = html.element_text(html.first_element(page, "p", GOLD_PRICE_CLASS))
-    return _scraped_quote(numbers.first_number_text(text), ",")
+def _day_fetched(_: Column) -> Column:
+    return dates.utc_day(F.col("fetched_at"))
 
 
 FEEDS = {
-    "stock_sentiment": Feed(_stock_sentiment, winner=Winner.LATEST_OF_FIRST_RESPONSE),
-    "crypto_sentiment": Feed(_crypto_sentiment),
-    "kline": Feed(_kline, winner=Winner.FIRST_LANDED),
-    "market_chart": Feed(_market_chart),
-    "local_candle": Feed(_local_candle),
-    "gold_daily": Feed(_gold_daily),
-    "local_ticker": Feed(_local_ticker),
-    "foreign_ticker": Feed(_foreign_ticker),
-    "fx_table": Feed(_fx_table, is_json=False),
-    "fx_spot": Feed(_fx_spot, is_json=False),
-    "gold_spot": Feed(_gold_spot, is_json=False),
+    "stock_sentiment": Feed(
+        _json_list("$.sentiment_historical.data", "$.x", "$.y"),
+        _epoch_millis,
+        partial(parse_number, low=-SCORE_LIMIT, high=SCORE_LIMIT),
+        winner=Winner.LATEST_OF_FIRST_RESPONSE,
+    ),
+    "crypto_sentiment": Feed(
+        _json_list("$.data", "$.timestamp", "$.value"), _epoch_seconds, parse_whole_number
+    ),
+    "kline": Feed(_json_list("$", "$[0]", "$[4]"), _epoch_millis, winner=Winner.FIRST_LANDED),
+    "market_chart": Feed(_json_list("$.prices", "$[0]", "$[1]"), _epoch_millis),
+    "local_candle": Feed(
+        _json_list("$", "$.candle_date_time_utc", "$.trade_price"), dates.parse_date
+    ),
+    "gold_daily": Feed(
+        _json_value("$.result.output[0].end_pr"), _day_requested, parse_localized_number
+    ),
+    "local_ticker": Feed(_json_value("$[0].trade_price"), _day_fetched),
+    "foreign_ticker": Feed(_json_value("$.price"), _day_fetched),
+    "fx_table": Feed(_rate_table, dates.parse_dotted_date, parse_localized_number, is_json=False),
+    "fx_spot": Feed(_spot_rate, _day_fetched, parse_localized_number, is_json=False),
+    "gold_spot": Feed(_gold_price, _day_fetched, parse_localized_number, is_json=False),
 }
+
+
+def feeds_won_by(winner: Winner) -> list[str]:
+    """The names of the feeds whose repeats are settled that way."""
+    return [name for name, feed in FEEDS.items() if feed.winner is winner]

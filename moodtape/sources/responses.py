@@ -1,64 +1,43 @@
 """Decoding landed provider responses into typed records and rejects.
 
-Any set of feeds is decoded in one scan, where the bodies lie. No body is ever shuffled.
+Any set of feeds is decoded in one scan, and each body is parsed once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtape.functions.evaluation import computed_once
 from moodtape.functions.json import is_complete, parse_document
 from moodtape.functions.text import is_blank
-from moodtape.sources.feeds import FEEDS
+from moodtape.sources.feeds import FEEDS, Reader, Winner, feeds_won_by
 
 HTTP_OK = 200
 
 RECORD_KEY = ("payload_id", "position", "feed", "series_id", "run_id")
 
-
-def succeeded() -> Column:
-    """Whether the request got an answer with a good status. A timeout has no status."""
-    return F.col("http_status").eqNullSafe(HTTP_OK)
-
-
-def is_valid(record: Column) -> Column:
-    """Whether a decoded record has both a date and a value."""
-    return record["date"].isNotNull() & record["value"].isNotNull()
-
-
-def decode(payloads: DataFrame, feeds: Collection[str] = FEEDS) -> DataFrame:
-    """Add each response's parsed JSON ``document`` and its array of ``records``, good and bad.
-
-    ``records`` is null for failed requests, incomplete JSON and feeds other than ``feeds``.
-    """
-    feed, body, document = F.col("feed"), F.col("body"), F.col("document")
-    readable = is_complete(document)
-    by_feed = [
-        F.when((feed == name) & readable, FEEDS[name].records(document))
-        if FEEDS[name].is_json
-        else F.when((feed == name) & succeeded(), FEEDS[name].records(body))
-        for name in feeds
-    ]
-    return payloads.withColumn(
-        "document", F.when(succeeded() & _is_json_feed(), parse_document(body))
-    ).withColumn("records", F.coalesce(*by_feed))
+_RESPONSE = ("payload_id", "feed", "series_id", "run_id", "request_date", "fetched_at")
 
 
 def valid_records(payloads: DataFrame, feeds: Collection[str]) -> DataFrame:
-    """One row per valid record of the feeds, with its ``date``, ``value`` and ``time``.
+    """One row per valid record of the feeds, with its ``date`` and unrounded ``value``.
 
-    ``position`` counts a response's records from 1, bad ones included.
+    ``position`` counts a response's records from 1, bad ones included. ``time`` orders a day's
+    records in the feeds where that matters, and is null in the others.
     """
-    wanted = payloads.where(F.col("feed").isin(*feeds) & succeeded())
+    feed, record = F.col("feed"), F.col("record")
+    is_timed = feed.isin(feeds_won_by(Winner.LATEST_OF_FIRST_RESPONSE))
+    time = F.when(is_timed, record["time"].try_cast("double"))
     return (
-        decode(wanted, feeds)
-        .select("payload_id", "feed", "series_id", "run_id", _each(F.col("records")))
-        .where(is_valid(F.col("record")))
+        with_documents(payloads.where(feed.isin(*feeds) & _succeeded()))
+        .select(*_RESPONSE, _each(_records(feeds)))
         .withColumn("position", F.col("index") + 1)
-        .select(*RECORD_KEY, "record.*")
+        .select(*RECORD_KEY, computed_once(**_parsed(record, feeds), time=time))
+        .where("date IS NOT NULL AND value IS NOT NULL")
     )
 
 
@@ -67,28 +46,81 @@ def judged_records(payloads: DataFrame) -> DataFrame:
 
     A response without any valid record is rejected as a whole, in one row at position 0.
     """
-    fault = (
-        F.when(F.exists("records", is_valid), None)
-        .when(~succeeded(), "http_error")
+    records, fault = F.col("records"), F.col("fault")
+    first_fault = (
+        F.when(_any_valid(records, FEEDS), None)
+        .when(~_succeeded(), "http_error")
         .when(is_blank(F.col("body")), "blank_body")
         .when(_is_json_feed() & ~is_complete(F.col("document")), "bad_json")
         .otherwise("no_records")
     )
-    usable_records = F.when(F.col("fault").isNull(), F.col("records"))
-    reason = F.coalesce("fault", F.when(~is_valid(F.col("record")), "bad_record"))
+    is_bad = F.col("date").isNull() | F.col("value").isNull()
     return (
-        decode(payloads)
-        .withColumn("fault", fault)
-        .select("payload_id", "feed", "series_id", "run_id", "fault", _each(usable_records))
+        with_documents(payloads)
+        .withColumn("records", _records(FEEDS))
+        .withColumn("fault", first_fault)
+        .select(*_RESPONSE, fault, _each(F.when(fault.isNull(), records)))
         .withColumn("position", F.coalesce(F.col("index") + 1, F.lit(0)))
-        .select(*RECORD_KEY, "record.date", "record.value", reason.alias("reason"))
+        .select(*RECORD_KEY, fault, computed_once(**_parsed(F.col("record"), FEEDS)))
+        .withColumn("reason", F.coalesce(fault, F.when(is_bad, "bad_record")))
+        .drop("fault")
     )
 
 
+def with_documents(payloads: DataFrame) -> DataFrame:
+    """Add ``document``, the parsed body of each successful response of a JSON feed."""
+    is_readable = _succeeded() & _is_json_feed()
+    return payloads.withColumn("document", F.when(is_readable, parse_document(F.col("body"))))
+
+
+def has_valid_record(feeds: Collection[str]) -> Column:
+    """Whether a response of one of the feeds, as :func:`with_documents` gives it, yields data."""
+    return _any_valid(_records(feeds), feeds).eqNullSafe(True)
+
+
+def _succeeded() -> Column:
+    return F.col("http_status").eqNullSafe(HTTP_OK)
+
+
 def _is_json_feed() -> Column:
     return F.col("feed").isin([name for name, feed in FEEDS.items() if feed.is_json])
 
 
+def _records(feeds: Collection[str]) -> Column:
+    """A response's records as text; null for a failed request, incomplete JSON or another feed."""
+    feed, body, document = F.col("feed"), F.col("body"), F.col("document")
+    by_feed = [
+        F.when((feed == name) & is_complete(document), FEEDS[name].records(document))
+        if FEEDS[name].is_json
+        else F.when((feed == name) & _succeeded(), FEEDS[name].records(body))
+        for name in feeds
+    ]
+    return F.coalesce(*by_feed)
+
+
+def _parsed(record: Column, feeds: Collection[str]) -> dict[str, Column]:
+    date = _read(record["time"], {name: FEEDS[name].read_date for name in feeds})
+    value = _read(record["value"], {name: FEEDS[name].read_value for name in feeds})
+    return {"date": date, "value": value.cast("double")}
+
+
+def _read(text: Column, readers: Mapping[str, Reader]) -> Column:
+    """Apply the reader of each row's feed, with one branch for all feeds that share a reader."""
+    sharing = defaultdict(list)
+    for name, reader in readers.items():
+        sharing[reader].append(name)
+    feed = F.col("feed")
+    return F.coalesce(*(F.when(feed.isin(names), read(text)) for read, names in sharing.items()))
+
+
+def _any_valid(records: Column, feeds: Collection[str]) -> Column:
+    def is_valid(record: Column) -> Column:
+        parsed = _parsed(record, feeds)
+        return parsed["date"].isNotNull() & parsed["value"].isNotNull()
+
+    return F.exists(records, is_valid)
+
+
 def _each(records: Column) -> Column:
-    # An inner explode would make Catalyst add a size filter that decodes every body again.
+    # An inner explode can make Catalyst add a size filter that decodes every body again.
     return F.posexplode_outer(records).alias("index", "record")

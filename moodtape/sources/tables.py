@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtape.sizing import spread
+
 # A board shows one series in each of these slots; the boards table holds it as ``<slot>_id``.
 SLOTS = (
     "nasdaq",
@@ -51,10 +53,14 @@ SCHEMAS = {
     ),
 }
 
+# The tables whose rows hold text to be parsed, and the key by which to deal them out.
+_TEXT_TABLES = {"raw_payloads": "payload_id", "csv_files": "file_id"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a landed table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spread(rows, _TEXT_TABLES[name]) if name in _TEXT_TABLES else rows
 
 
 def stream_table(

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from moodtape.operators import fetches
 from moodtape.operators.dedupe import keep_last
 from moodtape.operators.runs import DAILY
-from moodtape.plans.board_tables import COIN, COIN_PANEL_FEEDS, Landed, coin_panel
-from moodtape.plans.collection import BOARD_DAY
+from moodtape.sizing import spread
+from moodtape.plans.board_tables import BOARD_DAY, COIN, coin_panel
+from moodtape.plans.landed import Landed
 from moodtape.session import store_folder
 from moodtape.sinks.table import StoredTable
 from moodtape.sources import responses
@@ -19,7 +20,7 @@ from moodtape.streaming.runner import CATCH_UP, Pace, run, run_batches
 _OFFER_KEY = ["feed", *fetches.FETCH_KEY]
 _OFFER_SCHEMA = (
     "feed string, series_id bigint, run_id bigint, date date, value double, is_of_day boolean, "
-    "precedence struct<response: bigint, time: double, place: int>"
+    "response_rank bigint, time double, record_rank int"
 )
 
 
@@ -53,26 +54,23 @@ def stream_coin_panel(
     root = store_folder(spark, store_dir)
     offers = StoredTable(spark, f"{root}/live_coin_offers", _OFFER_SCHEMA, _OFFER_KEY, "day")
     panel = StoredTable(spark, f"{root}/live_coin", COIN.schema, BOARD_DAY, "day")
-    landed = Landed(spark, data_dir, (DAILY,))
 
     def apply(payloads: DataFrame, batch_no: int) -> None:
-        runs = landed.runs()
-        records = responses.valid_records(payloads.join(runs, "run_id", "semi"), COIN_PANEL_FEEDS)
-        is_of_day = F.col("date") == F.col("run_day")
-        offered = records.join(runs, "run_id").select(
-            *_OFFER_KEY,
-            F.col("run_day").alias("date"),
-            F.when(is_of_day, F.col("value")).alias("value"),
-            is_of_day.alias("is_of_day"),
-            fetches.precedence().alias("precedence"),
+        landed = Landed(spark, data_dir, (DAILY,))
+        payloads = spread(payloads, "payload_id").join(landed.runs, "run_id", "semi")
+        offered = (
+            fetches.with_precedence(responses.valid_records(payloads, COIN.feeds))
+            .join(landed.runs, "run_id")
+            .withColumn("is_of_day", F.col("date") == F.col("run_day"))
+            .withColumn("date", F.col("run_day"))
         )
-        days = offers.upsert(offered, ["is_of_day", "precedence"])
+        days = offers.upsert(offered, ["is_of_day", *fetches.PRECEDENCE])
 
-        chosen = fetches.choose_coin_source(offers.read(days), landed.catalog())
+        chosen = fetches.choose_coin_source(offers.read(days), landed.catalog)
         values = fetches.round_coin_prices(chosen.where("is_of_day"))
-        rows = coin_panel(landed.boards(), values)
+        rows = coin_panel(landed.boards, values)
         panel.rewrite(keep_last(rows, BOARD_DAY, ["run_id"]), days, batch_no)
 
     stream = stream_table(spark, data_dir, "raw_payloads", pace.files_per_batch)
-    run_batches(stream.where(F.col("feed").isin(*COIN_PANEL_FEEDS)), apply, panel, pace)
+    run_batches(stream.where(F.col("feed").isin(*COIN.feeds)), apply, panel, pace)
     return panel.read()

@@ -9,7 +9,6 @@ from moodtape.execution import cached
 from moodtape.functions.rounding import round_exact
 from moodtape.operators import premiums, ticks
 from moodtape.operators.history import DAY_KEY
-from moodtape.plans.board_tables import DECIMALS
 from moodtape.session import store_folder
 from moodtape.sinks.table import StoredTable
 from moodtape.sources.tables import read_table, stream_table
@@ -69,7 +68,7 @@ def stream_daily_premium(
         days = last_quotes.upsert(quotes, ticks.TICK_ORDER)
         prices = last_quotes.read(days).withColumnRenamed("price", "value")
         legs = premiums.premium_legs(read_table(spark, data_dir, "boards"), prices)
-        rounded = round_exact(F.col("premium_percent"), DECIMALS)
+        rounded = round_exact(F.col("premium_percent"), premiums.DECIMALS)
         rows = premiums.asset_premiums(legs).withColumn("premium_percent", rounded)
         table.rewrite(rows, days, batch_no)
 
