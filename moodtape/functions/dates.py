@@ -44,11 +44,6 @@ def utc_day(instant: Column) -> Column:
     return _day_of(F.unix_seconds(instant), SECONDS_PER_DAY)
 
 
-def day_of_epoch_ms(epoch_ms: Column) -> Column:
-    """The UTC day of a count of milliseconds since 1970."""
-    return _day_of(epoch_ms, MILLIS_PER_DAY)
-
-
 def midnight_epoch_ms(day: Column) -> Column:
     """Milliseconds from 1970 to the day's UTC midnight."""
     return F.unix_date(day).cast("bigint") * MILLIS_PER_DAY

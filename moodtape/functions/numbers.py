@@ -45,9 +45,9 @@ def parse_whole_number(text: Column) -> Column:
     return F.when(is_whole, value.try_cast("int"))
 
 
-def parse_localized_number(text: Column, ignored: str = ",") -> Column:
-    """A number once the ``ignored`` characters, such as separators and currency signs, are gone."""
-    return parse_number(F.translate(text, ignored, ""))
+def parse_localized_number(text: Column) -> Column:
+    """A number that may be written with commas between its thousands."""
+    return parse_number(F.replace(text, F.lit(",")))
 
 
 def leading_number(text: Column) -> Column:

@@ -7,9 +7,10 @@ import os
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.expected import expected_sql
+from moodtape.sinks.commits import CommitLog
 from moodtape.sources.tables import SCHEMAS
 
 
@@ -20,6 +21,12 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def stored_rows(spark: SparkSession, path: str) -> list[tuple]:
+    """The committed rows of the stored table at ``path``."""
+    folders = CommitLog(spark, path).latest().folders
+    return rows(spark.read.parquet(*(f"{path}/{folder}" for folder in folders)))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")

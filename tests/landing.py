@@ -55,7 +55,10 @@ class Landing:
                 schema = pa.schema([(name, _TYPES[kind]) for name, kind in fields])
                 folder = self.folder / f"{table}.parquet"
                 folder.mkdir(parents=True, exist_ok=True)
-                pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{number}.parquet")
+                # Spark ignores the draft's name, so a running stream never sees half a file.
+                draft = folder / "_draft"
+                pq.write_table(pa.Table.from_pylist(rows, schema), draft)
+                draft.rename(folder / f"{number}.parquet")
         return str(self.folder)
 
     def add(self, table: str, **cells) -> int:
