@@ -13,6 +13,7 @@ from moodtape.operators.runs import DAILY, FULL
 from moodtape.plans.board_tables import BOARD_TABLES
 from moodtape.plans.collection import collect
 from moodtape.session import build_session
+from moodtape.sinks.commits import CommitLog
 from moodtape.sources.csv_text import read_csv_tree
 from moodtape.streaming.runner import Pace
 
@@ -60,6 +61,10 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("root", help="folder laid out as <board_id>/<folder>/<name>.csv")
     land.add_argument("data_dir", help=_DATA_HELP)
 
+    unused = commands.add_parser("superseded", help="list the folders that a dataset has outgrown")
+    unused.set_defaults(command=_superseded)
+    unused.add_argument("dataset", help="path of a stored table or an export")
+
     commands.add_parser("list", help="describe all jobs").set_defaults(command=_list)
     return parser
 
@@ -92,6 +97,11 @@ def _land_csv(options: argparse.Namespace) -> None:
     files.write.parquet(f"{options.data_dir}/csv_files.parquet")
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    for folder in CommitLog(build_session(), options.dataset).superseded():
+        print(folder)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in sorted(all_jobs().items()):
         print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")

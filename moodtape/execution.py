@@ -27,7 +27,8 @@ def run_independently(spark: SparkSession, steps: Mapping[str, Callable[[], obje
     """Submit the steps side by side, so that they share the cluster and none can stop another."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
+            name: pool.submit(inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
         }
     errors = {name: error for name, step in running.items() if (error := step.exception())}
     for name, error in errors.items():

@@ -46,7 +46,7 @@ def whole_score(value: Column) -> Column:
 
 
 def band_label(score: Column, korean: bool = False) -> Column:
-    """The name of the score's band. Fractions are cut off, and the end bands have no outer limit."""
+    """The name of the score's band. Fractions are cut off, and the end bands are open-ended."""
     return _by_band(score, [band.korean_label if korean else band.label for band in BANDS])
 
 

@@ -24,7 +24,7 @@ def element_text(html: Column) -> Column:
 
 
 def first_element(html: Column, tag: str, css_class: str | None = None) -> Column:
-    """The content of the first such element, or an empty string. A class matches as a whole word."""
+    """The content of the first such element, or an empty string. Classes match as whole words."""
     return F.regexp_extract(html, _element(tag, css_class), 1)
 
 

@@ -20,7 +20,8 @@ def all_jobs() -> dict[str, Job]:
     for package in (plans, streaming, models):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, member in vars(import_module(found.name)).items():
-                if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
+                is_own_function = inspect.isfunction(member) and member.__module__ == found.name
+                if is_own_function and _is_job(member):
                     jobs[name] = member
     return jobs
 

@@ -53,7 +53,7 @@ def predict(coefficients: Column, features: Sequence[str]) -> Column:
 def fit(
     training: DataFrame, features: Sequence[str], target: str, untrained: Column, penalty: float
 ) -> Column:
-    """Fit one model and return its prediction, or ``untrained`` if there is nothing to learn from."""
+    """Fit one model and return its prediction, or ``untrained`` if there are no training rows."""
     products = cross_products(training, features, target, F.lit(True))
     if not products:
         return untrained

@@ -45,4 +45,5 @@ def _keep(
     if len(order) == 1:
         # Without structs, rows of plain numbers get a hash aggregate and need no sort.
         return groups.agg(*(pick(name, order[0]).alias(name) for name in cells))
-    return groups.agg(pick(F.struct(*cells), F.struct(*order)).alias("kept")).select(*keys, "kept.*")
+    kept = pick(F.struct(*cells), F.struct(*order))
+    return groups.agg(kept.alias("kept")).select(*keys, "kept.*")

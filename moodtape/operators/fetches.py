@@ -27,7 +27,9 @@ FETCH_KEY = ("series_id", "run_id")
 PRECEDENCE = ("response_rank", "time", "record_rank")
 
 
-def in_requested_range(rows: DataFrame, runs: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
+def in_requested_range(
+    rows: DataFrame, runs: DataFrame, start: dt.date = HISTORY_START
+) -> DataFrame:
     """The rows of known runs that are dated from ``start`` through their run's day."""
     dated = rows.join(runs, "run_id").where(F.col("date").between(F.lit(start), F.col("run_day")))
     return dated.select(*rows.columns)
@@ -82,7 +84,7 @@ def stock_scores(records: DataFrame) -> DataFrame:
 
 
 def round_coin_prices(records: DataFrame) -> DataFrame:
-    """Round each coin feed's values in that feed's own way. Other feeds' values stay as they are."""
+    """Round each coin feed's values in that feed's own way, and leave other feeds' alone."""
     feed, value = F.col("feed"), F.col("value")
     rounded = (
         F.when(feed == PRIMARY_COIN_FEED, round_exact(value, COIN_DECIMALS))
@@ -99,7 +101,7 @@ def choose_coin_source(days: DataFrame, catalog: DataFrame) -> DataFrame:
     get the ``source`` ``coin``; rows of other feeds pass through with their feed as source.
     """
     feed = F.col("feed")
-    listed = catalog.where(F.col("symbol") != "").select("series_id", F.lit(True).alias("is_listed"))
+    listed = catalog.where("symbol != ''").select("series_id", F.lit(True).alias("is_listed"))
     offered = (
         days.join(listed, "series_id", "left")
         .where((feed != PRIMARY_COIN_FEED) | F.col("is_listed"))

@@ -41,7 +41,7 @@ def correlation(x: Column, y: Column) -> Column:
 
 
 def with_trailing_range(days: DataFrame, width: int) -> DataFrame:
-    """Add ``low`` and ``high``: the extremes of the series in the ``width`` days ending on ``date``.
+    """Add ``low`` and ``high``: the series' extremes in the ``width`` days ending on ``date``.
 
     Spark works a sliding frame out anew for every row, which is slow for a wide one. Cut the
     calendar into blocks of ``width`` days, and each frame is the head of the row's own block plus

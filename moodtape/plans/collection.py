@@ -184,5 +184,6 @@ def _apply_runs(table: BoardTable, target: StoredTable, landed: Landed) -> None:
         rebuilt = changes.where("is_rebuilt").select("board_id").distinct()
         # A rebuilt board loses rows in any month; otherwise only the changed months are rewritten.
         months = target.periods_of(changes) if rebuilt.isEmpty() else None
-        kept = target.read(months).join(rebuilt, "board_id", "anti").join(changes, BOARD_DAY, "anti")
+        standing = target.read(months).join(rebuilt, "board_id", "anti")
+        kept = standing.join(changes, BOARD_DAY, "anti")
         target.rewrite(kept.unionByName(changes.drop("is_rebuilt")), months, landed.through)

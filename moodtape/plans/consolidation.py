@@ -170,7 +170,11 @@ def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _consolidate(
-    spark: SparkSession, data_dir: str, store_dir: str | None, name: str, fields: Mapping[str, Field]
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None,
+    name: str,
+    fields: Mapping[str, Field],
 ) -> DataFrame:
     root = store_folder(spark, store_dir)
     files = read_table(spark, data_dir, "csv_files")

@@ -14,7 +14,8 @@ from moodtape.sources.tables import read_table
 
 def market_close_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One close per series, run and day, from 2000 through the run's day. Missing closes stay."""
-    closes = fetches.market_closes(read_table(spark, data_dir, "market_bars"), _runs(spark, data_dir))
+    bars = read_table(spark, data_dir, "market_bars")
+    closes = fetches.market_closes(bars, _runs(spark, data_dir))
     return closes.withColumnRenamed("value", "close_price")
 
 
@@ -57,7 +58,8 @@ def gold_daily_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exchange rate in the scraped table pages, from 2000 through the run's day."""
-    rates = fetches.in_requested_range(_records(spark, data_dir, "fx_table"), _runs(spark, data_dir))
+    records = _records(spark, data_dir, "fx_table")
+    rates = fetches.in_requested_range(records, _runs(spark, data_dir))
     return rates.select("payload_id", "position", *FETCH_KEY, "date", F.col("value").alias("rate"))
 
 
@@ -74,7 +76,7 @@ def spot_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's prices per run: wholly the primary exchange's if it gave any, else the fallback's."""
+    """Each coin's prices per run: the primary exchange's if it gave any, else the fallback's."""
     days = fetches.daily_records(_records(spark, data_dir, *fetches.COIN_FEEDS))
     prices = fetches.choose_coin_source(days, read_table(spark, data_dir, "series_catalog"))
     return prices.select(*FETCH_KEY, "date", F.col("value").alias("price"), "feed")

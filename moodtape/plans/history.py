@@ -18,11 +18,11 @@ from moodtape.operators import history
 from moodtape.operators.align import Leg, align, stack
 from moodtape.operators.history import DAY_KEY
 from moodtape.operators.runs import latest_start
-from moodtape.sizing import as_lookup
 from moodtape.plans.dashboard import PERIOD_DAYS, WHOLE_HISTORY
 from moodtape.session import store_folder
 from moodtape.sinks.csv_export import CsvExport
 from moodtape.sinks.table import StoredTable
+from moodtape.sizing import as_lookup
 from moodtape.sources.tables import SLOTS, read_table
 
 HISTORY_SCHEMA = "series_id bigint, date date, value double, origin string, obs_id bigint"
@@ -65,7 +65,7 @@ def csv_series_export(
 
 
 def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day whose stored value is not the one first reported, and how late the last write came."""
+    """Each day whose stored value isn't the one first reported, and how late it was changed."""
     first, last = F.col("first_reported"), F.col("last_reported")
     return (
         history.writes(read_table(spark, data_dir, "observations"))

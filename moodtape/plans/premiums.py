@@ -17,7 +17,7 @@ MIN_PAIRS = 10
 
 
 def premium_carried_fx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coin and gold premiums that keep weekends and holidays, by carrying the last exchange rate."""
+    """Coin and gold premiums that keep weekends and holidays by carrying the exchange rate."""
     so_far = history.up_to_date("board_id")
     rate_date = F.max(F.when(F.col("fx").isNotNull(), F.col("date"))).over(so_far)
     legs = premiums.premium_legs(*_boards_and_prices(spark, data_dir)).withColumns(

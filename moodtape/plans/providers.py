@@ -1,4 +1,4 @@
-"""Watching the providers: what failed, what must be fetched again, and what was stored too early."""
+"""Watching the providers: what failed, what must be fetched again, what was stored too early."""
 
 from __future__ import annotations
 
@@ -30,7 +30,9 @@ def payload_quarantine(
     Position 0 stands for a whole response. ``payload_id`` leads back to the landed body.
     """
     path = f"{store_folder(spark, store_dir)}/payload_quarantine"
-    quarantine = StoredTable(spark, path, QUARANTINE_SCHEMA, ["payload_id", "position"], period=None)
+    quarantine = StoredTable(
+        spark, path, QUARANTINE_SCHEMA, ["payload_id", "position"], period=None
+    )
     judged = responses.judged_records(read_table(spark, data_dir, "raw_payloads"))
     quarantine.rewrite(judged.where("reason IS NOT NULL"))
     return quarantine.read()

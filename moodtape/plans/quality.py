@@ -1,4 +1,4 @@
-"""Data quality of the stored history: calendars, gaps and outliers, and a clean table to publish."""
+"""Quality of the stored history: calendars, gaps and outliers, and a clean table to publish."""
 
 from __future__ import annotations
 
@@ -99,7 +99,10 @@ def active_series_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     per_day = (
         log.where("origin = 'live' AND value IS NOT NULL")
         .groupBy(utc_day(F.col("loaded_at")).alias("loaded_on"))
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("series_id", _SKETCH_BITS).alias("series"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.hll_sketch_agg("series_id", _SKETCH_BITS).alias("series"),
+        )
     )
     is_own_day = F.col("load_date") == loaded_on
     return (

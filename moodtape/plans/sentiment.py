@@ -87,7 +87,7 @@ def band_forward_returns(
 
 
 def band_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alternating signals per market: buy on entering extreme fear, sell on reaching extreme greed."""
+    """Alternating signals per market: buy in the lowest band, then sell in the highest."""
     in_order = history.by_date("board_id", "market")
     signal, price = F.col("signal"), F.col("price")
     gain = F.when(signal == "sell", percent_change(price, F.lag(price).over(in_order)))

@@ -6,7 +6,8 @@ WITH prices AS (
     GROUP BY ALL
 )
 SELECT board_id, file_name, date,
-       CASE WHEN b.folder IS NULL THEN 'added' WHEN d.folder IS NULL THEN 'removed' ELSE 'revised' END
+       CASE WHEN b.folder IS NULL THEN 'added'
+            WHEN d.folder IS NULL THEN 'removed' ELSE 'revised' END
            AS change_type,
        b.price AS old_price, d.price AS new_price
 FROM (SELECT * FROM prices WHERE folder = 'backup') b

@@ -1,6 +1,7 @@
 -- uses: market_days, legend
 WITH outcomes AS (
-    SELECT board_id, market, d.score, (arg_min(later.price, later.date) / d.price - 1) * 100 AS change
+    SELECT board_id, market, d.score,
+           (arg_min(later.price, later.date) / d.price - 1) * 100 AS change
     FROM market_days d
     JOIN market_days later USING (board_id, market)
     WHERE later.date - d.date BETWEEN 30 AND 37

@@ -1,7 +1,8 @@
 -- uses: coin_fetches
 WITH applied AS (
     SELECT *,
-           coalesce(max(run_id) FILTER (run_mode = 'full') OVER board, min(run_id) OVER board) AS base
+           coalesce(max(run_id) FILTER (run_mode = 'full') OVER board,
+                    min(run_id) OVER board) AS base
     FROM coin_fetches
     WHERE run_mode IN ('full', 'daily')
     WINDOW board AS (PARTITION BY board_id)

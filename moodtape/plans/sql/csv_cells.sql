@@ -11,7 +11,8 @@ distinct_names AS (
     QUALIFY column_no = max(column_no) OVER (PARTITION BY file_id, column_name)
 )
 SELECT c.*, d.cell AS date_text,
-       TRY_CAST(regexp_extract(d.cell, '^(\d{4}-\d\d-\d\d)([ T]\d\d:\d\d:\d\d)?$', 1) AS DATE) AS date,
+       TRY_CAST(regexp_extract(d.cell, '^(\d{4}-\d\d-\d\d)([ T]\d\d:\d\d:\d\d)?$', 1) AS DATE)
+           AS date,
        regexp_extract(c.cell, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AS digits,
        CASE WHEN isfinite(TRY_CAST(digits AS DOUBLE)) THEN digits::DOUBLE END AS leading_number,
        CASE WHEN digits = c.cell THEN leading_number END AS number

@@ -15,4 +15,5 @@ JOIN spellings USING (file_name, column_name)
 WHERE date IS NOT NULL AND number IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY board_id, series, date
-    ORDER BY folder = 'site' DESC, folder = 'data' DESC, file_id DESC, line_no DESC, column_no DESC) = 1
+    ORDER BY folder = 'site' DESC, folder = 'data' DESC, file_id DESC, line_no DESC, column_no DESC
+) = 1

@@ -8,4 +8,5 @@ FROM (SELECT board_id,
                  AS file_name
       FROM boards)
 LEFT JOIN (SELECT * FROM csv_files WHERE folder = 'site') USING (board_id, file_name)
-LEFT JOIN (SELECT file_id, count(DISTINCT line_no) AS lines FROM csv_cells GROUP BY ALL) USING (file_id)
+LEFT JOIN (SELECT file_id, count(DISTINCT line_no) AS lines FROM csv_cells GROUP BY ALL)
+    USING (file_id)

@@ -96,7 +96,8 @@ SELECT payload_id, position::INT AS position, feed, series_id, run_id, epoch,
        CASE
            WHEN NOT isfinite(number) THEN NULL
            WHEN feed = 'stock_sentiment' AND abs(number) > 1e9 THEN NULL
-           WHEN feed = 'crypto_sentiment' AND number IS DISTINCT FROM TRY_CAST(number AS INT) THEN NULL
+           WHEN feed = 'crypto_sentiment' AND number IS DISTINCT FROM TRY_CAST(number AS INT)
+               THEN NULL
            ELSE number
        END AS value
 FROM parsed

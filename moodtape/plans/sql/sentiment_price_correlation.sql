@@ -8,7 +8,8 @@ WITH pairs AS (
     WHERE price > 0 AND score BETWEEN 0 AND 100
 ),
 steps AS (
-    SELECT board_id, series, score - lag(score) OVER days AS x, ln(price / lag(price) OVER days) AS y
+    SELECT board_id, series,
+           score - lag(score) OVER days AS x, ln(price / lag(price) OVER days) AS y
     FROM pairs
     WINDOW days AS (PARTITION BY board_id, series ORDER BY date)
 )

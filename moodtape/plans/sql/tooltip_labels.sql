@@ -1,7 +1,8 @@
 -- uses: chart_points
 WITH rounded AS (
     SELECT *,
-           CASE WHEN series LIKE '%sentiment' THEN 0 WHEN series = 'ripple' THEN 4 ELSE 2 END AS places,
+           CASE WHEN series LIKE '%sentiment' THEN 0 WHEN series = 'ripple' THEN 4 ELSE 2 END
+               AS places,
            (10 ** places)::SMALLINT AS scale,
            round(abs(value)::VARCHAR::DECIMAL(38, 18) * scale)::HUGEINT AS units
     FROM chart_points

@@ -7,7 +7,8 @@ WITH spans AS (
     GROUP BY series_id, calendar
 ),
 days AS (
-    SELECT *, unnest(generate_series(first_day, newest_day, INTERVAL 1 DAY))::DATE AS date FROM spans
+    SELECT *, unnest(generate_series(first_day, newest_day, INTERVAL 1 DAY))::DATE AS date
+    FROM spans
 )
 SELECT series_id, date, last_day
 FROM days

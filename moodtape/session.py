@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Results never depend on these settings; they only make the jobs faster or easier to read.
@@ -30,6 +31,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The path as Hadoop knows it and its file system, set up with the session's credentials."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location, location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

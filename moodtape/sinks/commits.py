@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import uuid
 from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from moodtape.session import hadoop_path
+
 log = logging.getLogger(__name__)
 
 
@@ -31,9 +35,7 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._hadoop_path(path).getFileSystem(settings)
+        self._root, self._fs = hadoop_path(spark, path)
 
     def latest(self) -> Commit:
         """The current commit, or an empty one if the dataset doesn't exist yet."""
@@ -76,10 +78,25 @@ class CommitLog:
         matches = self._fs.globStatus(self._at(pattern)) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
-    def _at(self, relative: str):
-        return self._hadoop_path(f"{self.path}/{relative}")
-
-    def _note(self, number: int):
+    def superseded(self) -> list[str]:
+        """The data folders that the current commit doesn't use, for a retention job to remove.
+
+        That job should spare recent ones, which a running reader or writer may still be using.
+        """
+        current = self.latest()
+        if not current.number:
+            raise FileNotFoundError(f"{self.path} has no commits")
+        used = set(current.folders)
+        partly_used = {posixpath.dirname(folder) for folder in used}
+        unused = []
+        for folder in self.find("data/*"):
+            unused += self.find(f"{folder}/*=*") if folder in partly_used else [folder]
+        return [f"{self.path}/{folder}" for folder in sorted(set(unused) - used)]
+
+    def _at(self, relative: str) -> JavaObject:
+        return self._root.suffix(f"/{relative}")
+
+    def _note(self, number: int) -> JavaObject:
         return self._at(f"commits/{number:010d}.json")
 
     def _exists(self, number: int) -> bool:

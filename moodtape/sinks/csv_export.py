@@ -40,7 +40,9 @@ class CsvExport:
         nulls are empty cells.
         """
         base, folder = self._log.latest(), self._log.new_folder()
-        doubles = {name: plain_decimal(rows[name]) for name, kind in rows.dtypes if kind == "double"}
+        doubles = {
+            name: plain_decimal(rows[name]) for name, kind in rows.dtypes if kind == "double"
+        }
         in_order = rows.repartition(group).sortWithinPartitions(group, "date")
         in_order.withColumns(doubles).write.options(**_FORMAT).csv(f"{self._log.path}/{folder}")
         self._log.publish(base, [folder])

@@ -20,9 +20,11 @@ class FileStore:
         self._table = StoredTable(spark, path, schema, FILE_KEY, period=None)
 
     def read(self) -> DataFrame:
-        """The newest revision of each file. ``written_by`` names the job, or is null if unedited."""
+        """The newest revision of each file. ``written_by`` names the job that edited it, if any."""
         revisions = self._table.read()
-        return keep_last(revisions, FILE_KEY, ["revision"]) if self._table.version > 1 else revisions
+        if self._table.version <= 1:
+            return revisions
+        return keep_last(revisions, FILE_KEY, ["revision"])
 
     def add_missing(self, files: DataFrame) -> None:
         """Copy in the files that the store lacks. Stored files keep their edits."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import Literal
 
@@ -13,6 +14,16 @@ from moodtape.execution import cached
 from moodtape.operators.dedupe import keep_last
 from moodtape.sinks.commits import CommitLog
 
+MAX_FOLDERS_PER_PERIOD = 64
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the stored table at ``path``, for readers outside the job."""
+    folders = CommitLog(spark, path).latest().folders
+    if not folders:
+        raise FileNotFoundError(f"no rows are stored at {path}")
+    return spark.read.parquet(*(f"{path}/{folder}" for folder in folders))
+
 
 class StoredTable:
     """A table split by the month or day of its ``date``; with ``period=None`` it is one piece.
@@ -70,8 +81,12 @@ class StoredTable:
         return {row[0] for row in rows.select(self._period_column()).distinct().collect()}
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
-        """Add rows, creating the table if it is absent."""
-        self.rewrite(rows, (), progress)
+        """Add rows, creating the table if it is absent. A period in many pieces is joined up."""
+        pieces = Counter(map(_period_of, self._commit.folders))
+        crowded = [period for period, count in pieces.items() if count >= MAX_FOLDERS_PER_PERIOD]
+        if crowded:
+            rows = self.read(crowded).unionByName(rows.select(*self.schema.names))
+        self.rewrite(rows, crowded, progress)
 
     def rewrite(
         self, rows: DataFrame, periods: Collection[int] | None = None, progress: int | None = None
@@ -113,11 +128,6 @@ class StoredTable:
         rows = rows.select(*self.schema.names)
         return self.merge(rows, lambda both: keep_last(both, self.keys, order), progress)
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the table no longer uses, for a retention job to remove."""
-        unused = set(self._log.find("data/*/period=*")) - set(self._commit.folders)
-        return [f"{self.path}/{folder}" for folder in sorted(unused)]
-
     def _period_column(self) -> Column:
         if self.period is None:
             return F.lit(0)

@@ -46,7 +46,7 @@ def files_named(files: DataFrame, folder: str, names: Collection[str]) -> DataFr
 
 
 def absent_files(files: DataFrame, folder: str, names: Collection[str]) -> DataFrame:
-    """``board_id``, ``folder`` and ``file_name`` of each named file that a board with files lacks."""
+    """``board_id``, ``folder`` and ``file_name`` of the named files that each board lacks."""
     is_named = (F.col("folder") == folder) & F.col("file_name").isin(*names)
     present = F.collect_set(F.when(is_named, F.col("file_name")))
     return (

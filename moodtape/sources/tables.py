@@ -1,9 +1,10 @@
-"""The landed tables. Each is Parquet, a file or a folder, named ``<table>.parquet``."""
+"""The landed tables. Each is a Parquet file or folder, partitioned or not: ``<table>.parquet``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtape.session import hadoop_path
 from moodtape.sizing import spread
 
 # A board shows one series in each of these slots; the boards table holds it as ``<slot>_id``.
@@ -70,5 +71,9 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses a single file as its path, but follows a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{name}.parquet"
+    location, file_system = hadoop_path(spark, path)
+    if file_system.isFile(location):
+        # A file stream refuses a single file as its path, but follows a pattern that matches one.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return reader.parquet(path)

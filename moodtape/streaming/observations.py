@@ -112,7 +112,7 @@ def _scores(values: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _overtaken(current: DataFrame, scores: DataFrame) -> DataFrame:
-    """The series whose new scores don't all follow the current one, and the last write of either."""
+    """The series whose new scores don't all follow the current one, with their last write."""
     spans = scores.groupBy("series_id").agg(
         F.min("obs_id").alias("first_new"), F.max("obs_id").alias("last_new")
     )

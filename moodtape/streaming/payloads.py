@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from moodtape.operators import fetches
 from moodtape.operators.dedupe import keep_last
 from moodtape.operators.runs import DAILY
-from moodtape.sizing import spread
 from moodtape.plans.board_tables import BOARD_DAY, COIN, coin_panel
 from moodtape.plans.landed import Landed
 from moodtape.session import store_folder
 from moodtape.sinks.table import StoredTable
+from moodtape.sizing import spread
 from moodtape.sources import responses
 from moodtape.sources.tables import stream_table
 from moodtape.streaming.runner import CATCH_UP, Pace, run, run_batches
@@ -36,7 +36,9 @@ def stream_payload_ingest(
     table = F.when(F.col("reason").isNull(), "records").otherwise("quarantine")
     payloads = stream_table(spark, data_dir, "raw_payloads", pace.files_per_batch)
     judged = responses.judged_records(payloads).withColumn("table", table)
-    writer = judged.writeStream.format("parquet").partitionBy("table").option("path", f"{root}/data")
+    writer = (
+        judged.writeStream.format("parquet").partitionBy("table").option("path", f"{root}/data")
+    )
     run(writer, f"{root}/checkpoint", pace)
 
     decoded = spark.read.schema(judged.schema).parquet(f"{root}/data")

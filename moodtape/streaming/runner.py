@@ -38,9 +38,9 @@ def run(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
 def run_batches(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], last: StoredTable, pace: Pace
 ) -> None:
-    """Hand each batch and its number to ``apply``, which commits that number to ``last`` at its end.
+    """Hand each batch and its number to ``apply``, which finally commits that number to ``last``.
 
-    After a stop Spark offers the unfinished batch again. It is skipped if ``last`` already holds it.
+    After a stop Spark offers the unfinished batch again. It is skipped if ``last`` holds it.
     """
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:

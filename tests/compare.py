@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.expected import expected_sql
-from moodtape.sinks.commits import CommitLog
+from moodtape.sinks.table import read_stored
 from moodtape.sources.tables import SCHEMAS
 
 
@@ -22,9 +22,7 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def stored_rows(spark: SparkSession, path: str) -> list[tuple]:
-    """The committed rows of the stored table at ``path``."""
-    folders = CommitLog(spark, path).latest().folders
-    return rows(spark.read.parquet(*(f"{path}/{folder}" for folder in folders)))
+    return rows(read_stored(spark, path))
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -42,12 +40,13 @@ def expected(data_dir: str, name: str) -> pa.Table:
 
 
 def assert_same(result: DataFrame | pa.Table, wanted: pa.Table) -> None:
-    """Same columns, types and rows. Doubles may differ as much as a different order of sums does."""
+    """Same columns, types and rows. Doubles may differ as much as reordered sums do."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     assert _columns(table) == _columns(wanted)
     got, want = rows(table), rows(wanted)
     if got != want:
-        assert len(got) == len(want), (list(set(got) - set(want))[:3], list(set(want) - set(got))[:3])
+        extra, lacking = list(set(got) - set(want)), list(set(want) - set(got))
+        assert len(got) == len(want), f"extra rows: {extra[:3]}, lacking rows: {lacking[:3]}"
         for row, wanted_row in zip(got, want):
             assert all(map(_agree, row, wanted_row)), (row, wanted_row)
 

@@ -98,4 +98,5 @@ class Landing:
         return self.add("ticks", series_id=series_id, quoted_at=quoted_at, **cells)
 
     def file(self, board_id: int, folder: str, name: str, text: str) -> int:
-        return self.add("csv_files", board_id=board_id, folder=folder, file_name=name, file_text=text)
+        cells = {"folder": folder, "file_name": name, "file_text": text}
+        return self.add("csv_files", board_id=board_id, **cells)

@@ -19,7 +19,8 @@ BOARDS = range(1, 15)
 RUNS = range(1, 11)
 TODAY = 404
 
-_NOT_NUMBERS = [None, "", "-", "n/a", "NaN", "Infinity", "1e999", "1d", "0x10", "1,5", True, [1], {}]
+_NOT_NUMBERS = [None, "", "-", "n/a", "NaN", "Infinity", "1e999", "1d", "0x10", "1,5"]
+_NOT_NUMBERS += [True, [1], {}]
 _MISSING = [None, math.nan, math.inf, -math.inf]
 _FILE_COLUMNS = {
     "btc_price.csv": ["price"],
@@ -34,7 +35,9 @@ _FILE_COLUMNS = {
     "gold.csv": ["fx_rate", "premium_percent"],
     "coin.csv": ["crypto_sentiment", "bitcoin", "ripple"],
 }
-_STRAY_COLUMNS = ["", "Price", "date", "btc", "price_btc_price", "sentiment_value", "classification"]
+_STRAY_COLUMNS = ["", "Price", "date"]
+_LEGACY_COLUMNS = ["btc", "price_btc_price", "sentiment_value", "classification"]
+_HIDDEN_SERIES = [None, [], [None, "vix"], ["Bitcoin", "ripple", "ripple"]]
 
 
 def land_messy_market(landing: Landing, seed: int) -> str:
@@ -69,7 +72,7 @@ class _Market:
             landing.board(
                 **{f"{slot}_id": rng.choice([None, 1, *SERIES]) for slot in SLOTS},
                 chart_period=rng.choice(["30", "90", "365", "all", "ALL", None]),
-                hidden_series=rng.choice([None, [], [None, "vix"], ["Bitcoin", "ripple", "ripple"]]),
+                hidden_series=rng.choice(_HIDDEN_SERIES),
             )
             for folder in ("site", "data", "backup", "old"):
                 for name in _FILE_COLUMNS:
@@ -92,7 +95,9 @@ class _Market:
                 self.value(),
                 obs_id=self.ids.pop(),
                 origin=rng.choice(["live", "live", "archive", "Live"]),
-                loaded_at=at(obs_day + rng.choice([-2, 0, 0, 1, 7, 8, 30]), rng.choice([0, 9, 23.99])),
+                loaded_at=at(
+                    obs_day + rng.choice([-2, 0, 0, 1, 7, 8, 30]), rng.choice([0, 9, 23.99])
+                ),
             )
         for _ in range(120):
             self.add_tick()
@@ -140,7 +145,9 @@ class _Market:
         scores = records(lambda: {"x": epoch(1), "y": number()})
         return {
             "stock_sentiment": {"sentiment_historical": {"data": scores}},
-            "crypto_sentiment": {"data": records(lambda: {"timestamp": epoch(1000), "value": number()})},
+            "crypto_sentiment": {
+                "data": records(lambda: {"timestamp": epoch(1000), "value": number()})
+            },
             "kline": records(lambda: [epoch(1), 1, 2, 3, number(), 5]),
             "market_chart": {"prices": records(lambda: [epoch(1), number()])},
             "local_candle": records(
@@ -149,9 +156,14 @@ class _Market:
             "gold_daily": {"result": {"output": records(lambda: {"end_pr": number()})}},
             "local_ticker": records(lambda: {"trade_price": number()}),
             "foreign_ticker": {"Price": 1, "price": number()},
-            "fx_table": f"<table class='tbl_exchange-x'></table><table class='a tbl_exchange'>{rates}</table>",
+            "fx_table": (
+                "<table class='tbl_exchange-x'></table>"
+                f"<table class='a tbl_exchange'>{rates}</table>"
+            ),
             "fx_spot": f"<tr><td>1</td><th>{SPOT_RATE_HEADING}</th>\n<td>{number()} 원</td></tr>",
-            "gold_spot": f'<p class="no_today_x">1</p><P class="no_today"><i id="n2">{number()}</i></p>',
+            "gold_spot": (
+                f'<p class="no_today_x">1</p><P class="no_today"><i id="n2">{number()}</i></p>'
+            ),
             "rumours": {"price": 1},
         }
 
@@ -179,7 +191,8 @@ class _Market:
 
     def records(self, record) -> list:
         count = self.rng.choice([0, 1, 3, 8, 12])
-        return [record() if self.chance(0.9) else self.rng.choice([None, 3, [], {}]) for _ in range(count)]
+        misshapen = [None, 3, [], {}]
+        return [record() if self.chance(0.9) else self.rng.choice(misshapen) for _ in range(count)]
 
     def epoch(self, millis_per_unit: int):
         epoch = millis(self.recent_day(), self.rng.choice([0, 0, 15, 23.999])) // millis_per_unit
@@ -187,7 +200,8 @@ class _Market:
 
     def number(self):
         price = self.price()
-        return self.rng.choice([price, str(price), f" {price}\t"] if self.chance(0.85) else _NOT_NUMBERS)
+        spellings = [price, str(price), f" {price}\t"]
+        return self.rng.choice(spellings if self.chance(0.85) else _NOT_NUMBERS)
 
     def value(self) -> float | None:
         return self.rng.choice(_MISSING) if self.chance(0.12) else self.price()

@@ -44,7 +44,7 @@ def replay(runs: list[tuple], fetched: list[tuple], overlap_days: int) -> list[t
             else:
                 recent = (date for date in new if 0 <= (run_day - date).days <= overlap_days)
                 stored[board] |= {date: new[date] for date in recent}
-    return [(board, date, stored[board][date]) for board in sorted(stored) for date in sorted(stored[board])]
+    return [(board, *row) for board in sorted(stored) for row in sorted(stored[board].items())]
 
 
 @pytest.mark.parametrize("overlap_days", [0, 2])
@@ -131,7 +131,9 @@ def test_a_rebuild_leaves_a_board_without_new_rows_untouched(spark, landing, tmp
     ("broken", "failing", "surviving"),
     [("market_bars", "volatility", "coin"), ("raw_payloads", "coin", "volatility")],
 )
-def test_a_broken_source_stops_only_its_tables(spark, landing, store_dir, broken, failing, surviving):
+def test_a_broken_source_stops_only_its_tables(
+    spark, landing, store_dir, broken, failing, surviving
+):
     landing.board(vix_id=1, bitcoin_id=2)
     run = landing.run(FULL, 5)
     landing.bar(1, run, 1, 10.0)

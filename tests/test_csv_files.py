@@ -1,4 +1,4 @@
-"""Reading, merging and editing the boards' CSV files. The untidy files are made up for the tests."""
+"""Reading, merging and editing the boards' CSV files. The untidy files are made up for this."""
 
 from __future__ import annotations
 
@@ -30,7 +30,8 @@ def test_cells_bind_by_name_and_lines_keep_their_numbers(spark, landing):
 
 
 def test_consolidation_goes_on_without_absent_files_and_reports_them(spark, landing, store_dir):
-    landing.file(1, "data", "nasdaq_index.csv", "close_price,date\n1,2024-01-01\n2,2024-01-02\n,2024-01-02")
+    last_line_empty = "close_price,date\n1,2024-01-01\n2,2024-01-02\n,2024-01-02"
+    landing.file(1, "data", "nasdaq_index.csv", last_line_empty)
     landing.file(1, "data", "stock_sentiment.csv", "date,sentiment_value\n2024-01-03,45.2")
     landing.file(1, "backup", "sp500_index.csv", "date,close_price\n2024-01-01,7")
     assert rows(consolidation.consolidate_stocks(spark, landing.land(), store_dir)) == [
@@ -43,7 +44,8 @@ def test_consolidation_goes_on_without_absent_files_and_reports_them(spark, land
 
 
 def test_a_second_import_adds_no_rows(spark, landing, store_dir):
-    published = landing.file(1, "site", "coin.csv", "date,btc,bitcoin\n2024-01-01,1,2\n2024-01-02,,x")
+    two_spellings = "date,btc,bitcoin\n2024-01-01,1,2\n2024-01-02,,x"
+    published = landing.file(1, "site", "coin.csv", two_spellings)
     working = landing.file(1, "data", "btc_price.csv", "date,price\n2024-01-01,3\n2024-01-02,4")
     data_dir = landing.land()
     for _ in range(2):
@@ -92,7 +94,8 @@ def test_a_line_that_a_migration_leaves_empty_keeps_its_place(spark, landing):
 
 def test_a_file_upsert_sorts_by_date_and_puts_new_columns_last(spark, landing, store_dir):
     board = landing.board(bitcoin_id=7)
-    landing.file(board, "site", "coin.csv", "btc,date\n3,2024-01-03\n2,2024-01-02\n0,total\n1,2024-01-01")
+    unsorted = "btc,date\n3,2024-01-03\n2,2024-01-02\n0,total\n1,2024-01-01"
+    landing.file(board, "site", "coin.csv", unsorted)
     prices = [[millis(1), 9], [millis(2), 1.6828e8]]
     landing.payload("market_chart", 7, landing.run("daily", 2), {"prices": prices})
     data_dir = landing.land()
@@ -109,7 +112,8 @@ def test_a_file_upsert_sorts_by_date_and_puts_new_columns_last(spark, landing, s
 
 def test_a_card_shows_the_last_readable_line_not_the_latest_date(spark, landing):
     board = landing.board()
-    landing.file(board, "site", "stock.csv", "date,sentiment\n2024-05-05,80\nlast week,44.9\n,1\nd,n/a")
+    text = "date,sentiment\n2024-05-05,80\nlast week,44.9\n,1\nd,n/a"
+    landing.file(board, "site", "stock.csv", text)
     data_dir = landing.land()
     assert rows(dashboard.sentiment_cards(spark, data_dir)) == [
         (board, "crypto", None, None, "No data", None),
@@ -122,7 +126,8 @@ def test_a_card_shows_the_last_readable_line_not_the_latest_date(spark, landing)
 def test_charts_follow_the_boards_period_and_hidden_series(spark, landing):
     landing.run("daily", 100)
     text = f"date,bitcoin,ripple\n{day(10)},1,1\n{day(11)},1234.5 est,-0.00004\n{day(101)},-2,x\n"
-    default, whole = landing.board(), landing.board(chart_period="all", hidden_series=[None, "ripple"])
+    default = landing.board()
+    whole = landing.board(chart_period="all", hidden_series=[None, "ripple"])
     for board in (default, whole):
         landing.file(board, "site", "coin.csv", text)
     assert rows(dashboard.tooltip_labels(spark, landing.land()).drop("date_text")) == [

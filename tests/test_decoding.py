@@ -20,7 +20,8 @@ def spot_page(rate: str) -> str:
 
 def test_a_bad_candle_loses_only_itself_and_the_first_of_a_day_wins(spark, landing):
     as_text = str(candle(4, 7))
-    landing.payload("kline", 1, 1, [candle(1, "2.41237"), None, candle(2, "n/a"), candle(1, 5), as_text])
+    page = [candle(1, "2.41237"), None, candle(2, "n/a"), candle(1, 5), as_text]
+    landing.payload("kline", 1, 1, page)
     landing.payload("kline", 1, 1, [candle(1, 6), candle(3, 0.00005)])
     landing.payload("kline", 1, 1, [candle(5, 6)], http_status=500)
     assert rows(decoding.kline_decode(spark, landing.land())) == [

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -36,7 +35,8 @@ def check(spark, function, cases: dict) -> None:
 
 def test_parse_number_takes_only_finite_decimals(spark):
     good = {"1": 1.0, " -2.50\t\r\n": -2.5, "+.5": 0.5, "5.": 5.0, "1E-3": 0.001, "0": 0.0}
-    bad = ["", "-", ".", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1,000", "1 2", "٣", "\v1", None]
+    bad = ["", "-", ".", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1,000", "1 2", "٣", "\v1"]
+    bad.append(None)
     check(spark, numbers.parse_number, good | dict.fromkeys(bad))
 
 
@@ -54,7 +54,8 @@ def test_require_number_fails_on_other_text(spark):
 def test_numbers_at_the_start_of_text(spark):
     floats = {"12.5 est": 12.5, "1e3x": 1000.0, "1e": 1.0, "-.5%": -0.5, "0": 0.0, "x1": None}
     check(spark, numbers.leading_number, floats)
-    integers = {"44.9": 44, "12abc": 12, "+007": 7, "0": 0, ".5": None, "99999999999": None, "": None}
+    integers = {"44.9": 44, "12abc": 12, "+007": 7, "0": 0}
+    integers |= dict.fromkeys([".5", "99999999999", ""])
     check(spark, numbers.leading_integer, integers)
 
 
@@ -125,7 +126,8 @@ def test_parse_date(spark):
 
 def test_parse_dotted_date(spark):
     good = dict.fromkeys(["2024.01.05", " 2024.1.5\n"], day(5))
-    check(spark, dates.parse_dotted_date, good | dict.fromkeys(["2024.2.30", "24.1.5", "2024-01-05"]))
+    bad = ["2024.2.30", "24.1.5", "2024-01-05"]
+    check(spark, dates.parse_dotted_date, good | dict.fromkeys(bad))
 
 
 def test_epochs_must_lie_in_the_years_1970_to_9999(spark):
@@ -166,7 +168,8 @@ def test_format_date(spark):
 
 def test_premiums(spark):
     def premium(local: float, unit: float):
-        return lambda x: round_exact(prices.premium_percent(F.lit(local), x, F.lit(1417.0), unit), 2)
+        quote, rate = F.lit(local), F.lit(1417.0)
+        return lambda x: round_exact(prices.premium_percent(quote, x, rate, unit), 2)
 
     check(spark, premium(168_280_000.0, 1.0), {111_166.01: 6.83, 0.0: None})
     check(spark, premium(193_025.29, prices.GRAMS_PER_OUNCE), {4260.7998046875: -0.56})

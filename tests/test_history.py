@@ -75,7 +75,11 @@ def test_a_feed_that_stopped_has_an_open_gap(spark, landing):
 
 def test_publishing_quarantines_bad_days_and_never_publishes_nothing(spark, landing, store_dir):
     series = land_a_patchy_index(landing)
-    clean = [(series, day(5), 5.0, False), (series, day(9), 5.0, True), (series, day(10), 10.0, False)]
+    clean = [
+        (series, day(5), 5.0, False),
+        (series, day(9), 5.0, True),
+        (series, day(10), 10.0, False),
+    ]
     report = quality.validated_publish(spark, landing.land(), store_dir)
     assert rows(report) == [(series, 1, 1, 0, 2, 1, 20 / 3)]
     assert stored_rows(spark, f"{store_dir}/clean_history") == clean

@@ -25,7 +25,8 @@ def test_regression_matches_least_squares_and_ignores_a_constant_feature(spark):
     rng = np.random.default_rng(1)
     features = rng.normal(size=(200, 2))
     target = 3 + features @ [2, -1] + rng.normal(size=200)
-    training = spark.createDataFrame(np.c_[features, np.full(200, 7.0), target], ["a", "b", "c", "y"])
+    constant = np.full(200, 7.0)
+    training = spark.createDataFrame(np.c_[features, constant, target], ["a", "b", "c", "y"])
     [products] = regression.cross_products(training, "abc", "y", F.lit(True)).values()
     wanted = np.linalg.lstsq(np.c_[np.ones(200), features], target)[0]
     assert regression.solve(products, penalty=0) == pytest.approx([*wanted, 0], abs=1e-4)
@@ -69,7 +70,7 @@ def test_every_later_score_is_forecast(spark, request, tables):
 def land_a_contrarian_market(landing: Landing) -> None:
     """Half a year in which the index rises while sentiment is low and falls while it is high."""
     rng = random.Random(1)
-    score, index, vix = (landing.series(kind) for kind in ("stock_sentiment", "index", "volatility"))
+    score, index, vix = map(landing.series, ["stock_sentiment", "stock_index", "volatility"])
     landing.board(sentiment_id=score, sp500_id=index, vix_id=vix)
     level = 100.0
     for number in range(1, 183):
@@ -90,7 +91,10 @@ def test_no_model_sees_the_future(spark, landing):
             composite.composite_indicator_model(spark, data_dir).drop("forward_return"),
         ]
         last_unaffected = [day(126), day(126), day(125)]
-        return [rows(each.where(F.col("date") <= last)) for each, last in zip(results, last_unaffected)]
+        return [
+            rows(result.where(F.col("date") <= last))
+            for result, last in zip(results, last_unaffected)
+        ]
 
     land_a_contrarian_market(landing)
     before = predictions(landing.land())
@@ -102,7 +106,9 @@ def test_no_model_sees_the_future(spark, landing):
 
     for old, new in zip(before, after):
         assert old and [row[:2] for row in old] == [row[:2] for row in new]
-        numbers = [[cell for row in each for cell in row if isinstance(cell, float)] for each in (old, new)]
+        numbers = [
+            [cell for row in each for cell in row if isinstance(cell, float)] for each in (old, new)
+        ]
         assert numbers[1] == pytest.approx(numbers[0], rel=1e-9)
 
 

@@ -83,7 +83,8 @@ def test_number_of_shuffles(plan_of, name, shuffles):
 
 def test_a_daily_job_reads_only_its_runs_feeds_and_columns(spark, sample_dir, explain):
     plan = explain(COIN.fetch(Landed(spark, sample_dir, after=20, through=21)), "formatted")
-    filters, columns = re.search(r"raw_payloads.*\nPushedFilters: (.*)\nReadSchema: (.*)", plan).groups()
+    scan = re.search(r"raw_payloads.*\nPushedFilters: (.*)\nReadSchema: (.*)", plan)
+    filters, columns = scan.groups()
     for pushed in ("GreaterThan(run_id,20)", "In(feed, [", "EqualNullSafe(http_status,200)"):
         assert pushed in filters
     assert "page_no" not in columns and "fetched_at" not in columns

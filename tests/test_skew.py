@@ -77,13 +77,16 @@ def test_as_of_join_matches_a_search_of_all_ticks(spark, is_large):
     wanted = []
     for number, series, moment in lookups:
         oldest = moment - dt.timedelta(hours=4)
-        if in_reach := [tick for tick in ticks if tick[0] == series and oldest <= tick[1] <= moment]:
+        in_reach = [tick for tick in ticks if tick[0] == series and oldest <= tick[1] <= moment]
+        if in_reach:
             wanted.append((number, series, moment, max(in_reach)[3]))
 
     with as_if_large(spark) if is_large else nullcontext():
         found = price_as_of(
             spark.createDataFrame(lookups, "number int, series_id int, quoted_at timestamp"),
-            spark.createDataFrame(ticks, "series_id int, quoted_at timestamp, tick_id int, price double"),
+            spark.createDataFrame(
+                ticks, "series_id int, quoted_at timestamp, tick_id int, price double"
+            ),
             max_age_hours=4,
         )
         assert rows(found) == wanted

@@ -30,7 +30,8 @@ FILE_BY_FILE = Pace(files_per_batch=1)
     ],
 )
 def test_a_stop_between_the_commits_of_a_batch(spark, messy_dir, store_dir, stream, last_table):
-    with stop_before_commit(last_table, 2), pytest.raises(StreamingQueryException, match="on purpose"):
+    stopped = pytest.raises(StreamingQueryException, match="on purpose")
+    with stop_before_commit(last_table, 2), stopped:
         stream(spark, messy_dir, store_dir, FILE_BY_FILE)
     result = stream(spark, messy_dir, store_dir, FILE_BY_FILE)
     assert_same(result, expected(messy_dir, stream.__name__))
