@@ -5,22 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Enough optional decimal places for the digits of the smallest double.
+_ALL_DIGITS = "0.0" + "#" * 339
+
 
 def plain_decimal(value: Column) -> Column:
     """A double as a decimal without exponent that reads back as the same double.
 
-    Spark prints 168280000.0 as ``1.6828E8``. Moving the point within those digits works at any
-    size, where a cast to a decimal type would overflow or round.
+    A cast is quickest, but outside the middle range it prints forms such as ``1.6828E8``.
     """
-    text = value.cast("string")
-    sign = F.when(value < 0, "-").otherwise("")
-    digits = F.regexp_replace(text, r"^-|\.0(?=E)|\.|E.*", "")
-    exponent = F.substring_index(text, "E", -1).try_cast("int")
-
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
-    large = F.concat(sign, F.overlay(padded, F.lit("."), exponent + 2, 0))
-    return F.when(~text.contains("E"), text).when(exponent < 0, small).otherwise(large)
+    size = F.abs(value)
+    in_full = F.call_function("format_number", value, F.lit(_ALL_DIGITS))
+    return F.when((size >= 1e-3) & (size < 1e7), value.cast("string")).otherwise(in_full)
 
 
 def display_number(value: Column, decimals: int, prefix: str = "", suffix: str = "") -> Column:

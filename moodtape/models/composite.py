@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +17,7 @@ from moodtape.operators.align import Leg, align
 from moodtape.operators.premiums import ASSETS, PREMIUM_SLOTS
 from moodtape.operators.statistics import correlation
 from moodtape.plans.premiums import PLAUSIBLE_PREMIUM
+from moodtape.sizing import as_lookup
 from moodtape.sources.tables import read_table
 
 HORIZON_DAYS = 7
@@ -46,25 +44,8 @@ def composite_indicator_model(spark: SparkSession, data_dir: str) -> DataFrame:
     month began; months with too few have no rows. ``baseline`` is the mean return of those rows,
     and ``forward_return`` what then really happened, null while that is unknown.
     """
-    cases = materialize(_cases(spark, data_dir))
-    by_month = regression.cross_products(
-        cases.where("forward_return IS NOT NULL"),
-        FEATURES,
-        "forward_return",
-        F.trunc("outcome_date", "month"),
-    )
-    months = sorted(by_month)
-    models = {
-        month: (int(known[0, 0]), known[0, -1] / known[0, 0], regression.solve(known, PENALTY))
-        for month, known in zip(months, accumulate(by_month[month] for month in months))
-        if known[0, 0] >= MIN_TRAINING_ROWS
-    }
-
-    cases = cases.withColumn("month_start", F.trunc("date", "month"))
-    scored_months = [row.month_start for row in cases.select("month_start").distinct().collect()]
-    # One row per calendar month, so it is small at any scale.
-    in_force = F.broadcast(_models_in_force(spark, models, scored_months))
-    return cases.join(in_force, "month_start").select(
+    cases = materialize(_cases(spark, data_dir)).withColumn("month_start", F.trunc("date", "month"))
+    return cases.join(as_lookup(_monthly_models(cases)), "month_start").select(
         "board_id",
         "date",
         "month_start",
@@ -136,15 +117,19 @@ def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _models_in_force(
-    spark: SparkSession, models: dict[dt.date, tuple], months: list[dt.date]
-) -> DataFrame:
-    """For each month, the model of the latest month before it."""
-    rows = []
-    for month in months:
-        earlier = [learned for learned in models if learned < month]
-        if earlier:
-            training_rows, baseline, coefficients = models[max(earlier)]
-            rows.append((month, training_rows, float(baseline), coefficients))
+def _monthly_models(cases: DataFrame) -> DataFrame:
+    """For each month that has cases, a model of the outcomes known in the months before it."""
+    by_outcome_month = regression.cross_products(
+        cases.where("forward_return IS NOT NULL"),
+        FEATURES,
+        "forward_return",
+        F.trunc("outcome_date", "month"),
+    )
+    models = []
+    for (month,) in cases.select("month_start").distinct().collect():
+        known = [products for earlier, products in by_outcome_month.items() if earlier < month]
+        if known and (model := regression.solve(sum(known), PENALTY)).rows >= MIN_TRAINING_ROWS:
+            models.append((month, *model))
     schema = "month_start date, training_rows bigint, baseline double, coefficients array<double>"
-    return spark.createDataFrame(rows, schema)
+    # The limit drops nothing. It tells the planner how small the table is.
+    return cases.sparkSession.createDataFrame(models, schema).limit(len(models))

@@ -8,12 +8,21 @@ month by month would read the history once for each.
 from __future__ import annotations
 
 from collections.abc import Hashable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class Model(NamedTuple):
+    """The number of training rows, their mean target, and the intercept followed by the weights."""
+
+    rows: int
+    mean: float
+    coefficients: list[float]
+
+
 def cross_products(
     rows: DataFrame, features: Sequence[str], target: str, group: Column
 ) -> dict[Hashable, np.ndarray]:
@@ -32,8 +41,8 @@ def cross_products(
     return matrices
 
 
-def solve(products: np.ndarray, penalty: float) -> list[float]:
-    """The intercept and then the weights. ``penalty`` shrinks weights of standardised features."""
+def solve(products: np.ndarray, penalty: float) -> Model:
+    """The model for these sums. ``penalty`` shrinks the weights of the standardised features."""
     moments = products / products[0, 0]
     means = moments[0, 1:]
     covariance = moments[1:, 1:] - np.outer(means, means)
@@ -41,11 +50,12 @@ def solve(products: np.ndarray, penalty: float) -> list[float]:
     # The small constant gives a feature that never varies a weight of zero.
     shrinkage = np.diag(penalty * np.diag(among_features) + 1e-9)
     weights = np.linalg.solve(among_features + shrinkage, with_target)
-    return [float(means[-1] - weights @ means[:-1]), *weights.tolist()]
+    intercept = float(means[-1] - weights @ means[:-1])
+    return Model(int(products[0, 0]), float(means[-1]), [intercept, *weights.tolist()])
 
 
 def predict(coefficients: Column, features: Sequence[str]) -> Column:
-    """The prediction from an array of coefficients as :func:`solve` gives them."""
+    """The prediction from an array of a model's coefficients."""
     weighted = (coefficients[place] * F.col(name) for place, name in enumerate(features, start=1))
     return sum(weighted, coefficients[0])
 
@@ -57,4 +67,4 @@ def fit(
     products = cross_products(training, features, target, F.lit(True))
     if not products:
         return untrained
-    return predict(F.lit(solve(products[True], penalty)), features)
+    return predict(F.lit(solve(products[True], penalty).coefficients), features)

@@ -56,14 +56,15 @@ def drop_coin_classification(
 def coin_file_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert the latest daily run's row into each coin file, and list all files' cells."""
     store = _coin_files(spark, data_dir, store_dir)
-    run = Landed(spark, data_dir, (DAILY,)).last_run()
-    if run:
-        panel = COIN.fetch(Landed(spark, data_dir, after=run.run_id - 1, through=run.run_id))
-        incoming = panel.where(F.col("date") == run.run_day).drop("run_id")
-        store.put(csv_edits.upserted_files(store.read(), incoming), f"run {run.run_id}")
+    run_id = Landed(spark, data_dir, (DAILY,)).last_run_id()
+    if run_id is not None:
+        landed = Landed(spark, data_dir, after=run_id - 1, through=run_id)
+        own_day = landed.runs.select("run_id", F.col("run_day").alias("date"))
+        incoming = COIN.fetch(landed).join(own_day, ["run_id", "date"], "semi").drop("run_id")
+        store.put(csv_edits.upserted_files(store.read(), incoming), f"run {run_id}")
 
     key = ["board_id", "date", "column_name"]
-    cells = csv_text.read_cells(store.read()).where("column_name != 'date'")
+    cells = csv_text.read_cells(store.read().repartition("board_id")).where("column_name != 'date'")
     return (
         keep_last(cells.select(*key, "cell", "line_no"), key, ["line_no"])
         .withColumn("value", parse_number(F.col("cell")))

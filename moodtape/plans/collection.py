@@ -51,15 +51,14 @@ def collect(
     applied = {name: table.progress if mode == DAILY else None for name, table in stored.items()}
     applied_by_all = None if None in applied.values() else min(applied.values())
     landed = Landed(spark, data_dir, _RUNS_APPLIED[mode], applied_by_all, through_run)
-    last_run = landed.last_run()
-    if last_run:
-        landed = replace(landed, through=last_run.run_id)
+    last_run = landed.last_run_id()
+    landed = replace(landed, through=last_run)
     if len(tables) > 1:
         landed = landed.decoding_once(*sorted({feed for table in tables for feed in table.feeds}))
 
     def update(table: BoardTable) -> None:
         target, after = stored[table.name], applied[table.name]
-        if last_run and (after is None or after < last_run.run_id):
+        if last_run is not None and (after is None or after < last_run):
             _apply_runs(table, target, replace(landed, after=after))
         if export:
             CsvExport(spark, f"{root}/exports/{table.name}").write(target.read(), "board_id")

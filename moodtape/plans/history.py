@@ -141,9 +141,10 @@ def trailing_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, days in PERIOD_DAYS.items()
     }
     periods[WHOLE_HISTORY] = {"is_inside": F.lit(True)}
-    days = history.valued_days(read_table(spark, data_dir, "observations")).withColumn("now", now)
+    # Shuffled first, so that a day travels once rather than once for each of its periods.
+    days = history.valued_days(read_table(spark, data_dir, "observations")).repartition("series_id")
     return (
-        stack(days, [*DAY_KEY, "value"], "period", periods)
+        stack(days.withColumn("now", now), [*DAY_KEY, "value"], "period", periods)
         .where("is_inside")
         .groupBy("series_id", "period")
         .agg(

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.execution import materialize
@@ -40,8 +40,7 @@ class Landed:
 
     @cached_property
     def runs(self) -> DataFrame:
-        runs = self._in_range(read_table(self.spark, self.data_dir, "collection_runs"))
-        return run_days(runs.where(F.col("run_mode").isin(*self.modes)))
+        return run_days(self._collection_runs())
 
     @cached_property
     def bars(self) -> DataFrame:
@@ -54,9 +53,10 @@ class Landed:
         payloads = read_table(self.spark, self.data_dir, "raw_payloads")
         return valid_records(self._of_runs(payloads), feeds)
 
-    def last_run(self) -> Row | None:
-        """The run with the greatest id, if there is any."""
-        return self.runs.orderBy(F.desc("run_id")).first()
+    def last_run_id(self) -> int | None:
+        """The greatest id of these runs, if there are any."""
+        last = self._collection_runs().select("run_id").orderBy(F.desc("run_id")).first()
+        return last.run_id if last else None
 
     def decoding_once(self, *feeds: str) -> Landed:
         """The same data for several readers, who share one pass over the bodies of these feeds."""
@@ -73,6 +73,10 @@ class Landed:
 
         return replace(self, decoded=decoded)
 
+    def _collection_runs(self) -> DataFrame:
+        runs = self._in_range(read_table(self.spark, self.data_dir, "collection_runs"))
+        return runs.where(F.col("run_mode").isin(*self.modes))
+
     def _of_runs(self, rows: DataFrame) -> DataFrame:
         return self._in_range(rows).join(self.runs, "run_id", "semi")
 

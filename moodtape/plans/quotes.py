@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtape.execution import materialize
 from moodtape.functions.prices import percent_change, premium_percent
 from moodtape.operators import history, ticks
 from moodtape.operators.align import stack, subscriptions
@@ -29,14 +30,14 @@ def intraday_premium(
     boards = read_table(spark, data_dir, "boards")
     boards = boards.select("board_id", *(f"{slot}_id" for slot in slots)).dropna()
     usable = ticks.usable_ticks(read_table(spark, data_dir, "ticks")).drop("date")
-    quotes = drop_unused(usable, subscriptions(boards, slots), "series_id").distinct()
+    subscribers = boards.withColumnRenamed("local_coin_id", "series_id")
+
+    # Both results are read several times, to find the busy series and then to handle them. Written
+    # once, they spare three shuffles of all ticks.
+    quotes = materialize(drop_unused(usable, subscriptions(boards, slots), "series_id").distinct())
+    local_quotes = materialize(fan_out(quotes, subscribers, ["series_id"], split_rows=True))
+    local_quotes = local_quotes.withColumnRenamed("price", "local_price")
 
-    local_quotes = fan_out(
-        quotes.withColumnRenamed("price", "local_price"),
-        boards.withColumnRenamed("local_coin_id", "series_id"),
-        ["series_id"],
-        split_rows=True,
-    )
     key = ["board_id", "tick_id", "quoted_at", "local_price"]
     legs = {
         "foreign_price": {"series_id": F.col("bitcoin_id")},

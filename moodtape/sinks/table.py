@@ -136,11 +136,15 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = self._log.new_folder()
-        rows = rows.to(self.schema).withColumn("period", self._period_column())
-        if self.period:
-            # Rebalancing splits a large period over many tasks and gives a small one a single file.
-            rows = rows.hint("rebalance", "period").sortWithinPartitions("period", *self.keys)
-        rows.write.partitionBy("period").parquet(f"{self.path}/{folder}")
+        # Rebalancing splits a large period over many tasks and gives a small one a single file.
+        balanced_by = ["period"] if self.period else self.keys
+        (
+            rows.to(self.schema)
+            .withColumn("period", self._period_column())
+            .hint("rebalance", *balanced_by)
+            .sortWithinPartitions("period", *self.keys)
+            .write.parquet(f"{self.path}/{folder}", partitionBy="period")
+        )
         return self._log.find(f"{folder}/period=*")
 
     def _publish(self, folders: list[str], progress: int | None) -> None:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtape.execution import cached
 from moodtape.functions.bands import band_columns
 from moodtape.functions.dates import utc_day
 from moodtape.operators import history
 from moodtape.operators.alerts import band_changes
 from moodtape.operators.dedupe import keep_last
 from moodtape.operators.history import DAY_KEY
+from moodtape.operators.skew import fan_out
 from moodtape.plans.history import HISTORY_SCHEMA
 from moodtape.session import store_folder
 from moodtape.sinks.table import StoredTable
@@ -59,7 +61,8 @@ def stream_sentiment_cards(
 
     def apply(values: DataFrame, batch_no: int) -> None:
         newest = keep_last(values, ["series_id"], _NEWEST)
-        cards.upsert(_scores(newest, data_dir), _NEWEST, batch_no)
+        scores = newest.join(_sentiment_series(spark, data_dir), "series_id", "semi")
+        cards.upsert(scores, _NEWEST, batch_no)
 
     stream = stream_table(spark, data_dir, "observations", pace.files_per_batch)
     run_batches(_values(stream), apply, cards, pace)
@@ -78,23 +81,29 @@ def stream_band_alerts(
     alerts = StoredTable(spark, f"{root}/band_alerts", _ALERT_SCHEMA, ["obs_id"], None)
     current = StoredTable(spark, f"{root}/current_scores", _SCORE_SCHEMA, ["series_id"], None)
 
-    def apply(values: DataFrame, batch_no: int) -> None:
-        scores = _scores(values, data_dir)
-        timeline = current.read().unionByName(scores)
-        overtaken = _overtaken(current.read(), scores)
-        in_order = current.is_empty or overtaken.isEmpty()
-        if not in_order:
-            log = _values(read_table(spark, data_dir, "observations"))
-            replayed = log.join(overtaken, "series_id").where("obs_id <= through").drop("through")
-            timeline = timeline.join(overtaken, "series_id", "anti").unionByName(replayed)
-
+    def apply_in_order(scores: DataFrame, batch_no: int) -> None:
+        if not alerts.has_applied(batch_no):
+            alerts.append(band_changes(current.read().unionByName(scores)), batch_no)
+        current.upsert(scores, _NEWEST, batch_no)
+
+    def apply_with_replay(scores: DataFrame, overtaken: DataFrame, batch_no: int) -> None:
+        log = _values(read_table(spark, data_dir, "observations"))
+        replayed = fan_out(log, overtaken, ["series_id"], split_rows=True)
+        others = current.read().unionByName(scores).join(overtaken, "series_id", "anti")
+        timeline = others.unionByName(replayed.where("obs_id <= through").drop("through"))
         if not alerts.has_applied(batch_no):
-            if in_order:
-                alerts.append(band_changes(timeline), batch_no)
+            standing = alerts.read().join(overtaken, "series_id", "anti")
+            alerts.rewrite(standing.unionByName(band_changes(timeline)), progress=batch_no)
+        current.upsert(timeline, _NEWEST, batch_no)
+
+    def apply(values: DataFrame, batch_no: int) -> None:
+        series = _sentiment_series(spark, data_dir)
+        with cached(fan_out(values, series, ["series_id"], split_rows=True)) as scores:
+            overtaken = _overtaken(current.read(), scores)
+            if current.is_empty or overtaken.isEmpty():
+                apply_in_order(scores, batch_no)
             else:
-                standing = alerts.read().join(overtaken, "series_id", "anti")
-                alerts.rewrite(standing.unionByName(band_changes(timeline)), progress=batch_no)
-        current.rewrite(keep_last(timeline, ["series_id"], _NEWEST), progress=batch_no)
+                apply_with_replay(scores, overtaken, batch_no)
 
     stream = stream_table(spark, data_dir, "observations", pace.files_per_batch)
     run_batches(_values(stream), apply, current, pace)
@@ -106,9 +115,9 @@ def _values(observations: DataFrame) -> DataFrame:
     return log.where("value IS NOT NULL").select(*DAY_KEY, "obs_id", "value")
 
 
-def _scores(values: DataFrame, data_dir: str) -> DataFrame:
-    catalog = read_table(values.sparkSession, data_dir, "series_catalog")
-    return values.join(catalog.where(history.is_sentiment()), "series_id", "semi")
+def _sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    catalog = read_table(spark, data_dir, "series_catalog")
+    return catalog.where(history.is_sentiment()).select("series_id")
 
 
 def _overtaken(current: DataFrame, scores: DataFrame) -> DataFrame:

@@ -170,7 +170,8 @@ class _Market:
     def file_text(self, name: str) -> str:
         rng = self.rng
         header = ["date"] * self.chance(0.95) + _FILE_COLUMNS[name]
-        header += rng.choices(_STRAY_COLUMNS + header, k=rng.choice([0, 0, 1, 4]))
+        extras = _STRAY_COLUMNS + _LEGACY_COLUMNS + header
+        header += rng.choices(extras, k=rng.choice([0, 0, 1, 4]))
         rng.shuffle(header)
         lines = [header]
         for _ in range(rng.choice([0, 3, 8])):

@@ -1,4 +1,7 @@
-"""The column expressions, against Python's own arithmetic and against hand-worked cases."""
+"""The column expressions, against Python's own arithmetic and against hand-worked cases.
+
+The malformed numbers, dates, JSON and HTML are made up for these tests.
+"""
 
 from __future__ import annotations
 

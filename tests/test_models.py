@@ -29,7 +29,8 @@ def test_regression_matches_least_squares_and_ignores_a_constant_feature(spark):
     training = spark.createDataFrame(np.c_[features, constant, target], ["a", "b", "c", "y"])
     [products] = regression.cross_products(training, "abc", "y", F.lit(True)).values()
     wanted = np.linalg.lstsq(np.c_[np.ones(200), features], target)[0]
-    assert regression.solve(products, penalty=0) == pytest.approx([*wanted, 0], abs=1e-4)
+    model = regression.solve(products, penalty=0)
+    assert model.coefficients == pytest.approx([*wanted, 0], abs=1e-4)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
