@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.execution import cached, run_independently
+from moodtape.execution import materialize, run_independently
 from moodtape.operators.runs import DAILY, FULL, net_changes
 from moodtape.plans import board_tables
 from moodtape.plans.board_tables import BOARD_DAY, BOARD_TABLES, BoardTable
@@ -61,7 +61,9 @@ def collect(
         if last_run is not None and (after is None or after < last_run):
             _apply_runs(table, target, replace(landed, after=after))
         if export:
-            CsvExport(spark, f"{root}/exports/{table.name}").write(target.read(), "board_id")
+            csv = CsvExport(spark, f"{root}/exports/{table.name}")
+            if csv.source_version != target.version:
+                csv.write(target.read(), "board_id", target.version)
 
     run_independently(spark, {table.name: partial(update, table) for table in tables})
     return {name: table.read() for name, table in stored.items()}
@@ -179,10 +181,14 @@ def _apply_runs(table: BoardTable, target: StoredTable, landed: Landed) -> None:
     if target.is_empty:
         target.append(changes, landed.through)
         return
-    with cached(changes):
-        rebuilt = changes.where("is_rebuilt").select("board_id").distinct()
-        # A rebuilt board loses rows in any month; otherwise only the changed months are rewritten.
-        months = target.periods_of(changes) if rebuilt.isEmpty() else None
-        standing = target.read(months).join(rebuilt, "board_id", "anti")
-        kept = standing.join(changes, BOARD_DAY, "anti")
-        target.rewrite(kept.unionByName(changes.drop("is_rebuilt")), months, landed.through)
+    changes = materialize(changes)
+    rebuilt = changes.where("is_rebuilt").select("board_id").distinct()
+    if rebuilt.isEmpty():
+        months = target.periods_of(changes)
+        standing = target.read(months)
+    else:
+        # A rebuilt board may lose rows in any month.
+        months = None
+        standing = target.read().join(rebuilt, "board_id", "anti")
+    kept = standing.join(changes, BOARD_DAY, "anti")
+    target.rewrite(kept.unionByName(changes.drop("is_rebuilt")), months, landed.through)

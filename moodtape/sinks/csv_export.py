@@ -33,7 +33,12 @@ class CsvExport:
             raise FileNotFoundError(f"nothing has been exported to {self._log.path}")
         return f"{self._log.path}/{folders[0]}"
 
-    def write(self, rows: DataFrame, group: str) -> None:
+    @property
+    def source_version(self) -> int | None:
+        """The version of the table that the current export was made from, if one was given."""
+        return self._log.latest().progress
+
+    def write(self, rows: DataFrame, group: str, source_version: int | None = None) -> None:
         """Export a table with one row per ``group`` and ``date``.
 
         Each group's lines lie together in one file, in date order. Doubles are plain decimals and
@@ -45,7 +50,7 @@ class CsvExport:
         }
         in_order = rows.repartition(group).sortWithinPartitions(group, "date")
         in_order.withColumns(doubles).write.options(**_FORMAT).csv(f"{self._log.path}/{folder}")
-        self._log.publish(base, [folder])
+        self._log.publish(base, [folder], source_version)
 
     def read(self, schema: StructType | str) -> DataFrame:
         """Read the current export back."""

@@ -78,9 +78,9 @@ def test_runs_applied_in_steps_with_a_stop_give_the_same_tables(spark, messy_dir
         exported = CsvExport(spark, f"{store_dir}/exports/{name}").read(tables[name].schema)
         assert rows(exported) == rows(tables[name])
 
-    commits = sorted(Path(store_dir).glob("*/commits/*"))
-    collect(spark, messy_dir, store_dir, DAILY, export=False)
-    assert sorted(Path(store_dir).glob("*/commits/*")) == commits
+    files = sorted(Path(store_dir).rglob("*"))
+    collect(spark, messy_dir, store_dir, DAILY)
+    assert sorted(Path(store_dir).rglob("*")) == files
 
 
 def test_a_daily_run_rewrites_only_the_month_of_its_day(spark, landing, store_dir):
