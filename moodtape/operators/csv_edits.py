@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,8 @@ from moodtape.sources.csv_text import column_index, header_names, split_lines
 # From a file's header to its new columns: an array of ``name`` and ``index`` in the old header.
 Migration = Callable[[Column], Column]
 
+_AFTER_ALL_LINES = 2**31 - 1
+
 
 def unchanged(header: Column) -> Column:
     """The migration that keeps every column."""
@@ -36,8 +37,8 @@ def rename_and_reorder(renames: Mapping[str, str], order: Sequence[str]) -> Migr
 
     def migrate(header: Column) -> Column:
         def source(name: str) -> Column:
-            old_names = (old for old, new in renames.items() if new == name)
-            return F.coalesce(*(column_index(header, old) for old in chain(old_names, [name])))
+            candidates = [old for old, new in renames.items() if new == name] + [name]
+            return F.coalesce(*(column_index(header, candidate) for candidate in candidates))
 
         wanted = F.array(*(_column(F.lit(name), source(name)) for name in order))
         existing = F.filter(wanted, lambda column: column["index"].isNotNull())
@@ -53,17 +54,17 @@ def changed_files(files: DataFrame, migration: Migration) -> DataFrame:
     Cell text is never reformatted, and no line is dropped or merged.
     """
     text, header, columns = F.col("file_text"), F.col("header"), F.col("columns")
-    lines = F.transform(
-        split_lines(text),
-        lambda line, line_no: F.when(line_no == 0, F.array_join(columns["name"], ",")).otherwise(
-            select_cells(line, columns["index"])
-        ),
-    )
+
+    def migrated(line: Column, line_no: Column) -> Column:
+        new_header = _join_cells(columns["name"])
+        return F.when(line_no == 0, new_header).otherwise(select_cells(line, columns["index"]))
+
+    lines = F.transform(split_lines(text), migrated)
     return (
         files.withColumn("header", header_names(text))
         .withColumn("columns", migration(header))
         .where(columns != unchanged(header))
-        .withColumn("file_text", join_lines(lines))
+        .withColumn("file_text", _join_lines(lines))
         .drop("header", "columns")
     )
 
@@ -81,34 +82,33 @@ def upserted_files(files: DataFrame, incoming: DataFrame) -> DataFrame:
     targets = files.join(incoming.select("board_id", "date", by_name.alias("cells")), "board_id")
 
     text, header, names = F.col("file_text"), F.col("header"), F.col("names")
-    stored, merged = F.col("stored"), F.col("merged")
+    layout = computed_once(
+        date_index=column_index(header, "date"),
+        indexes=F.transform(names, lambda name: column_index(header, name)),
+    )
 
-    def entry(date: Column, order: Column, line: Column) -> Column:
-        return F.struct(date.alias("date"), order.alias("order"), line.alias("line"))
+    def entry(date: Column, line_no: Column, line: Column) -> Column:
+        return F.struct(date.alias("date"), line_no.alias("line_no"), line.alias("line"))
 
     def stored_entry(line: Column, line_no: Column) -> Column:
         date = parse_date(F.get(F.split(line, ","), F.col("date_index")))
         return entry(date, line_no, select_cells(line, F.col("indexes")))
 
-    new_cells = F.transform(names, lambda name: F.try_element_at("cells", name))
-    new_line = F.array_join(new_cells, ",", null_replacement="")
+    new_line = _join_cells(F.transform(names, lambda name: F.try_element_at("cells", name)))
+    new_entry = entry(F.col("date"), F.lit(_AFTER_ALL_LINES), new_line)
+    entries = F.array_append(F.transform(split_lines(text), stored_entry), new_entry)
+
+    dated = F.col("dated")
     last_of_each_date = F.filter(
-        merged, lambda item, place: ~item["date"].eqNullSafe(F.get(merged, place + 1)["date"])
+        dated, lambda item, place: ~item["date"].eqNullSafe(F.get(dated, place + 1)["date"])
     )
-    new_text = join_lines(F.concat(F.array(F.array_join(names, ",")), last_of_each_date["line"]))
-    entries = F.transform(split_lines(text), stored_entry)
-    after_all_lines = F.length(text)
+    new_text = _join_lines(F.array_prepend(last_of_each_date["line"], _join_cells(names)))
     return (
         targets.withColumn("header", header_names(text))
         .withColumn("names", F.array_union(header, F.map_keys("cells")))
-        .withColumn("indexes", F.transform(names, lambda name: column_index(header, name)))
-        .withColumn("date_index", column_index(header, "date"))
-        .withColumn("stored", F.filter(entries, lambda item: item["date"].isNotNull()))
-        .withColumn(
-            "merged",
-            F.sort_array(F.array_append(stored, entry(F.col("date"), after_all_lines, new_line))),
-        )
-        .select("*", computed_once(new_text=F.when(F.size(stored) > 0, new_text)))
+        .select("*", layout)
+        .withColumn("dated", F.sort_array(F.filter(entries, lambda item: item["date"].isNotNull())))
+        .select("*", computed_once(new_text=F.when(F.size(dated) > 1, new_text)))
         .where(F.col("new_text") != text)
         .withColumn("file_text", F.col("new_text"))
         .select(*files.columns)
@@ -118,21 +118,23 @@ def upserted_files(files: DataFrame, incoming: DataFrame) -> DataFrame:
 def render_files(table: DataFrame) -> DataFrame:
     """Each board's rows of a typed table, one per date, as ``file_text`` in date order."""
     cells = _cell_texts(table)
-    line = F.array_join(F.array(*cells.values()), ",", null_replacement="").alias("line")
+    line = _join_cells(F.array(*cells.values())).alias("line")
     lines = F.sort_array(F.collect_list(F.struct("date", line)))["line"]
-    text = join_lines(F.array_prepend(lines, ",".join(cells)))
+    text = _join_lines(F.array_prepend(lines, ",".join(cells)))
     return table.groupBy("board_id").agg(text.alias("file_text"))
 
 
 def select_cells(line: Column, indexes: Column) -> Column:
     """A CSV line made of another's trimmed cells at ``indexes``; absent cells are empty."""
     cells = F.split(line, ",")
-    chosen = F.transform(indexes, lambda index: trim(F.get(cells, index)))
-    return F.array_join(chosen, ",", null_replacement="")
+    return _join_cells(F.transform(indexes, lambda index: trim(F.get(cells, index))))
+
+
+def _join_cells(cells: Column) -> Column:
+    return F.array_join(cells, ",", null_replacement="")
 
 
-def join_lines(lines: Column) -> Column:
-    """A file's text from its lines, each ended by LF."""
+def _join_lines(lines: Column) -> Column:
     return F.concat(F.array_join(lines, "\n"), F.lit("\n"))
 
 

@@ -90,9 +90,9 @@ def merge_files(files: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     A single aggregate does the work of deduplicating each file and outer-joining them all.
     """
     headers = {field.header: field.header for field in fields.values()}
-    file_name, line_no = F.col("file_name"), F.col("line_no")
+    file_name, line = F.col("file_name"), F.struct("file_id", "line_no")
     cells = [
-        F.max_by(read(F.col(header)), F.when(file_name == source, line_no)).alias(name)
+        F.max_by(read(F.col(header)), F.when(file_name == source, line)).alias(name)
         for name, (source, header, read) in fields.items()
     ]
     return csv_text.read_columns(files, headers).groupBy("board_id", "date").agg(*cells)
@@ -143,13 +143,13 @@ def csv_history_import(
 def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that were added to, removed from or revised in each price file since its backup."""
     files = read_table(spark, data_dir, "csv_files")
-    folder, line_no = F.col("folder"), F.col("line_no")
+    folder, line = F.col("folder"), F.struct("file_id", "line_no")
     file_key = ["board_id", "file_name"]
     backed_up = files.where(folder == BACKUP_FOLDER).select(*file_key)
     pairs = files.where(folder.isin(BACKUP_FOLDER, DATA_FOLDER)).join(backed_up, file_key, "semi")
 
-    old_line = F.when(folder == BACKUP_FOLDER, line_no)
-    new_line = F.when(folder == DATA_FOLDER, line_no)
+    old_line = F.when(folder == BACKUP_FOLDER, line)
+    new_line = F.when(folder == DATA_FOLDER, line)
     old_price, new_price = F.max_by("price", old_line), F.max_by("price", new_line)
     change_type = (
         F.when(F.count(old_line) == 0, "added")

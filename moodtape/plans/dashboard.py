@@ -88,20 +88,20 @@ def load_states(boards: DataFrame, files: DataFrame) -> DataFrame:
 
 def cards(boards: DataFrame, files: DataFrame, korean: bool = False) -> DataFrame:
     """Each board's card per market: the last line of the file that starts with a whole score."""
-    key = ["board_id", "market"]
+    key, order = ["board_id", "market"], ["file_id", "line_no"]
     file_name, score = F.col("file_name"), F.col("score")
     header = lookup(file_name, {card.file_name: card.header for card in CARDS.values()})
     market = lookup(file_name, {card.file_name: name for name, card in CARDS.items()})
     published = _published(files, CARDS).withColumn("market", market)
     scores = (
         csv_text.read_columns(published, {"cell": header}, typed_dates=False)
-        .select(*key, "line_no", "date_text", computed_once(score=leading_integer(F.col("cell"))))
+        .select(*key, *order, "date_text", computed_once(score=leading_integer(F.col("cell"))))
         .where(score.isNotNull())
     )
     label = F.coalesce(band_label(score, korean), F.lit("데이터 없음" if korean else "No data"))
     return (
         boards.select("board_id", F.explode(F.lit(list(CARDS))).alias("market"))
-        .join(keep_last(scores, key, ["line_no"]), key, "left")
+        .join(keep_last(scores, key, order), key, "left")
         .select(*key, score, "date_text", label.alias("label"), band_color(score).alias("color"))
     )
 

@@ -12,17 +12,17 @@ from moodtape.operators.runs import DAILY
 from moodtape.plans.board_tables import BOARD_TABLES
 from moodtape.plans.collection import collect
 from moodtape.session import store_folder
-from moodtape.sinks.file_store import FILE_KEY, FILE_SCHEMA
 from moodtape.sinks.table import StoredTable
-from moodtape.sources.csv_text import SITE_FOLDER
+from moodtape.sources.csv_text import FILE_KEY, SITE_FOLDER, with_file_ids
+from moodtape.sources.tables import SCHEMAS
 
 
 def site_publish(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the outstanding runs, then publish each board's five dashboard files.
 
     All files are replaced in one commit, so a dashboard never mixes old and new ones. A board gets
-    no file for a table in which it has no rows. The result can be passed as ``files`` to the
-    functions of :mod:`moodtape.plans.dashboard`.
+    no file for a table in which it has no rows. The result is a ``csv_files`` table, ready for
+    the functions of :mod:`moodtape.plans.dashboard`.
     """
     root = store_folder(spark, store_dir)
     collected = collect(spark, data_dir, root, DAILY, export=False)
@@ -30,7 +30,7 @@ def site_publish(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         render_files(collected[table.name]).withColumn("file_name", F.lit(table.file_name))
         for table in BOARD_TABLES
     ]
-    site = StoredTable(spark, f"{root}/site_files", FILE_SCHEMA, FILE_KEY, period=None)
+    site = StoredTable(spark, f"{root}/site_files", SCHEMAS["csv_files"], FILE_KEY, period=None)
     published = reduce(DataFrame.union, files).withColumn("folder", F.lit(SITE_FOLDER))
-    site.overwrite_unless_empty(published)
+    site.overwrite_unless_empty(with_file_ids(published))
     return site.read()

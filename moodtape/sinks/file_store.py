@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from moodtape.operators.dedupe import keep_last
 from moodtape.sinks.table import StoredTable
-
-FILE_KEY = ["board_id", "folder", "file_name"]
-FILE_SCHEMA = "board_id bigint, folder string, file_name string, file_text string"
+from moodtape.sources.csv_text import FILE_KEY
+from moodtape.sources.tables import SCHEMAS
 
 
 class FileStore:
     """One row per revision of a file, so that an edit writes only the files it changes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{FILE_SCHEMA}, revision bigint, written_by string"
+        schema = SCHEMAS["csv_files"] + ", revision bigint, written_by string"
         self._table = StoredTable(spark, path, schema, FILE_KEY, period=None)
 
     def read(self) -> DataFrame:
@@ -24,7 +23,7 @@ class FileStore:
         revisions = self._table.read()
         if self._table.version <= 1:
             return revisions
-        return keep_last(revisions, FILE_KEY, ["revision"])
+        return keep_last(revisions, ["file_id", *FILE_KEY], ["revision"])
 
     def add_missing(self, files: DataFrame) -> None:
         """Copy in the files that the store lacks. Stored files keep their edits."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 LOOKUP_BYTES = 64 * 2**20
 SPREAD_BYTES_PER_CORE = 2**20
+TRIVIAL_BYTES = 2**19
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -39,8 +40,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     would be parsed by one task. A scan large enough to occupy the cluster is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _estimated_bytes(rows) < cores * SPREAD_BYTES_PER_CORE
-    return rows.repartition(cores, key) if is_small else rows
+    is_worthwhile = TRIVIAL_BYTES < _estimated_bytes(rows) < cores * SPREAD_BYTES_PER_CORE
+    return rows.repartition(cores, key) if is_worthwhile else rows
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -24,6 +24,8 @@ DATA_FOLDER = "data"
 BACKUP_FOLDER = "backup"
 SITE_FOLDER = "site"
 
+FILE_KEY = ["board_id", "folder", "file_name"]
+
 _LINE = r"[^ \t\r\n][^\n]*+"
 
 
@@ -31,13 +33,18 @@ def read_csv_tree(spark: SparkSession, root: str) -> DataFrame:
     """Load files laid out as ``<root>/<board_id>/<folder>/<name>.csv`` as a ``csv_files`` table."""
     parts = F.split("path", "/")
     files = spark.read.format("binaryFile").load(f"{root}/*/*/*.csv")
-    return files.select(
-        F.xxhash64(F.slice(parts, -3, 3)).alias("file_id"),
+    named = files.select(
         F.element_at(parts, -3).try_cast("bigint").alias("board_id"),
         F.element_at(parts, -2).alias("folder"),
         F.element_at(parts, -1).alias("file_name"),
         F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF", "").alias("file_text"),
-    ).where(F.col("board_id").isNotNull())
+    )
+    return with_file_ids(named.where("board_id IS NOT NULL"))
+
+
+def with_file_ids(files: DataFrame) -> DataFrame:
+    """Complete a ``csv_files`` table with an id that follows from each file's path."""
+    return files.select(F.xxhash64(*FILE_KEY).alias("file_id"), *FILE_KEY, "file_text")
 
 
 def files_named(files: DataFrame, folder: str, names: Collection[str]) -> DataFrame:

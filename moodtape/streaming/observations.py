@@ -22,6 +22,7 @@ from moodtape.streaming.runner import CATCH_UP, Pace, run_batches
 CORRECTION_DAYS = 7
 
 _NEWEST = ["date", "obs_id"]
+_LATE_SCHEMA = f"{HISTORY_SCHEMA}, loaded_at timestamp"
 _SCORE_SCHEMA = "series_id bigint, date date, obs_id bigint, value double"
 _ALERT_SCHEMA = (
     "obs_id bigint, series_id bigint, date date, score double, previous_label string, label string"
@@ -37,9 +38,7 @@ def stream_upsert(
     """
     root = store_folder(spark, store_dir)
     table = StoredTable(spark, f"{root}/live_history", HISTORY_SCHEMA, DAY_KEY)
-    late = StoredTable(
-        spark, f"{root}/late_values", f"{HISTORY_SCHEMA}, loaded_at timestamp", ["obs_id"], None
-    )
+    late = StoredTable(spark, f"{root}/late_values", _LATE_SCHEMA, ["obs_id"])
     is_late = F.datediff(utc_day(F.col("loaded_at")), "date") > CORRECTION_DAYS
 
     def apply(log: DataFrame, batch_no: int) -> None:
@@ -78,7 +77,7 @@ def stream_band_alerts(
     before that score, the alerts of that series are worked out again from the landed log.
     """
     root = store_folder(spark, store_dir)
-    alerts = StoredTable(spark, f"{root}/band_alerts", _ALERT_SCHEMA, ["obs_id"], None)
+    alerts = StoredTable(spark, f"{root}/band_alerts", _ALERT_SCHEMA, ["obs_id"])
     current = StoredTable(spark, f"{root}/current_scores", _SCORE_SCHEMA, ["series_id"], None)
 
     def apply_in_order(scores: DataFrame, batch_no: int) -> None:

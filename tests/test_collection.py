@@ -19,7 +19,7 @@ from moodtape.sinks.commits import CommitLog
 from moodtape.sinks.csv_export import CsvExport
 from moodtape.sources.tables import read_table
 from tests.compare import assert_same, expected, rows
-from tests.landing import day, millis
+from tests.landing import Landing, day, millis
 from tests.scale import stop_before_commit
 
 DAILY_RESULTS = {
@@ -112,8 +112,49 @@ def test_an_overlap_lets_a_daily_run_correct_the_day_before(spark, landing):
     assert rows(stock) == [(board, day(1), 1.5, None, None)]
 
 
+def test_a_coin_snapshot_extends_the_history_and_a_failed_one_replaces_nothing(spark, landing):
+    board = landing.board(local_coin_id=1, bitcoin_id=2, fx_id=3)
+    full = landing.run(FULL, 3)
+    local = [{"candle_date_time_utc": f"{day(n)}T00:00:00", "trade_price": 2100} for n in (1, 2, 3)]
+    landing.payload("local_candle", 1, full, local)
+    landing.payload("kline", 2, full, [[millis(n), 0, 0, 0, "2.00004", 0] for n in (1, 2, 3)])
+    landing.bar(3, full, 1, 1000.0)
+    landing.bar(3, full, 2, None)
+    for foreign in ("111166.014", "0"):
+        daily = landing.run(DAILY, 9)
+        landing.payload("local_ticker", 1, daily, [{"trade_price": 168_280_000}])
+        landing.payload("foreign_ticker", 2, daily, {"price": foreign})
+        landing.bar(3, daily, 5, 1417.004)
+    assert rows(collection.coin_premium_snapshot(spark, landing.land())) == [
+        (board, day(1), 2100.0, 2.0, 1000.0, 5.0),
+        (board, day(2), 2100.0, 2.0, None, None),
+        (board, day(9), 168_280_000.0, 111_166.01, 1417.0, 6.83),
+    ]
+
+
+def test_gold_is_priced_per_gram_and_only_the_latest_futures_close_counts(spark, landing):
+    board = landing.board(local_gold_id=1, gold_id=2, fx_id=3)
+    legs = (193_025.29, 4260.7998046875, 1417.0)
+    full = landing.run(FULL, 1)
+    closing = {"result": {"output": [{"end_pr": "193,025.29"}]}}
+    landing.payload("gold_daily", 1, full, closing, request_date=day(1))
+    landing.bar(2, full, 1, legs[1])
+    rates = "".join(f"<tr><td>2024.1.1</td><td>{rate}</td></tr>" for rate in ("9", "1,417"))
+    landing.payload("fx_table", 3, full, f'<table class="tbl_exchange">{rates}</table>')
+    for number in (5, 6):
+        daily = landing.run(DAILY, number)
+        landing.payload("gold_spot", 1, daily, '<p class="no_today"><i>19</i>3,025.29/1g</p>')
+        landing.bar(2, daily, 2, legs[1])
+        landing.bar(3, daily, 5, legs[2])
+    landing.bar(2, daily, 3, None)
+    assert rows(collection.gold_premium_snapshot(spark, landing.land())) == [
+        (board, day(1), *legs, -0.56),
+        (board, day(5), *legs, -0.56),
+    ]
+
+
 def test_a_rebuild_leaves_a_board_without_new_rows_untouched(spark, landing, tmp_path, store_dir):
-    other_landing = type(landing)(tmp_path / "other")
+    other_landing = Landing(tmp_path / "other")
     for source in (landing, other_landing):
         rebuilt, silent = source.board(vix_id=1), source.board(vix_id=2)
         source.run(FULL, 50)
@@ -156,7 +197,7 @@ def test_an_unknown_mode_is_refused(spark, landing):
 
 def test_published_files_hold_the_collected_tables_and_load_in_the_dashboard(spark, messy_dir):
     files = site.site_publish(spark, messy_dir)
-    published = rows(files)
+    published = rows(files.drop("file_id"))
     report = dashboard.load_states(read_table(spark, messy_dir, "boards"), files)
     loaded = dict(rows(report.groupBy("file_name").agg(F.sum("row_count"))))
 

@@ -80,6 +80,16 @@ def test_a_migration_survives_a_stop_and_rewrites_only_legacy_files_once(spark,
     assert stored_rows(spark, f"{store_dir}/absent/coin_files") == [(3, "site", "coin.csv")]
 
 
+def test_a_name_that_occurs_twice_loses_no_file_and_the_later_one_wins(spark, landing):
+    for price in (1, 2):
+        landing.file(1, "site", "coin.csv", f"date,price_btc_price\nd,{price}")
+        landing.file(1, "data", "sp500_index.csv", f"date,close_price\n2024-01-01,{price}")
+    data_dir = landing.land()
+    migrated = coin_files.migrate_coin_schema(spark, data_dir).where("line_no = 1")
+    assert rows(migrated.select("line_text")) == [("d,1",), ("d,2",)]
+    assert rows(consolidation.consolidate_stocks(spark, data_dir).select("sp500")) == [(2.0,)]
+
+
 def test_a_line_that_a_migration_leaves_empty_keeps_its_place(spark, landing):
     landing.file(1, "site", "coin.csv", "classification,date,classification\na,,b\nc,d2,d")
     landing.file(2, "site", "coin.csv", "classification\na")

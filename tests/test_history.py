@@ -126,12 +126,14 @@ def test_a_constant_series_has_no_correlation(spark, landing):
     assert rows(result) == [(board, "vix", 3, None)]
 
 
-def test_mean_reversion_recovers_a_known_decay(spark, landing):
-    board = landing.board(local_coin_id=1, bitcoin_id=2, fx_id=2)
-    landing.board(local_coin_id=2, bitcoin_id=2, fx_id=2)
-    for number in range(14):
-        premium = 900 if number == 6 else 2 + 16 * 0.5**number
-        landing.observe(1, number, 1 + premium / 100)
-        landing.observe(2, number, 1.0)
+def test_mean_reversion_recovers_a_known_decay_from_ten_pairs(spark, landing):
+    decaying, flat, too_short = 1, 2, 3
+    for local in (decaying, flat, too_short):
+        landing.board(board_id=local, local_coin_id=local, bitcoin_id=flat, fx_id=flat)
+    for number in range(13):
+        price = 10.0 if number == 6 else 1.02 + 0.16 * 0.5**number
+        landing.observe(decaying, number, price)
+        landing.observe(flat, number, 1.0)
+        landing.observe(too_short, number, price if number else None)
     [fit] = rows(premiums.premium_mean_reversion(spark, landing.land()))
-    assert fit == pytest.approx((board, 11, 0.5, 1.0, 2.0, 1.0))
+    assert fit == pytest.approx((decaying, 10, 0.5, 1.0, 2.0, 1.0))
