@@ -37,7 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     update.set_defaults(command=_collect)
     update.add_argument("data_dir", help=_DATA_HELP)
     update.add_argument("store_dir", help=_STORE_HELP)
-    update.add_argument("--daily", action="store_true", help="apply new runs instead of rebuilding")
+    start = update.add_mutually_exclusive_group()
+    start.add_argument("--daily", action="store_true", help="apply new runs instead of rebuilding")
+    start.add_argument("--after-run", type=int, help="rebuild only from later full runs")
     update.add_argument(
         "--table",
         action="append",
@@ -73,8 +75,15 @@ def _collect(options: argparse.Namespace) -> None:
     tables = [table for table in BOARD_TABLES if not options.table or table.name in options.table]
     if options.overlap_days is not None:
         tables = [replace(table, overlap_days=options.overlap_days) for table in tables]
-    mode = DAILY if options.daily else FULL
-    collect(build_session(), options.data_dir, options.store_dir, mode, tables, options.through_run)
+    collect(
+        build_session(),
+        options.data_dir,
+        options.store_dir,
+        DAILY if options.daily else FULL,
+        tables,
+        after_run=options.after_run,
+        through_run=options.through_run,
+    )
 
 
 def _run(options: argparse.Namespace) -> None:

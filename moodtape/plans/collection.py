@@ -28,14 +28,17 @@ def collect(
     store_dir: str | None = None,
     mode: str = FULL,
     tables: Sequence[BoardTable] = BOARD_TABLES,
+    *,
+    after_run: int | None = None,
     through_run: int | None = None,
     export: bool = True,
 ) -> dict[str, DataFrame]:
     """Update the tables under ``store_dir`` and return their stored rows by name.
 
-    ``full`` mode rebuilds each board from its latest full run that has rows. ``daily`` mode applies
-    every run, up to ``through_run``, that a table hasn't seen yet. A board for which nothing was
-    fetched keeps its rows. With ``export``, each table is also written as CSV under ``exports``.
+    ``full`` mode rebuilds each board from its latest full run that has rows, looking no further
+    back than ``after_run``. ``daily`` mode applies every run that a table hasn't seen yet. Both
+    stop at ``through_run``, and a board for which nothing was fetched keeps its rows. With
+    ``export``, each table is also written as CSV under ``exports``.
 
     Each table commits on its own, together with the last run it holds. If some fail, the others
     still finish before :class:`~moodtape.execution.StepsFailed` is raised, and the job can simply
@@ -48,7 +51,9 @@ def collect(
         table.name: StoredTable(spark, f"{root}/{table.name}", table.schema, BOARD_DAY)
         for table in tables
     }
-    applied = {name: table.progress if mode == DAILY else None for name, table in stored.items()}
+    applied = {
+        name: table.progress if mode == DAILY else after_run for name, table in stored.items()
+    }
     applied_by_all = None if None in applied.values() else min(applied.values())
     landed = Landed(spark, data_dir, _RUNS_APPLIED[mode], applied_by_all, through_run)
     last_run = landed.last_run_id()

@@ -28,6 +28,7 @@ class Field(NamedTuple):
     read: Callable[[Column], Column] = parse_number
 
 
+# The columns of the two consolidated tables in order, with the file and header of each.
 COIN_FIELDS = {
     "btc": Field("btc_price.csv", "price"),
     "crypto_sentiment": Field("crypto_sentiment.csv", "sentiment_value", parse_whole_number),

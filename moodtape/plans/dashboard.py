@@ -40,6 +40,7 @@ class ChartSeries(NamedTuple):
 
 Chart = Mapping[str, ChartSeries]
 
+# The series of the three charts, with the decimals and signs of their tooltips.
 STOCK_CHART = {
     "sentiment": ChartSeries("stock.csv", "sentiment", Style(decimals=0)),
     "sp500": ChartSeries("stock.csv", "sp500"),

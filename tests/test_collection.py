@@ -19,7 +19,7 @@ from moodtape.sinks.commits import CommitLog
 from moodtape.sinks.csv_export import CsvExport
 from moodtape.sources.tables import read_table
 from tests.compare import assert_same, expected, rows
-from tests.landing import Landing, day, millis
+from tests.landing import day, millis
 from tests.scale import stop_before_commit
 
 DAILY_RESULTS = {
@@ -153,19 +153,19 @@ def test_gold_is_priced_per_gram_and_only_the_latest_futures_close_counts(spark,
     ]
 
 
-def test_a_rebuild_leaves_a_board_without_new_rows_untouched(spark, landing, tmp_path, store_dir):
-    other_landing = Landing(tmp_path / "other")
-    for source in (landing, other_landing):
-        rebuilt, silent = source.board(vix_id=1), source.board(vix_id=2)
-        source.run(FULL, 50)
-    landing.bar(1, 1, 1, 10.0)
-    landing.bar(2, 1, 1, 20.0)
-    other_landing.bar(1, 1, 45, 2.675)
-
+def test_a_rebuild_leaves_a_board_without_new_rows_untouched(spark, landing, store_dir):
+    rebuilt, silent = landing.board(vix_id=1), landing.board(vix_id=2)
+    first = landing.run(FULL, 50)
+    landing.bar(1, first, 1, 10.0)
+    landing.bar(2, first, 1, 20.0)
     collection.volatility_series_full(spark, landing.land(), store_dir)
+
+    landing.bar(1, landing.run(FULL, 51), 45, 2.675)
+    landing.bar(2, first, 1, 99.0)
+    data_dir = landing.land()
     for _ in range(2):
-        result = collection.volatility_series_full(spark, other_landing.land(), store_dir)
-        assert rows(result) == [(rebuilt, day(45), 2.68), (silent, day(1), 20.0)]
+        tables = collect(spark, data_dir, store_dir, tables=[VOLATILITY], after_run=first)
+        assert rows(tables["volatility"]) == [(rebuilt, day(45), 2.68), (silent, day(1), 20.0)]
 
 
 @pytest.mark.parametrize(
