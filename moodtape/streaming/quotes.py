@@ -11,6 +11,7 @@ from moodtape.operators import premiums, ticks
 from moodtape.operators.history import DAY_KEY
 from moodtape.session import store_folder
 from moodtape.sinks.table import StoredTable
+from moodtape.sizing import drop_unused
 from moodtape.sources.tables import read_table, stream_table
 from moodtape.streaming.runner import CATCH_UP, Pace, run_batches
 
@@ -40,7 +41,8 @@ def stream_daily_close(
     def apply(quotes: DataFrame, batch_no: int) -> None:
         new = quotes.distinct()
         if not counted.is_empty:
-            new = new.join(counted.read(counted.periods_of(quotes)), "tick_id", "anti")
+            seen = drop_unused(counted.read(counted.periods_of(quotes)), quotes, "tick_id")
+            new = new.join(seen, "tick_id", "anti")
         with cached(new):
             # The ids are committed last, so a repeated batch finds the same quotes to be new.
             if not closes.has_applied(batch_no):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from moodtape.sinks.commits import CommitLog
+from moodtape.sources.tables import read_table
 from moodtape.streaming import observations, payloads, quotes
 from moodtape.streaming.runner import Pace
 from tests.compare import assert_same, expected, rows, stored_rows
@@ -46,6 +47,13 @@ def test_ingestion_fills_the_records_and_the_quarantine_once(spark, messy_dir, s
     assert_same(rejects.drop("date", "value", "table"), expected(messy_dir, "payload_quarantine"))
 
 
+def test_a_landed_table_may_be_partitioned(spark, messy_dir, tmp_path):
+    responses = read_table(spark, messy_dir, "raw_payloads").coalesce(1)
+    responses.write.parquet(f"{tmp_path}/raw_payloads.parquet", partitionBy="run_id")
+    records = payloads.stream_payload_ingest(spark, str(tmp_path))
+    assert_same(records, expected(messy_dir, "stream_payload_ingest"))
+
+
 def test_corrections_after_seven_days_are_set_aside(spark, landing, store_dir):
     landing.observe(1, 1, 1.0)
     observations.stream_upsert(spark, landing.land(), store_dir)
