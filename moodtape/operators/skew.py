@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moodtape.sizing import fits_broadcast
 
-# Any key outside the busiest 10,000 holds less than a ten-thousandth of the rows.
+# A key outside the busiest 10,000 holds under a ten-thousandth of the rows, and is handled uncut.
 MAX_BUSY_KEYS = 10_000
 MAX_SHARDS = 4_096
 SUBSCRIBERS_PER_SHARD = 500
@@ -45,14 +45,13 @@ def fan_out(
     if fits_broadcast(subscribers):
         return rows.join(F.broadcast(subscribers), list(keys))
 
-    busy_rows = busy_keys(rows, keys, ROWS_PER_SHARD) if split_rows else None
     salts = ["subscriber_shard"]
     busy = busy_keys(subscribers, keys, SUBSCRIBERS_PER_SHARD)
-    subscribers, rows = _salt(subscribers, rows, busy, keys, salts[0])
-    if busy_rows is not None:
+    right, left = _salt(subscribers, rows, busy, keys, salts[-1])
+    if split_rows:
         salts.append("row_shard")
-        rows, subscribers = _salt(rows, subscribers, busy_rows, keys, salts[1])
-    return rows.join(subscribers, [*keys, *salts]).drop(*salts)
+        left, right = _salt(left, right, busy_keys(rows, keys, ROWS_PER_SHARD), keys, salts[-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
 def preceding_max(

@@ -64,9 +64,10 @@ def coin_file_upsert(spark: SparkSession, data_dir: str, store_dir: str | None =
         store.put(csv_edits.upserted_files(store.read(), incoming), f"run {run_id}")
 
     key = ["board_id", "date", "column_name"]
-    cells = csv_text.read_cells(store.read().repartition("board_id")).where("column_name != 'date'")
+    # Partitioned while each file is still one row, so that its many cells needn't be shuffled.
+    cells = csv_text.read_cells(store.read().repartition("file_id")).where("column_name != 'date'")
     return (
-        keep_last(cells.select(*key, "cell", "line_no"), key, ["line_no"])
+        keep_last(cells, ["file_id", *key], ["line_no"])
         .withColumn("value", parse_number(F.col("cell")))
         .select(*key, "value", F.when(F.col("value").isNull(), F.col("cell")).alias("other_text"))
     )

@@ -93,7 +93,7 @@ def merge_files(files: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     headers = {field.header: field.header for field in fields.values()}
     file_name, line = F.col("file_name"), F.struct("file_id", "line_no")
     cells = [
-        F.max_by(read(F.col(header)), F.when(file_name == source, line)).alias(name)
+        read(F.max_by(header, F.when(file_name == source, line))).alias(name)
         for name, (source, header, read) in fields.items()
     ]
     return csv_text.read_columns(files, headers).groupBy("board_id", "date").agg(*cells)

@@ -16,6 +16,8 @@ from moodtape.session import hadoop_path
 
 log = logging.getLogger(__name__)
 
+_GLOB_CHARACTERS = set("*?[]{}\\")
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -34,6 +36,8 @@ class CommitLog:
     """The commit notes of the dataset at ``path``, on any file system that Spark can write."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if _GLOB_CHARACTERS & set(path):
+            raise ValueError(f"Spark could write to {path}, but would read it as a pattern")
         self.path = path
         self._root, self._fs = hadoop_path(spark, path)
 
