@@ -1,4 +1,4 @@
-"""Column expressions. All are built-in Spark functions that give null for input they can't read.
+"""Column expressions, made only of Spark's built-in functions.
 
 None depends on the session's time zone, its ANSI mode or the machine's locale.
 """

@@ -1,4 +1,4 @@
-"""Editing a table of CSV files. Each file is judged by its own header and edited within its row."""
+"""Writing and editing a table of CSV files. Each file is edited by its own header, in its row."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """The batch jobs and reports.
 
-Each public function takes a session and the folder of landed tables and returns a DataFrame. Jobs
-that write also take ``store_dir``; without it they write to a new folder in the shared folder.
+A job takes a session and the folder of landed tables, and returns a DataFrame. Jobs that write also
+take ``store_dir``; without it they write to a new folder in the shared folder.
 The ``sql`` folder states each result a second time, in DuckDB's SQL, for the tests to compare with.
 """
