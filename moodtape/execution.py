@@ -6,11 +6,12 @@ import logging
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtape.session import store_folder
+from moodtape.session import hadoop_path, store_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +40,21 @@ def run_independently(spark: SparkSession, steps: Mapping[str, Callable[[], obje
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back, so that they are computed only once."""
-    spark = rows.sparkSession
-    folder = store_folder(spark, None)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, store_folder(rows.sparkSession, None))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``materialize``, whose tables are removed at the end of the block.
+
+    They lie in one new folder that is made for the block, and nothing else is removed.
+    """
+    folder, numbers = store_folder(spark, None), count()
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+    finally:
+        location, file_system = hadoop_path(spark, folder)
+        file_system.delete(location, True)
 
 
 @contextmanager
@@ -53,3 +65,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

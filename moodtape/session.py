@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Mapping
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -32,6 +34,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where this process found it.
+
+    That is enough on one machine. On a cluster, install the package or pass it as ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    home = str(Path(__file__).resolve().parent.parent)
+    if home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, home]))
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The path as Hadoop knows it and its file system, set up with the session's credentials."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -47,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="moodtape-"))
     return context.getCheckpointDir()
