@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from moodtape.execution import materialize
 from moodtape.session import expose_package
 
 CHUNK_BYTES = 2**20
@@ -89,3 +92,18 @@ def transposed(records: Iterable[tuple], names: Iterable[str]) -> Columns:
     """Rows as columns, also where there are none."""
     records = list(records)
     return {name: [record[at] for record in records] for at, name in enumerate(names)}
+
+
+def with_each_block(
+    spark: SparkSession, blocks: Iterable[object], scan: Callable[[Broadcast], DataFrame]
+) -> DataFrame:
+    """The union of one scan per block of a lookup that may be too large to broadcast whole.
+
+    Each scan is written before the next block is loaded, so only one is ever in memory.
+    """
+    results = []
+    for block in blocks:
+        shared = spark.sparkContext.broadcast(block)
+        results.append(materialize(scan(shared)))
+        shared.destroy()
+    return reduce(DataFrame.union, results)

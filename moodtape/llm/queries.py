@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.llm import line_dedup, packing, simhash
+from moodtape.llm import decontamination, line_dedup, packing, quality_rules, simhash, warc
 from moodtape.llm.documents import id_and_text, read_corpus_table, row_key
+from moodtape.llm.quality_classifier import NeighbourModel
 from moodtape.llm.tokens import token_pieces
+from moodtape.session import store_folder
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+GOOD_SCORE = 0.3
 
 
 def default_tokenizer() -> str:
@@ -36,6 +39,40 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score. The labels of a fifth of the ids are held out of training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    model = NeighbourModel.fit(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and its place in the text."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.find_leaks(docs, benchmark).drop("row_key")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Archive all pages, and list the records as they are read back from the archives."""
+    path = store_folder(spark, store_dir)
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and perplexity, and whether the quality rules keep it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return quality_rules.judge_documents(docs).drop("row_key")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest of the text that stays."""
     docs = read_corpus_table(spark, data_dir, "documents")
