@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.llm import decontamination, line_dedup, packing, quality_rules, simhash, warc
+from moodtape.llm import (
+    decontamination,
+    extraction,
+    line_dedup,
+    packing,
+    passages,
+    quality_rules,
+    simhash,
+    warc,
+)
 from moodtape.llm.documents import id_and_text, read_corpus_table, row_key
 from moodtape.llm.quality_classifier import NeighbourModel
 from moodtape.llm.tokens import token_pieces
@@ -58,6 +67,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(docs, benchmark).drop("row_key")
 
 
+def duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that repeats an earlier document, with its source."""
+    return passages.repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Archive all pages, and list the records as they are read back from the archives."""
     path = store_folder(spark, store_dir)
@@ -83,3 +97,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.join(bitmaps.hint("shuffle_hash"), is_own).select(
         texts.doc_id, "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256")
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
