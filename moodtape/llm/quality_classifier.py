@@ -24,8 +24,9 @@ from moodtape.llm.documents import id_and_text
 MAX_EXAMPLES = 8192
 
 _BUCKET_BITS = 9
-_SIZE_CLASSES = 8
-_TERMS = 2 * 2**_BUCKET_BITS + 2 * _SIZE_CLASSES
+_TERMS = 2 * 2**_BUCKET_BITS + 2
+# Words mostly tell language and topic, so they weigh less than the terms that tell form.
+_WORD_WEIGHT = np.float32(0.5)
 _BLOCK_ROWS = 256
 _SHAPES = np.frombuffer(
     bytes.maketrans(
@@ -50,7 +51,7 @@ class NeighbourModel:
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        dimensions: int = 48,
+        dimensions: int = 24,
         max_examples: int = MAX_EXAMPLES,
     ) -> NeighbourModel:
         """Learn from the documents that ``labels`` gives a ``label`` of 0 or 1 by ``doc_id``.
@@ -88,7 +89,7 @@ class NeighbourModel:
         known = examples["label"].to_numpy().astype(np.float32)
         return cls(idf, axes, _unit_rows(weighted @ axes), known)
 
-    def score(self, docs: DataFrame, neighbours: int = 15) -> DataFrame:
+    def score(self, docs: DataFrame, neighbours: int = 9) -> DataFrame:
         """``doc_id`` and a ``score`` from 0 to 1 for every row, from its text alone.
 
         The score is the mean label of the nearest examples, each weighted by the inverse of its
@@ -121,7 +122,7 @@ class NeighbourModel:
 
 
 def _term_frequencies(texts: pa.Array) -> np.ndarray:
-    """Square roots of term counts, scaled so that each kind of term weighs the same in a text."""
+    """Square roots of term counts, scaled so that each kind of term has a fixed weight."""
 
     def bag(rows: np.ndarray, terms: np.ndarray, width: int) -> np.ndarray:
         counts = np.bincount(rows * width + terms.view(np.int64), minlength=len(texts) * width)
@@ -135,14 +136,13 @@ def _term_frequencies(texts: pa.Array) -> np.ndarray:
     in_one_text = rows[:-2] == rows[2:]
     shapes = window_hashes(_SHAPES.take(content), 3)[in_one_text] >> 64 - _BUCKET_BITS
 
-    # Every text counts as one fresh word of its size class too, so an empty one has a direction.
-    size_class = np.minimum(np.log2(words.counts + 1).astype(np.int64), _SIZE_CLASSES - 1)
-    usages = np.append(2 * size_class[words.rows] + words.in_repeated_window(3), 2 * size_class)
+    # Every text is given one more word that isn't repeated, so that an empty one has a direction.
+    usages = np.append(words.in_repeated_window(3), np.zeros(len(texts), np.int64))
     return np.hstack(
         [
-            bag(words.rows, spellings[words.ids], 2**_BUCKET_BITS),
+            bag(words.rows, spellings[words.ids], 2**_BUCKET_BITS) * _WORD_WEIGHT,
             bag(rows[2:][in_one_text], shapes, 2**_BUCKET_BITS),
-            bag(np.append(words.rows, np.arange(len(texts))), usages, 2 * _SIZE_CLASSES),
+            bag(np.append(words.rows, np.arange(len(texts))), usages, 2),
         ]
     )
 

@@ -27,13 +27,17 @@ class QualityRules:
     A language's band reaches ``band_spreads`` interquartile ranges, and at least ``least_margin`` of
     the median, to either side of its median log perplexity. A language with fewer than
     ``min_band_documents`` documents that pass the counts has no norm to hold them to, and no band.
+
+    All languages share a model, so that a quotation in another language is no fault. With
+    ``model_per_language``, text that isn't in its stated language is rejected too.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     order: int = 5
+    model_per_language: bool = False
     band_spreads: float = 4.0
-    least_margin: float = 0.3
+    least_margin: float = 0.25
     min_band_documents: int = 10
 
 
@@ -59,15 +63,16 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     perplexity and is rejected. A null ``lang`` is a language of its own, and rows with a null or
     repeated id are judged like any others.
 
-    Each language's texts are split in two by a hash, and each half is scored by the model of the
-    other. So no text, and no number of exact copies of it, can vouch for itself.
+    The texts are split in two by a hash, and each half is scored by the model of the other. So no
+    text, and no number of exact copies of it, can vouch for itself.
     """
     half = F.pmod(F.xxhash64(whole_text()), F.lit(2))
+    scope = ["lang"] if rules.model_per_language else []
     models = NgramModels.fit(
-        docs.select(whole_text(), F.xxhash64("lang", half).alias("model_id")), rules.order
+        docs.select(whole_text(), F.xxhash64(*scope, half).alias("model_id")), rules.order
     )
     scores = models.log_probabilities(
-        id_and_text(docs, row_key("lang"), F.xxhash64("lang", 1 - half).alias("model_id"))
+        id_and_text(docs, row_key("lang"), F.xxhash64(*scope, 1 - half).alias("model_id"))
     ).toDF("scored_id", "scored_key", "log_probability")
     is_own = F.col("doc_id").eqNullSafe(F.col("scored_id")) & (F.col("row_key") == F.col("scored_key"))
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

@@ -60,6 +60,10 @@ _CLASS_OF = str.maketrans(
     "a" * 26 + "A" * 26 + "0" * 10 + "." * len(string.punctuation + string.whitespace),
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[:=@]")
+# Words that name credentials. They also count as one word, so that each profits from the others.
+_CREDENTIAL_WORDS = frozenset(
+    "apikey auth bearer credential credentials key pass passwd password pwd secret token".split()
+)
 _FINDING = ("start", "end", "candidate", "before", "after")
 _CANDIDATES = (
     "doc_id long, row_key long, path string, start long, end long, candidate string, "
@@ -130,7 +134,7 @@ class SecretFilter:
             CountVectorizer(inputCol="context", outputCol="words", vocabSize=160, binary=True),
             VectorAssembler(inputCols=["shape", "words"], outputCol="features"),
             RandomForestClassifier(
-                numTrees=trees, maxDepth=14, featureSubsetStrategy="onethird", seed=1
+                numTrees=trees, maxDepth=20, featureSubsetStrategy="0.5", seed=1
             ),
         ]
         with working_tables(findings.sparkSession) as keep:
@@ -236,9 +240,11 @@ class _Describer:
 
 def _context(before: str, after: str, path: str) -> list[str]:
     """The nearest words on either side, with names split into their parts, and those of the path."""
+    leading = [word.lower() for word in _NAME_WORD.findall(before)[-3:]]
     sides = {
-        "before": _NAME_WORD.findall(before)[-3:],
-        "after": _NAME_WORD.findall(after)[:1] or [""],
+        "before": leading,
+        "named": ["no" if _CREDENTIAL_WORDS.isdisjoint(leading) else "yes"],
+        "after": _NAME_WORD.findall(after)[:1],
         "path": _NAME_WORD.findall(path),
     }
     return [f"{side} {word.lower()}" for side, words in sides.items() for word in words]
