@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.functions.bands import band_label
+from moodtape.operators.dedupe import keep_last
 from moodtape.operators.skew import preceding_max
 
+RAISED, CORRECTED, RETRACTED = "raised", "corrected", "retracted"
+
 _SEGMENT_BITS = 17
 
 
@@ -38,3 +41,24 @@ def band_changes(scores: DataFrame) -> DataFrame:
         )
         .where("label != previous_label")
     )
+
+
+def log_entries(alerts: DataFrame, published: DataFrame | None = None) -> DataFrame:
+    """What must be logged, with its kind of ``entry``, to turn the published alerts into these."""
+    if published is None:
+        return alerts.withColumn("entry", F.lit(RAISED))
+    new, old = F.col("new"), F.col("old")
+    entry = F.when(old.isNull(), RAISED).when(new.isNull(), RETRACTED).otherwise(CORRECTED)
+    return (
+        alerts.select("obs_id", F.struct(*alerts.columns).alias("new"))
+        .join(published.select("obs_id", F.struct(*alerts.columns).alias("old")), "obs_id", "full")
+        .where(~new.eqNullSafe(old))
+        .select(F.coalesce(new, old).alias("alert"), entry.alias("entry"))
+        .select("alert.*", "entry")
+    )
+
+
+def standing_alerts(log: DataFrame) -> DataFrame:
+    """The net effect of a log's entries: each alert as last logged, unless that retracts it."""
+    last = keep_last(log, ["obs_id"], ["batch_no"])
+    return last.where(F.col("entry") != RETRACTED).drop("entry", "batch_no")

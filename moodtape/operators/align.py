@@ -27,6 +27,13 @@ def subscriptions(boards: DataFrame, slots: Sequence[str]) -> DataFrame:
     return filled.withColumn("leg", F.col("leg").cast("int"))
 
 
+def affected_days(boards: DataFrame, slots: Sequence[str], changed: DataFrame) -> DataFrame:
+    """``board_id`` and ``date`` wherever a series in one of the slots has changed on that date."""
+    days = changed.select("series_id", "date").distinct()
+    followed = fan_out(days, subscriptions(boards, slots), ["series_id"])
+    return followed.select("board_id", "date").distinct()
+
+
 def align(
     boards: DataFrame,
     values: DataFrame,

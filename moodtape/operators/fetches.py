@@ -35,6 +35,14 @@ def in_requested_range(
     return dated.select(*rows.columns)
 
 
+def from_first_day(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows dated on or after the earliest day that their run fetched in ``other``."""
+    firsts = other.groupBy("run_id").agg(F.min("date").alias("first_day"))
+    # One row per run, which the calendar bounds.
+    bounded = rows.join(F.broadcast(firsts), "run_id").where("date >= first_day")
+    return bounded.select(*rows.columns)
+
+
 def market_closes(bars: DataFrame, runs: DataFrame, skip_missing: bool = False) -> DataFrame:
     """Each day's last landed close. A missing one wins as null, unless ``skip_missing`` is set."""
     closes = in_requested_range(_closes(bars), runs)
@@ -94,6 +102,12 @@ def round_coin_prices(records: DataFrame) -> DataFrame:
     return records.withColumn("value", rounded)
 
 
+def without_primary(payloads: DataFrame, records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The responses of the fetches for which ``records`` has no primary coin price that counts."""
+    served = records.where(F.col("feed") == PRIMARY_COIN_FEED).select(*FETCH_KEY).distinct()
+    return payloads.join(served.join(_listed(catalog), "series_id"), list(FETCH_KEY), "anti")
+
+
 def choose_coin_source(days: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep each fetch's primary coin prices if there are any, else its fallback's.
 
@@ -101,9 +115,8 @@ def choose_coin_source(days: DataFrame, catalog: DataFrame) -> DataFrame:
     get the ``source`` ``coin``; rows of other feeds pass through with their feed as source.
     """
     feed = F.col("feed")
-    listed = catalog.where("symbol != ''").select("series_id", F.lit(True).alias("is_listed"))
     offered = (
-        days.join(listed, "series_id", "left")
+        days.join(_listed(catalog), "series_id", "left")
         .where((feed != PRIMARY_COIN_FEED) | F.col("is_listed"))
         .withColumn("source", F.when(feed.isin(*COIN_FEEDS), "coin").otherwise(feed))
     )
@@ -133,6 +146,10 @@ def current_rates(spot_records: DataFrame, bars: DataFrame, runs: DataFrame) ->
     return best.select(*FETCH_KEY, "value", origin.alias("origin"))
 
 
+def _listed(catalog: DataFrame) -> DataFrame:
+    return catalog.where("symbol != ''").select("series_id", F.lit(True).alias("is_listed"))
+
+
 def _closes(bars: DataFrame) -> DataFrame:
     return bars.select(
         *FETCH_KEY,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from moodtape.sizing import as_lookup
 
 FULL = "full"
 DAILY = "daily"
+ADDED, REVISED, REMOVED = "added", "revised", "removed"
 
 
 def run_days(collection_runs: DataFrame) -> DataFrame:
@@ -24,41 +27,105 @@ def latest_start(collection_runs: DataFrame) -> Column:
     return collection_runs.select(F.max("started_at")).scalar()
 
 
-def net_changes(
+def is_recent(overlap_days: int) -> Column:
+    """Whether a row's ``date`` is its ``run_day`` or one of so many days before."""
+    return F.col("date").between(F.date_sub("run_day", overlap_days), F.col("run_day"))
+
+
+def written_rows(
     fetched: DataFrame,
     runs: DataFrame,
     overlap_days: int = 0,
     stored_boards: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows that are left written after applying ``runs`` one by one in ``run_id`` order.
+    """The fetched rows, one per ``board_id``, ``run_id`` and ``date``, that their runs write.
 
-    ``fetched`` has one row per ``board_id``, ``run_id`` and ``date``. For each board:
+    For each board:
 
     * a run without rows changes nothing;
-    * a full run replaces all earlier rows, which is reported in ``is_rebuilt``;
+    * a full run replaces all earlier rows, which is reported in ``is_full``;
     * a daily run writes all it fetched if the board has no rows yet, here or in ``stored_boards``;
     * otherwise it replaces the whole rows of its own day and the ``overlap_days`` before.
-
-    So only one run per board, its base, is ever written whole, and any number of runs can be
-    applied in a single pass.
     """
-    run_id, run_day = F.col("run_id"), F.col("run_day")
     rows = fetched.join(runs.where(F.col("run_mode").isin(FULL, DAILY)), "run_id")
-    if stored_boards is None:
-        rows = rows.withColumn("has_rows", F.lit(None).cast("boolean"))
-    else:
+    is_first = F.col("run_id") == F.min("run_id").over(Window.partitionBy("board_id"))
+    if stored_boards is not None:
         stored = stored_boards.select("board_id").distinct().withColumn("has_rows", F.lit(True))
         rows = rows.join(stored, "board_id", "left")
+        is_first &= F.col("has_rows").isNull()
+    rows = rows.withColumns({"is_full": F.col("run_mode") == FULL, "is_first": is_first})
+    written = rows.where(F.col("is_full") | F.col("is_first") | is_recent(overlap_days))
+    return written.select(*fetched.columns, "is_full")
+
+
+def net_changes(
+    fetched: DataFrame,
+    runs: DataFrame,
+    overlap_days: int = 0,
+    stored_boards: DataFrame | None = None,
+) -> DataFrame:
+    """The ``written_rows`` that are left after applying ``runs`` one by one in ``run_id`` order.
 
-    board = Window.partitionBy("board_id")
-    last_full_run = F.max(F.when(F.col("run_mode") == FULL, run_id)).over(board)
-    first_run = F.when(F.col("has_rows").isNull(), F.min(run_id).over(board))
-    rows = rows.withColumns(
-        {"base": F.coalesce(last_full_run, first_run), "is_rebuilt": last_full_run.isNotNull()}
+    So any number of runs can be applied in a single pass. ``is_rebuilt`` marks the boards whose
+    stored rows a full run has replaced.
+    """
+    run_id, rebuilt_by = F.col("run_id"), F.col("rebuilt_by")
+    last_full_run = F.max(F.when(F.col("is_full"), run_id)).over(Window.partitionBy("board_id"))
+    standing = (
+        written_rows(fetched, runs, overlap_days, stored_boards)
+        .withColumn("rebuilt_by", last_full_run)
+        .where(rebuilt_by.isNull() | (run_id >= rebuilt_by))
+        .select(*fetched.columns, rebuilt_by.isNotNull().alias("is_rebuilt"))
     )
+    return keep_last(standing, ["board_id", "date"], ["run_id"]).drop("run_id")
 
-    base = F.col("base")
-    is_recent = F.col("date").between(F.date_sub(run_day, overlap_days), run_day)
-    written = rows.where((run_id == base) | ((base.isNull() | (run_id > base)) & is_recent))
-    written = written.select(*fetched.columns, "is_rebuilt")
-    return keep_last(written, ["board_id", "date"], ["run_id"]).drop("run_id")
+
+def row_changes(written: DataFrame, cells: Sequence[str], stored: DataFrame | None) -> DataFrame:
+    """How each run's ``written_rows`` differ from what stood before it, for all runs in one pass.
+
+    A change has the row's new cells, its ``change_type``, the names of its ``changed_columns`` and
+    the number of its ``erased_cells``. The cells of an absent row count as null.
+    """
+    run_id, row = F.col("run_id"), F.struct(*cells).alias("row")
+    timeline = written.select("board_id", "date", row, run_id, "is_full")
+    if stored is not None:
+        earlier = stored.select("board_id", "date", row)
+        timeline = timeline.unionByName(earlier, allowMissingColumns=True)
+
+    # A row lasts until its date is written again, or else until its board's next full run.
+    full_runs = F.collect_set(F.when(F.col("is_full"), run_id)).over(Window.partitionBy("board_id"))
+    swept_by = F.array_min(F.filter("full_runs", lambda full: run_id.isNull() | (full > run_id)))
+    in_order = Window.partitionBy("board_id", "date").orderBy(run_id.asc_nulls_first())
+    is_replaced_in_time = (F.lead(run_id).over(in_order) <= F.col("swept_by")).eqNullSafe(True)
+    lasting = F.when(F.col("removed_by").isNull(), F.col("row"))
+
+    def step(run: Column, old: Column, new: Column) -> Column:
+        return F.struct(run.alias("run_id"), old.alias("old"), new.alias("new"))
+
+    steps = F.array(
+        step(run_id, F.col("before"), F.col("row")),
+        step(F.col("removed_by"), F.col("row"), F.lit(None)),
+    )
+    old, new = F.col("old"), F.col("new")
+    changed = (F.when(~old[cell].eqNullSafe(new[cell]), cell) for cell in cells)
+    erased = ((old[cell].isNotNull() & new[cell].isNull()).cast("int") for cell in cells)
+    return (
+        timeline.withColumn("full_runs", full_runs)
+        .withColumn("swept_by", swept_by)
+        .withColumn("removed_by", F.when(~is_replaced_in_time, F.col("swept_by")))
+        .withColumn("before", F.lag(lasting).over(in_order))
+        .select("board_id", "date", F.inline(steps))
+        .where(run_id.isNotNull() & ~old.eqNullSafe(new))
+        .select(
+            "board_id",
+            "date",
+            "new.*",
+            run_id,
+            F.when(old.isNull(), ADDED)
+            .when(new.isNull(), REMOVED)
+            .otherwise(REVISED)
+            .alias("change_type"),
+            F.concat_ws(",", *changed).alias("changed_columns"),
+            sum(erased).alias("erased_cells"),
+        )
+    )

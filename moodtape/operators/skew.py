@@ -33,6 +33,16 @@ def busy_keys(rows: DataFrame, keys: Sequence[str], per_shard: int) -> DataFrame
     return F.broadcast(busiest.select(*keys, shards.alias("shards")))
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Deal out the days of each series, after a step that had to bring them together.
+
+    A broadcast ``fan_out`` multiplies rows where they lie. The number of partitions is fixed, as
+    adaptive execution would merge them again by their size before that.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, "series_id", "date")
+
+
 def fan_out(
     rows: DataFrame, subscribers: DataFrame, keys: Sequence[str], split_rows: bool = False
 ) -> DataFrame:

@@ -29,11 +29,11 @@ def is_on_time() -> Column:
     return delay_micros() <= LATE_ALLOWANCE_MICROS
 
 
-def usable_ticks(ticks: DataFrame) -> DataFrame:
+def usable_ticks(ticks: DataFrame, *also: Column) -> DataFrame:
     """The ticks that have a time and a real price, with the UTC ``date`` of the quote."""
     quoted_at = F.col("quoted_at")
     return ticks.where(quoted_at.isNotNull() & positive(F.col("price")).isNotNull()).select(
-        "series_id", utc_day(quoted_at).alias("date"), "quoted_at", "tick_id", "price"
+        "series_id", utc_day(quoted_at).alias("date"), "quoted_at", "tick_id", "price", *also
     )
 
 

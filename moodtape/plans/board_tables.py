@@ -5,7 +5,7 @@ How fetched rows reach a stored table is the business of :mod:`moodtape.plans.co
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,9 +16,10 @@ from moodtape.functions.lookup import lookup
 from moodtape.functions.prices import premium_percent
 from moodtape.functions.rounding import round_exact, round_scaled
 from moodtape.operators import fetches
-from moodtape.operators.align import Leg, align
+from moodtape.operators.align import Leg, align, subscriptions
 from moodtape.operators.premiums import ASSETS, DECIMALS, Asset
 from moodtape.operators.runs import DAILY, FULL
+from moodtape.operators.skew import by_day
 from moodtape.plans.landed import Landed
 
 BOARD_DAY = ["board_id", "date"]
@@ -38,8 +39,9 @@ _GOLD_QUOTES = {"gold_spot": "local_price"}
 class BoardTable:
     """``fetch`` gives the ``cells`` per ``board_id``, ``run_id`` and ``date``, decoding ``feeds``.
 
-    A daily run corrects its own day and the ``overlap_days`` before it. The dashboard knows the
-    table as ``file_name``.
+    A row takes data for one of the board's ``slots``, or for all with ``needs_all_slots``. A daily
+    run corrects its own day and the ``overlap_days`` before it. The dashboard knows the table as
+    ``file_name``.
     """
 
     name: str
@@ -47,12 +49,38 @@ class BoardTable:
     cells: str
     feeds: tuple[str, ...]
     fetch: Callable[[Landed], DataFrame]
+    slots: tuple[str, ...]
+    needs_all_slots: bool = False
+    reads_bars: bool = True
     overlap_days: int = 0
 
     @property
     def schema(self) -> str:
         return f"board_id bigint, date date, {self.cells}"
 
+    @property
+    def cell_names(self) -> list[str]:
+        return [cell.split()[0] for cell in self.cells.split(",")]
+
+    def inputs(self, landed: Landed) -> DataFrame:
+        """The ``series_id`` of every landed row that the table may use. No body is read."""
+        sources = [landed.bars] if self.reads_bars else []
+        if self.feeds:
+            sources.append(landed.payloads.where(F.col("feed").isin(*self.feeds)))
+        return reduce(DataFrame.union, (rows.select("series_id") for rows in sources))
+
+    def with_inputs(self, boards: DataFrame, landed: Landed) -> DataFrame:
+        """Those of the boards for which enough has landed that they might get a row."""
+        fed = subscriptions(boards, self.slots).join(self.inputs(landed).distinct(), "series_id")
+        needed = len(self.slots) if self.needs_all_slots else 1
+        enough = fed.groupBy("board_id").count().where(F.col("count") >= needed)
+        return boards.join(enough, "board_id", "semi")
+
+
+def feeds_of(tables: Iterable[BoardTable]) -> set[str]:
+    """The feeds that any of the tables decodes."""
+    return {feed for table in tables for feed in table.feeds}
+
 
 def coin_panel(boards: DataFrame, values: DataFrame) -> DataFrame:
     """Crypto sentiment and the four coins side by side, from values whose source is chosen."""
@@ -64,24 +92,25 @@ def coin_panel(boards: DataFrame, values: DataFrame) -> DataFrame:
 
 def _fetch_coins(landed: Landed) -> DataFrame:
     days = fetches.daily_records(landed.records(*COIN.feeds))
-    return coin_panel(landed.boards, fetches.choose_coin_source(days, landed.catalog))
+    chosen = fetches.choose_coin_source(days, landed.catalog)
+    return coin_panel(landed.boards, by_day(landed.wanted_days(chosen)))
 
 
 def _fetch_stocks(landed: Landed) -> DataFrame:
     closes = _offer(fetches.market_closes(landed.bars, landed.runs), "bars")
-    scores = _offer(fetches.stock_scores(landed.records(*STOCK.feeds)), "scores")
+    scores = by_day(_offer(fetches.stock_scores(landed.records(*STOCK.feeds)), "scores"))
     legs = {
         "nasdaq": Leg("nasdaq", "bars"),
         "sp500": Leg("sp500", "bars"),
         "sentiment": Leg("sentiment", "scores"),
     }
-    panel = align(landed.boards, closes.union(scores), legs, _RUN_AND_DAY)
+    panel = align(landed.boards, landed.wanted_days(closes.union(scores)), legs, _RUN_AND_DAY)
     return panel.withColumn("sentiment", F.col("sentiment").cast("int"))
 
 
 def _fetch_volatility(landed: Landed) -> DataFrame:
     closes = fetches.market_closes(landed.bars, landed.runs, skip_missing=True)
-    rounded = closes.withColumn("value", round_scaled(F.col("value"), DECIMALS))
+    rounded = landed.wanted_days(closes).withColumn("value", round_scaled(F.col("value"), DECIMALS))
     return align(landed.boards, rounded, {"close_price": Leg("vix")}, _RUN_AND_DAY)
 
 
@@ -92,6 +121,10 @@ def _fetch_coin_premium(landed: Landed) -> DataFrame:
     ]
     if DAILY in landed.modes:
         offers.append(_current_rates(landed))
+    if landed.run_ids(FULL):
+        # The local exchange gives only its last candles, and the other legs go back for years.
+        local = _dated_records(landed, {"local_candle"}, {"local_ticker"})
+        offers = [fetches.from_first_day(reduce(DataFrame.union, offers), local)]
     stored = {
         name: F.when(_is_daily(), round_exact(F.col(name), DECIMALS)).otherwise(F.col(name))
         for name in ("foreign_price", "fx_rate")
@@ -122,8 +155,9 @@ def _premiums(landed: Landed, asset: Asset, offers: list[DataFrame]) -> DataFram
     rounded = F.when(_is_daily(), round_exact(premium, DECIMALS)).otherwise(
         round_scaled(premium, DECIMALS)
     )
+    values = landed.wanted_days(reduce(DataFrame.union, offers))
     return (
-        align(landed.boards, reduce(DataFrame.union, offers), legs, _RUN_AND_DAY, how="inner")
+        align(landed.boards, values, legs, _RUN_AND_DAY, how="inner")
         .join(landed.runs, "run_id")
         .withColumn("premium_percent", premium_percent(*map(F.col, legs), asset.unit))
         .where(~_is_daily() | premium.isNotNull())
@@ -135,16 +169,20 @@ def _premiums(landed: Landed, asset: Asset, offers: list[DataFrame]) -> DataFram
 def _decoded_legs(
     landed: Landed, history: Mapping[str, str], quotes: Mapping[str, str]
 ) -> DataFrame:
+    """One offer per fetch and day, for the leg that each of the feeds supplies."""
+    days = fetches.daily_records(_dated_records(landed, history, quotes))
+    return _offer(days, lookup(F.col("feed"), {**history, **quotes}))
+
+
+def _dated_records(landed: Landed, history: Collection[str], quotes: Collection[str]) -> DataFrame:
     """The ``history`` feeds of full runs, and the ``quotes`` of daily runs dated the run's day."""
-    leg_of = {**history, **quotes} if DAILY in landed.modes else history
     is_quote = F.col("feed").isin(*quotes)
-    records = (
-        landed.records(*leg_of)
+    return (
+        landed.records(*history, *(quotes if DAILY in landed.modes else ()))
         .join(landed.runs, "run_id")
         .where(is_quote == _is_daily())
         .withColumn("date", F.when(is_quote, F.col("run_day")).otherwise(F.col("date")))
     )
-    return _offer(fetches.daily_records(records), lookup(F.col("feed"), leg_of))
 
 
 def _current_rates(landed: Landed) -> DataFrame:
@@ -174,6 +212,7 @@ STOCK = BoardTable(
     cells="nasdaq double, sp500 double, sentiment int",
     feeds=("stock_sentiment",),
     fetch=_fetch_stocks,
+    slots=("nasdaq", "sp500", "sentiment"),
 )
 COIN = BoardTable(
     name="coin",
@@ -181,6 +220,8 @@ COIN = BoardTable(
     cells="crypto_sentiment int, " + ", ".join(f"{coin} double" for coin in COINS),
     feeds=("crypto_sentiment", *fetches.COIN_FEEDS),
     fetch=_fetch_coins,
+    slots=("crypto_sentiment", *COINS),
+    reads_bars=False,
 )
 VOLATILITY = BoardTable(
     name="volatility",
@@ -188,6 +229,7 @@ VOLATILITY = BoardTable(
     cells="close_price double",
     feeds=(),
     fetch=_fetch_volatility,
+    slots=("vix",),
     overlap_days=7,
 )
 COIN_PREMIUM = BoardTable(
@@ -196,6 +238,8 @@ COIN_PREMIUM = BoardTable(
     cells=_PREMIUM_CELLS,
     feeds=(*_COIN_HISTORY, *_COIN_QUOTES, "fx_spot"),
     fetch=_fetch_coin_premium,
+    slots=("local_coin", "bitcoin", "fx"),
+    needs_all_slots=True,
 )
 GOLD_PREMIUM = BoardTable(
     name="gold_premium",
@@ -203,5 +247,7 @@ GOLD_PREMIUM = BoardTable(
     cells=_PREMIUM_CELLS,
     feeds=(*_GOLD_HISTORY, *_GOLD_QUOTES, "fx_spot"),
     fetch=_fetch_gold_premium,
+    slots=("local_gold", "gold", "fx"),
+    needs_all_slots=True,
 )
 BOARD_TABLES = (STOCK, COIN, VOLATILITY, COIN_PREMIUM, GOLD_PREMIUM)

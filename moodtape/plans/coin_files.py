@@ -1,6 +1,6 @@
 """Jobs that edit the boards' published coin files: two schema migrations and the daily upsert.
 
-Each works on stored copies. It copies in the files that the store lacks, reports the boards that
+Each works on stored copies. It copies in the files that are new or changed, reports the boards that
 have none, and writes a new revision of only those files that it changes.
 """
 
@@ -81,7 +81,7 @@ def _coin_files(spark: SparkSession, data_dir: str, store_dir: str | None) -> Fi
     run_independently(
         spark,
         {
-            "copy": lambda: store.add_missing(csv_text.files_named(files, SITE_FOLDER, names)),
+            "copy": lambda: store.take_in(csv_text.files_named(files, SITE_FOLDER, names)),
             "report": lambda: report_absent(files, SITE_FOLDER, names, f"{root}/absent/coin_files"),
         },
     )

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.execution import materialize, run_independently
+from moodtape.execution import run_independently, working_tables
 from moodtape.operators.runs import DAILY, FULL, net_changes
 from moodtape.plans import board_tables
-from moodtape.plans.board_tables import BOARD_DAY, BOARD_TABLES, BoardTable
-from moodtape.plans.landed import Landed
+from moodtape.plans.board_tables import BOARD_DAY, BOARD_TABLES, BoardTable, feeds_of
+from moodtape.plans.landed import Decoder, Landed
+from moodtape.plans.passes import apply_new_runs, forget_passes
 from moodtape.session import store_folder
+from moodtape.sinks.commits import CommitLog
 from moodtape.sinks.csv_export import CsvExport
 from moodtape.sinks.table import StoredTable
+from moodtape.sources.feeds import JsonPaths, feeds_with
 from moodtape.sources.tables import read_table
 
-_RUNS_APPLIED = {FULL: (FULL,), DAILY: (FULL, DAILY)}
+_Keep = Callable[[DataFrame], DataFrame]
 
 
 def collect(
@@ -32,46 +35,66 @@ def collect(
     after_run: int | None = None,
     through_run: int | None = None,
     export: bool = True,
+    field_paths: Mapping[str, JsonPaths] | None = None,
 ) -> dict[str, DataFrame]:
     """Update the tables under ``store_dir`` and return their stored rows by name.
 
     ``full`` mode rebuilds each board from its latest full run that has rows, looking no further
-    back than ``after_run``. ``daily`` mode applies every run that a table hasn't seen yet. Both
-    stop at ``through_run``, and a board for which nothing was fetched keeps its rows. With
-    ``export``, each table is also written as CSV under ``exports``.
+    back than ``after_run``. ``daily`` mode applies every run that a table lacks, including one that
+    was still landing last time, and those that a rebuild passed over. Both stop at ``through_run``,
+    and a board for which nothing was fetched keeps its rows. With ``export``, each table that has
+    changed is also written as CSV under ``exports``. ``field_paths`` says where the responses of a
+    feed have their fields, if not in the usual place.
 
     Each table commits on its own, together with the last run it holds. If some fail, the others
     still finish before :class:`~moodtape.execution.StepsFailed` is raised, and the job can simply
     be started again.
     """
-    if mode not in _RUNS_APPLIED:
+    if mode not in (FULL, DAILY):
         raise ValueError(f"mode must be {FULL!r} or {DAILY!r}, not {mode!r}")
-    root = store_folder(spark, store_dir)
-    stored = {
-        table.name: StoredTable(spark, f"{root}/{table.name}", table.schema, BOARD_DAY)
-        for table in tables
-    }
-    applied = {
-        name: table.progress if mode == DAILY else after_run for name, table in stored.items()
-    }
-    applied_by_all = None if None in applied.values() else min(applied.values())
-    landed = Landed(spark, data_dir, _RUNS_APPLIED[mode], applied_by_all, through_run)
-    last_run = landed.last_run_id()
-    landed = replace(landed, through=last_run)
-    if len(tables) > 1:
-        landed = landed.decoding_once(*sorted({feed for table in tables for feed in table.feeds}))
-
-    def update(table: BoardTable) -> None:
-        target, after = stored[table.name], applied[table.name]
-        if last_run is not None and (after is None or after < last_run):
-            _apply_runs(table, target, replace(landed, after=after))
+    root, collected = store_folder(spark, store_dir), {}
+
+    def update(table: BoardTable, landed: Landed, keep: _Keep) -> None:
+        target = open_table(spark, root, table)
+        apply = partial(_apply_runs, table, target, keep)
+        if mode == DAILY:
+            modes = (DAILY,) if target.notes.get("skips_full_runs") else (FULL, DAILY)
+            apply_new_runs(table, target, replace(landed, modes=modes), apply)
+        elif (full_runs := replace(landed, modes=(FULL,), after=after_run)).run_ids():
+            forget_passes(target)
+            target.notes["skips_full_runs"] = False
+            apply(replace(full_runs, through=full_runs.last_run_id()), None)
         if export:
             csv = CsvExport(spark, f"{root}/exports/{table.name}")
-            if csv.source_version != target.version:
-                csv.write(target.read(), "board_id", target.version)
+            if csv.source_version != target.content_id:
+                csv.write(target.read(), "board_id", target.content_id)
+        collected[table.name] = target.read()
 
-    run_independently(spark, {table.name: partial(update, table) for table in tables})
-    return {name: table.read() for name, table in stored.items()}
+    with working_tables(spark) as keep:
+        layouts, decoder = feeds_with(field_paths or {}), Decoder(feeds_of(tables), keep)
+        landed = Landed(spark, data_dir, through=through_run, layouts=layouts, decoder=decoder)
+        steps = {table.name: partial(update, table, landed, keep) for table in tables}
+        run_independently(spark, steps)
+    return {table.name: collected[table.name] for table in tables}
+
+
+def open_table(spark: SparkSession, root: str, table: BoardTable) -> StoredTable:
+    """One of the five stored tables. If it was seeded, its scores may have fractions."""
+    is_seeded = CommitLog(spark, f"{root}/{table.name}").latest().notes.get("is_seeded", False)
+    return _stored(spark, root, table, is_seeded)
+
+
+def seed(spark: SparkSession, root: str, table: BoardTable, history: DataFrame) -> None:
+    """Start a table with earlier history, unless it exists. Nothing is seeded over newer rows.
+
+    Daily mode then passes over full runs, which would replace that history, until a rebuild.
+    """
+    target = _stored(spark, root, table, is_seeded=True)
+    if not target.version:
+        target.notes |= {"is_seeded": True, "skips_full_runs": True}
+        target.append(history)
+    elif not target.notes.get("is_seeded"):
+        raise ValueError(f"{target.path} was collected without seeding; seed a new store instead")
 
 
 def summarize(boards: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -180,20 +203,58 @@ def _collect_one(
     return collect(spark, data_dir, store_dir, mode, [table], export=False)[table.name]
 
 
-def _apply_runs(table: BoardTable, target: StoredTable, landed: Landed) -> None:
-    stored_boards = None if target.is_empty or DAILY not in landed.modes else target.read()
-    changes = net_changes(table.fetch(landed), landed.runs, table.overlap_days, stored_boards)
+def _stored(spark: SparkSession, root: str, table: BoardTable, is_seeded: bool) -> StoredTable:
+    schema = table.schema.replace(" int", " double") if is_seeded else table.schema
+    return StoredTable(spark, f"{root}/{table.name}", schema, BOARD_DAY)
+
+
+def _apply_runs(
+    table: BoardTable,
+    target: StoredTable,
+    keep: _Keep,
+    landed: Landed,
+    stored_boards: DataFrame | None,
+) -> DataFrame:
+    changes = _net_changes(table, keep, landed, stored_boards)
     if target.is_empty:
         target.append(changes, landed.through)
-        return
-    changes = materialize(changes)
-    rebuilt = changes.where("is_rebuilt").select("board_id").distinct()
-    if rebuilt.isEmpty():
+        return changes
+    changes = keep(changes)
+    if landed.run_ids(FULL):
+        # A rebuilt board may lose rows in any month.
+        rebuilt = changes.where("is_rebuilt").select("board_id").distinct()
+        months, standing = None, target.read().join(rebuilt, "board_id", "anti")
+    else:
         months = target.periods_of(changes)
         standing = target.read(months)
-    else:
-        # A rebuilt board may lose rows in any month.
-        months = None
-        standing = target.read().join(rebuilt, "board_id", "anti")
     kept = standing.join(changes, BOARD_DAY, "anti")
     target.rewrite(kept.unionByName(changes.drop("is_rebuilt")), months, landed.through)
+    return changes
+
+
+def _net_changes(
+    table: BoardTable, keep: _Keep, landed: Landed, stored_boards: DataFrame | None
+) -> DataFrame:
+    """What the runs leave written, without building rows that can't be among it.
+
+    Nearly every board is served by the newest full run, or else has stored rows. It needs nothing
+    from earlier runs, and only the recent days of daily ones. Everything is read only for the rest.
+    """
+
+    def of(some: Landed, boards_with_rows: DataFrame | None = None) -> DataFrame:
+        return net_changes(table.fetch(some), some.runs, table.overlap_days, boards_with_rows)
+
+    recent, newest_full = replace(landed, recent_days=table.overlap_days), landed.last_run_id(FULL)
+    if newest_full is not None:
+        usual = served = keep(of(replace(recent, after=newest_full - 1)).where("is_rebuilt"))
+    elif stored_boards is not None:
+        served = stored_boards.distinct()
+        usual = of(recent).join(served, "board_id", "semi")
+    else:
+        return of(landed)
+
+    unserved = landed.boards.join(served.select("board_id").distinct(), "board_id", "anti")
+    rest = keep(table.with_inputs(unserved, landed))
+    if rest.isEmpty():
+        return usual
+    return usual.unionByName(of(landed.of_boards(rest, table.slots), stored_boards))

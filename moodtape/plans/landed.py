@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import cache, cached_property
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.execution import materialize
-from moodtape.operators.runs import DAILY, FULL, run_days
+from moodtape.operators import fetches
+from moodtape.operators.align import subscriptions
+from moodtape.operators.runs import DAILY, FULL, is_recent, run_days
+from moodtape.sources.feeds import FEEDS, Feed
 from moodtape.sources.responses import valid_records
 from moodtape.sources.tables import read_table
 
@@ -21,6 +24,7 @@ class Landed:
     """The runs with one of ``modes`` and an id above ``after`` and up to ``through``.
 
     A table is opened only when it is asked for, so a broken source harms only those who need it.
+    All copies of an instance share what was opened, and so see the same files while more land.
     """
 
     spark: SparkSession
@@ -28,57 +32,76 @@ class Landed:
     modes: tuple[str, ...] = (FULL, DAILY)
     after: int | None = None
     through: int | None = None
-    decoded: Callable[[], DataFrame] | None = None
+    layouts: Mapping[str, Feed] = field(default_factory=FEEDS.copy)
+    decoder: Decoder | None = None
+    recent_days: int | None = None
+    only_boards: DataFrame | None = None
+    only_series: DataFrame | None = None
+    opened: dict[str, Any] = field(default_factory=dict)
 
     @cached_property
     def boards(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "boards")
+        return self._table("boards") if self.only_boards is None else self.only_boards
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "series_catalog")
+        return self._table("series_catalog")
 
     @cached_property
     def runs(self) -> DataFrame:
-        return run_days(self._collection_runs())
+        runs = self._in_range(self._table("collection_runs"))
+        return run_days(runs.where(F.col("run_mode").isin(*self.modes)))
 
     @cached_property
     def bars(self) -> DataFrame:
-        return self._in_range(read_table(self.spark, self.data_dir, "market_bars"))
+        return self._of_series(self._in_range(self._table("market_bars")))
+
+    @cached_property
+    def payloads(self) -> DataFrame:
+        payloads = self._in_range(self._table("raw_payloads"))
+        return self._of_series(payloads.join(self.runs, "run_id", "semi"))
 
     def records(self, *feeds: str) -> DataFrame:
         """The valid records of the feeds in these runs."""
-        if self.decoded:
-            return self._of_runs(self.decoded().where(F.col("feed").isin(*feeds)))
-        payloads = read_table(self.spark, self.data_dir, "raw_payloads")
-        return valid_records(self._of_runs(payloads), feeds)
-
-    def last_run_id(self) -> int | None:
-        """The greatest id of these runs, if there are any."""
-        last = self._collection_runs().select("run_id").orderBy(F.desc("run_id")).first()
-        return last.run_id if last else None
-
-    def decoding_once(self, *feeds: str) -> Landed:
-        """The same data for several readers, who share one pass over the bodies of these feeds."""
-        lock = threading.Lock()
-
-        @cache
-        def decode() -> DataFrame:
-            # Sorted by feed, so that each reader skips the pages of the others.
-            return materialize(self.records(*feeds).sortWithinPartitions("feed"))
-
-        def decoded() -> DataFrame:
-            with lock:
-                return decode()
-
-        return replace(self, decoded=decoded)
-
-    def _collection_runs(self) -> DataFrame:
-        runs = self._in_range(read_table(self.spark, self.data_dir, "collection_runs"))
-        return runs.where(F.col("run_mode").isin(*self.modes))
-
-    def _of_runs(self, rows: DataFrame) -> DataFrame:
-        return self._in_range(rows).join(self.runs, "run_id", "semi")
+        if self.decoder:
+            return self.decoder.records(self, feeds)
+        return valid_records(self.payloads, feeds, self.layouts)
+
+    def run_ids(self, *modes: str) -> list[int]:
+        """The ids of these runs, or of those with some modes, in order. The calendar bounds them."""
+        runs = self._once("runs", lambda: sorted(self._table("collection_runs").collect()))
+        return [
+            run.run_id
+            for run in runs
+            if run.run_mode in self.modes and run.run_mode in (modes or self.modes)
+            if self.after is None or run.run_id > self.after
+            if self.through is None or run.run_id <= self.through
+        ]
+
+    def last_run_id(self, *modes: str) -> int | None:
+        """The greatest of the ``run_ids``, if there are any."""
+        return max(self.run_ids(*modes), default=None)
+
+    def of_boards(self, boards: DataFrame, slots: Sequence[str]) -> Landed:
+        """The data of some boards. Responses for other series are left undecoded."""
+        series = subscriptions(boards, slots).select("series_id")
+        return replace(self, only_boards=boards, only_series=series, decoder=None)
+
+    def wanted_days(self, values: DataFrame) -> DataFrame:
+        """Drop what daily runs fetched for earlier days than the ``recent_days``, if those are set."""
+        if self.recent_days is None or DAILY not in self.modes:
+            return values
+        is_wanted = (F.col("run_mode") == FULL) | is_recent(self.recent_days)
+        return values.join(self.runs, "run_id").where(is_wanted).select(values.columns)
+
+    def _table(self, name: str) -> DataFrame:
+        return self._once(name, lambda: read_table(self.spark, self.data_dir, name))
+
+    def _once(self, name: str, load: Callable[[], Any]) -> Any:
+        return self.opened[name] if name in self.opened else self.opened.setdefault(name, load())
+
+    def _of_series(self, rows: DataFrame) -> DataFrame:
+        return rows if self.only_series is None else rows.join(self.only_series, "series_id", "semi")
 
     def _in_range(self, rows: DataFrame) -> DataFrame:
         """Plain bounds on ``run_id`` reach the scan, so a daily job skips earlier runs' files."""
@@ -87,3 +110,30 @@ class Landed:
         if self.through is not None:
             rows = rows.where(F.col("run_id") <= self.through)
         return rows
+
+
+class Decoder:
+    """Decodes the bodies of some feeds once for all readers of the same runs, into ``keep``.
+
+    The fallback's coin prices are decoded only for the fetches that the primary source left empty.
+    """
+
+    def __init__(self, feeds: Collection[str], keep: Callable[[DataFrame], DataFrame]):
+        self._feeds = sorted(set(feeds) - {fetches.FALLBACK_COIN_FEED})
+        self._keep = keep
+        self._decoded: dict[tuple[int, ...], DataFrame] = {}
+        self._lock = threading.Lock()
+
+    def records(self, landed: Landed, feeds: Collection[str]) -> DataFrame:
+        """The valid records of some of the feeds."""
+        runs = tuple(landed.run_ids())
+        with self._lock:
+            if runs not in self._decoded:
+                # Sorted by feed, so that each reader skips the pages of the others.
+                records = valid_records(landed.payloads, self._feeds, landed.layouts)
+                self._decoded[runs] = self._keep(records.sortWithinPartitions("feed"))
+        records = self._decoded[runs].where(F.col("feed").isin(*feeds))
+        if fetches.FALLBACK_COIN_FEED not in feeds:
+            return records
+        needed = fetches.without_primary(landed.payloads, self._decoded[runs], landed.catalog)
+        return records.union(valid_records(needed, [fetches.FALLBACK_COIN_FEED], landed.layouts))

@@ -10,27 +10,45 @@ from pyspark.sql import functions as F
 from moodtape.operators.csv_edits import render_files
 from moodtape.operators.runs import DAILY
 from moodtape.plans.board_tables import BOARD_TABLES
-from moodtape.plans.collection import collect
+from moodtape.plans.collection import collect, open_table
 from moodtape.session import store_folder
+from moodtape.sinks.file_tree import write_file_tree
 from moodtape.sinks.table import StoredTable
 from moodtape.sources.csv_text import FILE_KEY, SITE_FOLDER, with_file_ids
-from moodtape.sources.tables import SCHEMAS
+from moodtape.sources.tables import SCHEMAS, read_table
 
 
 def site_publish(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the outstanding runs, then publish each board's five dashboard files.
 
-    All files are replaced in one commit, so a dashboard never mixes old and new ones. A board gets
-    no file for a table in which it has no rows. The result is a ``csv_files`` table, ready for
-    the functions of :mod:`moodtape.plans.dashboard`.
+    The files of all tables that have changed are replaced in one commit, so a dashboard never mixes
+    old and new ones. A board gets no file for a table in which it has no rows. The result is a
+    ``csv_files`` table, ready for :mod:`moodtape.plans.dashboard` and for ``write_file_tree``.
     """
     root = store_folder(spark, store_dir)
-    collected = collect(spark, data_dir, root, DAILY, export=False)
-    files = [
-        render_files(collected[table.name]).withColumn("file_name", F.lit(table.file_name))
-        for table in BOARD_TABLES
-    ]
-    site = StoredTable(spark, f"{root}/site_files", SCHEMAS["csv_files"], FILE_KEY, period=None)
-    published = reduce(DataFrame.union, files).withColumn("folder", F.lit(SITE_FOLDER))
-    site.overwrite_unless_empty(with_file_ids(published))
+    collect(spark, data_dir, root, DAILY, export=False)
+    return render_site(spark, root)
+
+
+def render_site(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The dashboard files of the tables as they are stored. Unchanged tables aren't read."""
+    names = [table.file_name for table in BOARD_TABLES]
+    number = F.array_position(F.lit(names), F.col("file_name"))
+    site = StoredTable(spark, f"{store_dir}/site_files", SCHEMAS["csv_files"], FILE_KEY, number)
+    stored = {table.file_name: open_table(spark, store_dir, table) for table in BOARD_TABLES}
+    stale = [name for name in names if site.notes.get(name) != stored[name].content_id]
+    if stale:
+        files = (render_files(stored[n].read()).withColumn("file_name", F.lit(n)) for n in stale)
+        published = reduce(DataFrame.union, files).withColumn("folder", F.lit(SITE_FOLDER))
+        site.notes |= {name: stored[name].content_id for name in stale}
+        site.rewrite(with_file_ids(published), [names.index(name) + 1 for name in stale])
     return site.read()
+
+
+def csv_tree_export(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Write the landed CSV texts out as real files under ``files``, and report on each.
+
+    A dashboard or script can then fetch them as ``<board_id>/<folder>/<file_name>``.
+    """
+    root = f"{store_folder(spark, store_dir)}/files"
+    return write_file_tree(read_table(spark, data_dir, "csv_files"), root)

@@ -7,7 +7,9 @@ import logging
 import posixpath
 import uuid
 from bisect import bisect_left
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,16 +18,23 @@ from moodtape.session import hadoop_path
 
 log = logging.getLogger(__name__)
 
+# The note under which a job lists earlier folders that it may have to go back to.
+SPARED = "spared_folders"
+
 _GLOB_CHARACTERS = set("*?[]{}\\")
 
 
 @dataclass(frozen=True)
 class Commit:
-    """``folders`` are relative to the dataset. ``progress`` is the last run or batch they hold."""
+    """``folders`` are relative to the dataset. ``progress`` is the last run or batch they hold.
+
+    ``notes`` is whatever else the writing job has to remember together with them.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     progress: int | None = None
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 class ConcurrentWrite(RuntimeError):
@@ -58,9 +67,16 @@ class CommitLog:
         finally:
             stream.close()
 
-    def publish(self, base: Commit, folders: list[str], progress: int | None = None) -> Commit:
+    def publish(
+        self,
+        base: Commit,
+        folders: list[str],
+        progress: int | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Commit:
         """Make ``folders`` the dataset's content, in one rename, as the commit after ``base``."""
-        commit = Commit(base.number + 1, folders, base.progress if progress is None else progress)
+        progress = base.progress if progress is None else progress
+        commit = Commit(base.number + 1, folders, progress, {**base.notes, **(notes or {})})
         draft = self._at(f"commits/draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft)
         try:
@@ -90,7 +106,7 @@ class CommitLog:
         current = self.latest()
         if not current.number:
             raise FileNotFoundError(f"{self.path} has no commits")
-        used = set(current.folders)
+        used = {*current.folders, *current.notes.get(SPARED, ())}
         partly_used = {posixpath.dirname(folder) for folder in used}
         unused = []
         for folder in self.find("data/*"):

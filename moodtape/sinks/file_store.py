@@ -15,7 +15,7 @@ class FileStore:
     """One row per revision of a file, so that an edit writes only the files it changes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = SCHEMAS["csv_files"] + ", revision bigint, written_by string"
+        schema = SCHEMAS["csv_files"] + ", revision bigint, written_by string, source string"
         self._table = StoredTable(spark, path, schema, FILE_KEY, period=None)
 
     def read(self) -> DataFrame:
@@ -25,12 +25,20 @@ class FileStore:
             return revisions
         return keep_last(revisions, ["file_id", *FILE_KEY], ["revision"])
 
-    def add_missing(self, files: DataFrame) -> None:
-        """Copy in the files that the store lacks. Stored files keep their edits."""
-        self.put(files.join(self._table.read(), FILE_KEY, "anti"), written_by=None)
+    def take_in(self, files: DataFrame) -> None:
+        """Copy in the files that are new, or have changed since they were last copied.
+
+        A changed file becomes the newest revision, ahead of earlier edits. Others keep their edits.
+        """
+        key, digest = ["file_id", *FILE_KEY], F.sha2("file_text", 256)
+        copies = self._table.read().where("written_by IS NULL").select(*key, "revision", "source")
+        files = files.withColumn("source", digest)
+        self.put(files.join(keep_last(copies, key, ["revision"]), [*key, "source"], "anti"), None)
 
     def put(self, files: DataFrame, written_by: str | None) -> None:
         """Store new texts for some files, all of them or, after a stop, none."""
         revision = self._table.version + 1
         stamps = {"revision": F.lit(revision), "written_by": F.lit(written_by).cast("string")}
+        if written_by:
+            stamps["source"] = F.lit(None).cast("string")
         self._table.append(files.withColumns(stamps))

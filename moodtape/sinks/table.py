@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
-from typing import Literal
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,21 +18,51 @@ from moodtape.sinks.commits import CommitLog
 
 MAX_FOLDERS_PER_PERIOD = 64
 
+Period = Literal["month", "day"] | Column | None
+
+
+class Fold(NamedTuple):
+    """How the appended rows of a key become one: the last in ``order``, with ``summed`` added up.
+
+    A key whose last row has the column ``unless`` set has been taken back, and gives no row.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    summed: Sequence[str] = ()
+    unless: str | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        if not self.summed:
+            return keep_last(rows, self.keys, self.order).select(rows.columns)
+        rest = [name for name in rows.columns if name not in (*self.keys, *self.order, *self.summed)]
+        last = F.max(F.struct(*self.order, *rest)).alias("last")
+        folded = rows.groupBy(*self.keys).agg(last, *(F.sum(n).alias(n) for n in self.summed))
+        return folded.select(*self.keys, "last.*", *self.summed).select(rows.columns)
+
+    def standing(self, folded: DataFrame) -> DataFrame:
+        """The folded rows that haven't been taken back."""
+        return folded.where(~F.col(self.unless)) if self.unless else folded
+
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the stored table at ``path``, for readers outside the job."""
-    folders = CommitLog(spark, path).latest().folders
-    if not folders:
+    commit = CommitLog(spark, path).latest()
+    if not commit.folders:
         raise FileNotFoundError(f"no rows are stored at {path}")
-    return spark.read.parquet(*(f"{path}/{folder}" for folder in folders))
+    rows = spark.read.parquet(*(f"{path}/{folder}" for folder in commit.folders))
+    if "fold" not in commit.notes:
+        return rows
+    fold = Fold(**commit.notes["fold"])
+    return fold.standing(fold(rows))
 
 
 class StoredTable:
-    """A table split by the month or day of its ``date``; with ``period=None`` it is one piece.
+    """A table split by the month or day of its ``date``, by any whole number, or not at all.
 
     A write touches only the periods that it changes, and records its ``progress``, a run or batch
     number, in the same commit. After a stop the table is as it was before the write or after it,
-    and :meth:`has_applied` tells which.
+    and :meth:`has_applied` tells which. Changes to ``notes`` are committed with the next write.
     """
 
     def __init__(
@@ -39,7 +71,7 @@ class StoredTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        period: Literal["month", "day"] | None = "month",
+        period: Period = "month",
     ):
         self.spark = spark
         self.path = path
@@ -48,6 +80,7 @@ class StoredTable:
         self.period = period
         self._log = CommitLog(spark, path)
         self._commit = self._log.latest()
+        self.notes: dict[str, Any] = dict(self._commit.notes)
 
     @property
     def is_empty(self) -> bool:
@@ -57,10 +90,23 @@ class StoredTable:
     def version(self) -> int:
         return self._commit.number
 
+    @property
+    def folders(self) -> list[str]:
+        return self._commit.folders
+
+    @property
+    def content_id(self) -> int:
+        """A number that changes when rows are written, but not with the progress alone."""
+        return zlib.crc32(" ".join(self.folders).encode())
+
     @property
     def progress(self) -> int | None:
         return self._commit.progress
 
+    def go_back(self, folders: list[str]) -> None:
+        """Let the next write start from earlier folders. Readers see no change until then."""
+        self._commit = replace(self._commit, folders=folders)
+
     def has_applied(self, progress: int) -> bool:
         """Whether that run or batch, or a later one, is already committed."""
         return self.progress is not None and self.progress >= progress
@@ -82,8 +128,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add rows, creating the table if it is absent. A period in many pieces is joined up."""
-        pieces = Counter(map(_period_of, self._commit.folders))
-        crowded = [period for period, count in pieces.items() if count >= MAX_FOLDERS_PER_PERIOD]
+        crowded = self._periods_in(MAX_FOLDERS_PER_PERIOD)
         if crowded:
             rows = self.read(crowded).unionByName(rows.select(*self.schema.names))
         self.rewrite(rows, crowded, progress)
@@ -103,41 +148,37 @@ class StoredTable:
         """Replace the table, unless there are no rows to replace it with."""
         self._publish(self._write(rows) or self._commit.folders, None)
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        progress: int | None = None,
+    def upsert(
+        self, rows: DataFrame, order: Sequence[str], progress: int | None = None
     ) -> set[int]:
-        """Fold rows into the table and return the periods that they touch.
+        """Keep for each key the whole row that comes last in ``order``, stored or incoming.
 
-        ``combine`` reduces rows to one per key, and must accept its own results as rows.
+        Returns the periods that were rewritten.
         """
+        fold = Fold(self.keys, order)
+        incoming = fold(rows.select(*self.schema.names))
         if self.is_empty:
-            self.append(combine(rows), progress)
-            return {_period_of(folder) for folder in self._commit.folders}
-        with cached(combine(rows)) as incoming:
+            self.append(incoming, progress)
+            return self._periods_in(1)
+        with cached(incoming):
             periods = self.periods_of(incoming)
-            self.rewrite(combine(self.read(periods).unionByName(incoming)), periods, progress)
+            self.rewrite(fold(self.read(periods).unionByName(incoming)), periods, progress)
         return periods
 
-    def upsert(
-        self, rows: DataFrame, order: Sequence[str], progress: int | None = None
-    ) -> set[int]:
-        """Keep for each key the whole row that comes last in ``order``, stored or incoming."""
-        rows = rows.select(*self.schema.names)
-        return self.merge(rows, lambda both: keep_last(both, self.keys, order), progress)
+    def _periods_in(self, least_pieces: int) -> set[int]:
+        pieces = Counter(map(_period_of, self._commit.folders))
+        return {period for period, count in pieces.items() if count >= least_pieces}
 
     def _period_column(self) -> Column:
-        if self.period is None:
-            return F.lit(0)
+        if not isinstance(self.period, str):
+            return F.lit(0) if self.period is None else self.period
         month = F.year("date") * 100 + F.month("date")
         return month if self.period == "month" else month * 100 + F.dayofmonth("date")
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = self._log.new_folder()
         # Rebalancing splits a large period over many tasks and gives a small one a single file.
-        balanced_by = ["period"] if self.period else self.keys
+        balanced_by = self.keys if self.period is None else ["period"]
         (
             rows.to(self.schema)
             .withColumn("period", self._period_column())
@@ -148,8 +189,32 @@ class StoredTable:
         return self._log.find(f"{folder}/period=*")
 
     def _publish(self, folders: list[str], progress: int | None) -> None:
-        if folders != self._commit.folders or progress not in (None, self.progress):
-            self._commit = self._log.publish(self._commit, folders, progress)
+        is_same = folders == self.folders and self.notes == self._commit.notes
+        if not is_same or progress not in (None, self.progress):
+            self._commit = self._log.publish(self._commit, folders, progress, self.notes)
+
+
+class LiveTable(StoredTable):
+    """A table for many small updates. Each is appended, and rows are folded when they are read.
+
+    So a write costs what it brings. Only when a period has gathered many pieces is it rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold, period: Period):
+        super().__init__(spark, path, schema, fold.keys, period)
+        self.notes.setdefault("fold", fold._asdict())
+        self._fold = fold
+
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+        wanted = self._periods_in(1) if periods is None else set(periods)
+        in_pieces = wanted & self._periods_in(2)
+        rows = super().read(wanted - in_pieces).union(self._fold(super().read(in_pieces)))
+        return self._fold.standing(rows)
+
+    def append(self, rows: DataFrame, progress: int | None = None) -> None:
+        crowded = self._periods_in(MAX_FOLDERS_PER_PERIOD)
+        rows = super().read(crowded).unionByName(rows.select(*self.schema.names))
+        self.rewrite(self._fold(rows), crowded, progress)
 
 
 def _period_of(folder: str) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 LOOKUP_BYTES = 64 * 2**20
 SPREAD_BYTES_PER_CORE = 2**20
 TRIVIAL_BYTES = 2**19
+LISTED_KEYS = 200
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -33,6 +34,18 @@ def drop_unused(rows: DataFrame, used: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(used), key, "semi") if fits_broadcast(used) else rows
 
 
+def only_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``wanted``.
+
+    A few keys become a filter, by which the scan of a table in key order skips all other pages.
+    """
+    keys = wanted.select(key).distinct()
+    listed = [row[0] for row in keys.limit(LISTED_KEYS + 1).collect()]
+    if len(listed) > LISTED_KEYS:
+        return rows.join(keys, key, "semi").select(rows.columns)
+    return rows.where(F.col(key).isin(listed))
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small scan out to all cores, before work that is costly per byte, such as parsing.
 

@@ -6,10 +6,11 @@ streaming ingestion all follow from it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +57,25 @@ class Feed:
     winner: Winner = Winner.LAST_LANDED
 
 
+class JsonPaths(NamedTuple):
+    """Where a response has its list of ``records``, and where each has its ``time`` and ``value``.
+
+    A response that holds a single value names only that.
+    """
+
+    records: str | None = None
+    time: str | None = None
+    value: str = "$"
+
+    def __call__(self, document: Column) -> Column:
+        def record(item: Column) -> Column:
+            return _record(*(F.try_variant_get(item, path, "string") for path in self[1:]))
+
+        if self.records is None:
+            return _only(json_path(document, self.value))
+        return F.transform(json_path(document, self.records, "array<variant>"), record)
+
+
 def gold_market_closed(document: Column) -> Column:
     """Whether a ``gold_daily`` response is the empty list that the exchange sends when closed."""
     prices = json_path(document, "$.result.output", "array<variant>")
@@ -70,17 +90,6 @@ def _only(value: Column) -> Column:
     return F.array(_record(F.lit(None).cast("string"), value))
 
 
-def _json_value(path: str) -> Reader:
-    return lambda document: _only(json_path(document, path))
-
-
-def _json_list(path: str, time: str, value: str) -> Reader:
-    def record(item: Column) -> Column:
-        return _record(*(F.try_variant_get(item, field, "string") for field in (time, value)))
-
-    return lambda document: F.transform(json_path(document, path, "array<variant>"), record)
-
-
 def _rate_table(page: Column) -> Column:
     table = html.first_element(page, "table", RATE_TABLE_CLASS)
     rows = F.transform(html.elements(table, "tr"), lambda row: html.elements(row, "td"))
@@ -118,30 +127,37 @@ def _day_fetched(_: Column) -> Column:
 
 FEEDS = {
     "stock_sentiment": Feed(
-        _json_list("$.sentiment_historical.data", "$.x", "$.y"),
+        JsonPaths("$.sentiment_historical.data", "$.x", "$.y"),
         _epoch_millis,
         partial(parse_number, low=-SCORE_LIMIT, high=SCORE_LIMIT),
         winner=Winner.LATEST_OF_FIRST_RESPONSE,
     ),
     "crypto_sentiment": Feed(
-        _json_list("$.data", "$.timestamp", "$.value"), _epoch_seconds, parse_whole_number
+        JsonPaths("$.data", "$.timestamp", "$.value"), _epoch_seconds, parse_whole_number
     ),
-    "kline": Feed(_json_list("$", "$[0]", "$[4]"), _epoch_millis, winner=Winner.FIRST_LANDED),
-    "market_chart": Feed(_json_list("$.prices", "$[0]", "$[1]"), _epoch_millis),
+    "kline": Feed(JsonPaths("$", "$[0]", "$[4]"), _epoch_millis, winner=Winner.FIRST_LANDED),
+    "market_chart": Feed(JsonPaths("$.prices", "$[0]", "$[1]"), _epoch_millis),
     "local_candle": Feed(
-        _json_list("$", "$.candle_date_time_utc", "$.trade_price"), dates.parse_date
+        JsonPaths("$", "$.candle_date_time_utc", "$.trade_price"), dates.parse_date
     ),
     "gold_daily": Feed(
-        _json_value("$.result.output[0].end_pr"), _day_requested, parse_localized_number
+        JsonPaths(value="$.result.output[0].end_pr"), _day_requested, parse_localized_number
     ),
-    "local_ticker": Feed(_json_value("$[0].trade_price"), _day_fetched),
-    "foreign_ticker": Feed(_json_value("$.price"), _day_fetched),
+    "local_ticker": Feed(JsonPaths(value="$[0].trade_price"), _day_fetched),
+    "foreign_ticker": Feed(JsonPaths(value="$.price"), _day_fetched),
     "fx_table": Feed(_rate_table, dates.parse_dotted_date, parse_localized_number, is_json=False),
     "fx_spot": Feed(_spot_rate, _day_fetched, parse_localized_number, is_json=False),
     "gold_spot": Feed(_gold_price, _day_fetched, parse_localized_number, is_json=False),
 }
 
 
+def feeds_with(paths: Mapping[str, JsonPaths]) -> dict[str, Feed]:
+    """``FEEDS`` for providers that keep the fields of some JSON feeds in other places."""
+    if unknown := [name for name in paths if name not in FEEDS or not FEEDS[name].is_json]:
+        raise ValueError(f"no JSON feed is called {' or '.join(unknown)}")
+    return FEEDS | {name: replace(FEEDS[name], records=each) for name, each in paths.items()}
+
+
 def feeds_won_by(winner: Winner) -> list[str]:
     """The names of the feeds whose repeats are settled that way."""
     return [name for name, feed in FEEDS.items() if feed.winner is winner]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from moodtape.functions.evaluation import computed_once
 from moodtape.functions.json import is_complete, parse_document
 from moodtape.functions.text import is_blank
-from moodtape.sources.feeds import FEEDS, Reader, Winner, feeds_won_by
+from moodtape.sources.feeds import FEEDS, Feed, Reader, Winner, feeds_won_by
 
 HTTP_OK = 200
 
@@ -23,13 +23,16 @@ RECORD_KEY = ("payload_id", "position", "feed", "series_id", "run_id")
 _RESPONSE = ("payload_id", "feed", "series_id", "run_id", "request_date", "fetched_at")
 
 
-def valid_records(payloads: DataFrame, feeds: Collection[str]) -> DataFrame:
-    """One row per valid record of the feeds, with its ``date`` and unrounded ``value``.
+def valid_records(
+    payloads: DataFrame, names: Collection[str], layouts: Mapping[str, Feed] = FEEDS
+) -> DataFrame:
+    """One row per valid record of the named feeds, with its ``date`` and unrounded ``value``.
 
     ``position`` counts a response's records from 1, bad ones included. ``time`` orders a day's
     records in the feeds where that matters, and is null in the others.
     """
     feed, record = F.col("feed"), F.col("record")
+    feeds = {name: layouts[name] for name in names}
     is_timed = feed.isin(feeds_won_by(Winner.LATEST_OF_FIRST_RESPONSE))
     time = F.when(is_timed, record["time"].try_cast("double"))
     return (
@@ -73,8 +76,9 @@ def with_documents(payloads: DataFrame) -> DataFrame:
     return payloads.withColumn("document", F.when(is_readable, parse_document(F.col("body"))))
 
 
-def has_valid_record(feeds: Collection[str]) -> Column:
+def has_valid_record(names: Collection[str]) -> Column:
     """Whether a response of one of the feeds, as :func:`with_documents` gives it, yields data."""
+    feeds = {name: FEEDS[name] for name in names}
     return _any_valid(_records(feeds), feeds).eqNullSafe(True)
 
 
@@ -86,21 +90,21 @@ def _is_json_feed() -> Column:
     return F.col("feed").isin([name for name, feed in FEEDS.items() if feed.is_json])
 
 
-def _records(feeds: Collection[str]) -> Column:
+def _records(feeds: Mapping[str, Feed]) -> Column:
     """A response's records as text; null for a failed request, incomplete JSON or another feed."""
     feed, body, document = F.col("feed"), F.col("body"), F.col("document")
     by_feed = [
-        F.when((feed == name) & is_complete(document), FEEDS[name].records(document))
-        if FEEDS[name].is_json
-        else F.when((feed == name) & _succeeded(), FEEDS[name].records(body))
+        F.when((feed == name) & is_complete(document), feeds[name].records(document))
+        if feeds[name].is_json
+        else F.when((feed == name) & _succeeded(), feeds[name].records(body))
         for name in feeds
     ]
     return F.coalesce(*by_feed)
 
 
-def _parsed(record: Column, feeds: Collection[str]) -> dict[str, Column]:
-    date = _read(record["time"], {name: FEEDS[name].read_date for name in feeds})
-    value = _read(record["value"], {name: FEEDS[name].read_value for name in feeds})
+def _parsed(record: Column, feeds: Mapping[str, Feed]) -> dict[str, Column]:
+    date = _read(record["time"], {name: feeds[name].read_date for name in feeds})
+    value = _read(record["value"], {name: feeds[name].read_value for name in feeds})
     return {"date": date, "value": value.cast("double")}
 
 
@@ -113,7 +117,7 @@ def _read(text: Column, readers: Mapping[str, Reader]) -> Column:
     return F.coalesce(*(F.when(feed.isin(names), read(text)) for read, names in sharing.items()))
 
 
-def _any_valid(records: Column, feeds: Collection[str]) -> Column:
+def _any_valid(records: Column, feeds: Mapping[str, Feed]) -> Column:
     def is_valid(record: Column) -> Column:
         parsed = _parsed(record, feeds)
         return parsed["date"].isNotNull() & parsed["value"].isNotNull()

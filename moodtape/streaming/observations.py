@@ -9,23 +9,25 @@ from moodtape.execution import cached
 from moodtape.functions.bands import band_columns
 from moodtape.functions.dates import utc_day
 from moodtape.operators import history
-from moodtape.operators.alerts import band_changes
-from moodtape.operators.dedupe import keep_last
+from moodtape.operators.alerts import band_changes, log_entries, standing_alerts
 from moodtape.operators.history import DAY_KEY
 from moodtape.operators.skew import fan_out
 from moodtape.plans.history import HISTORY_SCHEMA
 from moodtape.session import store_folder
-from moodtape.sinks.table import StoredTable
+from moodtape.sinks.table import Fold, LiveTable, StoredTable
+from moodtape.sizing import only_keys
 from moodtape.sources.tables import read_table, stream_table
 from moodtape.streaming.runner import CATCH_UP, Pace, run_batches
 
 CORRECTION_DAYS = 7
+SERIES_BUCKETS = 32
 
-_NEWEST = ["date", "obs_id"]
+_NEWEST_SCORE = Fold(["series_id"], ["date", "obs_id"])
 _LATE_SCHEMA = f"{HISTORY_SCHEMA}, loaded_at timestamp"
 _SCORE_SCHEMA = "series_id bigint, date date, obs_id bigint, value double"
 _ALERT_SCHEMA = (
-    "obs_id bigint, series_id bigint, date date, score double, previous_label string, label string"
+    "obs_id bigint, series_id bigint, date date, score double, previous_label string, "
+    "label string, entry string, batch_no bigint"
 )
 
 
@@ -37,14 +39,15 @@ def stream_upsert(
     Rows loaded later than that go to the table ``late_values`` instead.
     """
     root = store_folder(spark, store_dir)
-    table = StoredTable(spark, f"{root}/live_history", HISTORY_SCHEMA, DAY_KEY)
+    last_write = Fold(DAY_KEY, ["obs_id"])
+    table = LiveTable(spark, f"{root}/live_history", HISTORY_SCHEMA, last_write, "day")
     late = StoredTable(spark, f"{root}/late_values", _LATE_SCHEMA, ["obs_id"])
     is_late = F.datediff(utc_day(F.col("loaded_at")), "date") > CORRECTION_DAYS
 
     def apply(log: DataFrame, batch_no: int) -> None:
         if not late.has_applied(batch_no):
             late.append(log.where(is_late), batch_no)
-        table.upsert(log.where(~is_late), ["obs_id"], batch_no)
+        table.append(log.where(~is_late), batch_no)
 
     stream = stream_table(spark, data_dir, "observations", pace.files_per_batch)
     run_batches(history.writes(stream), apply, table, pace)
@@ -56,12 +59,11 @@ def stream_sentiment_cards(
 ) -> DataFrame:
     """Keep the newest score of every sentiment series current, with its band and colour."""
     path = f"{store_folder(spark, store_dir)}/live_cards"
-    cards = StoredTable(spark, path, _SCORE_SCHEMA, ["series_id"], None)
+    cards = LiveTable(spark, path, _SCORE_SCHEMA, _NEWEST_SCORE, None)
 
     def apply(values: DataFrame, batch_no: int) -> None:
-        newest = keep_last(values, ["series_id"], _NEWEST)
-        scores = newest.join(_sentiment_series(spark, data_dir), "series_id", "semi")
-        cards.upsert(scores, _NEWEST, batch_no)
+        series = _sentiment_series(spark, data_dir)
+        cards.append(_NEWEST_SCORE(values).join(series, "series_id", "semi"), batch_no)
 
     stream = stream_table(spark, data_dir, "observations", pace.files_per_batch)
     run_batches(_values(stream), apply, cards, pace)
@@ -71,42 +73,47 @@ def stream_sentiment_cards(
 def stream_band_alerts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append an alert whenever a sentiment series' current score moves into another band.
+    """Log an alert whenever a sentiment series' current score moves into another band.
 
-    Between batches only each series' current score is remembered. Should a batch bring writes from
-    before that score, the alerts of that series are worked out again from the landed log.
+    The log, ``band_alerts``, only ever gains entries. Should a batch bring writes from before a
+    series' current score, that series alone is worked out again from its stored scores, and what
+    differs is logged as ``raised``, ``corrected`` or ``retracted``. Returns the alerts that stand.
     """
     root = store_folder(spark, store_dir)
-    alerts = StoredTable(spark, f"{root}/band_alerts", _ALERT_SCHEMA, ["obs_id"])
-    current = StoredTable(spark, f"{root}/current_scores", _SCORE_SCHEMA, ["series_id"], None)
-
-    def apply_in_order(scores: DataFrame, batch_no: int) -> None:
-        if not alerts.has_applied(batch_no):
-            alerts.append(band_changes(current.read().unionByName(scores)), batch_no)
-        current.upsert(scores, _NEWEST, batch_no)
-
-    def apply_with_replay(scores: DataFrame, overtaken: DataFrame, batch_no: int) -> None:
-        log = _values(read_table(spark, data_dir, "observations"))
-        replayed = fan_out(log, overtaken, ["series_id"], split_rows=True)
-        others = current.read().unionByName(scores).join(overtaken, "series_id", "anti")
-        timeline = others.unionByName(replayed.where("obs_id <= through").drop("through"))
-        if not alerts.has_applied(batch_no):
-            standing = alerts.read().join(overtaken, "series_id", "anti")
-            alerts.rewrite(standing.unionByName(band_changes(timeline)), progress=batch_no)
-        current.upsert(timeline, _NEWEST, batch_no)
+    by_series = ["series_id", "obs_id"], F.pmod(F.xxhash64("series_id"), F.lit(SERIES_BUCKETS))
+    alerts = StoredTable(spark, f"{root}/band_alerts", _ALERT_SCHEMA, *by_series)
+    seen = StoredTable(spark, f"{root}/sentiment_scores", _SCORE_SCHEMA, *by_series)
+    current = LiveTable(spark, f"{root}/current_scores", _SCORE_SCHEMA, _NEWEST_SCORE, None)
+
+    def log(timeline: DataFrame, published: DataFrame | None, batch_no: int) -> None:
+        entries = log_entries(band_changes(timeline), published)
+        alerts.append(entries.withColumn("batch_no", F.lit(batch_no)), batch_no)
+
+    def log_after(before: DataFrame, scores: DataFrame, batch_no: int) -> None:
+        timeline, published = before.unionByName(scores), None
+        overtaken = _overtaken(before, scores)
+        if buckets := seen.periods_of(overtaken):
+            replayed = only_keys(seen.read(buckets), overtaken, "series_id")
+            timeline = timeline.join(overtaken, "series_id", "anti").unionByName(replayed)
+            published = standing_alerts(only_keys(alerts.read(buckets), overtaken, "series_id"))
+        with cached(timeline):
+            log(timeline, published, batch_no)
 
     def apply(values: DataFrame, batch_no: int) -> None:
         series = _sentiment_series(spark, data_dir)
         with cached(fan_out(values, series, ["series_id"], split_rows=True)) as scores:
-            overtaken = _overtaken(current.read(), scores)
-            if current.is_empty or overtaken.isEmpty():
-                apply_in_order(scores, batch_no)
-            else:
-                apply_with_replay(scores, overtaken, batch_no)
+            if not seen.has_applied(batch_no):
+                seen.append(scores, batch_no)
+            if not alerts.version:
+                log(scores, None, batch_no)
+            elif not alerts.has_applied(batch_no):
+                with cached(only_keys(current.read(), scores, "series_id")) as before:
+                    log_after(before, scores, batch_no)
+            current.append(scores, batch_no)
 
     stream = stream_table(spark, data_dir, "observations", pace.files_per_batch)
     run_batches(_values(stream), apply, current, pace)
-    return alerts.read()
+    return standing_alerts(alerts.read())
 
 
 def _values(observations: DataFrame) -> DataFrame:
@@ -120,12 +127,6 @@ def _sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _overtaken(current: DataFrame, scores: DataFrame) -> DataFrame:
-    """The series whose new scores don't all follow the current one, with their last write."""
-    spans = scores.groupBy("series_id").agg(
-        F.min("obs_id").alias("first_new"), F.max("obs_id").alias("last_new")
-    )
-    return (
-        spans.join(current, "series_id")
-        .where("first_new <= obs_id")
-        .select("series_id", F.greatest("last_new", "obs_id").alias("through"))
-    )
+    """The series whose new scores don't all follow the current one."""
+    firsts = scores.groupBy("series_id").agg(F.min("obs_id").alias("first_new"))
+    return firsts.join(current, "series_id").where("first_new <= obs_id").select("series_id")

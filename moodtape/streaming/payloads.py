@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtape.execution import cached
 from moodtape.operators import fetches
+from moodtape.operators.align import affected_days, subscriptions
 from moodtape.operators.dedupe import keep_last
 from moodtape.operators.runs import DAILY
 from moodtape.plans.board_tables import BOARD_DAY, COIN, coin_panel
 from moodtape.plans.landed import Landed
 from moodtape.session import store_folder
-from moodtape.sinks.table import StoredTable
-from moodtape.sizing import spread
+from moodtape.sinks.table import Fold, LiveTable
+from moodtape.sizing import only_keys, spread
 from moodtape.sources import responses
 from moodtape.sources.tables import stream_table
 from moodtape.streaming.runner import CATCH_UP, Pace, run, run_batches
 
-_OFFER_KEY = ["feed", *fetches.FETCH_KEY]
+_BEST_OFFER = Fold([*fetches.FETCH_KEY, "feed"], ["is_of_day", *fetches.PRECEDENCE])
+_LAST_ROW = Fold(BOARD_DAY, ["batch_no"], unless="is_withdrawn")
+_PANEL_SCHEMA = f"{COIN.schema}, batch_no bigint, is_withdrawn boolean"
 _OFFER_SCHEMA = (
     "feed string, series_id bigint, run_id bigint, date date, value double, is_of_day boolean, "
     "response_rank bigint, time double, record_rank int"
@@ -51,11 +55,12 @@ def stream_coin_panel(
     """Keep each board's coin row of every daily run's day current as the responses land.
 
     What each feed offered for a series and run is kept as one row, even if it lacks the run's day.
-    That is enough for a primary response to displace the fallback's, whichever arrives first.
+    That is enough for a primary response to displace the fallback's, whichever arrives first. A
+    batch works out only the boards and days for which it brings an offer.
     """
     root = store_folder(spark, store_dir)
-    offers = StoredTable(spark, f"{root}/live_coin_offers", _OFFER_SCHEMA, _OFFER_KEY, "day")
-    panel = StoredTable(spark, f"{root}/live_coin", COIN.schema, BOARD_DAY, "day")
+    offers = LiveTable(spark, f"{root}/live_coin_offers", _OFFER_SCHEMA, _BEST_OFFER, "day")
+    panel = LiveTable(spark, f"{root}/live_coin", _PANEL_SCHEMA, _LAST_ROW, "day")
 
     def apply(payloads: DataFrame, batch_no: int) -> None:
         landed = Landed(spark, data_dir, (DAILY,))
@@ -66,13 +71,21 @@ def stream_coin_panel(
             .withColumn("is_of_day", F.col("date") == F.col("run_day"))
             .withColumn("date", F.col("run_day"))
         )
-        days = offers.upsert(offered, ["is_of_day", *fetches.PRECEDENCE])
-
-        chosen = fetches.choose_coin_source(offers.read(days), landed.catalog)
-        values = fetches.round_coin_prices(chosen.where("is_of_day"))
-        rows = coin_panel(landed.boards, values)
-        panel.rewrite(keep_last(rows, BOARD_DAY, ["run_id"]), days, batch_no)
+        with (
+            cached(_BEST_OFFER(offered.select(offers.schema.names))) as best,
+            cached(affected_days(landed.boards, COIN.slots, best)) as affected,
+        ):
+            if not offers.has_applied(batch_no):
+                offers.append(best, batch_no)
+            stored = offers.read(offers.periods_of(affected))
+            boards = landed.boards.join(affected, "board_id", "semi")
+            followed = only_keys(stored, subscriptions(boards, COIN.slots), "series_id")
+            chosen = fetches.choose_coin_source(followed, landed.catalog)
+            rows = coin_panel(boards, fetches.round_coin_prices(chosen.where("is_of_day")))
+            rows = affected.join(keep_last(rows, BOARD_DAY, ["run_id"]), BOARD_DAY, "left")
+            marks = {"batch_no": F.lit(batch_no), "is_withdrawn": F.col("run_id").isNull()}
+            panel.append(rows.withColumns(marks), batch_no)
 
     stream = stream_table(spark, data_dir, "raw_payloads", pace.files_per_batch)
     run_batches(stream.where(F.col("feed").isin(*COIN.feeds)), apply, panel, pace)
-    return panel.read()
+    return panel.read().drop("batch_no", "is_withdrawn")

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from moodtape.execution import cached
 from moodtape.functions.rounding import round_exact
 from moodtape.operators import premiums, ticks
+from moodtape.operators.align import affected_days, subscriptions
 from moodtape.operators.history import DAY_KEY
 from moodtape.session import store_folder
-from moodtape.sinks.table import StoredTable
-from moodtape.sizing import drop_unused
+from moodtape.sinks.table import Fold, LiveTable, StoredTable
+from moodtape.sizing import drop_unused, only_keys
 from moodtape.sources.tables import read_table, stream_table
 from moodtape.streaming.runner import CATCH_UP, Pace, run_batches
 
 _QUOTE_SCHEMA = "series_id bigint, date date, quoted_at timestamp, tick_id bigint, price double"
-_PREMIUM_KEY = ["board_id", "asset", "date"]
+_LAST_QUOTE = Fold(DAY_KEY, ticks.TICK_ORDER)
+_LAST_PREMIUM = Fold(["board_id", "asset", "date"], ["batch_no"])
 _PREMIUM_SCHEMA = (
-    "board_id bigint, asset string, date date, "
+    "board_id bigint, asset string, date date, batch_no bigint, "
     "local_price double, foreign_price double, fx_rate double, premium_percent double"
 )
 
@@ -28,14 +30,19 @@ def stream_daily_close(
 ) -> DataFrame:
     """Keep each series' daily close current: the day's last quote, and how many quotes it had.
 
-    The ids already counted are kept by day, so a batch checks for repeats only in its own days.
+    Copies of a tick share their time of receipt. So the ids already counted are kept by its hour,
+    and a batch looks for repeats only in its own hours, however late its quotes are.
     """
     root = store_folder(spark, store_dir)
-    closes = StoredTable(
-        spark, f"{root}/daily_closes", f"{_QUOTE_SCHEMA}, tick_count bigint", DAY_KEY, "day"
+    closes = LiveTable(
+        spark,
+        f"{root}/daily_closes",
+        f"{_QUOTE_SCHEMA}, tick_count bigint",
+        _LAST_QUOTE._replace(summed=["tick_count"]),
+        "day",
     )
     counted = StoredTable(
-        spark, f"{root}/counted_ticks", "tick_id bigint, date date", ["tick_id"], "day"
+        spark, f"{root}/counted_ticks", "tick_id bigint, hour bigint", ["tick_id"], F.col("hour")
     )
 
     def apply(quotes: DataFrame, batch_no: int) -> None:
@@ -46,7 +53,7 @@ def stream_daily_close(
         with cached(new):
             # The ids are committed last, so a repeated batch finds the same quotes to be new.
             if not closes.has_applied(batch_no):
-                closes.merge(new.withColumn("tick_count", F.lit(1)), _combine_closes, batch_no)
+                closes.append(new.withColumn("tick_count", F.lit(1)), batch_no)
             counted.append(new, batch_no)
 
     run_batches(_timely_quotes(spark, data_dir, pace), apply, counted, pace)
@@ -61,32 +68,33 @@ def stream_daily_close(
 def stream_daily_premium(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each board's coin and gold premium of the day current, from each leg's last quote."""
+    """Keep each board's coin and gold premium of the day current, from each leg's last quote.
+
+    A batch works out only the boards and days for which it brings a quote.
+    """
     root = store_folder(spark, store_dir)
-    last_quotes = StoredTable(spark, f"{root}/last_quotes", _QUOTE_SCHEMA, DAY_KEY, "day")
-    table = StoredTable(spark, f"{root}/live_premiums", _PREMIUM_SCHEMA, _PREMIUM_KEY, "day")
+    last_quotes = LiveTable(spark, f"{root}/last_quotes", _QUOTE_SCHEMA, _LAST_QUOTE, "day")
+    table = LiveTable(spark, f"{root}/live_premiums", _PREMIUM_SCHEMA, _LAST_PREMIUM, "day")
 
     def apply(quotes: DataFrame, batch_no: int) -> None:
-        days = last_quotes.upsert(quotes, ticks.TICK_ORDER)
-        prices = last_quotes.read(days).withColumnRenamed("price", "value")
-        legs = premiums.premium_legs(read_table(spark, data_dir, "boards"), prices)
-        rounded = round_exact(F.col("premium_percent"), premiums.DECIMALS)
-        rows = premiums.asset_premiums(legs).withColumn("premium_percent", rounded)
-        table.rewrite(rows, days, batch_no)
+        if not last_quotes.has_applied(batch_no):
+            last_quotes.append(quotes, batch_no)
+        boards, slots = read_table(spark, data_dir, "boards"), premiums.PREMIUM_SLOTS
+        with cached(affected_days(boards, slots, quotes)) as affected:
+            stored = last_quotes.read(last_quotes.periods_of(affected))
+            boards = boards.join(affected, "board_id", "semi")
+            prices = only_keys(stored, subscriptions(boards, slots), "series_id")
+            legs = premiums.premium_legs(boards, prices.withColumnRenamed("price", "value"))
+            rows = premiums.asset_premiums(legs.join(affected, affected.columns, "semi"))
+            rounded = round_exact(F.col("premium_percent"), premiums.DECIMALS)
+            cells = {"premium_percent": rounded, "batch_no": F.lit(batch_no)}
+            table.append(rows.withColumns(cells), batch_no)
 
     run_batches(_timely_quotes(spark, data_dir, pace), apply, table, pace)
-    return table.read()
+    return table.read().drop("batch_no")
 
 
 def _timely_quotes(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     stream = stream_table(spark, data_dir, "ticks", pace.files_per_batch)
-    return ticks.usable_ticks(stream.where(ticks.is_on_time()))
-
-
-def _combine_closes(closes: DataFrame) -> DataFrame:
-    last = F.max(F.struct(*ticks.TICK_ORDER, "price"))
-    return (
-        closes.groupBy(*DAY_KEY)
-        .agg(last.alias("last"), F.sum("tick_count").alias("tick_count"))
-        .select(*DAY_KEY, "last.*", "tick_count")
-    )
+    hour = F.floor(F.unix_seconds("received_at") / 3600).alias("hour")
+    return ticks.usable_ticks(stream.where(ticks.is_on_time()), hour)

@@ -52,3 +52,21 @@ def stop_before_commit(dataset: str, number: int) -> Iterator[None]:
 
     with patch.object(CommitLog, "publish", publish_or_stop):
         yield
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Fills in how many rows the block's tasks have ``read`` and ``written``, by Spark's counters."""
+    context = spark.sparkContext._jsc.sc()
+    moved = {"read": 0, "written": 0}
+
+    def mark() -> int:
+        return context.dagScheduler().nextStageId()
+
+    first = mark()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in filter(spark.sparkContext.statusTracker().getStageInfo, range(first, mark())):
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        moved["read"] += stage.inputRecords()
+        moved["written"] += stage.outputRecords()

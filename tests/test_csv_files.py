@@ -9,7 +9,7 @@ from moodtape.sinks.commits import CommitLog
 from moodtape.sinks.file_store import FileStore
 from moodtape.sources.tables import read_table
 from tests.compare import rows, stored_rows
-from tests.landing import day, millis
+from tests.landing import Landing, day, millis
 from tests.scale import Stopped, stop_before_commit
 
 
@@ -147,3 +147,14 @@ def test_charts_follow_the_boards_period_and_hidden_series(spark, landing):
         (whole, "bitcoin", 2, "$1,234.50"),
         (whole, "bitcoin", 3, "$-2.00"),
     ]
+
+
+def test_a_landed_file_that_changes_reaches_the_next_migration(spark, tmp_path, store_dir):
+    def migrate(name: str, text: str) -> list[str]:
+        landing = Landing(tmp_path / name)
+        landing.file(1, "site", "coin.csv", text)
+        return [row[2] for row in rows(coin_files.migrate_coin_schema(spark, landing.land(), store_dir))]
+
+    assert migrate("first", "date,price_btc_price\nd1,1") == ["date,btc", "d1,1"]
+    assert migrate("grown", "date,price_btc_price\nd1,1\nd2,2") == ["date,btc", "d1,1", "d2,2"]
+    assert migrate("restored", "date,price_btc_price\nd1,1") == ["date,btc", "d1,1"]

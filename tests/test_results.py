@@ -13,11 +13,14 @@ from tests.scale import as_if_large
 
 JOBS = all_jobs()
 
-# Estimates, learned models and rendered files have no one right answer in SQL; see their own tests.
+# Estimates, learned models, files and replays of runs aren't stated in SQL; see their own tests.
 WITHOUT_SQL = {
     "active_series_estimate",
+    "collect_from_site_history",
+    "collection_change_feed",
     "composite_indicator_model",
     "composite_indicator_report",
+    "csv_tree_export",
     "daily_move_thresholds",
     "market_regimes",
     "next_score_forecast",

@@ -8,13 +8,14 @@ from time import monotonic, sleep
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from moodtape.sinks import table
 from moodtape.sinks.commits import CommitLog
 from moodtape.sources.tables import read_table
 from moodtape.streaming import observations, payloads, quotes
 from moodtape.streaming.runner import Pace
 from tests.compare import assert_same, expected, rows, stored_rows
 from tests.landing import at, day, millis
-from tests.scale import stop_before_commit
+from tests.scale import rows_moved, stop_before_commit
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -113,3 +114,77 @@ def test_a_stream_with_an_interval_keeps_following_new_files(spark, landing, sto
             for query in spark.streams.active:
                 query.stop()
     assert rows(running.result()) == [(series, day(2), 80.0, "Extreme Greed", "#15803d")]
+
+
+def test_a_write_that_arrives_late_retracts_and_corrects_in_the_open(spark, landing, store_dir):
+    voided, changed = landing.series("stock_sentiment"), landing.series("crypto_sentiment")
+    for series, first_id in ((voided, 1), (changed, 11)):
+        landing.observe(series, 1, 50.0, obs_id=first_id)
+        landing.observe(series, 3, 30.0, obs_id=first_id + 2)
+    observations.stream_band_alerts(spark, landing.land(), store_dir)
+    published = CommitLog(spark, f"{store_dir}/band_alerts").latest().folders
+
+    landing.observe(voided, 2, 40.0, obs_id=2)
+    landing.observe(changed, 2, 60.0, obs_id=12)
+    data_dir = landing.land()
+    with stop_before_commit("band_alerts", 2), pytest.raises(StreamingQueryException):
+        observations.stream_band_alerts(spark, data_dir, store_dir)
+    assert rows(observations.stream_band_alerts(spark, data_dir, store_dir)) == [
+        (2, voided, day(2), 40.0, "Neutral", "Fear"),
+        (12, changed, day(2), 60.0, "Neutral", "Greed"),
+        (13, changed, day(3), 30.0, "Greed", "Fear"),
+    ]
+    log = stored_rows(spark, f"{store_dir}/band_alerts")
+    assert sorted((batch_no, obs_id, entry) for obs_id, *_, entry, batch_no in log) == [
+        (0, 3, "raised"),
+        (0, 13, "raised"),
+        (1, 2, "raised"),
+        (1, 3, "retracted"),
+        (1, 12, "raised"),
+        (1, 13, "corrected"),
+    ]
+    assert set(published) <= set(CommitLog(spark, f"{store_dir}/band_alerts").latest().folders)
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [
+        observations.stream_upsert,
+        observations.stream_sentiment_cards,
+        observations.stream_band_alerts,
+        quotes.stream_daily_close,
+        quotes.stream_daily_premium,
+        payloads.stream_coin_panel,
+    ],
+)
+def test_a_small_batch_onto_a_large_store_moves_few_rows(spark, landing, store_dir, stream):
+    days = range(1, 21)
+    runs = {number: landing.run("daily", number) for number in days}
+
+    def add(series: int, number: int, value: float, **cells) -> None:
+        landing.observe(series, number, value, **cells)
+        landing.tick(series, at(number), value, received_at=at(number, 12 + value))
+        landing.payload("market_chart", series, runs[number], {"prices": [[millis(number), value]]})
+
+    for _ in range(600):
+        series = landing.series("crypto_sentiment")
+        landing.board(local_coin_id=series, bitcoin_id=series, fx_id=series)
+        for number in days:
+            add(series, number, 1.0)
+    stream(spark, landing.land(), store_dir)
+
+    add(7, 3, 99.0, obs_id=0)
+    with rows_moved(spark) as moved:
+        stream(spark, landing.land(), store_dir)
+    # The store holds 12,000 days. Boards and catalog, 600 rows each, are read a few times.
+    assert moved["read"] < 6000 and 0 < moved["written"] < 5
+
+
+def test_a_live_table_folds_its_pieces_when_it_joins_them_up(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(table, "MAX_FOLDERS_PER_PERIOD", 3)
+    fold = table.Fold(["key"], ["version"], summed=["uses"])
+    live = table.LiveTable(spark, store_dir, "key int, version int, uses long", fold, None)
+    for version in (2, 5, 1, 4, 3):
+        live.append(spark.createDataFrame([(1, version, 1), (1, 0, 1)], live.schema))
+    assert len(live.folders) == 2
+    assert rows(live.read()) == stored_rows(spark, store_dir) == [(1, 5, 10)]
