@@ -21,7 +21,6 @@ from moodtape.sizing import as_lookup
 from moodtape.sources.tables import read_table
 
 HORIZON_DAYS = 7
-MIN_TRAINING_ROWS = 50
 PENALTY = 0.5
 
 FEATURES = (
@@ -41,15 +40,15 @@ def composite_indicator_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``indicator`` combines sentiment, volatility, momentum and premiums by ridge regression. Each
     month has its own model, learned from the ``training_rows`` whose outcome was known before the
-    month began; months with too few have no rows. ``baseline`` is the mean return of those rows,
-    and ``forward_return`` what then really happened, null while that is unknown.
+    month began. ``baseline`` is the mean return of those rows; both are null while there are none.
+    ``forward_return`` is what then really happened, null while that is unknown.
     """
     cases = materialize(_cases(spark, data_dir)).withColumn("month_start", F.trunc("date", "month"))
-    return cases.join(as_lookup(_monthly_models(cases)), "month_start").select(
+    return cases.join(as_lookup(_monthly_models(cases)), "month_start", "left").select(
         "board_id",
         "date",
         "month_start",
-        "training_rows",
+        F.coalesce("training_rows", F.lit(0)).alias("training_rows"),
         regression.predict(F.col("coefficients"), FEATURES).alias("indicator"),
         "baseline",
         "forward_return",
@@ -60,7 +59,7 @@ def composite_indicator_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how well the composite indicator foretold the returns that followed.
 
     It has earned its keep where ``indicator_error`` is below ``baseline_error``, the root mean
-    squared error of always expecting the past's mean return.
+    squared error of always expecting the past's mean return. A month without a model has nulls.
     """
     indicator, outcome = F.col("indicator"), F.col("forward_return")
 
@@ -128,8 +127,8 @@ def _monthly_models(cases: DataFrame) -> DataFrame:
     models = []
     for (month,) in cases.select("month_start").distinct().collect():
         known = [products for earlier, products in by_outcome_month.items() if earlier < month]
-        if known and (model := regression.solve(sum(known), PENALTY)).rows >= MIN_TRAINING_ROWS:
-            models.append((month, *model))
+        if known:
+            models.append((month, *regression.solve(sum(known), PENALTY)))
     schema = "month_start date, training_rows bigint, baseline double, coefficients array<double>"
     # The limit drops nothing. It tells the planner how small the table is.
     return cases.sparkSession.createDataFrame(models, schema).limit(len(models))

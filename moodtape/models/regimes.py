@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.execution import materialize
+from moodtape.execution import cached, materialize
 from moodtape.functions.bands import is_score
 from moodtape.operators import history
 from moodtape.operators.align import Leg, align
 from moodtape.operators.statistics import varies
 from moodtape.sources.tables import read_table
 
-# The grid spans eight deviations either way, with one more cell beyond each end: 322 x 322 at most.
-_GRID_REACH = 8.0
-_GRID_CELLS = 320
-_RESTARTS = 8
-_MAX_ITERATIONS = 200
+log = logging.getLogger(__name__)
+
+_MAX_ITERATIONS = 300
 
 
 def market_regimes(spark: SparkSession, data_dir: str, regimes: int = 5) -> DataFrame:
     """Put each board's days into regimes by k-means, numbered from 0 by rising mean sentiment.
 
-    Sentiment and log volatility are standardised, so that both weigh the same. One aggregate then
-    condenses all days to a weighted grid of fixed size, on which the centres are fitted: the days
-    are read the same few times however many iterations and restarts the fit takes.
+    Sentiment and log volatility are standardised, so that both weigh the same. Many boards follow
+    the same series, so the fit runs over the distinct points, each weighted by its number of days.
     """
     days = history.valued_days(read_table(spark, data_dir, "observations"))
     legs = {slot: Leg(slot) for slot in ("sentiment", "vix")}
@@ -35,12 +34,14 @@ def market_regimes(spark: SparkSession, data_dir: str, regimes: int = 5) -> Data
     rows = materialize(wide.where(is_score(F.col("sentiment")) & (F.col("vix") > 0)))
 
     point = _standardised(rows, [F.col("sentiment"), F.log("vix")])
-    grid = _condensed(rows, point)
-    if not len(grid):
-        return rows.withColumn("regime", F.lit(0))
-
-    centres = _fit_centres(grid[:, :-1], grid[:, -1], regimes)
-    clustered = rows.withColumn("cluster", _nearest(point, centres.tolist()))
+    distinct = rows.groupBy(F.array(*point).alias("point")).count()
+    with cached(distinct):
+        clusters = min(regimes, distinct.count())
+        if clusters < 2:
+            return rows.withColumn("regime", F.lit(0))
+        centres = _fit_centres(distinct, clusters)
+
+    clustered = rows.withColumn("cluster", _nearest(point, centres))
     means = clustered.groupBy("cluster").agg(F.avg("sentiment").alias("mean")).collect()
     rising = [row.cluster for row in sorted(means, key=lambda row: (row.mean, row.cluster))]
     regime = F.array_position(F.lit(rising), F.col("cluster")) - 1
@@ -55,31 +56,13 @@ def _standardised(rows: DataFrame, measures: Sequence[Column]) -> list[Column]:
     ]
 
 
-def _condensed(rows: DataFrame, point: Sequence[Column]) -> np.ndarray:
-    """The mean point and then the row count of each occupied grid cell, in cell order."""
-    reach = F.lit(_GRID_REACH)
-    cell = F.array(*(F.width_bucket(axis, -reach, reach, _GRID_CELLS) for axis in point))
-    cells = rows.groupBy(cell).agg(*map(F.avg, point), F.count("*")).collect()
-    return np.array([cell[1:] for cell in sorted(cells)])
-
-
-def _fit_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best result of weighted k-means from several random starts."""
-    rng = np.random.default_rng(0)
-
-    def attempt() -> tuple[float, np.ndarray]:
-        centres = rng.choice(points, min(count, len(points)), False, weights / weights.sum())
-        for _ in range(_MAX_ITERATIONS):
-            distances = sum((axis - at[:, None]) ** 2 for axis, at in zip(points.T, centres.T))
-            members = (distances.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-            mass = members.sum(axis=1, keepdims=True)
-            moved = np.divide(members @ points, mass, out=centres.copy(), where=mass > 0)
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return distances.min(axis=0) @ weights, centres
-
-    return min((attempt() for _ in range(_RESTARTS)), key=lambda fit: fit[0])[1]
+def _fit_centres(points: DataFrame, clusters: int) -> list[list[float]]:
+    k_means = KMeans(k=clusters, weightCol="count", initSteps=5, tol=1e-3, seed=1)
+    features = points.select(array_to_vector(F.col("point")).alias("features"), "count")
+    model = k_means.setMaxIter(_MAX_ITERATIONS).fit(features)
+    if model.summary.numIter == _MAX_ITERATIONS:
+        log.warning("the regimes were still moving after %d iterations", _MAX_ITERATIONS)
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:

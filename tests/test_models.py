@@ -117,10 +117,29 @@ def test_the_composite_indicator_finds_a_real_signal_out_of_sample(spark, landin
     land_a_contrarian_market(landing)
     report = composite.composite_indicator_report(spark, landing.land()).toPandas()
     report = report.sort_values("month_start")
-    assert [month.month for month in report.month_start] == [3, 4, 5, 6]
-    assert report.training_rows.tolist() == [days - 7 for days in (60, 91, 121, 152)]
-    assert (report.correlation > 0.8).all()
-    assert (report.indicator_error < 0.7 * report.baseline_error).all()
+    assert [month.month for month in report.month_start] == [1, 2, 3, 4, 5, 6]
+    assert report.training_rows.tolist() == [0, *(days - 7 for days in (31, 60, 91, 121, 152))]
+    from_march = report[2:]
+    assert (from_march.correlation > 0.8).all()
+    assert (from_march.indicator_error < 0.7 * from_march.baseline_error).all()
+
+
+def test_the_composite_has_every_day_and_no_indicator_only_before_any_outcome(spark, landing):
+    land_a_contrarian_market(landing)
+    result = composite.composite_indicator_model(spark, landing.land())
+    assert rows(result.select("date", F.col("indicator").isNull())) == [
+        (day(number), number <= 31) for number in range(1, 183)
+    ]
+
+
+def test_three_tight_groups_of_distinct_points_still_give_five_regimes(spark, landing):
+    rng = random.Random(1)
+    landing.board(sentiment_id=1, vix_id=2)
+    for number in range(300):
+        landing.observe(1, number, 20 + 30 * (number % 3) + rng.random() / 1000)
+        landing.observe(2, number, 40 - 12 * (number % 3) + rng.random() / 1000)
+    result = regimes.market_regimes(spark, landing.land())
+    assert {row[-1] for row in rows(result)} == {0, 1, 2, 3, 4}
 
 
 def test_regimes_are_tight_stable_and_numbered_by_sentiment(spark, sample_dir):
