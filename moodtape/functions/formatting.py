@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,5 +23,20 @@ def plain_decimal(value: Column) -> Column:
 
 def display_number(value: Column, decimals: int, prefix: str = "", suffix: str = "") -> Column:
     """A value for people: ``$1,234.50``. Its printed digits are rounded half away from zero."""
-    shown = F.format_number(F.round(value, decimals), decimals)
+    huge = F.concat(_shortest_whole_number(value), F.lit(f"{0:.{decimals}f}"[1:]))
+    usual = F.format_number(F.round(value, decimals), decimals)
+    shown = F.when(F.abs(value).between(2.0**53, sys.float_info.max), huge).otherwise(usual)
     return F.concat(F.lit(prefix), shown, F.lit(suffix))
+
+
+def _shortest_whole_number(value: Column) -> Column:
+    """The fewest digits that identify a huge double, filled up with zeros. Java may print more."""
+    forms = F.transform(
+        F.sequence(F.lit(0), F.lit(17)),
+        lambda places: F.printf(F.concat(F.lit("%."), places, F.lit("e")), F.abs(value)),
+    )
+    shortest = F.get(F.filter(forms, lambda text: text.cast("double") == F.abs(value)), 0)
+    digits = F.translate(F.substring_index(shortest, "e", 1), ".", "")
+    whole = F.rpad(digits, F.substring_index(shortest, "e", -1).cast("int") + 1, "0")
+    sign = F.when(value < 0, "-").otherwise("")
+    return F.concat(sign, F.regexp_replace(whole, r"\B(?=(\d{3})+$)", ","))

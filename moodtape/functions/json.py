@@ -1,8 +1,9 @@
 """Strict JSON documents with forgiving field access.
 
 Spark's parsers stop at the end of the first value and accept whatever follows it, such as an error
-page appended to a response. :func:`parse_document` therefore parses the text as the first item of
-a list that ends in a marker: the marker comes second only if the text was exactly one JSON value.
+page appended to a response. :func:`parse_document` therefore parses the text as the middle item of
+a list that begins and ends with the text's hash, which the text itself can't spell. That marker comes
+third only if the text was exactly one JSON value.
 """
 
 from __future__ import annotations
@@ -10,17 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARKER = "end of document"
-
 
 def parse_document(text: Column) -> Column:
     """Parse text once, for use with :func:`is_complete` and :func:`json_path`."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
+    marker = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(*map(F.lit, ("[", marker, ",", text, ",", marker, "]"))))
 
 
 def is_complete(document: Column) -> Column:
     """Whether the parsed text was one whole JSON value and nothing else. Never null."""
-    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_MARKER)
+    first, third = (F.try_variant_get(document, f"$[{at}]", "bigint") for at in (0, 2))
+    return (first == third).eqNullSafe(True)
 
 
 def json_path(document: Column, path: str, data_type: str = "string") -> Column:
@@ -29,4 +30,4 @@ def json_path(document: Column, path: str, data_type: str = "string") -> Column:
     Numbers read as strings whether quoted or not, and a list item of the wrong shape becomes null
     without harming its neighbours.
     """
-    return F.try_variant_get(document, "$[0]" + path.removeprefix("$"), data_type)
+    return F.try_variant_get(document, "$[1]" + path.removeprefix("$"), data_type)

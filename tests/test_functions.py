@@ -120,6 +120,13 @@ def test_display_number_rounds_the_printed_digits_away_from_zero(spark, decimals
     assert shown == [by_hand(value) for value in values]
 
 
+def test_display_number_shows_the_shortest_digits_of_huge_values(spark):
+    values = [2e23, -1e23, 2.0**53, 2.0**63, 8.41e21, 1.7976931348623157e308]
+    cases = {value: f"{int(Decimal(repr(value))):,}.00" for value in values}
+    check(spark, lambda x: display_number(x, 2), cases)
+    check(spark, lambda x: display_number(x, 0), {2e23: "200,000,000,000,000,000,000,000"})
+
+
 def test_parse_date(spark):
     leap_day = dt.date(2024, 2, 29)
     good = dict.fromkeys(["2024-02-29", " 2024-02-29 23:59:59\r", "2024-02-29T00:00:00"], leap_day)
@@ -201,6 +208,7 @@ def test_lookup(spark):
 def test_only_one_whole_json_value_is_complete(spark):
     whole = ['{"a": 1}', " [1]\n", "null", "7"]
     broken = ['{"a": 1', '{"a": 1} x', "[1]]", "1,2", "{'a': 1}", "[NaN]", "[1,]", "[01]", "", None]
+    broken += ['{"price":1},"end of document"]<html>', "1,0]", "1,null]"]
     cases = dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
     check(spark, lambda x: json.is_complete(json.parse_document(x)), cases)
 
