@@ -74,14 +74,20 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _splits_at_words(json.loads(definition))
+        described = json.loads(definition)
+        self._may_cut = _splits_at_words(described)
+        # The tokenizer takes added tokens out first, so white space before one leads no word.
+        added = {token["content"].encode()[0] for token in described["added_tokens"]}
+        self._starts_word = _STARTS_VISIBLE & ~_byte_class(added)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
         content, offsets = flat_bytes(texts)
-        is_border = _word_borders(content) if self._may_cut else np.zeros(len(content) + 1, bool)
+        is_border = np.zeros(len(content) + 1, bool)
         is_border[offsets] = True
+        if self._may_cut:
+            is_border |= _word_borders(content, self._starts_word.take(content) & ~is_border[:-1])
         borders = np.flatnonzero(is_border)
         words = binaries(content, borders).dictionary_encode()
         encoded = self._encoded(words.dictionary.to_numpy(zero_copy_only=False).tolist())
@@ -112,10 +118,9 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _word_borders(content: np.ndarray) -> np.ndarray:
+def _word_borders(content: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """Borders before a space and around an LF that lead a word, and before closing punctuation."""
-    before, after = content[:-1], content[1:]
-    leads_word = _STARTS_VISIBLE.take(after)
+    before, after, leads_word = content[:-1], content[1:], starts_word[1:]
     breaks_line = leads_word & (before == ord("\n"))
     is_border = np.zeros(len(content) + 1, bool)
     is_border[1:-1] = breaks_line | _IS_LETTER.take(before) & _IS_STOP.take(after)
@@ -125,9 +130,10 @@ def _word_borders(content: np.ndarray) -> np.ndarray:
 
 def _splits_at_words(definition: dict) -> bool:
     def survives(token: dict) -> bool:
-        content = np.frombuffer(f"{token['content']}a".encode(), np.uint8)
+        content = np.frombuffer(token["content"].encode(), np.uint8)
         is_plain = not (token["lstrip"] or token["rstrip"] or token["single_word"])
-        return is_plain and not _word_borders(content)[1:-2].any()
+        is_visible = content > ord(" ")
+        return is_plain and is_visible.all() and not _word_borders(content, is_visible).any()
 
     splitter = definition.get("pre_tokenizer") or {}
     return (
@@ -135,5 +141,5 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and all(map(survives, definition.get("added_tokens", ())))
+        and all(map(survives, definition["added_tokens"]))
     )
