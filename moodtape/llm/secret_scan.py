@@ -50,7 +50,7 @@ _CANDIDATE = re.compile(
     -----BEGIN[ A-Z]{0,20}\ PRIVATE\ KEY-----\s*([A-Za-z0-9+/=\s]{16,}?)\s*+-----END
     | ://[^\s/:@]++:([^\s/@]{4,}+)@
     | [:=][ \t]{0,8}["']?(?!//|-----)([!#-&*+\--:=?-Z^-z~]{8,}+)
-    | (?<![\w+/-])([\w+/-]{20,}+(?:\.[\w-]{10,}+)*={0,2})
+    | (?<![\w+/-])([\w+/-]{20,}+(?:\.[\w-]{10,}+)*+)(?![ \t]{0,8}[:=][ \t]{0,8}["']?[\w+/])
     """,
     re.ASCII | re.VERBOSE,
 )

@@ -16,6 +16,7 @@ from functools import partial
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,22 +97,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also for a revisit, whose
     ``payload`` is null and whose ``refers_to`` is its response's id. A response that doesn't match
-    its digest fails the job.
+    its digest fails the job, and so does a file that lacks records.
     """
     folder = Folder(spark, path)
 
     def read(batches: Batches) -> Iterator[Columns]:
-        for name in (name for batch in batches for name in batch["archive"].to_pylist()):
-            records, held = [], 0
-            with folder.open(name) as stream:
-                for headers, block in parse_archive(stream):
-                    records.append(_record_row(headers, block))
-                    if (held := held + len(block)) > _READ_BYTES:
-                        yield transposed(records, _RECORDS)
-                        records, held = [], 0
-            yield transposed(records, _RECORDS)
-
-    names = read_index(spark, path).select("archive").distinct()
+        for batch in batches:
+            for listed in batch.to_pylist():
+                yield from _read_archive(folder, listed["archive"], listed["count"])
+
+    names = read_index(spark, path).groupBy("archive").count()
     return map_partitions(names.repartition(max(names.count(), 1)), read, _ddl(_RECORDS))
 
 
@@ -129,10 +124,23 @@ def parse_archive(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         headers = _parsed_fields(iter(lambda: content.readline().rstrip(), b""))
         block = content.read(int(headers.get("content-length", 0)))
         if not version.startswith(b"WARC/") or content.read(4) != b"\r\n\r\n":
-            raise ValueError("the archive holds a malformed or cut-off record")
+            raise ValueError("the archive holds a record that is malformed or cut off")
         yield headers, block
 
 
+def _read_archive(folder: Folder, name: str, expected: int) -> Iterator[Columns]:
+    records, held, seen = [], 0, 0
+    with folder.open(name) as stream:
+        for seen, (headers, block) in enumerate(parse_archive(stream), start=1):
+            records.append(_record_row(headers, block))
+            if (held := held + len(block)) > _READ_BYTES:
+                yield transposed(records, _RECORDS)
+                records, held = [], 0
+    if seen != expected:
+        raise ValueError(f"{name} is cut off: it has {seen} of {expected} records")
+    yield transposed(records, _RECORDS)
+
+
 def _revisits(digests: DataFrame) -> DataFrame:
     eligible = digests.where(F.col("payload_bytes") >= MIN_REVISIT_BYTES).dropna(subset="page_id")
     originals = eligible.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("original"))
@@ -147,7 +155,7 @@ def _revisits(digests: DataFrame) -> DataFrame:
 def _train_dictionary(
     rows: DataFrame, digests: DataFrame, fetched_at: str, sample_records: int
 ) -> bytes:
-    def starts_of_records(chunk) -> Columns:
+    def starts_of_records(chunk: pa.RecordBatch) -> Columns:
         records = (_record(page, fetched_at) for page in chunk.to_pylist())
         return {"sample": [record[:SAMPLE_RECORD_BYTES] for record in records]}
 

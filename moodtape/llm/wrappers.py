@@ -23,6 +23,7 @@ RAREST_SLOT = 50
 # More equal siblings than this are a list, and one slot, as paragraphs always are.
 MAX_SEPARATE_SIBLINGS = 8
 
+_TITLES = ("h1", "h2")
 _Pairs = list[tuple["Slot", "Slot"]]
 
 
@@ -33,6 +34,7 @@ class Slot:
     label: Label
     children: list[Slot]
     pages: int
+    texts: int
     chars: int
     link_chars: int
     common_texts: dict[int, int]  # the hash and length of the texts that every page has here
@@ -40,14 +42,15 @@ class Slot:
     blocks: list[Block] = field(default_factory=list)
 
     @classmethod
-    def of_page(cls, html: str, with_text: bool = False) -> Slot:
-        """The wrapper of one page. Pages with the same longest text count as copies."""
-        root = _folded([parse(html)])
-        texts = (block.text for slot in root.walk() for block in slot.blocks)
-        witnesses = frozenset([xxh3_64_intdigest(max(texts, key=len, default=""))])
-        for slot in root.walk():
-            slot.witnesses, slot.blocks = witnesses, slot.blocks if with_text else []
-        return root
+    def of_page(cls, html: str) -> Slot:
+        """The wrapper of one page. Pages with the same titles and longest text count as copies."""
+        slots = list(_folded([parse(html)]).walk())
+        longest = max((block.text for slot in slots for block in slot.blocks), key=len, default="")
+        titles = (each.text for slot in slots if slot.label.tag in _TITLES for each in slot.blocks)
+        witnesses = frozenset([xxh3_64_intdigest("\n".join([*titles, longest]))])
+        for slot in slots:
+            slot.witnesses, slot.blocks = witnesses, []
+        return slots[0]
 
     def walk(self) -> Iterator[Slot]:
         """This slot and all below it, each before its children."""
@@ -62,6 +65,7 @@ class Slot:
         total = self.pages + other.pages
         for theirs, ours in partners.items():
             ours.pages += theirs.pages
+            ours.texts += theirs.texts
             ours.chars += theirs.chars
             ours.link_chars += theirs.link_chars
             ours.common_texts = dict(ours.common_texts.items() & theirs.common_texts.items())
@@ -106,7 +110,7 @@ def matching(left: Slot, right: Slot) -> _Pairs:
 
 def main_text(html: str, wrapper: Slot | None) -> str:
     """The varying text of a page's article, a line per block. Without a wrapper, all text varies."""
-    page = Slot.of_page(html, with_text=True)
+    page = _folded([parse(html)])
     return "\n".join(block.text for block in sorted(_AlignedPage(page, wrapper).article()))
 
 
@@ -159,11 +163,17 @@ class _AlignedPage:
         if best.label.tag in ("article", "main"):
             return best if titled or share >= 1 / 3 else None
         if titled:
-            body = (each for each in best.walk() if each.label.tag not in ("h1", "h2"))
-            has_body = best.label.tag != "header" and any(each.blocks for each in body)
-            return best if has_body and share >= 1 / 3 else None
-        leaves_prose = any(self._weight[c] for c in slot.children if c.label.tag in PROSE_TAGS)
-        return best if share >= 2 / 3 and not leaves_prose else None
+            body = [self._known[each] for each in best.walk() if each.label.tag not in _TITLES]
+            if best.label.tag == "header" or not any(each.texts for each in body):
+                return None
+            # A title with running text is the article even beside a longer thread of posts.
+            is_running = any(each.texts >= 2 * each.pages for each in body if each.label.tag == "p")
+            has_rival = any(self._has_prose(each) for each in (slot, *slot.children) if each is not best)
+            return best if share >= 1 / 3 or (is_running and not has_rival) else None
+        return best if share >= 2 / 3 and not self._has_prose(slot) else None
+
+    def _has_prose(self, slot: Slot) -> bool:
+        return any(self._weight[child] for child in slot.children if child.label.tag in PROSE_TAGS)
 
 
 def _folded(elements: list[Element]) -> Slot:
@@ -178,6 +188,7 @@ def _folded(elements: list[Element]) -> Slot:
         label=elements[0].label,
         children=list(map(_folded, groups.values())),
         pages=1,
+        texts=len(blocks),
         chars=sum(len(block.text) for block in blocks),
         link_chars=sum(block.link_chars for block in blocks),
         common_texts={xxh3_64_intdigest(block.text): len(block.text) for block in blocks},
