@@ -90,3 +90,11 @@ def test_as_of_join_matches_a_search_of_all_ticks(spark, is_large):
             max_age_hours=4,
         )
         assert rows(found) == wanted
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_look_up_equals_the_plain_join(spark, how):
+    facts = spark.range(900).select("id", F.greatest(F.col("id") - 600, F.lit(0)).alias("key"))
+    table = spark.range(200).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    with as_if_large(spark):
+        assert rows(skew.look_up(facts, table, ["key"], how)) == rows(facts.join(table, "key", how))
