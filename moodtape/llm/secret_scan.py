@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,9 +132,10 @@ class SecretFilter:
 
         stages = [
             CountVectorizer(inputCol="context", outputCol="words", vocabSize=160, binary=True),
+            VectorSizeHint(inputCol="shape", size=len(_Describer(()).shape(""))),
             VectorAssembler(inputCols=["shape", "words"], outputCol="features"),
             RandomForestClassifier(
-                numTrees=trees, maxDepth=20, featureSubsetStrategy="0.5", seed=1
+                numTrees=trees, maxDepth=20, featureSubsetStrategy="onethird", seed=1
             ),
         ]
         with working_tables(findings.sparkSession) as keep:
@@ -215,11 +216,12 @@ class _Describer:
         surroundings = (findings[name].to_pylist() for name in ("before", "after", "path"))
         return {
             **findings,
-            "shape": list(map(self._shape, findings["candidate"].to_pylist())),
+            "shape": list(map(self.shape, findings["candidate"].to_pylist())),
             "context": list(map(_context, *surroundings)),
         }
 
-    def _shape(self, candidate: str) -> list[float]:
+    def shape(self, candidate: str) -> list[float]:
+        """Length, entropy, dictionary coverage, and the shares of kinds of steps and characters."""
         size, classes = max(len(candidate), 1), candidate.translate(_CLASS_OF)
         transitions = Counter(pairwise(classes))
         steps = Counter(second - first for first, second in pairwise(map(ord, candidate)))
