@@ -44,11 +44,13 @@ class Matching:
     window apart; a shorter item is one window. It has leaked if any window occurs with at most
     ``edit_rate`` edits per character, and fewer than the window has whole q-grams. Items below
     ``min_chars`` would occur by chance, and match nothing.
+
+    With the defaults, any 80 characters of an item, some 13 words, hold a whole window.
     """
 
-    window_chars: int = 100
-    edit_rate: float = 0.1
-    q: int = 8
+    window_chars: int = 64
+    edit_rate: float = 0.08
+    q: int = 9
     min_chars: int = 24
 
 
