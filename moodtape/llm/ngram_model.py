@@ -37,6 +37,7 @@ from moodtape.llm.batches import (
     numbers,
     with_each_block,
 )
+from moodtape.operators.skew import look_up
 
 MAX_ORDER = 7
 ENTRIES_PER_ARRAY = 2**16
@@ -70,7 +71,8 @@ class NgramModels:
             counts = keep(
                 partial_counts.groupBy("model_id", "gram").agg(F.sum("count").alias("count"))
             )
-            shares = keep(_discounted(keep(_with_lower_orders(counts, order))))
+            counts = keep(_with_lower_orders(counts, order))
+            shares = keep(_discounted(counts, keep(_discounts(counts))))
             entries = map_partitions(
                 _weights(shares, order), partial(map, _keyed), "key long, weight float"
             )
@@ -223,23 +225,27 @@ def _with_lower_orders(counts: DataFrame, order: int) -> DataFrame:
     return continuations.unionByName(counts.withColumn("order", F.lit(order)))
 
 
-def _discounted(counts: DataFrame) -> DataFrame:
-    """Each n-gram's ``own`` share of its context after the discount, and the context's ``backoff``."""
-    count = F.col("count")
-    seen = {times: F.count_if(count == times) for times in (1, 2, 3, 4)}
+def _discounts(counts: DataFrame) -> DataFrame:
+    """The three discounts of each model and order, from how many n-grams are seen how often."""
+    seen = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
 
     def estimated(times: int, default: float) -> Column:
         discount = times - (times + 1) * scale * F.try_divide(seen[times + 1], seen[times])
         return F.when((discount > 0) & (discount < times), discount).otherwise(default)
 
-    discounts = counts.groupBy("model_id", "order").agg(
+    return counts.groupBy("model_id", "order").agg(
         F.array(*map(estimated, (1, 2, 3), DEFAULT_DISCOUNTS)).alias("discounts")
     )
+
+
+def _discounted(counts: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Each n-gram's ``own`` share of its context once discounted, and the context's ``backoff``."""
+    count = F.col("count")
     discount = F.col("discounts")[F.least(count, F.lit(3)).cast("int") - 1]
     same_context = Window.partitionBy("model_id", "order", F.shiftright("gram", 8))
     total = F.sum("count").over(same_context)
-    return counts.join(discounts, ["model_id", "order"]).select(
+    return look_up(counts, discounts, ["model_id", "order"]).select(
         "model_id",
         "order",
         "gram",

@@ -15,6 +15,7 @@ from moodtape.llm.arrays import Words, flat_bytes
 from moodtape.llm.batches import Columns, map_chunks
 from moodtape.llm.documents import id_and_text, row_key, whole_text, without_rows
 from moodtape.llm.ngram_model import NgramModels
+from moodtape.operators.skew import look_up
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -25,8 +26,8 @@ class QualityRules:
     """The limits that a document has to meet.
 
     A language's band reaches ``band_spreads`` interquartile ranges, and at least ``least_margin`` of
-    the median, to either side of its median log perplexity. A language with fewer than
-    ``min_band_documents`` documents that pass the counts has no norm to hold them to, and no band.
+    the median, to either side of its median log perplexity. Both are taken over all its documents
+    that pass the counts.
 
     All languages share a model, so that a quotation in another language is no fault. With
     ``model_per_language``, text that isn't in its stated language is rejected too.
@@ -38,7 +39,6 @@ class QualityRules:
     model_per_language: bool = False
     band_spreads: float = 4.0
     least_margin: float = 0.25
-    min_band_documents: int = 10
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -66,36 +66,21 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     The texts are split in two by a hash, and each half is scored by the model of the other. So no
     text, and no number of exact copies of it, can vouch for itself.
     """
-    half = F.pmod(F.xxhash64(whole_text()), F.lit(2))
-    scope = ["lang"] if rules.model_per_language else []
-    models = NgramModels.fit(
-        docs.select(whole_text(), F.xxhash64(*scope, half).alias("model_id")), rules.order
-    )
-    scores = models.log_probabilities(
-        id_and_text(docs, row_key("lang"), F.xxhash64(*scope, 1 - half).alias("model_id"))
-    ).toDF("scored_id", "scored_key", "log_probability")
-    is_own = F.col("doc_id").eqNullSafe(F.col("scored_id")) & (F.col("row_key") == F.col("scored_key"))
+    scores = _log_probabilities(docs, rules).toDF("scored_id", "scored_key", "log_probability")
+    is_own = [F.col("doc_id").eqNullSafe(F.col("scored_id")), F.col("row_key") == F.col("scored_key")]
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    log_perplexity = F.round(F.try_divide(-F.col("log_probability"), "n_spelled_words"), 2)
-    measured = materialize(
-        text_counts(docs)
-        .join(scores, is_own)
-        .withColumn("base_failed", (F.col("n_words") < rules.min_words) | is_repetitive)
-        .select("doc_id", "row_key", "lang", *_COUNTS, "base_failed", log_perplexity.alias("nats"))
-    )
+    measures = {
+        "base_failed": (F.col("n_words") < rules.min_words) | is_repetitive,
+        "log_perplexity": F.round(F.try_divide(-F.col("log_probability"), "n_spelled_words"), 2),
+        "language": F.xxhash64("lang"),
+    }
+    measured = text_counts(docs).join(scores, is_own).withColumns(measures)
+    measured = materialize(measured.select("doc_id", "row_key", *_COUNTS, *measures))
 
-    nats = F.col("nats")
-    in_band = F.coalesce(nats.between(F.col("band_low"), F.col("band_high")), nats.isNotNull())
-    same_language = F.col("lang").eqNullSafe(F.col("band_lang"))
-    return measured.join(materialize(_bands(measured, rules)), same_language, "left").select(
-        "doc_id",
-        *_COUNTS,
-        "base_failed",
-        (~F.col("base_failed") & in_band).alias("kept"),
-        nats.alias("log_perplexity"),
-        "band_low",
-        "band_high",
-        "row_key",
+    in_band = F.col("log_perplexity").between(F.col("band_low"), F.col("band_high"))
+    kept = (~F.col("base_failed") & in_band).eqNullSafe(True).alias("kept")
+    return look_up(measured, materialize(_bands(measured, rules)), ["language"], "left").select(
+        "doc_id", *_COUNTS, "base_failed", kept, "log_perplexity", "band_low", "band_high", "row_key"
     )
 
 
@@ -105,17 +90,22 @@ def drop_poor_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     return without_rows(docs, rejected, row_key("lang"))
 
 
+def _log_probabilities(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    scope, half = ["lang"] * rules.model_per_language, F.pmod(F.xxhash64(whole_text()), F.lit(2))
+    own, other = (F.xxhash64(*scope, each).alias("model_id") for each in (half, 1 - half))
+    models = NgramModels.fit(docs.select(whole_text(), own), rules.order)
+    return models.log_probabilities(id_and_text(docs, row_key("lang"), other))
+
+
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Exact quartiles. The values are rounded, so each language's state is a short histogram."""
     lower, median, upper = (F.col("quartiles")[at] for at in range(3))
     margin = F.greatest(rules.band_spreads * (upper - lower), rules.least_margin * median)
     return (
         measured.where(~F.col("base_failed"))
-        .groupBy("lang")
-        .agg(F.percentile("nats", [0.25, 0.5, 0.75]).alias("quartiles"), F.count("nats").alias("n"))
-        .where(F.col("n") >= rules.min_band_documents)
-        .select("lang", median - margin, median + margin)
-        .toDF("band_lang", "band_low", "band_high")
+        .groupBy("language")
+        .agg(F.percentile("log_perplexity", [0.25, 0.5, 0.75]).alias("quartiles"))
+        .select("language", (median - margin).alias("band_low"), (median + margin).alias("band_high"))
     )
 
 
