@@ -24,6 +24,7 @@ from moodtape.llm.arrays import runs
 from moodtape.llm.batches import Batches, Columns, map_chunks, map_partitions, numbers, whole_groups
 from moodtape.llm.components import LINKS_IN_MEMORY, contract, smallest_reachable
 from moodtape.llm.documents import id_and_text
+from moodtape.operators.skew import look_up
 
 SEED = 42
 _LOW_BITS = 0x5555555555555555
@@ -61,7 +62,7 @@ def near_duplicate_groups(
     with working_tables(docs.sparkSession) as keep:
         named = prints.where(F.col("doc_id").isNotNull())
         points = keep(named.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-        copies = named.join(points, "fingerprint").where(F.col("doc_id") != F.col("node"))
+        copies = look_up(named, points, ["fingerprint"]).where(F.col("doc_id") != F.col("node"))
         links = _close_points(points, max_distance).union(copies.select("doc_id", "node"))
         roots = materialize(smallest_reachable(links, keep).toDF("doc_id", "root"))
     return prints.join(roots, "doc_id", "left").select(

@@ -11,7 +11,7 @@ import hashlib
 import io
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import Any, BinaryIO
 from urllib.parse import quote
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from moodtape.execution import working_tables
 from moodtape.llm.batches import Batches, Columns, chunks, map_chunks, map_partitions, transposed
 from moodtape.llm.documents import whole_text
+from moodtape.operators.skew import look_up
 from moodtape.sinks.files import Folder
 
 MIN_REVISIT_BYTES = 100
@@ -82,7 +83,7 @@ def write_archives(
             fetched_at=fetched_at,
             archive_bytes=archive_bytes,
         )
-        records = rows.join(keep(_revisits(digests)), ["page_id", "digest"], "left")
+        records = rows.join(_revisits(digests, keep), ["page_id", "digest"], "left")
         map_partitions(records, write, _ddl(_INDEX)).write.parquet(f"{path}/_index/records")
     return read_index(spark, path)
 
@@ -141,15 +142,13 @@ def _read_archive(folder: Folder, name: str, expected: int) -> Iterator[Columns]
     yield transposed(records, _RECORDS)
 
 
-def _revisits(digests: DataFrame) -> DataFrame:
+def _revisits(digests: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``original`` of each page whose payload an earlier one has, from the digests alone."""
     eligible = digests.where(F.col("payload_bytes") >= MIN_REVISIT_BYTES).dropna(subset="page_id")
-    originals = eligible.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("original"))
-    return (
-        eligible.join(originals, "digest")
-        .where(F.col("page_id") != F.col("original.page_id"))
-        .select("page_id", "digest", "original")
-        .distinct()
-    )
+    first, last = F.min(F.struct("page_id", "url")).alias("original"), F.max("page_id").alias("last")
+    originals = keep(eligible.groupBy("digest").agg(first, last).where("last > original.page_id"))
+    later = look_up(eligible, originals, ["digest"]).where("page_id > original.page_id")
+    return keep(later.select("page_id", "digest", "original").distinct())
 
 
 def _train_dictionary(
