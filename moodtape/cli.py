@@ -4,21 +4,30 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from pathlib import Path
 
+from moodtape.execution import releasing_copies
 from moodtape.jobs import all_jobs
 from moodtape.operators.runs import DAILY, FULL
 from moodtape.plans.board_tables import BOARD_TABLES
 from moodtape.plans.collection import collect
+from moodtape.plans.site import render_site
 from moodtape.session import build_session
 from moodtape.sinks.commits import CommitLog
+from moodtape.sinks.file_store import FileStore
+from moodtape.sinks.file_tree import write_file_tree
 from moodtape.sources.csv_text import read_csv_tree
+from moodtape.sources.feeds import JsonPaths
 from moodtape.streaming.runner import Pace
 
 _DATA_HELP = "folder of landed tables"
 _STORE_HELP = "folder of stored tables and exports"
+_TREE_HELP = "folder laid out as <board_id>/<folder>/<name>.csv"
+_NAMES_HELP = "JSON file with your own file_names, spellings and field_paths"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -46,8 +55,9 @@ def _parser() -> argparse.ArgumentParser:
         choices=[table.name for table in BOARD_TABLES],
         help="update only this table; may be repeated",
     )
-    update.add_argument("--through-run", type=int, help="leave out later runs, still landing")
+    update.add_argument("--through-run", type=int, help="leave out later runs")
     update.add_argument("--overlap-days", type=int, help="earlier days that a daily run corrects")
+    update.add_argument("--names", type=_names, default={}, help=_NAMES_HELP)
 
     run = commands.add_parser("run", help="run any job or report")
     run.set_defaults(command=_run)
@@ -57,12 +67,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new folder for the result as Parquet; else some rows show")
     run.add_argument("--every", help='keep a stream running, with a batch every "1 minute" or so')
     run.add_argument("--files-per-batch", type=int, help="limit on the size of a stream's batches")
+    run.add_argument("--names", type=_names, default={}, help=_NAMES_HELP)
 
     land = commands.add_parser("land-csv", help="turn a tree of CSV files into the csv_files table")
     land.set_defaults(command=_land_csv)
-    land.add_argument("root", help="folder laid out as <board_id>/<folder>/<name>.csv")
+    land.add_argument("root", help=_TREE_HELP)
     land.add_argument("data_dir", help=_DATA_HELP)
 
+    write = commands.add_parser("write-csv", help="write a store's dashboard files as real files")
+    write.set_defaults(command=_write_csv)
+    write.add_argument("store_dir", help=_STORE_HELP)
+    write.add_argument("root", help=_TREE_HELP)
+    write.add_argument("--coin-files", action="store_true", help="the edited coin files instead")
+
     unused = commands.add_parser("superseded", help="list the folders that a dataset has outgrown")
     unused.set_defaults(command=_superseded)
     unused.add_argument("dataset", help="path of a stored table or an export")
@@ -71,6 +88,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _names(path: str) -> dict:
+    names = json.loads(Path(path).read_text(encoding="utf-8"))
+    for feed, paths in names.get("field_paths", {}).items():
+        names["field_paths"][feed] = JsonPaths(**paths)
+    return names
+
+
 def _collect(options: argparse.Namespace) -> None:
     tables = [table for table in BOARD_TABLES if not options.table or table.name in options.table]
     if options.overlap_days is not None:
@@ -83,22 +107,25 @@ def _collect(options: argparse.Namespace) -> None:
         tables,
         after_run=options.after_run,
         through_run=options.through_run,
+        field_paths=options.names.get("field_paths"),
     )
 
 
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
-    extras = {"store_dir": options.store_dir} if options.store_dir else {}
+    extras = options.names | ({"store_dir": options.store_dir} if options.store_dir else {})
     if options.every or options.files_per_batch:
         extras["pace"] = Pace(options.files_per_batch, options.every)
     if unknown := extras.keys() - inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unknown))}")
 
-    result = job(build_session(), options.data_dir, **extras)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    spark = build_session()
+    with releasing_copies(spark):
+        result = job(spark, options.data_dir, **extras)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show()
 
 
 def _land_csv(options: argparse.Namespace) -> None:
@@ -106,6 +133,16 @@ def _land_csv(options: argparse.Namespace) -> None:
     files.write.parquet(f"{options.data_dir}/csv_files.parquet")
 
 
+def _write_csv(options: argparse.Namespace) -> None:
+    spark = build_session()
+    if options.coin_files:
+        files = FileStore(spark, f"{options.store_dir}/coin_files").read()
+    else:
+        files = render_site(spark, options.store_dir)
+    with releasing_copies(spark):
+        write_file_tree(files, options.root).groupBy("state").count().show()
+
+
 def _superseded(options: argparse.Namespace) -> None:
     for folder in CommitLog(build_session(), options.dataset).superseded():
         print(folder)

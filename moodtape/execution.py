@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import count
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,10 @@ from moodtape.session import hadoop_path, store_folder
 
 log = logging.getLogger(__name__)
 
+Keep = Callable[[DataFrame], DataFrame]
+
+_keep_copy: ContextVar[Keep | None] = ContextVar("keep_copy", default=None)
+
 
 class StepsFailed(RuntimeError):
     """Some independent steps of a job failed. All the others ran to their end."""
@@ -39,12 +44,27 @@ def run_independently(spark: SparkSession, steps: Mapping[str, Callable[[], obje
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back, so that they are computed only once."""
-    return _written(rows, store_folder(rows.sparkSession, None))
+    """Write rows to the shared folder and read them back, so that they are computed only once.
+
+    A lazy result may rest on the copy, so it stays until the end of ``releasing_copies``, if any.
+    """
+    keep = _keep_copy.get()
+    return keep(rows) if keep else _written(rows, store_folder(rows.sparkSession, None))
+
+
+@contextmanager
+def releasing_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that jobs make inside the block. Write their results before it ends."""
+    with working_tables(spark) as keep:
+        outer = _keep_copy.set(keep)
+        try:
+            yield
+        finally:
+            _keep_copy.reset(outer)
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_tables(spark: SparkSession) -> Iterator[Keep]:
     """Give a function like ``materialize``, whose tables are removed at the end of the block.
 
     They lie in one new folder that is made for the block, and nothing else is removed.

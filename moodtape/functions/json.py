@@ -1,9 +1,9 @@
 """Strict JSON documents with forgiving field access.
 
 Spark's parsers stop at the end of the first value and accept whatever follows it, such as an error
-page appended to a response. :func:`parse_document` therefore parses the text as the middle item of
-a list that begins and ends with the text's hash, which the text itself can't spell. That marker comes
-third only if the text was exactly one JSON value.
+page appended to a response. :func:`parse_document` therefore parses the text in a list that begins
+and ends with the text's hash, which the text itself can't spell. That marker comes third only if
+the text was exactly one JSON value.
 """
 
 from __future__ import annotations

@@ -64,7 +64,9 @@ def fan_out(
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows to a table that has one row per key, however many of the rows share a key.
 
     Unless the table can be broadcast, the rows are scanned twice, first to find their busy keys.

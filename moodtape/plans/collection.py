@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.execution import run_independently, working_tables
+from moodtape.execution import Keep, run_independently, working_tables
 from moodtape.operators.runs import DAILY, FULL, net_changes
 from moodtape.plans import board_tables
 from moodtape.plans.board_tables import BOARD_DAY, BOARD_TABLES, BoardTable, feeds_of
@@ -22,8 +22,6 @@ from moodtape.sinks.table import StoredTable
 from moodtape.sources.feeds import JsonPaths, feeds_with
 from moodtape.sources.tables import read_table
 
-_Keep = Callable[[DataFrame], DataFrame]
-
 
 def collect(
     spark: SparkSession,
@@ -54,7 +52,7 @@ def collect(
         raise ValueError(f"mode must be {FULL!r} or {DAILY!r}, not {mode!r}")
     root, collected = store_folder(spark, store_dir), {}
 
-    def update(table: BoardTable, landed: Landed, keep: _Keep) -> None:
+    def update(table: BoardTable, landed: Landed, keep: Keep) -> None:
         target = open_table(spark, root, table)
         apply = partial(_apply_runs, table, target, keep)
         if mode == DAILY:
@@ -211,7 +209,7 @@ def _stored(spark: SparkSession, root: str, table: BoardTable, is_seeded: bool)
 def _apply_runs(
     table: BoardTable,
     target: StoredTable,
-    keep: _Keep,
+    keep: Keep,
     landed: Landed,
     stored_boards: DataFrame | None,
 ) -> DataFrame:
@@ -233,7 +231,7 @@ def _apply_runs(
 
 
 def _net_changes(
-    table: BoardTable, keep: _Keep, landed: Landed, stored_boards: DataFrame | None
+    table: BoardTable, keep: Keep, landed: Landed, stored_boards: DataFrame | None
 ) -> DataFrame:
     """What the runs leave written, without building rows that can't be among it.
 

@@ -72,17 +72,23 @@ _IMPORT_SCHEMA = (
 
 
 def consolidate_coins(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    fields: Mapping[str, Field] = COIN_FIELDS,
 ) -> DataFrame:
     """Merge each board's four coin price files and its crypto sentiment into one CSV table."""
-    return _consolidate(spark, data_dir, store_dir, "consolidated_coin", COIN_FIELDS)
+    return _consolidate(spark, data_dir, store_dir, "consolidated_coin", fields)
 
 
 def consolidate_stocks(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    fields: Mapping[str, Field] = STOCK_FIELDS,
 ) -> DataFrame:
     """Merge each board's two index files and its stock sentiment into one CSV table."""
-    return _consolidate(spark, data_dir, store_dir, "consolidated_stock", STOCK_FIELDS)
+    return _consolidate(spark, data_dir, store_dir, "consolidated_stock", fields)
 
 
 def merge_files(files: DataFrame, fields: Mapping[str, Field]) -> DataFrame:

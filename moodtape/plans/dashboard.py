@@ -67,10 +67,10 @@ DEFAULT_PERIOD_DAYS = 90
 WHOLE_HISTORY = "all"
 
 
-def load_states(boards: DataFrame, files: DataFrame) -> DataFrame:
+def load_states(boards: DataFrame, files: DataFrame, charts: Chart = ALL_CHARTS) -> DataFrame:
     """The ``state`` and ``row_count`` of each dashboard file of each board."""
     key = ["board_id", "file_name"]
-    published = _published(files, ALL_CHARTS)
+    published = _published(files, charts)
     counts = (
         csv_text.read_columns(published, {}, typed_dates=False)
         .select(*key, "line_no")
@@ -81,19 +81,21 @@ def load_states(boards: DataFrame, files: DataFrame) -> DataFrame:
     lines = F.col("lines")
     state = F.when(lines.isNull(), "missing").when(lines == 0, "empty").otherwise("loaded")
     return (
-        boards.select("board_id", F.explode(F.lit(_file_names(ALL_CHARTS))).alias("file_name"))
+        boards.select("board_id", F.explode(F.lit(_file_names(charts))).alias("file_name"))
         .join(counts, key, "left")
         .select(*key, state.alias("state"), F.coalesce(lines, F.lit(0)).alias("row_count"))
     )
 
 
-def cards(boards: DataFrame, files: DataFrame, korean: bool = False) -> DataFrame:
+def cards(
+    boards: DataFrame, files: DataFrame, korean: bool = False, markets: Chart = CARDS
+) -> DataFrame:
     """Each board's card per market: the last line of the file that starts with a whole score."""
     key, order = ["board_id", "market"], ["file_id", "line_no"]
     file_name, score = F.col("file_name"), F.col("score")
-    header = lookup(file_name, {card.file_name: card.header for card in CARDS.values()})
-    market = lookup(file_name, {card.file_name: name for name, card in CARDS.items()})
-    published = _published(files, CARDS).withColumn("market", market)
+    header = lookup(file_name, {card.file_name: card.header for card in markets.values()})
+    market = lookup(file_name, {card.file_name: name for name, card in markets.items()})
+    published = _published(files, markets).withColumn("market", market)
     scores = (
         csv_text.read_columns(published, {"cell": header}, typed_dates=False)
         .select(*key, *order, "date_text", computed_once(score=leading_integer(F.col("cell"))))
@@ -101,7 +103,7 @@ def cards(boards: DataFrame, files: DataFrame, korean: bool = False) -> DataFram
     )
     label = F.coalesce(band_label(score, korean), F.lit("데이터 없음" if korean else "No data"))
     return (
-        boards.select("board_id", F.explode(F.lit(list(CARDS))).alias("market"))
+        boards.select("board_id", F.explode(F.lit(list(markets))).alias("market"))
         .join(keep_last(scores, key, order), key, "left")
         .select(*key, score, "date_text", label.alias("label"), band_color(score).alias("color"))
     )

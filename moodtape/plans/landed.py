@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtape.execution import Keep
 from moodtape.operators import fetches
 from moodtape.operators.align import subscriptions
 from moodtape.operators.runs import DAILY, FULL, is_recent, run_days
@@ -68,7 +69,7 @@ class Landed:
         return valid_records(self.payloads, feeds, self.layouts)
 
     def run_ids(self, *modes: str) -> list[int]:
-        """The ids of these runs, or of those with some modes, in order. The calendar bounds them."""
+        """The ids of these runs, or of some modes' runs, in order. The calendar bounds them."""
         runs = self._once("runs", lambda: sorted(self._table("collection_runs").collect()))
         return [
             run.run_id
@@ -88,7 +89,7 @@ class Landed:
         return replace(self, only_boards=boards, only_series=series, decoder=None)
 
     def wanted_days(self, values: DataFrame) -> DataFrame:
-        """Drop what daily runs fetched for earlier days than the ``recent_days``, if those are set."""
+        """Drop what daily runs fetched for days before the ``recent_days``, if those are set."""
         if self.recent_days is None or DAILY not in self.modes:
             return values
         is_wanted = (F.col("run_mode") == FULL) | is_recent(self.recent_days)
@@ -101,7 +102,9 @@ class Landed:
         return self.opened[name] if name in self.opened else self.opened.setdefault(name, load())
 
     def _of_series(self, rows: DataFrame) -> DataFrame:
-        return rows if self.only_series is None else rows.join(self.only_series, "series_id", "semi")
+        if self.only_series is None:
+            return rows
+        return rows.join(self.only_series, "series_id", "semi")
 
     def _in_range(self, rows: DataFrame) -> DataFrame:
         """Plain bounds on ``run_id`` reach the scan, so a daily job skips earlier runs' files."""
@@ -118,7 +121,7 @@ class Decoder:
     The fallback's coin prices are decoded only for the fetches that the primary source left empty.
     """
 
-    def __init__(self, feeds: Collection[str], keep: Callable[[DataFrame], DataFrame]):
+    def __init__(self, feeds: Collection[str], keep: Keep):
         self._feeds = sorted(set(feeds) - {fetches.FALLBACK_COIN_FEED})
         self._keep = keep
         self._decoded: dict[tuple[int, ...], DataFrame] = {}

@@ -57,7 +57,8 @@ def _apply_knowing_boards(target: StoredTable, landed: Landed, apply: Apply) ->
     if target.is_empty:
         apply(landed, None)
         return
-    listed = StoredTable(target.spark, f"{target.path}/boards", "board_id bigint", ["board_id"], None)
+    path = f"{target.path}/boards"
+    listed = StoredTable(target.spark, path, "board_id bigint", ["board_id"], period=None)
     source = listed if listed.progress == target.content_id else target
     boards = source.read().select("board_id")
     written = apply(landed, boards)

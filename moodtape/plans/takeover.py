@@ -1,4 +1,4 @@
-"""Taking over from an earlier collector, whose dashboard files hold history that is gone elsewhere."""
+"""Taking over from an earlier collector, whose files hold history that exists nowhere else."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def collect_from_site_history(
     spellings: Mapping[str, Spellings] | None = None,
     field_paths: Mapping[str, JsonPaths] | None = None,
 ) -> DataFrame:
-    """Start the five tables from the boards' published files, apply the daily runs, and list all cells.
+    """Start the five tables from the published files, apply the daily runs, and list all cells.
 
     Past spot quotes can't be fetched again, so full runs, which would replace them, are left out.
     Each table is seeded once; after that the job only applies new runs.

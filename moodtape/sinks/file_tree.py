@@ -48,7 +48,7 @@ def write_file_tree(files: DataFrame, root: str) -> DataFrame:
     content = F.coalesce("file_text", F.lit("")).cast("binary")
     rows = files.select("file_id", path.alias("path"), content.alias("content"))
     newest = keep_last(rows.where("path IS NOT NULL"), ["path"], ["file_id"])
-    report = materialize(newest.mapInArrow(write, "file_id bigint, byte_count bigint, sha256 string"))
+    report = materialize(newest.mapInArrow(write, "file_id long, byte_count long, sha256 string"))
 
     is_written = F.col("sha256").isNotNull()
     state = F.when(F.col("path").isNull(), "refused").when(is_written, "written")

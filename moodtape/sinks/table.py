@@ -35,7 +35,7 @@ class Fold(NamedTuple):
     def __call__(self, rows: DataFrame) -> DataFrame:
         if not self.summed:
             return keep_last(rows, self.keys, self.order).select(rows.columns)
-        rest = [name for name in rows.columns if name not in (*self.keys, *self.order, *self.summed)]
+        rest = rows.drop(*self.keys, *self.order, *self.summed).columns
         last = F.max(F.struct(*self.order, *rest)).alias("last")
         folded = rows.groupBy(*self.keys).agg(last, *(F.sum(n).alias(n) for n in self.summed))
         return folded.select(*self.keys, "last.*", *self.summed).select(rows.columns)

@@ -56,7 +56,7 @@ def stop_before_commit(dataset: str, number: int) -> Iterator[None]:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """Fills in how many rows the block's tasks have ``read`` and ``written``, by Spark's counters."""
+    """Fills in how many rows the block's tasks have ``read`` and ``written``."""
     context = spark.sparkContext._jsc.sc()
     moved = {"read": 0, "written": 0}
 

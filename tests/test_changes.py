@@ -28,7 +28,8 @@ def test_one_pass_equals_comparing_the_table_before_and_after_each_run(spark):
         for run_id in rng.sample(range(len(runs)), rng.randint(1, 7))
         for number in rng.sample(range(1, 8), 4)
     ]
-    tables = [{row[:2]: row[2] for row in replay(runs[:n], fetched, 1)} for n in range(len(runs) + 1)]
+    replays = (replay(runs[:applied], fetched, 1) for applied in range(len(runs) + 1))
+    tables = [{row[:2]: row[2] for row in stored} for stored in replays]
     by_hand = [
         (*key, run_id, "added" if key not in old else "removed" if key not in new else "revised")
         for run_id, (old, new) in enumerate(zip(tables, tables[1:]))
@@ -81,4 +82,5 @@ def test_the_log_is_the_same_with_stops_and_adds_up_to_the_tables(spark, messy_d
         wanted = expected(messy_dir, result)
         log = read_stored(spark, f"{store_dir}/changes/{name}")
         last = keep_last(log, ["board_id", "date"], ["run_id"])
-        assert_same(last.where(F.col("change_type") != "removed").select(wanted.column_names), wanted)
+        standing = last.where(F.col("change_type") != "removed")
+        assert_same(standing.select(wanted.column_names), wanted)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from moodtape import cli
 from moodtape.jobs import all_jobs
 from moodtape.session import shared_folder, store_folder
 from tests.compare import rows, stored_rows
-from tests.landing import day
+from tests.landing import day, millis
 
 
 @pytest.fixture(autouse=True)
@@ -50,6 +51,30 @@ def test_csv_files_on_disk_can_be_landed_and_consolidated(spark, tmp_path):
     assert rows(spark.read.parquet(output).select("board_id", "date", "btc")) == [(7, day(1), 42.5)]
 
 
+def test_another_collectors_names_are_taken_over_and_written_out(landing, store_dir, tmp_path):
+    names = {
+        "spellings": {"stock": {"sentiment": ["mood"]}},
+        "field_paths": {"stock_sentiment": {"records": "$", "time": "$[0]", "value": "$[1]"}},
+    }
+    (tmp_path / "names.json").write_text(json.dumps(names))
+    landing.file(landing.board(sentiment_id=1), "site", "stock.csv", "date,mood\n2024-01-01,7.5")
+    landing.payload("stock_sentiment", 1, landing.run("daily", 2), [[millis(2), 8]])
+
+    options = ["--store-dir", store_dir, "--names", str(tmp_path / "names.json")]
+    cli.main(["run", "collect_from_site_history", landing.land(), *options])
+    cli.main(["write-csv", store_dir, str(tmp_path / "tree")])
+    lines = (tmp_path / "tree" / "1" / "site" / "stock.csv").read_text().splitlines()
+    assert lines == ["date,nasdaq,sp500,sentiment", "2024-01-01,,,7.5", "2024-01-02,,,8.0"]
+
+
+def test_a_jobs_working_copies_are_released_once_its_result_is_written(spark, messy_dir, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    cli.main(["run", "intraday_premium", messy_dir, "--output", str(tmp_path / "result")])
+    assert set(shared.iterdir()) == before
+    assert spark.read.parquet(str(tmp_path / "result")).count() > 0
+
+
 def test_an_option_that_a_job_lacks_is_refused():
     with pytest.raises(SystemExit, match="latest_n takes no pace"):
         cli.main(["run", "latest_n", "anywhere", "--every", "1 minute"])

@@ -153,7 +153,8 @@ def test_a_landed_file_that_changes_reaches_the_next_migration(spark, tmp_path,
     def migrate(name: str, text: str) -> list[str]:
         landing = Landing(tmp_path / name)
         landing.file(1, "site", "coin.csv", text)
-        return [row[2] for row in rows(coin_files.migrate_coin_schema(spark, landing.land(), store_dir))]
+        lines = coin_files.migrate_coin_schema(spark, landing.land(), store_dir)
+        return [row[2] for row in rows(lines)]
 
     assert migrate("first", "date,price_btc_price\nd1,1") == ["date,btc", "d1,1"]
     assert migrate("grown", "date,price_btc_price\nd1,1\nd2,2") == ["date,btc", "d1,1", "d2,2"]

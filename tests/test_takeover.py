@@ -48,11 +48,15 @@ def test_old_snapshots_survive_seeding_a_run_publishing_and_landing_again(
 ):
     names = {
         "file_names": {"gold_premium": "old_gold.csv"},
-        "spellings": {"gold_premium": {"local_price": ["per_gram"]}, "stock": {"sentiment": ["mood"]}},
+        "spellings": {
+            "gold_premium": {"local_price": ["per_gram"]},
+            "stock": {"sentiment": ["mood"]},
+        },
         "field_paths": {"stock_sentiment": JsonPaths("$.history", "$.at", "$.mood")},
     }
     board = landing.board(sentiment_id=1)
-    landing.file(board, "site", "old_gold.csv", "date,per_gram,premium_percent\n2023-10-16,193,-0.56")
+    snapshot = "date,per_gram,premium_percent\n2023-10-16,193,-0.56"
+    landing.file(board, "site", "old_gold.csv", snapshot)
     landing.file(board, "site", "stock.csv", "date,mood\n2024-01-01,10.5\n2024-01-02,11")
     landing.file(board, "site", "coin.csv", "date,sentiment_value\n2024-01-01,30")
     response = {"history": [{"at": millis(2), "mood": 80}]}
@@ -87,7 +91,8 @@ def test_a_collected_table_is_never_seeded_over(spark, landing, store_dir):
 def test_texts_become_files_byte_for_byte_and_unsafe_names_are_refused(spark, landing, tmp_path):
     text, store_dir = " date ,é\r\n\n1", str(tmp_path / "a store")
     older = landing.file(7, "site", "a.csv.gz", "old")
-    newer, empty = landing.file(7, "site", "a.csv.gz", text), landing.file(7, "site", "A.csv.gz", "")
+    newer = landing.file(7, "site", "a.csv.gz", text)
+    empty = landing.file(7, "site", "A.csv.gz", "")
     unsafe = [("..", "a"), ("site", "a/b"), ("site", "a\n"), ("", "a"), ("site", "a" * 101)]
     refused = [landing.file(7, folder, name, "x") for folder, name in unsafe]
     data_dir = landing.land()
