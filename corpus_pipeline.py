@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtape.execution import working_tables
+from moodtape.execution import releasing_copies, working_tables
 from moodtape.llm import decontamination, line_dedup, packing, quality_rules, simhash
 from moodtape.llm.documents import read_corpus_table
 from moodtape.llm.queries import END_ID, SEQUENCE_TOKENS, default_tokenizer
@@ -60,7 +60,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (_, last_stage) = STAGES
     with working_tables(spark) as keep:
         for _, stage in cleaning:
-            docs = keep(stage(spark, docs, sf_dir))
+            with releasing_copies(spark):
+                docs = keep(stage(spark, docs, sf_dir))
         # Packing writes the pieces before it returns, so its result outlasts these tables.
         return last_stage(spark, docs, sf_dir)
 
