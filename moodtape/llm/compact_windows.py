@@ -1,9 +1,9 @@
 """Compact windows: the passages of a text, grouped by their min-hash (Peng, Wang and Deng, 2023).
 
-In the Cartesian tree over a text's token hashes, each node is the least hash of its subtree's range.
-So all passages that lie in that range and cover the node's position, its pivot, have its hash as
-their min-hash. A text of n tokens has only about ``2 * n / (span + 1)`` nodes whose range can hold a
-passage of ``span`` tokens, and those stand for all its passages.
+In the Cartesian tree over a text's token hashes, each node is the least hash of its subtree's
+range. So all passages that lie in that range and cover the node's position, its pivot, have its
+hash as their min-hash. A text of n tokens has only about ``2 * n / (span + 1)`` nodes whose range
+can hold a passage of ``span`` tokens, and those stand for all its passages.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ _UNSCRAMBLE = np.uint64(pow(int(_SCRAMBLE), -1, 2**32))
 
 
 class Windows(NamedTuple):
-    """The passages that start from ``first`` to ``last`` in a text have their min-hash at ``pivot``."""
+    """A text's passages that start from ``first`` to ``last`` have their min-hash at ``pivot``."""
 
     rows: np.ndarray
     pivot: np.ndarray

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtape.execution import Keep
 from moodtape.llm.batches import Batches, Columns, map_partitions, numbers
 
 LINKS_IN_MEMORY = 1_000_000
 
 
-def smallest_reachable(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def smallest_reachable(links: DataFrame, keep: Keep) -> DataFrame:
     """Turn ``node``, ``parent`` links into one row per node, with its component's smallest node.
 
     The smallest nodes themselves get no row. Every step shortens paths and never adds links, and a
@@ -21,7 +22,8 @@ def smallest_reachable(links: DataFrame, keep: Callable[[DataFrame], DataFrame])
     table, which cuts its lineage.
     """
     while True:
-        links = keep(map_partitions(links.distinct(), _contract_partition, "node long, parent long"))
+        contracted = map_partitions(links.distinct(), _contract_partition, "node long, parent long")
+        links = keep(contracted)
         if _is_forest_of_stars(links):
             return links
         links = _hook_and_jump(links)

@@ -72,10 +72,15 @@ def find_leaks(
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     indexes = (QgramIndex(items.where(block == at).toArrow(), matching) for at in range(n_blocks))
     texts = id_and_text(docs, row_key())
-    schema = "doc_id long, row_key long, item_id long, start long, end long, edits int, share double"
+    schema = (
+        "doc_id long, row_key long, item_id long, start long, end long, edits int, share double"
+    )
 
     def scan(shared: Broadcast) -> DataFrame:
-        return map_chunks(texts, lambda chunk: shared.value.leaks(chunk), schema, "text", _CHUNK_BYTES)
+        def search(chunk: pa.RecordBatch) -> Columns:
+            return shared.value.leaks(chunk)
+
+        return map_chunks(texts, search, schema, chunk_bytes=_CHUNK_BYTES)
 
     return (
         with_each_block(docs.sparkSession, indexes, scan)
@@ -114,7 +119,8 @@ class QgramIndex:
         in_item = np.minimum(ranges(0, self._item_windows) * stride, last_starts[self._items])
         self._starts = item_starts[self._items] + in_item
         self._sizes = np.minimum(item_sizes[self._items], matching.window_chars)
-        self._budgets = np.minimum(self._sizes * matching.edit_rate, self._sizes // q - 1).astype(int)
+        allowed = (self._sizes * matching.edit_rate).astype(int)
+        self._budgets = np.minimum(allowed, self._sizes // q - 1)
         self._least_hits = self._sizes + 1 - q * (self._budgets + 1)
 
         # Q-grams that collide in the table only add hits, which the alignment sorts out.
@@ -138,7 +144,8 @@ class QgramIndex:
         rows = np.searchsorted(text_starts, (starts + ends) // 2, "right") - 1
         starts = np.maximum(starts, text_starts[rows])
         ends = np.minimum(ends, (text_starts + text_sizes)[rows])
-        found = np.array([rows, self._items[windows], windows, origins[starts], origins[ends - 1], edits])
+        spans = origins[starts], origins[ends - 1]
+        found = np.array([rows, self._items[windows], windows, *spans, edits])
         rows, items, windows, starts, lasts, edits = found[:, np.lexsort((edits, windows, rows))]
         best, _ = runs(rows, windows)
         firsts, n_windows = runs(rows[best], items[best])
@@ -165,7 +172,8 @@ class QgramIndex:
             stretch = slice(start, np.searchsorted(positions, positions[start + size - 1] + reach))
             hits = ranges(firsts[stretch], n_hits[stretch])
             diagonals = np.repeat(positions[stretch], n_hits[stretch]) - self._hit_places.take(hits)
-            halves = self._hit_windows.take(hits).astype(np.int64) << 32 | diagonals // self._half_band
+            windows = self._hit_windows.take(hits).astype(np.int64)
+            halves = windows << 32 | diagonals // self._half_band
             halves, counts = np.unique(halves, return_counts=True)
             # A band is two halves side by side, so every half belongs to two bands.
             is_pair = np.diff(halves) == 1
@@ -225,7 +233,9 @@ def _normalized(texts: pa.Array, margin: int) -> tuple[np.ndarray, ...]:
 
 @cache
 def _folding(bits: int) -> np.ndarray:
-    """The lower case of each code point below ``2 ** bits``, or a space if it is no part of words."""
-    characters = map(chr, range(min(2**bits, sys.maxunicode + 1)))
-    folded = (each.lower()[0] if unicodedata.category(each)[0] in "LMN" else " " for each in characters)
-    return np.fromiter(map(ord, folded), np.uint32)
+    """The lower case of each code point below ``2 ** bits``, or a space if it is in no word."""
+
+    def folded(character: str) -> int:
+        return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LMN" else _SPACE
+
+    return np.fromiter(map(folded, map(chr, range(min(2**bits, sys.maxunicode + 1)))), np.uint32)

@@ -17,6 +17,7 @@ from moodtape.execution import materialize
 from moodtape.llm.batches import Batches, Columns, map_chunks, map_partitions, transposed
 from moodtape.llm.documents import whole_text
 from moodtape.llm.wrappers import Slot, main_text
+from moodtape.operators.skew import look_up
 
 _CHUNK_BYTES = 8 * 2**20
 _LANES = 256
@@ -30,9 +31,10 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     Pages are merged where they are read. Those partial wrappers are merged in lanes and then per
     host, so a host with most of the pages is shared by many tasks, and no HTML is shuffled.
     """
-    rows = _with_host(pages).where(F.col("host").isNotNull())
+    rows = _with_host(pages).where(F.col("host") != "")
     lane = F.pmod(F.xxhash64("page_id", "url"), F.lit(_LANES)).alias("lane")
-    wrappers = map_chunks(rows.select("host", lane, "html"), _of_pages, _PARTIAL, "html", _CHUNK_BYTES)
+    rows = rows.select("host", lane, "html")
+    wrappers = map_chunks(rows, _of_pages, _PARTIAL, "html", _CHUNK_BYTES)
     for keys in (("host", "lane"), ("host",)):
         in_order = wrappers.repartition(*keys).sortWithinPartitions("host", "lane", "wrapper")
         wrappers = map_partitions(in_order, _of_wrappers, _PARTIAL)
@@ -48,11 +50,11 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     like. Its blocks are joined by LF in page order, each with single spaces.
 
     A null or empty ``html`` gives an empty text. A page whose ``url`` is null or names no known
-    host is judged on its own. Copies of a page don't make its article template, and rows with a null
-    or repeated id are treated like any others.
+    host is judged on its own. Copies of a page don't make its article template, and rows with a
+    null or repeated id are treated like any others.
     """
     known = induce_wrappers(pages) if wrappers is None else wrappers
-    rows = _with_host(pages).join(known, "host", "left")
+    rows = look_up(_with_host(pages), known, ["host"], "left")
     texts = map_chunks(rows, _extracted, "page_id long, url string, text string", "html")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -60,9 +62,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 def _with_host(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     host = F.lower(F.regexp_extract(url, r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    return pages.select(
-        F.col("page_id").cast("long"), url, whole_text("html"), F.nullif(host, F.lit("")).alias("host")
-    )
+    host = F.coalesce(host, F.lit("")).alias("host")
+    return pages.select(F.col("page_id").cast("long"), url, whole_text("html"), host)
 
 
 def _merged(wrappers: Iterable[Slot]) -> bytes:

@@ -132,7 +132,8 @@ class _Part(NamedTuple):
             grams, offsets = _grams(chunk["text"], self.order)
             weights = np.append(self._summed(model_id, grams, self.order), 0.0)
             sizes = np.diff(offsets)
-            totals = np.where(sizes > 0, np.add.reduceat(weights, offsets[:-1]), 0.0) + sizes * floor
+            found = np.where(sizes > 0, np.add.reduceat(weights, offsets[:-1]), 0.0)
+            totals = found + sizes * floor
             part = np.full(len(sizes), self.first_range)
             yield {**columns_of(chunk), "part": part, "log_probability": totals}
 
@@ -273,5 +274,5 @@ def _weights(shares: DataFrame, top_order: int) -> DataFrame:
 
     of_gram = entry(F.col("order"), F.col("gram"), F.log1p(F.col("own") / backed_off))
     of_context = entry(-F.col("order"), F.shiftright("gram", 8), F.log("backoff"))
-    entries = F.when(F.col("leads_context"), F.array(of_gram, of_context)).otherwise(F.array(of_gram))
+    entries = F.array_compact(F.array(of_gram, F.when(F.col("leads_context"), of_context)))
     return reduce(DataFrame.unionByName, levels).select("model_id", F.inline(entries))

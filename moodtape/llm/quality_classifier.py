@@ -81,7 +81,8 @@ class NeighbourModel:
             .toArrow()
             .sort_by("doc_id")
         )
-        terms = flat_bytes(examples["terms"].combine_chunks())[0].view(np.float32).reshape(-1, _TERMS)
+        content, _ = flat_bytes(examples["terms"].combine_chunks())
+        terms = content.view(np.float32).reshape(-1, _TERMS)
         idf = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)), dtype=np.float32) + 1
         weighted = _unit_rows(terms * idf)
         _, eigenvectors = np.linalg.eigh(weighted.T @ weighted)

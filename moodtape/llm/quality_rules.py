@@ -19,15 +19,16 @@ from moodtape.operators.skew import look_up
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_BAND = ("band_low", "band_high")
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits that a document has to meet.
 
-    A language's band reaches ``band_spreads`` interquartile ranges, and at least ``least_margin`` of
-    the median, to either side of its median log perplexity. Both are taken over all its documents
-    that pass the counts.
+    A language's band reaches ``band_spreads`` interquartile ranges, and at least ``least_margin``
+    of the median, to either side of its median log perplexity. Both are taken over all its
+    documents that pass the counts.
 
     All languages share a model, so that a quotation in another language is no fault. With
     ``model_per_language``, text that isn't in its stated language is rejected too.
@@ -67,7 +68,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     text, and no number of exact copies of it, can vouch for itself.
     """
     scores = _log_probabilities(docs, rules).toDF("scored_id", "scored_key", "log_probability")
-    is_own = [F.col("doc_id").eqNullSafe(F.col("scored_id")), F.col("row_key") == F.col("scored_key")]
+    is_same_id = F.col("doc_id").eqNullSafe(F.col("scored_id"))
+    is_own = is_same_id & (F.col("row_key") == F.col("scored_key"))
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measures = {
         "base_failed": (F.col("n_words") < rules.min_words) | is_repetitive,
@@ -80,7 +82,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     in_band = F.col("log_perplexity").between(F.col("band_low"), F.col("band_high"))
     kept = (~F.col("base_failed") & in_band).eqNullSafe(True).alias("kept")
     return look_up(measured, materialize(_bands(measured, rules)), ["language"], "left").select(
-        "doc_id", *_COUNTS, "base_failed", kept, "log_perplexity", "band_low", "band_high", "row_key"
+        "doc_id", *_COUNTS, "base_failed", kept, "log_perplexity", *_BAND, "row_key"
     )
 
 
@@ -105,7 +107,8 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
         measured.where(~F.col("base_failed"))
         .groupBy("language")
         .agg(F.percentile("log_perplexity", [0.25, 0.5, 0.75]).alias("quartiles"))
-        .select("language", (median - margin).alias("band_low"), (median + margin).alias("band_high"))
+        .select("language", median - margin, median + margin)
+        .toDF("language", *_BAND)
     )
 
 

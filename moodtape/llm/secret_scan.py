@@ -112,9 +112,9 @@ class SecretFilter:
         trees: int = 40,
         max_examples: int = MAX_EXAMPLES,
     ) -> SecretFilter:
-        """Learn from rows with ``candidate``, ``before``, ``after``, ``path`` and a 0 or 1 ``label``.
+        """Learn from rows with ``candidate``, ``before``, ``after``, ``path`` and ``label``.
 
-        Null texts count as empty, rows without such a label are left out, and repeats count once.
+        Null texts count as empty, labels other than 0 and 1 are left out, and repeats count once.
         At most ``max_examples`` are used, chosen by hash. Unless both labels occur there is nothing
         to learn, and the filter lets every candidate through.
         """
@@ -147,7 +147,7 @@ class SecretFilter:
     def find_secrets(
         self, docs: DataFrame, path_column: str = "source", min_probability: float = 0.5
     ) -> DataFrame:
-        """``doc_id``, ``row_key``, ``start``, ``end``, ``preview`` and ``probability`` of each secret.
+        """The ``doc_id``, ``row_key``, span, ``preview`` and ``probability`` of each secret.
 
         The preview shows only a secret's first three characters. A null path is an empty one, and
         rows with a null or repeated id are scanned like any others.
@@ -195,7 +195,8 @@ def _candidates(chunk: pa.RecordBatch) -> Columns:
     for row, text in enumerate(chunk["text"].to_pylist()):
         for match in _CANDIDATE.finditer(text):
             start, end = match.span(match.lastindex)
-            before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
+            before = text[max(start - CONTEXT_CHARS, 0) : start]
+            after = text[end : end + CONTEXT_CHARS]
             rows.append(row)
             findings.append((start, end, text[start:end], before, after))
     holders = chunk.drop_columns("text").take(pa.array(rows, pa.int64()))
@@ -241,7 +242,7 @@ class _Describer:
 
 
 def _context(before: str, after: str, path: str) -> list[str]:
-    """The nearest words on either side, with names split into their parts, and those of the path."""
+    """The nearest words on either side, with names split into their parts, and the path's."""
     leading = [word.lower() for word in _NAME_WORD.findall(before)[-3:]]
     sides = {
         "before": leading,

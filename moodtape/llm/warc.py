@@ -11,7 +11,7 @@ import hashlib
 import io
 import struct
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import Any, BinaryIO
 from urllib.parse import quote
@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.execution import working_tables
+from moodtape.execution import Keep, working_tables
 from moodtape.llm.batches import Batches, Columns, chunks, map_chunks, map_partitions, transposed
 from moodtape.llm.documents import whole_text
 from moodtape.operators.skew import look_up
@@ -142,10 +142,11 @@ def _read_archive(folder: Folder, name: str, expected: int) -> Iterator[Columns]
     yield transposed(records, _RECORDS)
 
 
-def _revisits(digests: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _revisits(digests: DataFrame, keep: Keep) -> DataFrame:
     """The ``original`` of each page whose payload an earlier one has, from the digests alone."""
     eligible = digests.where(F.col("payload_bytes") >= MIN_REVISIT_BYTES).dropna(subset="page_id")
-    first, last = F.min(F.struct("page_id", "url")).alias("original"), F.max("page_id").alias("last")
+    first = F.min(F.struct("page_id", "url")).alias("original")
+    last = F.max("page_id").alias("last")
     originals = keep(eligible.groupBy("digest").agg(first, last).where("last > original.page_id"))
     later = look_up(eligible, originals, ["digest"]).where("page_id > original.page_id")
     return keep(later.select("page_id", "digest", "original").distinct())
@@ -179,7 +180,8 @@ def _write_partition(
     )
     pages = (page for chunk in chunks(batches, "payload") for page in chunk.to_pylist())
     while True:
-        content, entries = bytearray(_SKIPPABLE_HEADER.pack(_DICTIONARY_MAGIC, len(packed)) + packed), []
+        content = bytearray(_SKIPPABLE_HEADER.pack(_DICTIONARY_MAGIC, len(packed)) + packed)
+        entries = []
         for page in pages:
             frame = compressor.compress(_record(page, fetched_at))
             entries.append((page["page_id"], len(content), len(frame)))
@@ -191,7 +193,8 @@ def _write_partition(
         # Named by its content, so that a repeated task writes the same file again.
         name = f"{hashlib.sha256(content).hexdigest()[:32]}.warc.zst"
         folder.write(name, content)
-        yield {**transposed(entries, ("page_id", "offset", "size")), "archive": [name] * len(entries)}
+        placed = transposed(entries, ("page_id", "offset", "size"))
+        yield {**placed, "archive": [name] * len(entries)}
 
 
 def _record(page: dict[str, Any], fetched_at: str) -> bytes:

@@ -104,12 +104,13 @@ def matching(left: Slot, right: Slot) -> _Pairs:
         above, best = best, best[:1]
         for place, other in enumerate(theirs):
             paired = matching(child, other)
-            best.append(max(above[place + 1], best[place], paired and above[place] + paired, key=len))
+            with_both = above[place] + paired if paired else []
+            best.append(max(above[place + 1], best[place], with_both, key=len))
     return best[-1]
 
 
 def main_text(html: str, wrapper: Slot | None) -> str:
-    """The varying text of a page's article, a line per block. Without a wrapper, all text varies."""
+    """The varying text of a page's article, a line per block. Without a wrapper, all varies."""
     page = _folded([parse(html)])
     return "\n".join(block.text for block in sorted(_AlignedPage(page, wrapper).article()))
 
@@ -131,9 +132,11 @@ class _AlignedPage:
             chars[slot] = known.chars / known.pages + sum(map(chars.get, slot.children))
             links[slot] = known.link_chars / known.pages + sum(map(links.get, slot.children))
             weight = known.varying_chars() + sum(map(self._weight.get, slot.children))
-            is_titled = weight and (tag in ("h1", "main") or not self._titled.isdisjoint(slot.children))
+            has_title = tag in ("h1", "main") or not self._titled.isdisjoint(slot.children)
+            is_titled = has_title and weight > 0
             # A form, or a class such as "with-sidebar", may also stand around the whole article.
-            is_furniture = slot.label.is_furniture and not (is_titled and 2 * chars[slot] > page_chars)
+            holds_article = is_titled and 2 * chars[slot] > page_chars
+            is_furniture = slot.label.is_furniture and not holds_article
             is_menu = tag in ("ul", "ol", "div", "section") and links[slot] > 0.7 * chars[slot]
             if is_furniture or (is_menu and not is_titled):
                 self._dropped.add(slot)
@@ -150,7 +153,9 @@ class _AlignedPage:
         while waiting:
             slot = waiting.pop()
             template = self._known[slot].template_texts()
-            yield from (each for each in slot.blocks if xxh3_64_intdigest(each.text) not in template)
+            for block in slot.blocks:
+                if xxh3_64_intdigest(block.text) not in template:
+                    yield block
             waiting += (child for child in slot.children if child not in self._dropped)
 
     def _main_child(self, slot: Slot) -> Slot | None:
@@ -168,7 +173,7 @@ class _AlignedPage:
                 return None
             # A title with running text is the article even beside a longer thread of posts.
             is_running = any(each.texts >= 2 * each.pages for each in body if each.label.tag == "p")
-            has_rival = any(self._has_prose(each) for each in (slot, *slot.children) if each is not best)
+            has_rival = any(map(self._has_prose, {slot, *slot.children} - {best}))
             return best if share >= 1 / 3 or (is_running and not has_rival) else None
         return best if share >= 2 / 3 and not self._has_prose(slot) else None
 

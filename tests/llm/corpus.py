@@ -9,13 +9,16 @@ from collections.abc import Iterable, Mapping
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-SYLLABLES = {"en": "th er on an re he in ed nd ha at es".split(), "fr": "é ou ai le que ç è eau".split()}
+SYLLABLES = {
+    "en": "th er on an re he in ed nd ha at es".split(),
+    "fr": "é ou ai le que ç è eau".split(),
+}
 
 # Texts that every operator has to cope with.
 ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "one", "İx É\x1c𝔘 \x00 中文 A\vB\fc", "a " * 3000]
 
 # Names that the operators use for columns of their own.
-CLASHING = ("row_key", "edit", "document", "own_key", "fingerprint", "kept", "length", "a.b", "count")
+CLASHING = "row_key edit document own_key fingerprint kept length a.b count".split()
 
 _SCHEMA = pa.schema(
     {
@@ -30,7 +33,8 @@ _SCHEMA = pa.schema(
 
 
 def prose(rng: random.Random, words: int, lang: str = "en") -> str:
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    spelled = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -59,13 +63,14 @@ def documents(
 def pages(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """Rows of id, address and HTML, with extra columns whose names could clash."""
     schema = "page_id long, url string, html string, host int, digest int, text int, wrapper int"
-    return spark.createDataFrame([(*row, 1, 2, 3, 4) for row in rows], schema).repartition(partitions)
+    table = spark.createDataFrame([(*row, 1, 2, 3, 4) for row in rows], schema)
+    return table.repartition(partitions)
 
 
 def ids_and_texts(result: DataFrame) -> list[tuple]:
     """The sorted ids and texts of documents, which must have kept all their other columns."""
     table = result.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    assert [(field.name, field.type) for field in table.schema] == [(f.name, f.type) for f in _SCHEMA]
+    assert (table.schema.names, table.schema.types) == (_SCHEMA.names, _SCHEMA.types)
     rows = table.to_pylist()
     assert all(row["n_chars"] == len(row["text"] or "") for row in rows)
     assert all(row[name] == "mine" for row in rows for name in CLASHING)

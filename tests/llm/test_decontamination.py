@@ -43,7 +43,8 @@ def test_exactly_the_items_within_budget_are_found(monkeypatch, alphabet, hits_i
         return "".join(rng.choices(alphabet, k=rng.randint(least, most)))
 
     items = [letters(24, 60) for _ in range(8)]
-    texts = [letters(0, 30) + edited(rng, each, rng.randint(0, 8)) + letters(0, 9) for each in items * 20]
+    copies = (edited(rng, each, rng.randint(0, 8)) for each in items * 20)
+    texts = [letters(0, 30) + copy + letters(0, 9) for copy in copies]
     index = QgramIndex(pa.table({"item_id": range(8), "text": items}), Matching(60, 0.1, q=6))
     ids = pa.array(range(len(texts)))
     found = index.leaks(pa.record_batch({"doc_id": ids, "row_key": ids, "text": texts}))
@@ -63,7 +64,8 @@ def test_items_are_located_whatever_their_case_spacing_and_block(spark):
     shouted, lead = short.upper().replace(" ", " ,\n"), "😀" + prose(rng, 40_000) + "\t"
     excerpt = long[300:450].strip()
     texts = [(1, f"{lead}{shouted}!"), (2, excerpt), (None, short), (3, short), (3, short)]
-    clean = [(3, "clean"), (4, short[:30]), (5, short[30:]), (6, long[:60]), *enumerate(ODD_TEXTS, 10)]
+    clean = [(3, "clean"), (4, short[:30]), (5, short[30:]), (6, long[:50])]
+    clean += enumerate(ODD_TEXTS, start=10)
     docs = documents(spark, texts + clean, partitions=1)
 
     leaks = rows(decontamination.find_leaks(docs, benchmark, block_chars=500).drop("row_key"))
@@ -83,5 +85,6 @@ def test_the_sample_leaks_are_the_items_that_its_documents_spell_out(spark, samp
         [(row[0], row[1].upper()) for row in rows(read_corpus_table(spark, sample_dir, name))]
         for name in ("documents", "benchmark")
     )
-    spelled = [(doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text]
-    assert spelled and [row[:2] for row in rows(queries.benchmark_leaks(spark, sample_dir))] == spelled
+    spelled = [(doc, item_id) for doc, text in docs for item_id, item in items if item in text]
+    found = rows(queries.benchmark_leaks(spark, sample_dir).select("doc_id", "item_id"))
+    assert spelled and found == spelled

@@ -20,27 +20,33 @@ from tests.llm.corpus import pages, prose
 LEGAL = "All rights reserved by the publisher and by nobody else at all. " * 20
 LAYOUTS = {
     "declared": (
-        "<header><h1>Site</h1><nav><a>{other}</a></nav></header><div class='cookie-bar'>{other}</div>"
+        "<header><h1>Site</h1><nav><a>{other}</a></nav></header>"
+        "<div class='cookie-bar'>{other}</div>"
         "<main><article><header><h1>{title}</h1></header>{body}<div class=adSlot>{other}</div>"
         "<footer>{other}</footer></article><section id=comments><article><p>{long}</article>"
         "</section></main><aside>{other}</aside><form><label>{other}</label></form>"
     ),
     "undeclared": (
-        "<div class=x1><a>{other}</a> | <a>{other}</a></div><div class=y><div class=z7><h1>{title}</h1>"
-        "<div class=q>Print this page</div><div class=w>{body}<p>Thanks for reading!</p></div></div>"
+        "<div class=x1><a>{other}</a> | <a>{other}</a></div>"
+        "<div class=y><div class=z7><h1>{title}</h1><div class=q>Print this page</div>"
+        "<div class=w>{body}<p>Thanks for reading!</p></div></div>"
         f"<div class=v><p>{{other}}</p></div></div><div class=u><p>{LEGAL}</p></div>"
     ),
     "bare": (
-        f"<div><p>{LEGAL}</div><div><h2>{{title}}</h2>{{body}}</div><div><ul><li><a>{{long}}</a></ul></div>"
+        f"<div><p>{LEGAL}</div>"
+        "<div><h2>{title}</h2>{body}</div><div><ul><li><a>{long}</a></ul></div>"
     ),
     "table": (
-        "<form><table><tr><td><a>Home</a><td><h1>{title}</h1>{body}<td>{other}<tr><td>Imprint</table></form>"
+        "<form><table><tr><td><a>Home</a><td><h1>{title}</h1>{body}<td>{other}"
+        "<tr><td>Imprint</table></form>"
     ),
     "discussed": (
         "<div class='page with-sidebar'><div class=k><h1>{title}</h1>{body}</div><div class=m>"
-        "<div class=n><b>{other}</b><p>{long}</div><div class=n><b>{other}</b><p>{long}</div></div></div>"
+        "<div class=n><b>{other}</b><p>{long}</div>"
+        "<div class=n><b>{other}</b><p>{long}</div></div></div>"
     ),
 }
+SCRAPS = ["<", "&#", *re.findall("<[^>]*>|[^<]{1,9}", "".join(LAYOUTS.values()))]
 
 
 def site(layout: str, count: int) -> list[tuple[str, str]]:
@@ -49,7 +55,8 @@ def site(layout: str, count: int) -> list[tuple[str, str]]:
     for _ in range(count):
         title, paragraphs = prose(rng, 5), [prose(rng, 30) for _ in range(rng.randint(1, 6))]
         body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-        html = LAYOUTS[layout].format(title=title, body=body, other=prose(rng, 4), long=prose(rng, 300))
+        noise = {"other": prose(rng, 4), "long": prose(rng, 300)}
+        html = LAYOUTS[layout].format(title=title, body=body, **noise)
         made.append((html, "\n".join([title, *paragraphs])))
     return made
 
@@ -83,7 +90,7 @@ def test_tree_matching_keeps_levels_and_order():
     [
         ("<p> a&amp;b&#233;&#x1F600;&nbsp;\n c<b>d</b> &lt;i&gt; &amp;lt;", "a&bé😀 cd <i> &lt;"),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- <p>c -->x", "x"),
-        ("<p><b>one<br><p>two</p>three<ul><li>four<li>five</ul>six", "one\ntwo\nthree\nfour\nfive\nsix"),
+        ("<p><b>1<br><p>2</p>3<ul><li>4<li>5</ul>6", "1\n2\n3\n4\n5\n6"),
         ("<p>a<span hidden>b</span><i style='display: none'>c</i></div></p><p>d < e", "a\nd < e"),
         ("<article><p>same</p><p><a>a link</a></p><p>same</p></article>", "same\na link\nsame"),
         ("<div>" * 5000 + "deep", "deep"),
@@ -96,7 +103,7 @@ def test_sloppy_markup(html, text):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(re.findall("<[^>]*>|[^<]{1,9}", str(LAYOUTS)) + ["<", "&#"]))))
+@given(st.lists(st.lists(st.sampled_from(SCRAPS))))
 def test_no_soup_of_tags_breaks_the_alignment(soups):
     htmls = ["", *map("".join, soups)]
     wrapper = wrapper_of(htmls)
@@ -111,7 +118,8 @@ def test_hosts_are_learned_apart_across_tasks(spark, scattered):
     made += [("http://bare.example:80", None, ""), ("http://bare.example", "", "")]
     made += [("http://long.example", "<p>word</p>" * 20_000, "\n".join(["word"] * 20_000))]
     numbered = [*enumerate(made), (0, made[0]), (None, made[1])]
-    found = extraction.extract_main_text(pages(spark, [(n, url, html) for n, (url, html, _) in numbered]))
+    table = pages(spark, [(n, url, html) for n, (url, html, _) in numbered])
+    found = extraction.extract_main_text(table)
     wanted = [(n, url, text, len(text)) for n, (url, _, text) in numbered]
     assert rows(found) == [wanted[0], *wanted[:-2], wanted[-1]]
 

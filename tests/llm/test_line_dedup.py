@@ -18,20 +18,23 @@ def kept_lines(texts: dict[int, str | None]) -> dict[int, list[str]]:
     for doc_id, text in sorted(texts.items()):
         keyed = [(ascii_lower(line.strip(" \t\r\v\f")), line) for line in (text or "").split("\n")]
         kept[doc_id] = [
-            line for key, line in keyed if len(key) < 10 or holders.setdefault(key, doc_id) == doc_id
+            line
+            for key, line in keyed
+            if len(key) < 10 or holders.setdefault(key, doc_id) == doc_id
         ]
     return kept
 
 
 def test_a_line_stays_only_in_its_first_document(spark, scattered):
     rng = random.Random(1)
-    pool = ["on every page"] * 20 + ["On EVERY page\r", "ÉÉÉÉÉÉÉÉÉÉ", "éééééééééé", " 𝔘23456789 ", ""]
+    pool = ["on every page"] * 20 + ["On EVERY page\r", "É" * 10, "é" * 10, " 𝔘23456789 ", ""]
     pool += [" on every page", *(prose(rng, 3) for _ in range(60))]
     texts = [*ODD_TEXTS, *("\n".join(rng.choices(pool, k=rng.randint(1, 12))) for _ in range(2000))]
     texts += ["\n".join(rng.choices(pool, k=20_000)), "on every page\n" * 100]
     numbered = dict(zip([*rng.sample(range(-5000, 5000), len(texts) - 1), -9999], texts))
     assert ids_and_texts(line_dedup.drop_shared_lines(documents(spark, numbered))) == [
-        (doc_id, numbered[doc_id] and "\n".join(lines)) for doc_id, lines in kept_lines(numbered).items()
+        (doc_id, numbered[doc_id] and "\n".join(lines))
+        for doc_id, lines in kept_lines(numbered).items()
     ]
 
 
@@ -40,7 +43,8 @@ def test_bitmaps_of_repeated_and_missing_ids(spark):
     texts = [(1, line), (1, line), (2, f"x\n{line}\ny"), (2, f"{line}\nz"), (None, line)]
     docs = documents(spark, texts)
     bitmaps = line_dedup.keep_bitmaps(docs)
-    assert [(*row[:3], zstandard.decompress(row[3])[0]) for row in rows(bitmaps.drop("row_key"))] == [
+    found = rows(bitmaps.drop("row_key"))
+    assert [(*counts, zstandard.decompress(bitmap)[0]) for *counts, bitmap in found] == [
         (1, 1, 0, 0b10000000),
         (2, 2, 1, 0b01000000),
         (2, 3, 1, 0b10100000),

@@ -98,7 +98,8 @@ def test_sequences_give_back_every_rows_ids(spark, scattered, ids_of):
     texts += [(None, "no id"), texts[-1], (8, "another text")]
     packed = packing.pack_documents(documents(spark, texts), queries.default_tokenizer(), 64)
 
-    found = rows(packed.select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"))
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+    found = rows(packed)
     wanted = [(doc_id, *piece) for doc_id, text in texts for piece in pieces_of(ids_of(text), 64)]
     assert Counter(row[:5] for row in found) == Counter(wanted)
     gapless_sequences([(*row[5:], row[3]) for row in found], 64)

@@ -26,7 +26,8 @@ def assert_sound_and_complete(texts: dict[int, str | None], found: list[tuple])
     covered, holders = defaultdict(set), {}
     for doc_id, source, start, end, source_start, similarity in found:
         assert source < doc_id and start + 50 <= end <= len(words[doc_id]) and similarity >= 0.8
-        ours, theirs = shingles(words[doc_id][start:][:50]), shingles(words[source][source_start:][:50])
+        ours = shingles(words[doc_id][start : start + 50])
+        theirs = shingles(words[source][source_start : source_start + 50])
         assert (ours & theirs).total() >= 0.8 * (ours | theirs).total()
         covered[doc_id].update(range(start, end))
     for doc_id, each in words.items():
@@ -55,13 +56,15 @@ def test_verbatim_repeats_are_found_behind_documents_that_have_only_a_part(spark
     for _ in range(25):
         passage = prose(rng, rng.randint(50, 60)).split()
         for part in (passage[:35], passage[-49:], passage, passage):
-            texts.append(f"{prose(rng, rng.randint(0, 40))} #{len(texts)} {' '.join(part)} #{len(texts)}")
+            unique = f"#{len(texts)}"
+            texts.append(" ".join([prose(rng, rng.randint(0, 40)), unique, *part, unique]))
     everywhere, long = prose(rng, 70), prose(rng, 30_000)
     texts += [f"{prose(rng, 9)} {everywhere}" for _ in range(200)]
     texts += [long, long.upper(), "a " * 70, f"{everywhere} " * 3]
     found = rows(passages.repeated_passages(documents(spark, enumerate(texts))))
     assert_sound_and_complete(dict(enumerate(texts)), found)
-    assert [row[0] for row in found[:25]] == list(range(len(ODD_TEXTS) + 3, len(ODD_TEXTS) + 100, 4))
+    last_holders = range(len(ODD_TEXTS) + 3, len(ODD_TEXTS) + 100, 4)
+    assert [row[0] for row in found[:25]] == list(last_holders)
 
 
 def test_passages_with_an_edit_in_every_fifty_words_are_found(spark):

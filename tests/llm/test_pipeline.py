@@ -31,9 +31,11 @@ def test_each_stage_takes_out_its_own_kind_of_fault(spark, tmp_path):
     shared, respaced = (40, f"{footer}\n{unique[31]}"), (41, unique[0].replace(" ", "  ", 1))
     leaky, nameless = (42, f"{unique[32]} {item}"), (None, unique[33])
     trimmed, repeated = (40, unique[31]), clean[0]
-    docs = documents(spark, [repeated, *clean, shared, respaced, leaky, *enumerate(ODD_TEXTS, 50), nameless])
+    odd = enumerate(ODD_TEXTS, start=50)
+    docs = documents(spark, [repeated, *clean, shared, respaced, leaky, *odd, nameless])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([(1, item)], SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, item)], SCHEMAS["benchmark"])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
 
     survivors = [
         [repeated, *clean, shared, respaced, leaky, nameless],
@@ -47,7 +49,7 @@ def test_each_stage_takes_out_its_own_kind_of_fault(spark, tmp_path):
 
     pieces = rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "piece", "ids"))
     tokenizer = Tokenizer.from_file(queries.default_tokenizer())
-    ids = [each for _, text in survivors[-1] for each in (*tokenizer.encode(text).ids, queries.END_ID)]
+    ids = [each for _, text in survivors[-1] for each in (*tokenizer.encode(text).ids, 2)]
     assert np.frombuffer(b"".join(piece[2] for piece in pieces), "<u4").tolist() == ids
 
 

@@ -19,7 +19,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 def test_blocked_votes_equal_those_of_the_nearest_examples(spark):
     rng = random.Random(1)
-    texts = [prose(rng, rng.randint(20, 60)).replace(" ", "!! " * (n % 2) or " ") for n in range(600)]
+    texts = [prose(rng, rng.randint(20, 60)).replace(" ", gap) for gap in [" ", "!! "] * 300]
     labels = [(n, int(n % 2 == 0 or rng.random() < 0.2)) for n in range(600)]
     docs = documents(spark, enumerate(texts), partitions=1)
     model = NeighbourModel.fit(docs, spark.createDataFrame(labels, ["doc_id", "label"]), 12, 100)
@@ -41,14 +41,16 @@ def test_odd_rows_get_a_score_and_tied_neighbours_all_vote(spark):
     scores = rows(NeighbourModel.fit(docs, labelled).score(docs, neighbours=1))
     assert len(scores) == len(texts) and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[21] == pytest.approx(0.5)
-    assert {score for _, score in rows(NeighbourModel.fit(docs, labelled.limit(0)).score(docs))} == {0.5}
+    untrained = NeighbourModel.fit(docs, labelled.limit(0))
+    assert {score for _, score in rows(untrained.score(docs))} == {0.5}
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_path):
     labels = read_corpus_table(spark, sample_dir, "labels")
-    scores, truth = rows(queries.quality_scores(spark, sample_dir)), dict(rows(labels.drop("toxic")))
+    truth = dict(rows(labels.drop("toxic")))
+    scores = rows(queries.quality_scores(spark, sample_dir))
     assert all(held == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, held, *_ in scores)
-    right = [truth[doc_id] == guess for doc_id, held, _, guess in scores if held and doc_id in truth]
+    right = [truth[doc] == guess for doc, held, _, guess in scores if held and doc in truth]
     assert np.mean(right) > 0.97
 
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")

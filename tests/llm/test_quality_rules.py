@@ -50,9 +50,11 @@ def test_the_stored_model_gives_the_textbook_probabilities(
 ):
     monkeypatch.setattr(ngram_model, "ENTRIES_PER_ARRAY", 4000)
     rng = random.Random(order)
-    corpora = [[prose(rng, 40, lang) for _ in range(30)] + ["", "a"] for lang in ("en", "fr")] + [[]]
+    corpora = [[prose(rng, 40, lang) for _ in range(30)] + ["", "a"] for lang in ("en", "fr")]
+    corpora.append([])
     training = [(model, text) for model, texts in enumerate(corpora) for text in texts]
-    models = ngram_model.NgramModels.fit(spark.createDataFrame(training, ["model_id", "text"]), order)
+    table = spark.createDataFrame(training, ["model_id", "text"])
+    models = ngram_model.NgramModels.fit(table, order)
 
     probes = ["", "t", prose(rng, 30), "", prose(rng, 30, "fr"), "unseen 中\x00", ""]
     asked = [(model, place, model, text) for model in range(3) for place, text in enumerate(probes)]
@@ -73,7 +75,8 @@ def test_counts(spark):
         words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
         windows = list(zip(words, words[1:], words[2:]))
         uses = Counter(windows)
-        repeats = {at + step for at, each in enumerate(windows) if uses[each] > 1 for step in range(3)}
+        starts = [at for at, each in enumerate(windows) if uses[each] > 1]
+        repeats = {start + step for start in starts for step in range(3)}
         symbols = sum(map((text or "").count, "#*$%&|<>"))
         return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats)
 
@@ -95,7 +98,8 @@ def test_bands_reject_garble_and_padding_and_keep_each_languages_prose(spark, mo
     # Deliberately corrupted texts, made up for the test.
     garble = " ".join("".join(rng.choices("zqxjkvw0189", k=6)) for _ in range(80))
     padding = " ".join(rng.choices("th er on an re he in ed".split(), k=60))
-    bad = [(200, garble, "en"), (201, padding, "en"), (202, prose(rng, 49), "en"), (1, garble, "en")]
+    bad = [(1, garble, "en"), (200, garble, "en"), (201, padding, "en")]
+    bad.append((202, prose(rng, 49), "en"))
     bad += [(203, " ".join("-" * size for size in range(1, 61)), "xx"), (None, "short", "en")]
     bad += enumerate(ODD_TEXTS, start=300)
     mislabelled = [(400, prose(rng, 150, "fr"), "en")]

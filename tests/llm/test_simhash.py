@@ -34,8 +34,9 @@ def components(nodes, links) -> dict[int, int]:
 
 def by_brute_force(texts: dict[int, str | None], distance: int) -> list[tuple]:
     prints = {doc_id: fingerprint(text) for doc_id, text in texts.items()}
-    close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= distance]
-    return sorted((doc_id, prints[doc_id], root) for doc_id, root in components(prints, close).items())
+    gaps = {(a, b): (prints[a] ^ prints[b]).bit_count() for a, b in combinations(prints, 2)}
+    roots = components(prints, [pair for pair, gap in gaps.items() if gap <= distance])
+    return sorted((doc_id, prints[doc_id], root) for doc_id, root in roots.items())
 
 
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
@@ -67,7 +68,8 @@ def test_components_of_a_long_path_a_star_and_random_links(spark, scattered):
     links += [tuple(rng.choices(range(1000, 1200), k=2)) for _ in range(120)]
     roots = components({node for link in links for node in link}, links)
     with working_tables(spark) as keep:
-        found = rows(smallest_reachable(spark.createDataFrame(links, "node long, parent long"), keep))
+        table = spark.createDataFrame(links, "node long, parent long")
+        found = rows(smallest_reachable(table, keep))
     assert found == sorted((node, root) for node, root in roots.items() if node != root)
 
 

@@ -18,11 +18,11 @@ from tests.llm.corpus import pages, prose
 
 def test_payloads_come_back_exactly_and_copies_become_revisits(spark, scattered, tmp_path):
     hundred, tricky = "é" * 50, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00"
-    responses = [(2, hundred), (2, hundred), (3, "x" * 99), (4, "x" * 99), (5, None), (6, ""), (7, tricky)]
+    responses = [(2, hundred), *enumerate([hundred, "x" * 99, "x" * 99, None, "", tricky], start=2)]
     responses += [(8, prose(random.Random(1), 200_000)), (None, hundred)]
     revisits = [(page_id, hundred) for page_id in (*range(10, 300), 299)]
     urls = {5: None, 7: "http://example.com/é a\r\nPage-ID: 0"}
-    rows_in = [(n, urls.get(n, f"http://example.com/{n}"), html) for n, html in revisits + responses]
+    rows_in = [(n, urls.get(n, f"http://{n}.example"), html) for n, html in revisits + responses]
     warc.write_archives(pages(spark, rows_in), f"{tmp_path}/an archive")
 
     def record(page_id, html, refers_to=None) -> tuple:
