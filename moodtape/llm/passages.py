@@ -44,6 +44,7 @@ from moodtape.llm.batches import (
 )
 from moodtape.llm.compact_windows import Forest
 from moodtape.llm.documents import id_and_text, row_key, with_edited_text
+from moodtape.operators.skew import look_up
 
 _WORD_BYTES = 4
 # A window's document among those of its batch that have the same min-hash.
@@ -89,12 +90,14 @@ def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     with working_tables(docs.sparkSession) as keep:
-        with working_tables(docs.sparkSession) as keep_briefly:
-            candidates = keep(_candidates(keep_briefly(_shared_windows(texts, search)), search))
+        windows = keep(_shared_windows(texts, search))
+        votes = look_up(windows, keep(_first_holders(windows, "signature", "place")), ["signature"])
+        candidates = keep(_candidates(votes, search))
         compared = keep(_compared(candidates, texts, search))
-        is_open = F.col("content").isNotNull()
-        verbatim = _verbatim_repeats(compared.where(is_open))
-        matches = compared.where(~is_open).select(verbatim.columns).union(verbatim)
+        rest = compared.where(F.col("content").isNotNull())
+        holders = keep(_first_holders(rest, "content", "first"))
+        verbatim = _verbatim_repeats(look_up(rest, holders, ["content"]))
+        matches = compared.where(F.col("content").isNull()).select(verbatim.columns).union(verbatim)
         return materialize(_longest_runs(matches, search))
 
 
@@ -133,7 +136,8 @@ def _shared_windows(texts: DataFrame, search: Search) -> DataFrame:
     windows = map_partitions(texts, partial(map, partial(_windows, search=search)), schema)
     # Only a signature's first document in a batch has to meet those of other batches.
     peers = Window.partitionBy("signature", F.when(F.col("role") == _FOLLOWS, F.col("doc_id")))
-    is_shared = (F.col("role") != _ALONE) | (F.min("doc_id").over(peers) < F.max("doc_id").over(peers))
+    has_peer = F.min("doc_id").over(peers) < F.max("doc_id").over(peers)
+    is_shared = (F.col("role") != _ALONE) | has_peer
     return windows.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared", "role")
 
 
@@ -166,12 +170,16 @@ def _windows(batch: pa.RecordBatch, search: Search) -> Columns:
     return {"signature": signatures, "doc_id": ids, "place": places, "role": roles}
 
 
-def _candidates(windows: DataFrame, search: Search) -> DataFrame:
+def _first_holders(rows: DataFrame, key: str, place: str) -> DataFrame:
+    """The ``source``, the first document and place, of each key that several documents have."""
+    first, last = F.min(F.struct("doc_id", place)).alias("source"), F.max("doc_id").alias("last")
+    return rows.groupBy(key).agg(first, last).where("last > source.doc_id").drop("last")
+
+
+def _candidates(votes: DataFrame, search: Search) -> DataFrame:
     """Runs of passage starts, each with the source that its votes agree on, or with none."""
-    sources = windows.groupBy("signature").agg(F.min(F.struct("doc_id", "place")).alias("source"))
     votes = (
-        windows.join(sources, "signature")
-        .select("doc_id", "place", "source.doc_id", "source.place")
+        votes.select("doc_id", "place", "source.doc_id", "source.place")
         .toDF("doc_id", "place", "source_doc_id", "source_place")
         .repartition("doc_id")
         .sortWithinPartitions("doc_id")
@@ -225,14 +233,18 @@ def _compared(candidates: DataFrame, texts: DataFrame, search: Search) -> DataFr
         return {"holder": chunk["doc_id"], "words": binaries(*_word_hashes(chunk["text"]))}
 
     def side(is_own: bool, holder: str, start: Column) -> Column:
-        return F.struct(F.lit(is_own).alias("is_own"), F.col(holder).alias("holder"), start.alias("at"))
+        fields = F.struct(F.lit(is_own), holder, start)
+        return fields.cast("struct<is_own: boolean, holder: long, at: int>")
 
     first, at = F.col("first"), F.col("at") * _WORD_BYTES
-    sides = F.array(side(True, "doc_id", first), side(False, "source_doc_id", first + F.col("shift")))
+    sides = F.array(
+        side(True, "doc_id", first), side(False, "source_doc_id", first + F.col("shift"))
+    )
     # A shifted range can stick out of its source at either end; what is missing there is padded.
-    size, missing = (F.col("passages") + search.min_words - 1) * _WORD_BYTES, F.greatest(-at, F.lit(0))
+    size = (F.col("passages") + search.min_words - 1) * _WORD_BYTES
+    missing, padding = F.greatest(-at, F.lit(0)), F.lit(b"\0")
     inside = F.substring("words", at + missing + 1, size - missing)
-    excerpt = F.rpad(F.concat(F.rpad(F.lit(b""), missing, F.lit(b"\0")), inside), size, F.lit(b"\0"))
+    excerpt = F.rpad(F.concat(F.rpad(F.lit(b""), missing, padding), inside), size, padding)
     pairs = (
         candidates.select("*", F.inline(sides))
         .join(map_chunks(texts, hashed, "holder long, words binary"), "holder")
@@ -257,11 +269,12 @@ def _compared(candidates: DataFrame, texts: DataFrame, search: Search) -> DataFr
 
 def _verified(pairs: pa.RecordBatch, search: Search) -> Iterator[Columns]:
     content, offsets = flat_bytes(pairs["own"])
-    words, other_words = content.view("<u4"), flat_bytes(pc.coalesce(pairs["other"], pairs["own"]))[0]
+    other_content, _ = flat_bytes(pc.coalesce(pairs["other"], pairs["own"]))
+    words, other_words = content.view("<u4"), other_content.view("<u4")
     ids, firsts, passages, shifts = numbers(pairs, "doc_id", "first", "passages", "shift")
     rows, steps = np.repeat(np.arange(len(ids)), passages), ranges(0, passages)
     starts = offsets[rows] // _WORD_BYTES + steps
-    similarity = _similarities(words, other_words.view("<u4"), search)[starts]
+    similarity = _similarities(words, other_words, search)[starts]
     has_source = pairs["source_doc_id"].is_valid().to_numpy(zero_copy_only=False)
     is_match = has_source[rows] & (similarity >= search.min_similarity)
 
@@ -311,13 +324,9 @@ def _similarities(words: np.ndarray, other_words: np.ndarray, search: Search) ->
     return has_like_ends * shared / (2 * span - shared)
 
 
-def _verbatim_repeats(open_passages: DataFrame) -> DataFrame:
-    holders = open_passages.groupBy("content").agg(
-        F.min(F.struct("doc_id", "first")).alias("source"), F.max("doc_id").alias("last_holder")
-    )
+def _verbatim_repeats(with_sources: DataFrame) -> DataFrame:
     return (
-        open_passages.join(holders.where(F.col("last_holder") > F.col("source.doc_id")), "content")
-        .where(F.col("doc_id") > F.col("source.doc_id"))
+        with_sources.where(F.col("doc_id") > F.col("source.doc_id"))
         .withColumn("source_doc_id", F.col("source.doc_id"))
         .withColumn("shift", F.col("source.first") - F.col("first"))
         .select("doc_id", "first", "source_doc_id", "shift")
