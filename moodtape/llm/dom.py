@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from dataclasses import dataclass, field
+from collections import defaultdict
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -20,13 +20,17 @@ LAYOUT_TAGS = frozenset(
 )
 # Elements, roles and words of class names by which a page declares what surrounds its article.
 FURNITURE_TAGS = frozenset("nav aside footer form menu dialog".split())
-FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
+FURNITURE_ROLES = frozenset(
+    "navigation banner contentinfo complementary search dialog alert".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies footer menu nav navbar navigation newsletter notice pagination popup promo related "
     "share sidebar social sponsor sponsored subscribe".split()
 )
-UNSEEN_TAGS = frozenset("script style title template noscript svg iframe select textarea button".split())
+UNSEEN_TAGS = frozenset(
+    "script style title template noscript svg iframe select textarea button".split()
+)
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -59,13 +63,12 @@ class Label(NamedTuple):
     is_furniture: bool = False
 
 
-@dataclass(slots=True)
-class Element:
+class Element(NamedTuple):
     """A block element, with the text that lies directly in it."""
 
     label: Label
-    blocks: list[Block] = field(default_factory=list)
-    children: list[Element] = field(default_factory=list)
+    blocks: list[Block]
+    children: list[Element]
 
 
 def parse(html: str) -> Element:
@@ -93,9 +96,9 @@ class _Open(NamedTuple):
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.root = Element(Label("body"))
+        self.root = Element(Label("body"), [], [])
         self._open = [_Open("", "", self.root, 0, False)]
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: dict[str, int] = defaultdict(int)
         self._parts: list[str] = []
         self._link_chars = self._blocks = 0
 
@@ -108,14 +111,16 @@ class _TreeBuilder(HTMLParser):
             while (ended := self._open[-1].block_tag) == "p" or ended in _ENDED_BY.get(tag, ()):
                 self.handle_endtag(ended)
         _, block_tag, element, depth, is_unseen = self._open[-1]
-        attributes = {name: value or "" for name, value in attrs}
-        is_unseen |= tag in UNSEEN_TAGS or "hidden" in attributes
-        is_unseen |= "style" in attributes and bool(_NOT_DISPLAYED.search(attributes["style"]))
+        attribute = dict(attrs).get
+        if tag in UNSEEN_TAGS or (attrs and _is_hidden(attrs)):
+            is_unseen = True
         if tag in _BLOCK_TAGS:
             self._end_block()
             block_tag = tag
             if not is_unseen and depth < MAX_DEPTH:
-                element.children.append(Element(self._label(tag, attributes)))
+                in_content = tag == "header" and any(map(self._open_tags.get, ("article", "main")))
+                label = _label(tag, in_content, *map(attribute, ("id", "class", "role")))
+                element.children.append(Element(label, [], []))
                 element, depth = element.children[-1], depth + 1
         elif tag in UNSEEN_TAGS:
             block_tag = tag
@@ -142,6 +147,10 @@ class _TreeBuilder(HTMLParser):
         """Read ``<![...`` as a comment, as browsers do, where the base class may give up."""
         return self.parse_bogus_comment(i, report)
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Lines and columns aren't needed, so they aren't counted."""
+        return j
+
     def close(self) -> None:
         super().close()
         self._end_block()
@@ -153,14 +162,24 @@ class _TreeBuilder(HTMLParser):
                 self._blocks += 1
             self._parts, self._link_chars = [], 0
 
-    def _label(self, tag: str, attributes: dict[str, str]) -> Label:
-        named = f"{attributes.get('id', '')} {attributes.get('class', '')}"
-        names = tuple(word.lower() for word in _NAME_WORD.findall(named))
-        is_page_header = tag == "header" and not (self._open_tags["article"] or self._open_tags["main"])
-        is_furniture = (
-            is_page_header
-            or tag in FURNITURE_TAGS
-            or attributes.get("role") in FURNITURE_ROLES
-            or (tag not in _HEADINGS and not FURNITURE_WORDS.isdisjoint(names))
-        )
-        return Label(tag, names, is_furniture)
+
+def _is_hidden(attributes: list[tuple[str, str | None]]) -> bool:
+    return any(
+        name == "hidden" or (name == "style" and _NOT_DISPLAYED.search(value or ""))
+        for name, value in attributes
+    )
+
+
+@lru_cache(maxsize=4096)
+def _label(
+    tag: str, in_content: bool, own_id: str | None, classes: str | None, role: str | None
+) -> Label:
+    """Names count by their words, so that ``post-17`` and ``post-18`` are the same part."""
+    names = tuple(word.lower() for word in _NAME_WORD.findall(f"{own_id or ''} {classes or ''}"))
+    is_furniture = (
+        (tag == "header" and not in_content)
+        or tag in FURNITURE_TAGS
+        or role in FURNITURE_ROLES
+        or (tag not in _HEADINGS and not FURNITURE_WORDS.isdisjoint(names))
+    )
+    return Label(tag, names, is_furniture)
