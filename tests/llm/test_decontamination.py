@@ -62,7 +62,8 @@ def test_items_are_located_whatever_their_case_spacing_and_block(spark):
     items = [(1, short), (1, short), (2, long), (3, "th"), (4, None), (None, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     shouted, lead = short.upper().replace(" ", " ,\n"), "😀" + prose(rng, 40_000) + "\t"
-    excerpt = long[300:450].strip()
+    # A span ends with the matching windows, so the excerpt is cut where windows begin and end.
+    excerpt = long[320:480].strip()
     texts = [(1, f"{lead}{shouted}!"), (2, excerpt), (None, short), (3, short), (3, short)]
     clean = [(3, "clean"), (4, short[:30]), (5, short[30:]), (6, long[:50])]
     clean += enumerate(ODD_TEXTS, start=10)
