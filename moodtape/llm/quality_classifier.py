@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from moodtape.llm.arrays import Words, binaries, flat_bytes, string_hashes, window_hashes
 from moodtape.llm.batches import Columns, map_chunks
 from moodtape.llm.documents import id_and_text
+from moodtape.llm.sampling import drawn_by_hash
 
 MAX_EXAMPLES = 8192
 
@@ -60,14 +61,13 @@ class NeighbourModel:
         collected (4 KB each) and broadcast. Null ids and labels, and labels without a document, are
         left out. Several labels of an id are averaged, and of several texts one is taken.
         """
-        chosen = (
+        labelled = (
             labels.where(F.col("label").isin(0, 1))
             .groupBy("doc_id")
             .agg(F.avg("label").alias("label"))
             .join(docs.select("doc_id"), "doc_id", "semi")
-            .orderBy(F.xxhash64("doc_id"))
-            .limit(max_examples)
         )
+        chosen = drawn_by_hash(labelled, max_examples, "doc_id")
 
         def of_chunk(chunk: pa.RecordBatch) -> Columns:
             terms = _term_frequencies(chunk["text"])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from moodtape.execution import Keep, working_tables
 from moodtape.llm.batches import Batches, Columns, chunks, map_chunks, map_partitions, transposed
 from moodtape.llm.documents import whole_text
+from moodtape.llm.sampling import drawn_by_hash
 from moodtape.operators.skew import look_up
 from moodtape.sinks.files import Folder
 
@@ -160,7 +161,7 @@ def _train_dictionary(
         return {"sample": [record[:SAMPLE_RECORD_BYTES] for record in records]}
 
     lot = F.xxhash64("page_id", "url", "digest").alias("lot")
-    drawn = digests.select(lot).orderBy("lot").limit(sample_records)
+    drawn = drawn_by_hash(digests.select(lot), sample_records, "lot")
     chosen = rows.select("*", lot).join(F.broadcast(drawn), "lot", "semi")
     starts = map_chunks(chosen, starts_of_records, "sample binary", "payload").distinct()
     samples = sorted(starts.toArrow()["sample"].to_pylist())
