@@ -62,6 +62,10 @@ class BoardTable:
     def cell_names(self) -> list[str]:
         return [cell.split()[0] for cell in self.cells.split(",")]
 
+    @property
+    def sources(self) -> list[str]:
+        return ["market_bars"] * self.reads_bars + ["raw_payloads"] * bool(self.feeds)
+
     def inputs(self, landed: Landed) -> DataFrame:
         """The ``series_id`` of every landed row that the table may use. No body is read."""
         sources = [landed.bars] if self.reads_bars else []
@@ -121,8 +125,9 @@ def _fetch_coin_premium(landed: Landed) -> DataFrame:
     ]
     if DAILY in landed.modes:
         offers.append(_current_rates(landed))
-    if landed.run_ids(FULL):
+    if landed.decoder and landed.run_ids(FULL):
         # The local exchange gives only its last candles, and the other legs go back for years.
+        # Records that are already decoded tell the first day at little cost.
         local = _dated_records(landed, {"local_candle"}, {"local_ticker"})
         offers = [fetches.from_first_day(reduce(DataFrame.union, offers), local)]
     stored = {

@@ -55,6 +55,8 @@ def collect(
     def update(table: BoardTable, landed: Landed, keep: Keep) -> None:
         target = open_table(spark, root, table)
         apply = partial(_apply_runs, table, target, keep)
+        if len(tables) == 1 and all(map(landed.is_small, table.sources)):
+            landed = replace(landed, decoder=None)
         if mode == DAILY:
             modes = (DAILY,) if target.notes.get("skips_full_runs") else (FULL, DAILY)
             apply_new_runs(table, target, replace(landed, modes=modes), apply)
@@ -237,6 +239,7 @@ def _net_changes(
 
     Nearly every board is served by the newest full run, or else has stored rows. It needs nothing
     from earlier runs, and only the recent days of daily ones. Everything is read only for the rest.
+    Input of less than a megabyte per core isn't worth those further jobs, and is rebuilt in one.
     """
 
     def of(some: Landed, boards_with_rows: DataFrame | None = None) -> DataFrame:
@@ -244,6 +247,8 @@ def _net_changes(
 
     recent, newest_full = replace(landed, recent_days=table.overlap_days), landed.last_run_id(FULL)
     if newest_full is not None:
+        if all(map(landed.is_small, table.sources)):
+            return of(landed, stored_boards)
         usual = served = keep(of(replace(recent, after=newest_full - 1)).where("is_rebuilt"))
     elif stored_boards is not None:
         served = stored_boards.distinct()

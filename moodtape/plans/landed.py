@@ -15,6 +15,7 @@ from moodtape.execution import Keep
 from moodtape.operators import fetches
 from moodtape.operators.align import subscriptions
 from moodtape.operators.runs import DAILY, FULL, is_recent, run_days
+from moodtape.sizing import is_small
 from moodtape.sources.feeds import FEEDS, Feed
 from moodtape.sources.responses import valid_records
 from moodtape.sources.tables import read_table
@@ -70,10 +71,13 @@ class Landed:
 
     def run_ids(self, *modes: str) -> list[int]:
         """The ids of these runs, or of some modes' runs, in order. The calendar bounds them."""
-        runs = self._once("runs", lambda: sorted(self._table("collection_runs").collect()))
+
+        def listed() -> list:
+            return sorted(self._table("collection_runs").select("run_id", "run_mode").collect())
+
         return [
             run.run_id
-            for run in runs
+            for run in self._once("runs", listed)
             if run.run_mode in self.modes and run.run_mode in (modes or self.modes)
             if self.after is None or run.run_id > self.after
             if self.through is None or run.run_id <= self.through
@@ -83,6 +87,10 @@ class Landed:
         """The greatest of the ``run_ids``, if there are any."""
         return max(self.run_ids(*modes), default=None)
 
+    def is_small(self, name: str) -> bool:
+        """Whether all of a landed table is read more cheaply than a part of it is picked out."""
+        return is_small(self._table(name))
+
     def of_boards(self, boards: DataFrame, slots: Sequence[str]) -> Landed:
         """The data of some boards. Responses for other series are left undecoded."""
         series = subscriptions(boards, slots).select("series_id")

@@ -46,6 +46,12 @@ def only_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isin(listed))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a scan is too small to occupy the cluster, and costs less than one more job."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return _estimated_bytes(rows) < cores * SPREAD_BYTES_PER_CORE
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small scan out to all cores, before work that is costly per byte, such as parsing.
 
@@ -53,7 +59,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     would be parsed by one task. A scan large enough to occupy the cluster is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_worthwhile = TRIVIAL_BYTES < _estimated_bytes(rows) < cores * SPREAD_BYTES_PER_CORE
+    is_worthwhile = _estimated_bytes(rows) > TRIVIAL_BYTES and is_small(rows)
     return rows.repartition(cores, key) if is_worthwhile else rows
 
 

@@ -18,7 +18,7 @@ from moodtape.sources.feeds import FEEDS
 from moodtape.sources.tables import SCHEMAS
 from tests.compare import assert_same, expected, rows
 from tests.landing import day, millis
-from tests.scale import rows_moved
+from tests.scale import as_if_large, rows_moved
 from tests.test_collection import DAILY_RESULTS
 
 
@@ -44,7 +44,8 @@ def test_runs_that_were_still_landing_are_applied_again(spark, messy_dir, tmp_pa
 
 def test_a_daily_pass_after_a_rebuild_equals_a_fresh_one(spark, messy_dir, store_dir):
     collect(spark, messy_dir, store_dir, export=False)
-    tables = collect(spark, messy_dir, store_dir, DAILY, export=False)
+    with as_if_large(spark):
+        tables = collect(spark, messy_dir, store_dir, DAILY, export=False)
     for name, result in DAILY_RESULTS.items():
         assert_same(tables[name], expected(messy_dir, result))
 
@@ -105,7 +106,8 @@ def test_superseded_runs_and_needless_fallbacks_are_not_decoded(spark, landing,
         return records
 
     paths = {feed: guarded(feed) for feed in ("kline", "market_chart")}
-    tables = collect(spark, landing.land(), None, mode, [COIN], export=False, field_paths=paths)
+    with as_if_large(spark):
+        tables = collect(spark, landing.land(), None, mode, [COIN], export=False, field_paths=paths)
     assert rows(tables["coin"].select("board_id", "date", "bitcoin")) == [
         (boards[0], day(2), 2.0),
         (boards[1], day(1), 1.0),

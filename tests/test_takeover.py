@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -10,12 +11,13 @@ import pytest
 from moodtape.execution import StepsFailed
 from moodtape.operators.runs import DAILY, FULL
 from moodtape.plans import collection, dashboard, site
+from moodtape.plans.board_tables import BOARD_TABLES
 from moodtape.plans.takeover import collect_from_site_history
 from moodtape.sinks.file_tree import write_file_tree
 from moodtape.sources.csv_text import read_csv_tree
 from moodtape.sources.feeds import JsonPaths
 from moodtape.sources.tables import read_table
-from tests.compare import rows
+from tests.compare import expected, rows
 from tests.landing import day, millis
 
 
@@ -43,6 +45,29 @@ def test_files_are_read_by_name_and_daily_runs_replace_only_their_day(spark, lan
     ]
 
 
+def test_the_result_equals_replaying_the_daily_runs_onto_the_seeds(spark, messy_dir, tmp_path):
+    for table in Path(messy_dir).iterdir():
+        if table.stem != "collection_runs":
+            (tmp_path / table.name).symlink_to(table)
+    no_runs = read_table(spark, messy_dir, "collection_runs").limit(0)
+    no_runs.write.parquet(f"{tmp_path}/collection_runs.parquet")
+    stored = defaultdict(dict)
+    for board, name, date, column, value in rows(collect_from_site_history(spark, str(tmp_path))):
+        stored[board, name][date, column] = value
+
+    for table in BOARD_TABLES:
+        fetched = expected(messy_dir, f"{table.name}_fetches").to_pylist()
+        for run in expected(messy_dir, "runs").sort_by("run_id").to_pylist():
+            filled = {board for board, name in stored if name == table.name}
+            for row in fetched if run["run_mode"] == DAILY else ():
+                is_recent = 0 <= (run["run_day"] - row["date"]).days <= table.overlap_days
+                if row["run_id"] == run["run_id"] and (is_recent or row["board_id"] not in filled):
+                    cells = {(row["date"], column): row[column] for column in table.cell_names}
+                    stored[row["board_id"], table.name] |= cells
+    wanted = [(*key, *at, value) for key, cells in stored.items() for at, value in cells.items()]
+    assert rows(collect_from_site_history(spark, messy_dir)) == sorted(wanted)
+
+
 def test_old_snapshots_survive_seeding_a_run_publishing_and_landing_again(
     spark, landing, store_dir, tmp_path
 ):
