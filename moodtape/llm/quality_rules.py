@@ -14,7 +14,7 @@ from moodtape.execution import materialize
 from moodtape.llm.arrays import Words, flat_bytes
 from moodtape.llm.batches import Columns, map_chunks
 from moodtape.llm.documents import id_and_text, row_key, whole_text, without_rows
-from moodtape.llm.ngram_model import NgramModels
+from moodtape.llm.ngram_model import ARRAYS_PER_PASS, NgramModels
 from moodtape.operators.skew import look_up
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -31,7 +31,8 @@ class QualityRules:
     documents that pass the counts.
 
     All languages share a model, so that a quotation in another language is no fault. With
-    ``model_per_language``, text that isn't in its stated language is rejected too.
+    ``model_per_language``, text that isn't in its stated language is rejected too. More
+    ``arrays_per_pass`` take more memory and fewer scans, and change no result.
     """
 
     min_words: int = 50
@@ -40,6 +41,7 @@ class QualityRules:
     model_per_language: bool = False
     band_spreads: float = 4.0
     least_margin: float = 0.25
+    arrays_per_pass: int = ARRAYS_PER_PASS
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -96,7 +98,8 @@ def _log_probabilities(docs: DataFrame, rules: QualityRules) -> DataFrame:
     scope, half = ["lang"] * rules.model_per_language, F.pmod(F.xxhash64(whole_text()), F.lit(2))
     own, other = (F.xxhash64(*scope, each).alias("model_id") for each in (half, 1 - half))
     models = NgramModels.fit(docs.select(whole_text(), own), rules.order)
-    return models.log_probabilities(id_and_text(docs, row_key("lang"), other))
+    texts = id_and_text(docs, row_key("lang"), other)
+    return models.log_probabilities(texts, rules.arrays_per_pass)
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:

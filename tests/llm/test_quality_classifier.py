@@ -36,6 +36,7 @@ def test_blocked_votes_equal_those_of_the_nearest_examples(spark):
 
 def test_odd_rows_get_a_score_and_tied_neighbours_all_vote(spark):
     texts = [*enumerate(ODD_TEXTS), (None, "x"), (20, "$$ $$"), (20, "$$ $$"), (21, "$$ $$")]
+    texts.append((22, prose(random.Random(1), 300_000)))
     labels = [(20, 1), (20, 1), (21, 0), (4, None), (None, 1), (99, 1), (6, 1)]
     docs, labelled = documents(spark, texts), spark.createDataFrame(labels, ["doc_id", "label"])
     scores = rows(NeighbourModel.fit(docs, labelled).score(docs, neighbours=1))
