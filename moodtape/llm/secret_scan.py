@@ -14,7 +14,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import accumulate, pairwise, product
 
 import ahocorasick
 import numpy as np
@@ -39,6 +39,7 @@ from moodtape.llm.batches import (
     transposed,
 )
 from moodtape.llm.documents import id_and_text, row_key, whole_text, with_edited_text
+from moodtape.llm.sampling import drawn_by_hash
 
 MAX_EXAMPLES = 50_000
 DICTIONARY_WORDS = 20_000
@@ -93,8 +94,15 @@ def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
         return {"word": words.vocabulary.filter(is_word), "uses": uses[is_word]}
 
     uses = map_chunks(docs.select(whole_text()), counted, "word string, uses long", "text", 2**23)
-    ranked = uses.groupBy("word").sum("uses").orderBy(F.desc("sum(uses)"), "word")
-    return [row.word for row in ranked.limit(size).collect()]
+    with working_tables(docs.sparkSession) as keep:
+        totals = keep(uses.groupBy("word").agg(F.sum("uses").alias("uses")))
+        # Words too rare to be among the first are told by a histogram, and left out of the ranking.
+        level = F.floor(F.log2("uses"))
+        levels = sorted(totals.groupBy(level).count().collect(), reverse=True)
+        reached = zip(levels, accumulate(words for _, words in levels))
+        lowest = next((row[0] for row, words in reached if words >= size), 0)
+        ranked = totals.where(level >= lowest).orderBy(F.desc("uses"), "word")
+        return [row.word for row in ranked.limit(size).collect()]
 
 
 @dataclass(frozen=True)
@@ -119,13 +127,12 @@ class SecretFilter:
         to learn, and the filter lets every candidate through.
         """
         texts = ("candidate", "before", "after", "path")
-        examples = (
+        labelled = (
             findings.where(F.col("label").isin(0, 1))
             .select(*map(whole_text, texts), F.col("label").cast("double"))
             .distinct()
-            .orderBy(F.xxhash64(*texts, "label"))
-            .limit(max_examples)
         )
+        examples = drawn_by_hash(labelled, max_examples, *texts, "label")
 
         def described(batches: Batches) -> Iterator[Columns]:
             return map(_Describer(dictionary), map(columns_of, batches))
