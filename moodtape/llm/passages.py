@@ -227,7 +227,7 @@ def _agreeing_runs(votes: pa.RecordBatch, search: Search) -> Columns:
 
 
 def _compared(candidates: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """Runs of passages that match their source, and a ``content`` hash for each other passage."""
+    """Runs of passages that match their source, and a ``content`` hash for each that differs."""
 
     def hashed(chunk: pa.RecordBatch) -> Columns:
         return {"holder": chunk["doc_id"], "words": binaries(*_word_hashes(chunk["text"]))}
@@ -287,7 +287,8 @@ def _verified(pairs: pa.RecordBatch, search: Search) -> Iterator[Columns]:
         }
 
     heads, sizes = runs(rows, is_match)
-    matched, open_ones = is_match[heads], np.flatnonzero(~is_match)
+    # An edited passage may be the first of its exact wording, so it is hashed as well.
+    matched, open_ones = is_match[heads], np.flatnonzero(~is_match | (similarity < 1))
     yield {
         **described(heads[matched]),
         "passages": sizes[matched],
