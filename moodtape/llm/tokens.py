@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from functools import lru_cache
 from itertools import chain, islice
 from pathlib import Path
@@ -18,7 +19,6 @@ from moodtape.llm.documents import id_and_text
 
 _CACHED_WORDS = 600_000
 _CACHED_WORD_BYTES = 48
-_CHUNK_BYTES = 2 * 2**20
 
 
 def _byte_class(members: bytes | set[int]) -> np.ndarray:
@@ -60,7 +60,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
         }
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_chunks(id_and_text(docs), of_chunk, schema, chunk_bytes=_CHUNK_BYTES)
+    return map_chunks(id_and_text(docs), of_chunk, schema)
 
 
 class Encoder:
@@ -114,7 +114,8 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
-    """One encoder per worker process, so that its words outlast a task."""
+    """One encoder per worker process, so that its words outlast a task. A task has one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
