@@ -33,6 +33,8 @@ def map_partitions(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(dict(columns), schema=layout)
+        # The worker lives on, and its next task may need its memory for NumPy rather than Arrow.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

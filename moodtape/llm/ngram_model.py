@@ -46,8 +46,9 @@ ARRAYS_PER_PASS = 128
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _UNIFORM = 1 / 256
-_CHUNK_BYTES = 2 * 2**20
-_COUNTS_IN_MEMORY = 3_000_000
+_SORTED_BYTES = 6 * 2**20
+_CHUNK_BYTES = 800 * 2**10
+_COUNTS_IN_MEMORY = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -181,10 +182,10 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _by_model(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        (model_ids,) = numbers(batch, "model_id")
+    for part in chunks(batches, chunk_bytes=_SORTED_BYTES):
+        (model_ids,) = numbers(part, "model_id")
         for model_id in np.unique(model_ids):
-            for chunk in chunks([batch.filter(model_ids == model_id)], chunk_bytes=_CHUNK_BYTES):
+            for chunk in chunks([part.filter(model_ids == model_id)], chunk_bytes=_CHUNK_BYTES):
                 yield int(model_id), chunk
 
 
