@@ -90,9 +90,10 @@ def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     with working_tables(docs.sparkSession) as keep:
-        windows = keep(_shared_windows(texts, search))
-        votes = look_up(windows, keep(_first_holders(windows, "signature", "place")), ["signature"])
-        candidates = keep(_candidates(votes, search))
+        with working_tables(docs.sparkSession) as keep_briefly:
+            windows = keep_briefly(_shared_windows(texts, search))
+            sources = keep_briefly(_first_holders(windows, "signature", "place"))
+            candidates = keep(_candidates(look_up(windows, sources, ["signature"]), search))
         compared = keep(_compared(candidates, texts, search))
         rest = compared.where(F.col("content").isNotNull())
         holders = keep(_first_holders(rest, "content", "first"))
