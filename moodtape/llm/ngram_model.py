@@ -7,8 +7,9 @@ apart by a ``model_id``.
 
 A model is stored as sorted hashes with a weight each: the logarithm of the back-off weight for a
 context, and for an n-gram that of how much likelier it is than by backing off. A byte's log
-probability is then simply the sum of the weights that are found for it. So a model of any size is
-applied in parts of bounded size, without shuffling any text.
+probability is then simply the sum of the weights that are found for it. So a model is broadcast in
+a few parts of bounded size, without shuffling any text. One that is too large for that stays on the
+executors, and each block of texts fetches the entries that it needs by a join.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ from moodtape.operators.skew import look_up
 MAX_ORDER = 7
 ENTRIES_PER_ARRAY = 2**16
 ARRAYS_PER_PASS = 128
+MAX_PASSES = 4
 # The discounts of n-grams seen once, twice and more often, where too few are seen to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -49,6 +51,8 @@ _UNIFORM = 1 / 256
 _SORTED_BYTES = 6 * 2**20
 _CHUNK_BYTES = 800 * 2**10
 _COUNTS_IN_MEMORY = 1_500_000
+_TEXT = "struct<doc_id: long, row_key: long, model_id: long, text: string>"
+_SCORE = "doc_id long, row_key long, part int, log_probability double"
 
 
 @dataclass(frozen=True)
@@ -80,35 +84,49 @@ class NgramModels:
             # There are no more contexts than n-grams, and hashes spread evenly over the ranges.
             bits = max(2 * shares.count() // ENTRIES_PER_ARRAY, 1).bit_length()
             hash_range = F.shiftright("key", 64 - bits) + 2 ** (bits - 1)
-            arrays = (
-                entries.groupBy(hash_range.alias("hash_range"))
-                .agg(F.sort_array(F.collect_list(F.struct("key", "weight"))).alias("entries"))
-                .select("hash_range", "entries.key", "entries.weight")
-                .toDF("hash_range", "keys", "weights")
-            )
+            arrays = _sorted_arrays(entries.withColumn("hash_range", hash_range), "hash_range")
             return cls(materialize(arrays), 2**bits, order)
 
     def log_probabilities(
-        self, texts: DataFrame, arrays_per_pass: int = ARRAYS_PER_PASS
+        self, texts: DataFrame, arrays_per_pass: int = ARRAYS_PER_PASS, max_passes: int = MAX_PASSES
     ) -> DataFrame:
         """The natural ``log_probability`` of each ``text`` under the model of its ``model_id``.
 
         There is one row for each different ``doc_id`` and ``row_key``. An empty text has 0, and a
         model that saw no text finds all bytes equally likely. The texts are scanned once for every
-        ``arrays_per_pass`` arrays, which by default take at most 100 MB in each Python worker.
+        ``arrays_per_pass`` arrays, which by default take at most 100 MB in each Python worker. If
+        that would take more than ``max_passes``, the models are joined instead, to the same result.
         """
-        schema = "doc_id long, row_key long, part int, log_probability double"
+        texts = texts.select("doc_id", "row_key", "model_id", "text")
 
         def scan(shared: Broadcast) -> DataFrame:
-            return map_partitions(texts, lambda batches: shared.value.score(batches), schema)
+            return map_partitions(texts, lambda batches: shared.value.score(batches), _SCORE)
 
+        if self.hash_ranges <= arrays_per_pass * max_passes:
+            scores = with_each_block(texts.sparkSession, self._parts(arrays_per_pass), scan)
+        else:
+            scores = self._joined_scores(texts)
         return (
-            with_each_block(texts.sparkSession, self._parts(arrays_per_pass), scan)
-            .dropDuplicates(["doc_id", "row_key", "part"])
+            scores.dropDuplicates(["doc_id", "row_key", "part"])
             .groupBy("doc_id", "row_key")
             .agg(F.sum("log_probability").alias("log_probability"))
         )
 
+    def _joined_scores(self, texts: DataFrame) -> DataFrame:
+        """A block asks once for each of its keys, so even the commonest n-gram is no busy key."""
+        entries = self.arrays.select(F.inline(F.arrays_zip("keys", "weights")))
+        with working_tables(texts.sparkSession) as keep:
+            # The blocks are written with their numbers, so a repeated task can't number them anew.
+            blocks = map_partitions(texts, _blocks, f"texts array<{_TEXT}>")
+            blocks = keep(blocks.withColumn("block", F.monotonically_increasing_id()))
+            ask = partial(_wanted_keys, order=self.order)
+            wanted = map_partitions(blocks, ask, "block long, key long")
+            # The keys far outweigh the texts by whose size Spark would decide on a broadcast.
+            found = wanted.hint("merge").join(entries.toDF("key", "weight"), "key")
+            served = blocks.hint("merge").join(_sorted_arrays(found, "block"), "block", "left")
+            score = partial(_scored_blocks, order=self.order)
+            return materialize(map_partitions(served, score, _SCORE))
+
     def _parts(self, arrays_per_pass: int) -> Iterator[_Part]:
         for first in range(0, self.hash_ranges, arrays_per_pass):
             wanted = F.col("hash_range").between(first, first + arrays_per_pass - 1)
@@ -120,7 +138,7 @@ class NgramModels:
 
 
 class _Part(NamedTuple):
-    """Consecutive hash ranges of the models."""
+    """Consecutive hash ranges of the models, or all the entries that some texts need."""
 
     first_range: int
     order: int
@@ -189,6 +207,43 @@ def _by_model(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
                 yield int(model_id), chunk
 
 
+def _blocks(batches: Batches) -> Iterator[Columns]:
+    for _, chunk in _by_model(batches):
+        yield {"texts": pa.ListArray.from_arrays([0, chunk.num_rows], chunk.to_struct_array())}
+
+
+def _opened(batches: Batches) -> Iterator[tuple[Columns, pa.RecordBatch]]:
+    """The cells of each block, and its texts as a batch."""
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            block = dict(zip(batch.schema.names, cells))
+            yield block, pa.RecordBatch.from_struct_array(block["texts"].values)
+
+
+def _wanted_keys(batches: Batches, order: int) -> Iterator[Columns]:
+    for block, texts in _opened(batches):
+        grams, model = _grams(texts["text"], order)[0], texts["model_id"][:1].to_numpy()
+        for size in range(order, 0, -1):
+            grams = np.unique(grams & _mask(size))
+            keys = np.append(_keys(model, size, grams), _keys(model, -size, np.unique(grams >> 8)))
+            yield {"block": pa.repeat(block["block"], len(keys)), "key": keys}
+
+
+def _scored_blocks(batches: Batches, order: int) -> Iterator[Columns]:
+    for block, texts in _opened(batches):
+        keys, weights = (np.asarray(block[name].values or []) for name in ("keys", "weights"))
+        yield from _Part(0, order, keys, weights).score([texts])
+
+
+def _sorted_arrays(entries: DataFrame, group: str) -> DataFrame:
+    return (
+        entries.groupBy(group)
+        .agg(F.sort_array(F.collect_list(F.struct("key", "weight"))).alias("entries"))
+        .select(group, "entries.key", "entries.weight")
+        .toDF(group, "keys", "weights")
+    )
+
+
 def _count_partition(batches: Batches, order: int) -> Iterator[Columns]:
     """Count within the task, so that a frequent n-gram is shuffled once and not once per use."""
     tallies: dict[int, np.ndarray] = defaultdict(lambda: np.empty((2, 0), np.int64))

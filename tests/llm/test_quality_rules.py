@@ -44,9 +44,11 @@ class KneserNey:
         return mass / counts.total() if counts else lower
 
 
-@pytest.mark.parametrize(("order", "arrays_per_pass"), [(1, 128), (5, 3)])
+@pytest.mark.parametrize(
+    ("order", "arrays_per_pass", "max_passes"), [(1, 128, 1), (5, 3, 100), (5, 1, 1)]
+)
 def test_the_stored_model_gives_the_textbook_probabilities(
-    spark, scattered, monkeypatch, order, arrays_per_pass
+    spark, scattered, monkeypatch, order, arrays_per_pass, max_passes
 ):
     monkeypatch.setattr(ngram_model, "ENTRIES_PER_ARRAY", 4000)
     rng = random.Random(order)
@@ -64,12 +66,25 @@ def test_the_stored_model_gives_the_textbook_probabilities(
         sum(math.log(by_hand[model].probability(gram)) for gram in by_hand[model].grams(text))
         for model, *_, text in asked
     ]
-    found = [row[2] for row in rows(models.log_probabilities(texts, arrays_per_pass))]
+    if arrays_per_pass == 1:
+        # Beyond the allowed passes, no part of the model may be collected.
+        monkeypatch.delattr(ngram_model.NgramModels, "_parts")
+    found = [row[2] for row in rows(models.log_probabilities(texts, arrays_per_pass, max_passes))]
     assert found == pytest.approx(wanted, rel=1e-5)
     context = b" the"[: order - 1]
     assert sum(by_hand[0].probability(context + bytes([b])) for b in range(256)) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("count", [0, 40])
+def test_a_joined_model_gives_the_verdicts_of_a_broadcast_one(spark, count):
+    rng = random.Random(4)
+    texts = [*ODD_TEXTS, prose(rng, 200_000), *(prose(rng, 80) for _ in range(32))][:count]
+    docs = documents(spark, zip([None, 1, 1, *range(2, count)], texts))
+    joined = rows(quality_rules.judge_documents(docs, QualityRules(order=3, max_passes=0)))
+    assert len(joined) == count
+    assert not count or joined == rows(quality_rules.judge_documents(docs, QualityRules(order=3)))
+
+
 def test_counts(spark):
     def by_hand(text: str | None) -> tuple:
         words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
