@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from moodtape.execution import Keep
 from moodtape.llm.batches import Batches, Columns, map_partitions, numbers
+from moodtape.operators.skew import look_up
 
 LINKS_IN_MEMORY = 1_000_000
 
@@ -18,8 +19,8 @@ def smallest_reachable(links: DataFrame, keep: Keep) -> DataFrame:
     """Turn ``node``, ``parent`` links into one row per node, with its component's smallest node.
 
     The smallest nodes themselves get no row. Every step shortens paths and never adds links, and a
-    large component is only ever aggregated or joined, not gathered. ``keep`` writes each step's
-    table, which cuts its lineage.
+    large component is only ever aggregated or joined in shards, not gathered. ``keep`` writes each
+    step's table, which cuts its lineage.
     """
     while True:
         contracted = map_partitions(links.distinct(), _contract_partition, "node long, parent long")
@@ -58,8 +59,8 @@ def _hook_and_jump(links: DataFrame) -> DataFrame:
     above = lowest.toDF("parent", "above")
     near_end = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("lowest"))
     return (
-        links.join(lowest, "node")
-        .join(above, "parent", "left")
+        look_up(links, above, ["parent"], "left")
+        .join(lowest, "node")
         .select(near_end.alias("node"), F.coalesce("above", "parent").alias("parent"))
         .where(F.col("node") != F.col("parent"))
     )

@@ -4,7 +4,8 @@ A fingerprint is cut into 32 segments of two bits, and the number of set bits in
 coordinate of a point. A flipped bit moves one coordinate by one, so the Manhattan distance of two
 points is a lower bound of the Hamming distance of their fingerprints. Each point is entered in the
 grid cells within half the allowed distance; points close enough then meet in a cell, where their
-fingerprints are compared. Two unrelated fingerprints meet with a chance of about 2 ** -35.
+fingerprints are compared. Two unrelated fingerprints meet with a chance of about 2 ** -35. A cell
+that near copies crowd is split further before anything in it is compared.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from moodtape.llm.documents import id_and_text
 from moodtape.operators.skew import look_up
 
 SEED = 42
+CROWDED_CELL = 128
+
+_BITS = 1 << np.arange(64)
 _LOW_BITS = 0x5555555555555555
 
 
@@ -103,6 +107,36 @@ def segment_counts(fingerprint: Column) -> Column:
     return low.bitwiseOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
+def close_pairs(cells: np.ndarray, members: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """The nodes of every two members of a cell within ``max_distance`` bits, some more than once.
+
+    ``members`` has a row of points, of fingerprints and of nodes, in the order of the sorted cells,
+    and no cell has a fingerprint twice. In a crowded cell, the bits that vary are dealt into one
+    more set than may differ. Close fingerprints agree on a whole set, so each gives smaller cells.
+    """
+
+    def is_close(bits: np.ndarray, places: np.ndarray, gap: int) -> np.ndarray:
+        return np.bitwise_count((bits[places] ^ bits[places + gap]).view(np.uint64)) <= max_distance
+
+    points, prints, nodes = members
+    starts, sizes = runs(cells)
+    is_crowded = sizes > max(CROWDED_CELL, 2**max_distance)
+    cell_ends = np.repeat(starts + sizes, sizes)
+    places = np.flatnonzero(np.repeat(~is_crowded, sizes))
+    for gap in range(1, sizes[~is_crowded].max(initial=0)):
+        places = places[places + gap < cell_ends[places]]
+        in_range = places[is_close(points, places, gap)]
+        linked = in_range[is_close(prints, in_range, gap)]
+        yield np.array([nodes[linked], nodes[linked + gap]])
+    for start, size in zip(starts[is_crowded], sizes[is_crowded]):
+        crowd = prints[start : start + size]
+        varying = _BITS[_BITS & np.bitwise_or.reduce(crowd ^ crowd[0]) != 0]
+        for bits in np.array_split(varying, max_distance + 1):
+            smaller = crowd & np.bitwise_or.reduce(bits)
+            in_order = np.argsort(smaller)
+            yield from close_pairs(smaller[in_order], members[:, start + in_order], max_distance)
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
@@ -134,19 +168,11 @@ def _close_points(points: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _verified_links(batches: Batches, max_distance: int) -> Iterator[Columns]:
-    def is_close(bits: np.ndarray, places: np.ndarray, gap: int) -> np.ndarray:
-        return np.bitwise_count((bits[places] ^ bits[places + gap]).view(np.uint64)) <= max_distance
-
     for batch in whole_groups(batches, "cell"):
-        cells, points, prints, nodes = numbers(batch, "cell", "point", "fingerprint", "node")
-        starts, sizes = runs(cells)
-        cell_ends = np.repeat(starts + sizes, sizes)
-        places, links = np.arange(len(cells)), np.empty((2, 0), np.int64)
-        for gap in range(1, sizes.max()):
-            places = places[places + gap < cell_ends[places]]
-            in_range = places[is_close(points, places, gap)]
-            linked = in_range[is_close(prints, in_range, gap)]
-            links = np.hstack([links, [nodes[linked], nodes[linked + gap]]])
-            if links.shape[1] > len(nodes) + LINKS_IN_MEMORY:
-                links = np.array(contract(*links))
-        yield dict(zip(("node", "parent"), contract(*links)))
+        cells, *members = numbers(batch, "cell", "point", "fingerprint", "node")
+        links, added = [np.empty((2, 0), np.int64)], 0
+        for pairs in close_pairs(cells, np.array(members), max_distance):
+            links.append(pairs)
+            if (added := added + pairs.shape[1]) > LINKS_IN_MEMORY:
+                links, added = [np.array(contract(*np.hstack(links)))], 0
+        yield dict(zip(("node", "parent"), contract(*np.hstack(links))))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from contextlib import nullcontext
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -15,6 +17,7 @@ from moodtape.llm.components import smallest_reachable
 from moodtape.llm.documents import read_corpus_table
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, ids_and_texts, prose, words_of
+from tests.scale import as_if_large
 
 
 def fingerprint(text: str | None) -> int:
@@ -61,13 +64,29 @@ def test_the_grid_distance_is_that_of_the_bit_counts_and_a_lower_bound(spark):
         assert found == sum(abs(x - y) for x, y in counts) <= ((a ^ b) % 2**64).bit_count()
 
 
-def test_components_of_a_long_path_a_star_and_random_links(spark, scattered):
+@pytest.mark.parametrize("distance", [1, 2, 3])
+@pytest.mark.parametrize(("unsure_bits", "chance"), [(10, 0.5), (20, 0.3), (64, 0.04)])
+def test_splitting_crowded_cells_loses_no_close_pair(distance, unsure_bits, chance):
+    rng = np.random.default_rng(distance)
+    flips = rng.random((2000, unsure_bits)) < chance
+    prints = rng.permutation(np.unique(flips @ (1 << np.arange(64 - unsure_bits, 64))))
+    nodes = np.arange(len(prints))
+    cells = np.searchsorted([20, 400], nodes)
+    found = np.hstack([*simhash.close_pairs(cells, np.array([cells, prints, nodes]), distance)])
+    is_close = np.bitwise_count((prints ^ prints[:, None]).view(np.uint64)) <= distance
+    wanted = np.argwhere(np.triu(is_close & (cells == cells[:, None]), 1))
+    assert np.bincount(cells).max() > 3 * simhash.CROWDED_CELL and len(wanted)
+    assert np.array_equal(np.unique(np.sort(found, axis=0).T, axis=0), wanted)
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_components_of_a_long_path_a_star_and_random_links(spark, scattered, is_large):
     rng = random.Random(3)
     path = rng.sample(range(300), 300)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(400, 600))]
     links += [tuple(rng.choices(range(1000, 1200), k=2)) for _ in range(120)]
     roots = components({node for link in links for node in link}, links)
-    with working_tables(spark) as keep:
+    with as_if_large(spark) if is_large else nullcontext(), working_tables(spark) as keep:
         table = spark.createDataFrame(links, "node long, parent long")
         found = rows(smallest_reachable(table, keep))
     assert found == sorted((node, root) for node, root in roots.items() if node != root)
