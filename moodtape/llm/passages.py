@@ -246,9 +246,10 @@ def _compared(candidates: DataFrame, texts: DataFrame, search: Search) -> DataFr
     missing, padding = F.greatest(-at, F.lit(0)), F.lit(b"\0")
     inside = F.substring("words", at + missing + 1, size - missing)
     excerpt = F.rpad(F.concat(F.rpad(F.lit(b""), missing, padding), inside), size, padding)
+    words = map_chunks(texts, hashed, "holder long, words binary")
+    # One source can serve most of the candidates.
     pairs = (
-        candidates.select("*", F.inline(sides))
-        .join(map_chunks(texts, hashed, "holder long, words binary"), "holder")
+        look_up(candidates.select("*", F.inline(sides)), words, ["holder"])
         .select(*candidates.columns, "is_own", excerpt.alias("excerpt"))
         .groupBy(*candidates.columns)
         .agg(

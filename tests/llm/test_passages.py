@@ -14,6 +14,7 @@ from moodtape.llm.compact_windows import Forest
 from moodtape.llm.documents import read_corpus_table
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, ids_and_texts, prose, words_of
+from tests.scale import as_if_large
 
 
 def shingles(words: list[str]) -> Counter:
@@ -80,6 +81,15 @@ def test_passages_with_an_edit_in_every_fifty_words_are_found(spark):
     assert pairs <= {(copy, copy - 1) for copy in range(1, 300, 2)} and len(pairs) >= 147
 
 
+def test_a_source_of_most_documents_is_compared_in_shards(spark):
+    rng = random.Random(4)
+    passage = prose(rng, 60)
+    texts = {doc_id: f"#{doc_id} {passage} #{doc_id}" for doc_id in range(1, 300)} | {0: passage}
+    with as_if_large(spark):
+        found = rows(passages.repeated_passages(documents(spark, texts)))
+    assert found == [(doc_id, 0, 1, 61, 0, 1.0) for doc_id in range(1, 300)]
+
+
 def test_repeats_are_cut_out_and_everything_else_stays(spark):
     passage = prose(random.Random(3), 50)
     kept = [(1, f"{passage} first"), (1, f"{passage} first"), (4, passage), (4, "~"), (5, None)]
