@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -22,11 +21,11 @@ from moodtape.operators.skew import look_up
 _CHUNK_BYTES = 8 * 2**20
 _LANES = 256
 _WRAPPERS_PER_BATCH = 1000
-_PARTIAL = "host string, lane int, wrapper binary"
+_PARTIAL = "host string, lane int, wrapper string"
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """A pickled ``wrapper`` for each ``host``, which can be stored and applied to later pages.
+    """A ``wrapper`` in JSON for each ``host``, which can be stored and applied to later pages.
 
     Pages are merged where they are read. Those partial wrappers are merged in lanes and then per
     host, so a host with most of the pages is shared by many tasks, and no HTML is shuffled.
@@ -66,7 +65,7 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), url, whole_text("html"), host)
 
 
-def _merged(wrappers: Iterable[Slot]) -> bytes:
+def _merged(wrappers: Iterable[Slot]) -> str:
     """Merge like with like, as in a binary counter, so that a late layout can gather support."""
     levels: list[Slot] = []
     for seen, wrapper in enumerate(wrappers, 1):
@@ -75,7 +74,7 @@ def _merged(wrappers: Iterable[Slot]) -> bytes:
         levels.append(wrapper)
     while len(levels) > 1:
         levels[-2].merge(levels.pop())
-    return pickle.dumps(levels[0])
+    return levels[0].to_json()
 
 
 def _of_pages(chunk: pa.RecordBatch) -> Columns:
@@ -96,7 +95,7 @@ def _of_wrappers(batches: Batches) -> Iterator[Columns]:
     rows = (row for batch in batches for row in batch.to_pylist())
     merged = []
     for host, parts in groupby(rows, itemgetter("host")):
-        merged.append((host, 0, _merged(pickle.loads(part["wrapper"]) for part in parts)))
+        merged.append((host, 0, _merged(Slot.from_json(part["wrapper"]) for part in parts)))
         if len(merged) == _WRAPPERS_PER_BATCH:
             yield transposed(merged, ("host", "lane", "wrapper"))
             merged = []
@@ -104,6 +103,6 @@ def _of_wrappers(batches: Batches) -> Iterator[Columns]:
 
 
 def _extracted(chunk: pa.RecordBatch) -> Columns:
-    loaded = lru_cache(maxsize=256)(pickle.loads)
+    loaded = lru_cache(maxsize=256)(Slot.from_json)
     pages = zip(chunk["html"].to_pylist(), (wrapper.as_py() for wrapper in chunk["wrapper"]))
     return {"text": [main_text(html, wrapper and loaded(wrapper)) for html, wrapper in pages]}

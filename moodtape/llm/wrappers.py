@@ -6,6 +6,7 @@ two wrappers gives that of all their pages, so the work can be split in any way.
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -52,6 +53,27 @@ class Slot:
             slot.witnesses, slot.blocks = witnesses, []
         return slots[0]
 
+    @classmethod
+    def from_json(cls, stored: str) -> Slot:
+        """The wrapper that ``to_json`` wrote."""
+
+        def slot(fields: list) -> Slot:
+            (tag, names, is_furniture), children, counts, common, witnesses = fields
+            label = Label(tag, tuple(names), is_furniture)
+            return cls(label, [*map(slot, children)], *counts, dict(common), frozenset(witnesses))
+
+        return slot(json.loads(stored))
+
+    def to_json(self) -> str:
+        """The wrapper as plain data, so that loading a stored one can't run any code."""
+
+        def fields(slot: Slot) -> list:
+            counts = slot.pages, slot.texts, slot.chars, slot.link_chars
+            common, witnesses = sorted(slot.common_texts.items()), sorted(slot.witnesses)
+            return [slot.label, slot.children, counts, common, witnesses]
+
+        return json.dumps(self, default=fields, separators=(",", ":"))
+
     def walk(self) -> Iterator[Slot]:
         """This slot and all below it, each before its children."""
         waiting = [self]
