@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 MAX_DEPTH = 100
@@ -45,6 +45,20 @@ _ENDED_BY = {
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_HIDES_OR_CLOSES = re.compile(r"hidden|display|/\Z", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?|(/)\Z""")
+_IN_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+# A comment, an element of raw text with its content, a tag, or any other declaration. What is never
+# closed runs to the end of the page, as in browsers, which also keeps the search linear.
+_MARKUP = re.compile(
+    rf"""<(?:
+      !--(?:-?>|.*?(?:--!?>|\Z))
+    | (script|style|title|textarea|iframe)(?=[\s/>]){_IN_TAG}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
+    | (/?[a-z][^\s/>]*+)({_IN_TAG})>?
+    | [!?/][^>]*+>?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
 
 
 class Block(NamedTuple):
@@ -77,9 +91,16 @@ def parse(html: str) -> Element:
     Inline markup is dissolved, and ``br`` ends a block. Text nested deeper than ``MAX_DEPTH``
     blocks belongs to its ancestor at that depth.
     """
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    builder, parts = _TreeBuilder(), _MARKUP.split(html)
+    builder.add_text(parts[0])
+    for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
+        if tag and tag[0] == "/":
+            builder.end_tag(tag[1:].lower())
+        elif tag:
+            builder.start_tag(tag.lower(), attributes)
+        if text:
+            builder.add_text(text)
+    builder.end_block()
     return builder.root
 
 
@@ -93,69 +114,58 @@ class _Open(NamedTuple):
     is_unseen: bool
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.root = Element(Label("body"), [], [])
         self._open = [_Open("", "", self.root, 0, False)]
         self._open_tags: dict[str, int] = defaultdict(int)
         self._parts: list[str] = []
         self._link_chars = self._blocks = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr"):
-            self._end_block()
+            self.end_block()
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
-        if tag in _BLOCK_TAGS:
+        is_block = tag in _BLOCK_TAGS
+        if is_block:
             while (ended := self._open[-1].block_tag) == "p" or ended in _ENDED_BY.get(tag, ()):
-                self.handle_endtag(ended)
+                self.end_tag(ended)
+        # Most inline tags differ only in an address, which isn't worth reading.
+        stated = _stated(attributes if is_block or _HIDES_OR_CLOSES.search(attributes) else "")
         _, block_tag, element, depth, is_unseen = self._open[-1]
-        attribute = dict(attrs).get
-        if tag in UNSEEN_TAGS or (attrs and _is_hidden(attrs)):
-            is_unseen = True
-        if tag in _BLOCK_TAGS:
-            self._end_block()
+        is_unseen = is_unseen or stated.is_hidden or tag in UNSEEN_TAGS
+        if is_block:
+            self.end_block()
             block_tag = tag
             if not is_unseen and depth < MAX_DEPTH:
                 in_content = tag == "header" and any(map(self._open_tags.get, ("article", "main")))
-                label = _label(tag, in_content, *map(attribute, ("id", "class", "role")))
-                element.children.append(Element(label, [], []))
+                element.children.append(Element(_label(tag, in_content, stated), [], []))
                 element, depth = element.children[-1], depth + 1
         elif tag in UNSEEN_TAGS:
             block_tag = tag
         self._open.append(_Open(tag, block_tag, element, depth, is_unseen))
         self._open_tags[tag] += 1
+        if stated.closes_itself:
+            self.end_tag(tag)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in _HEADINGS and self._open[-1].block_tag in _HEADINGS:
             tag = self._open[-1].block_tag
         while self._open_tags[tag]:
             if self._open[-1].tag in _BLOCK_TAGS:
-                self._end_block()
+                self.end_block()
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
             if closed == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, escaped: str) -> None:
         if not self._open[-1].is_unseen:
-            self._parts.append(data)
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...`` as a comment, as browsers do, where the base class may give up."""
-        return self.parse_bogus_comment(i, report)
-
-    def updatepos(self, i: int, j: int) -> int:
-        """Lines and columns aren't needed, so they aren't counted."""
-        return j
+            self._parts.append(text := unescape(escaped))
+            self._link_chars += len(text.strip()) if self._open_tags["a"] else 0
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
-    def _end_block(self) -> None:
+    def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 self._open[-1].element.blocks.append(Block(self._blocks, text, self._link_chars))
@@ -163,23 +173,32 @@ class _TreeBuilder(HTMLParser):
             self._parts, self._link_chars = [], 0
 
 
-def _is_hidden(attributes: list[tuple[str, str | None]]) -> bool:
-    return any(
-        name == "hidden" or (name == "style" and _NOT_DISPLAYED.search(value or ""))
-        for name, value in attributes
-    )
+class _Stated(NamedTuple):
+    """What a start tag says after its name."""
+
+    names: str
+    role: str | None
+    is_hidden: bool
+    closes_itself: bool
+
+
+@lru_cache(maxsize=4096)
+def _stated(attributes: str) -> _Stated:
+    found = _ATTRIBUTE.findall(attributes)
+    values = {name.lower() or slash: unescape("".join(value)) for name, *value, slash in found}
+    names = f"{values.get('id', '')} {values.get('class', '')}"
+    is_hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
+    return _Stated(names, values.get("role"), is_hidden, "/" in values)
 
 
 @lru_cache(maxsize=4096)
-def _label(
-    tag: str, in_content: bool, own_id: str | None, classes: str | None, role: str | None
-) -> Label:
+def _label(tag: str, in_content: bool, stated: _Stated) -> Label:
     """Names count by their words, so that ``post-17`` and ``post-18`` are the same part."""
-    names = tuple(word.lower() for word in _NAME_WORD.findall(f"{own_id or ''} {classes or ''}"))
+    names = tuple(word.lower() for word in _NAME_WORD.findall(stated.names))
     is_furniture = (
         (tag == "header" and not in_content)
         or tag in FURNITURE_TAGS
-        or role in FURNITURE_ROLES
+        or stated.role in FURNITURE_ROLES
         or (tag not in _HEADINGS and not FURNITURE_WORDS.isdisjoint(names))
     )
     return Label(tag, names, is_furniture)

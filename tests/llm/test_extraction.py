@@ -72,6 +72,14 @@ def test_a_sites_wrapper_frees_its_articles(layout):
     assert [main_text(html, wrapper) for html, _ in made] == [text for _, text in made]
 
 
+def test_a_stored_wrapper_reads_back_whole():
+    made = site("undeclared", 9)
+    stored = wrapper_of([*(html for html, _ in made), "<div>" * 5000]).to_json()
+    wrapper = Slot.from_json(stored)
+    assert wrapper.to_json() == stored
+    assert [main_text(html, wrapper) for html, _ in made] == [text for _, text in made]
+
+
 def test_template_that_no_markup_declares_takes_other_pages_to_see():
     [(html, _)] = site("undeclared", 1)
     assert "Thanks for reading!" in main_text(html, None)
@@ -95,8 +103,13 @@ def test_tree_matching_keeps_levels_and_order():
         ("<article><p>same</p><p><a>a link</a></p><p>same</p></article>", "same\na link\nsame"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu</nav><![odd]>", ""),
+        ("<P TITLE='a>b' data-x=\"<p hidden>\">c</P><DIV CLASS=Ad>d</DIV><p>e", "c\ne"),
+        ("<script src='x'/>a<svg/>b<i hidden />c<i hidden title=x/>d</i>e", "abce"),
+        ("a<!-->b<!-- -- > --!>c<?pi?>d</>e<SCRIPT>'</scripts>'</Script >f", "abcdef"),
+        ("<p>a<p title=it's>b<p>it's<a href='cut off", "a\nb\nit's"),
+        *((f"<p>x{opener * 200_000}", "x") for opener in ("<!--", "<a ", "<a b='", "<style>")),
     ],
-    ids=range(7),
+    ids=range(15),
 )
 def test_sloppy_markup(html, text):
     assert main_text(html, wrapper_of([html] * 9)) == text
