@@ -43,7 +43,8 @@ from moodtape.operators.skew import look_up
 MAX_ORDER = 7
 ENTRIES_PER_ARRAY = 2**16
 ARRAYS_PER_PASS = 128
-MAX_PASSES = 4
+# Joining a model takes about as long as six passes, and shuffles some twelve times the texts' size.
+MAX_PASSES = 8
 # The discounts of n-grams seen once, twice and more often, where too few are seen to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
