@@ -45,13 +45,17 @@ MAX_EXAMPLES = 50_000
 DICTIONARY_WORDS = 20_000
 CONTEXT_CHARS = 48
 
-# A private key, a password in an address, a value assigned to a name, and any long token.
+# A private key, a password in an address, a value assigned to a name, and any long token. No part
+# gives back what it has read, and a token that is itself a name is read and then passed over, so the
+# search stays linear.
 _CANDIDATE = re.compile(
     r"""
-    -----BEGIN[ A-Z]{0,20}\ PRIVATE\ KEY-----\s*([A-Za-z0-9+/=\s]{16,}?)\s*+-----END
+    -----BEGIN[ A-Z]{0,20}\ PRIVATE\ KEY-----\s*+(?=[A-Za-z0-9+/=\s]{16})
+      ([A-Za-z0-9+/=]++(?:\s++[A-Za-z0-9+/=]++)*+)\s*+-----END
     | ://[^\s/:@]++:([^\s/@]{4,}+)@
     | [:=][ \t]{0,8}["']?(?!//|-----)([!#-&*+\--:=?-Z^-z~]{8,}+)
-    | (?<![\w+/-])([\w+/-]{20,}+(?:\.[\w-]{10,}+)*+)(?![ \t]{0,8}[:=][ \t]{0,8}["']?[\w+/])
+    | (?<![\w+/-])([\w+/-]{20,}+(?:\.[\w-]{10,}+)*+)
+      (?P<is_name>(?=[ \t]{0,8}[:=][ \t]{0,8}["']?[\w+/]))?
     """,
     re.ASCII | re.VERBOSE,
 )
@@ -201,6 +205,8 @@ def _candidates(chunk: pa.RecordBatch) -> Columns:
     rows, findings = [], []
     for row, text in enumerate(chunk["text"].to_pylist()):
         for match in _CANDIDATE.finditer(text):
+            if match.lastgroup == "is_name":
+                continue
             start, end = match.span(match.lastindex)
             before = text[max(start - CONTEXT_CHARS, 0) : start]
             after = text[end : end + CONTEXT_CHARS]
