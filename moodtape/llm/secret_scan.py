@@ -46,8 +46,8 @@ DICTIONARY_WORDS = 20_000
 CONTEXT_CHARS = 48
 
 # A private key, a password in an address, a value assigned to a name, and any long token. No part
-# gives back what it has read, and a token that is itself a name is read and then passed over, so the
-# search stays linear.
+# gives back what it has read, and a token that is itself a name is read and then passed over, so
+# the search stays linear.
 _CANDIDATE = re.compile(
     r"""
     -----BEGIN[ A-Z]{0,20}\ PRIVATE\ KEY-----\s*+(?=[A-Za-z0-9+/=\s]{16})
