@@ -44,6 +44,7 @@ _ENDED_BY = {
     **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+")
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _HIDES_OR_CLOSES = re.compile(r"hidden|display|/\Z", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?|(/)\Z""")
@@ -162,7 +163,7 @@ class _TreeBuilder:
 
     def add_text(self, escaped: str) -> None:
         if not self._open[-1].is_unseen:
-            self._parts.append(text := unescape(escaped))
+            self._parts.append(text := _decoded(escaped))
             self._link_chars += len(text.strip()) if self._open_tags["a"] else 0
 
     def end_block(self) -> None:
@@ -173,6 +174,14 @@ class _TreeBuilder:
             self._parts, self._link_chars = [], 0
 
 
+def _decoded(escaped: str) -> str:
+    try:
+        return unescape(escaped)
+    except ValueError:
+        # Python refuses a number of thousands of digits. Eight are already beyond all code points.
+        return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", escaped))
+
+
 class _Stated(NamedTuple):
     """What a start tag says after its name."""
 
@@ -185,7 +194,7 @@ class _Stated(NamedTuple):
 @lru_cache(maxsize=4096)
 def _stated(attributes: str) -> _Stated:
     found = _ATTRIBUTE.findall(attributes)
-    values = {name.lower() or slash: unescape("".join(value)) for name, *value, slash in found}
+    values = {name.lower() or slash: _decoded("".join(value)) for name, *value, slash in found}
     names = f"{values.get('id', '')} {values.get('class', '')}"
     is_hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
     return _Stated(names, values.get("role"), is_hidden, "/" in values)
