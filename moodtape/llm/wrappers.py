@@ -7,9 +7,12 @@ two wrappers gives that of all their pages, so the work can be split in any way.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from operator import attrgetter
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -121,14 +124,40 @@ def matching(left: Slot, right: Slot) -> _Pairs:
     ours, theirs = ([c for c in slot.children if c.label in shared] for slot in (left, right))
     if len(ours) == len(shared) and [c.label for c in ours] == [c.label for c in theirs]:
         return [(left, right), *(pair for both in zip(ours, theirs) for pair in matching(*both))]
-    best: list[_Pairs] = [[(left, right)]] * (len(theirs) + 1)
+    return [(left, right), *_matched_siblings(ours, theirs)]
+
+
+class _Alignment(NamedTuple):
+    """Siblings paired in order: the last partner's place, the size, and the last two's pairs."""
+
+    end: int
+    size: int
+    pairs: _Pairs
+    before: _Alignment | None
+
+
+def _matched_siblings(ours: list[Slot], theirs: list[Slot]) -> _Pairs:
+    """The table of simple tree matching, with a row kept as the places at which its value rises.
+
+    Only equally labelled siblings are visited, so thousands of them with different ids stay cheap.
+    """
+    places, end, size = defaultdict(list), attrgetter("end"), attrgetter("size")
+    for place, other in enumerate(theirs):
+        places[other.label].append(place)
+    row = [_Alignment(-1, 0, [], None)]
     for child in ours:
-        above, best = best, best[:1]
-        for place, other in enumerate(theirs):
-            paired = matching(child, other)
-            with_both = above[place] + paired if paired else []
-            best.append(max(above[place + 1], best[place], with_both, key=len))
-    return best[-1]
+        starts = [(at, row[bisect_left(row, at, key=end) - 1]) for at in places[child.label]]
+        for place, before in starts:
+            pairs = matching(child, theirs[place])
+            longer = _Alignment(place, before.size + len(pairs), pairs, before)
+            if longer.size > row[bisect_right(row, place, key=end) - 1].size:
+                first = bisect_left(row, place, key=end)
+                row[first : bisect_left(row, longer.size, first, key=size)] = [longer]
+    best, backwards = row[-1], []
+    while best:
+        backwards += reversed(best.pairs)
+        best = best.before
+    return backwards[::-1]
 
 
 def main_text(html: str, wrapper: Slot | None) -> str:

@@ -85,6 +85,41 @@ def test_template_that_no_markup_declares_takes_other_pages_to_see():
     assert "Thanks for reading!" in main_text(html, None)
 
 
+def test_tree_matching_pairs_as_many_as_the_whole_table():
+    def by_table(left: Slot, right: Slot) -> int:
+        if left.label != right.label:
+            return 0
+        row = [0] * (len(right.children) + 1)
+        for child in left.children:
+            above, row = row, [0]
+            for at, other in enumerate(right.children):
+                row.append(max(above[at + 1], row[at], above[at] + by_table(child, other)))
+        return row[-1] + 1
+
+    def tree(depth: int) -> str:
+        names = rng.choices("xyz", k=rng.randint(0, 6) if depth else 0)
+        return "".join(f'<div class="{name}">{tree(depth - 1)}</div>' for name in names)
+
+    rng = random.Random(1)
+    for _ in range(200):
+        left, right = Slot.of_page(tree(3)), Slot.of_page(tree(3))
+        ours, theirs = zip(*matching(left, right))
+        assert len(set(ours)) == len(set(theirs)) == len(ours) == by_table(left, right)
+
+
+def test_pages_with_thousands_of_named_paragraphs_are_aligned():
+    rng = random.Random(2)
+    names = sorted({"".join(rng.choices("xyzw", k=12)) for _ in range(10_000)})
+    orders = [names, rng.sample(names, len(names))]
+    htmls = ["".join(f'<p id="{name}">{name}' for name in order) for order in orders]
+    assert main_text(htmls[1], wrapper_of(htmls)) == "\n".join(orders[1])
+
+
+def test_endless_character_references_are_decoded():
+    huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
+    assert main_text(f'<p class="{huge}">{huge} {padded} &#66;</p>', None) == "\ufffd A B"
+
+
 def test_tree_matching_keeps_levels_and_order():
     left = Slot.of_page("<div><p>a</div><div><ul><li>b</ul><p>c</div><section></section>")
     right = Slot.of_page("<section></section><div><ul><li>d</ul><p>e</div>")
