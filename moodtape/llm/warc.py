@@ -60,7 +60,8 @@ def write_archives(
 
     The payload is ``html`` in UTF-8, empty for null. Of equal payloads of at least 100 bytes, the
     smallest ``page_id`` is the response, and the others revisit it. Rows that repeat that id, and
-    rows without an id, are responses too. A null ``url`` is written as ``about:blank``.
+    rows without an id, are responses too. A null ``url`` is written as ``about:blank``, and bytes
+    that aren't UTF-8 as U+FFFD.
 
     The dictionary is trained on the starts of ``sample_records`` records, chosen by hash. Each task
     writes files of about ``archive_bytes``. The index (``page_id``, ``archive``, ``offset``,
@@ -69,7 +70,7 @@ def write_archives(
     spark, payload = pages.sparkSession, whole_text("html").cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long"),
-        F.col("url").cast("string"),
+        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
         F.length(payload).alias("payload_bytes"),

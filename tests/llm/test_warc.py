@@ -70,3 +70,11 @@ def test_a_single_page_and_the_sample(spark, sample_dir, tmp_path):
         (page_id, len(html.encode()), hashlib.sha256(html.encode()).hexdigest(), "response", None)
         for page_id, _, html in rows(read_corpus_table(spark, sample_dir, "pages"))
     ]
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
+    broken = "cast(x'61FF' AS string)"
+    page = spark.range(1).selectExpr("id AS page_id", f"{broken} AS url", f"{broken} AS html")
+    warc.write_archives(page, f"{tmp_path}/archives")
+    records = warc.read_archives(spark, f"{tmp_path}/archives")
+    assert rows(records.select("url", "payload")) == [("a%EF%BF%BD", "a\ufffd".encode())]
