@@ -7,9 +7,9 @@ apart by a ``model_id``.
 
 A model is stored as sorted hashes with a weight each: the logarithm of the back-off weight for a
 context, and for an n-gram that of how much likelier it is than by backing off. A byte's log
-probability is then simply the sum of the weights that are found for it. So a model is broadcast in
-a few parts of bounded size, without shuffling any text. One that is too large for that stays on the
-executors, and each block of texts fetches the entries that it needs by a join.
+probability is then simply the sum of the weights that are found for it, wherever they are found. So
+texts are scored in one scan and never shuffled: the most used entries, up to a bound, are
+broadcast, and only the hashes that those lack are joined to the rest on the executors.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.execution import materialize, working_tables
-from moodtape.llm.arrays import flat_bytes, mixed, runs
+from moodtape.llm.arrays import flat_bytes, mixed, offsets_of, runs
 from moodtape.llm.batches import (
     Batches,
     Columns,
@@ -42,9 +43,8 @@ from moodtape.operators.skew import look_up
 
 MAX_ORDER = 7
 ENTRIES_PER_ARRAY = 2**16
-ARRAYS_PER_PASS = 128
-# Joining a model takes about as long as six passes, and shuffles some twelve times the texts' size.
-MAX_PASSES = 8
+# An entry takes 12 bytes, so these take 100 MB in each Python worker.
+BROADCAST_ENTRIES = 2**23
 # The discounts of n-grams seen once, twice and more often, where too few are seen to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -52,21 +52,28 @@ _UNIFORM = 1 / 256
 _SORTED_BYTES = 6 * 2**20
 _CHUNK_BYTES = 800 * 2**10
 _COUNTS_IN_MEMORY = 1_500_000
-_TEXT = "struct<doc_id: long, row_key: long, model_id: long, text: string>"
-_SCORE = "doc_id long, row_key long, part int, log_probability double"
+_SCORE = "doc_id long, row_key long, log_probability double, rare_keys array<long>"
 
 
 @dataclass(frozen=True)
 class NgramModels:
-    """``arrays`` has a row of sorted ``keys`` and their ``weights`` for each ``hash_range``."""
+    """``arrays`` has a row of sorted ``keys`` and their ``weights`` for each ``hash_range``.
+
+    Where there are entries beyond those to broadcast, they lie in rows that are marked ``is_rare``.
+    """
 
     arrays: DataFrame
-    hash_ranges: int
+    has_rare: bool
     order: int
 
     @classmethod
-    def fit(cls, texts: DataFrame, order: int = 5) -> NgramModels:
-        """Estimate one model for each ``model_id`` from its ``text`` rows. Neither may be null."""
+    def fit(
+        cls, texts: DataFrame, order: int = 5, broadcast_entries: int = BROADCAST_ENTRIES
+    ) -> NgramModels:
+        """Estimate one model for each ``model_id`` from its ``text`` rows. Neither may be null.
+
+        At most ``broadcast_entries`` are ever collected and broadcast. The bound changes no score.
+        """
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 1 to {MAX_ORDER}")
         with working_tables(texts.sparkSession) as keep:
@@ -79,101 +86,100 @@ class NgramModels:
             )
             counts = keep(_with_lower_orders(counts, order))
             shares = keep(_discounted(counts, keep(_discounts(counts))))
-            entries = map_partitions(
-                _weights(shares, order), partial(map, _keyed), "key long, weight float"
-            )
-            # There are no more contexts than n-grams, and hashes spread evenly over the ranges.
-            bits = max(2 * shares.count() // ENTRIES_PER_ARRAY, 1).bit_length()
-            hash_range = F.shiftright("key", 64 - bits) + 2 ** (bits - 1)
-            arrays = _sorted_arrays(entries.withColumn("hash_range", hash_range), "hash_range")
-            return cls(materialize(arrays), 2**bits, order)
-
-    def log_probabilities(
-        self, texts: DataFrame, arrays_per_pass: int = ARRAYS_PER_PASS, max_passes: int = MAX_PASSES
-    ) -> DataFrame:
+            n_entries, rare_tier = _size_and_rare_tier(shares, broadcast_entries)
+            weights = _weights(shares, order).withColumn("is_rare", _tier("uses") <= rare_tier)
+            schema = "key long, weight float, is_rare boolean"
+            entries = map_partitions(weights.drop("uses"), partial(map, _keyed), schema)
+            return cls(materialize(_sorted_arrays(entries, n_entries)), rare_tier >= 0, order)
+
+    def log_probabilities(self, texts: DataFrame) -> DataFrame:
         """The natural ``log_probability`` of each ``text`` under the model of its ``model_id``.
 
         There is one row for each different ``doc_id`` and ``row_key``. An empty text has 0, and a
-        model that saw no text finds all bytes equally likely. The texts are scanned once for every
-        ``arrays_per_pass`` arrays, which by default take at most 100 MB in each Python worker. If
-        that would take more than ``max_passes``, the models are joined instead, to the same result.
+        model that saw no text finds all bytes equally likely.
         """
         texts = texts.select("doc_id", "row_key", "model_id", "text")
 
         def scan(shared: Broadcast) -> DataFrame:
             return map_partitions(texts, lambda batches: shared.value.score(batches), _SCORE)
 
-        if self.hash_ranges <= arrays_per_pass * max_passes:
-            scores = with_each_block(texts.sparkSession, self._parts(arrays_per_pass), scan)
-        else:
-            scores = self._joined_scores(texts)
-        return (
-            scores.dropDuplicates(["doc_id", "row_key", "part"])
-            .groupBy("doc_id", "row_key")
-            .agg(F.sum("log_probability").alias("log_probability"))
+        scores = with_each_block(texts.sparkSession, [self._common_entries()], scan)
+        terms = scores.select("doc_id", "row_key", "log_probability", F.lit(1).alias("repeats"))
+        if self.has_rare:
+            rare = self.arrays.where("is_rare").select(F.inline(F.arrays_zip("keys", "weights")))
+            wanted = scores.select("doc_id", "row_key", F.explode("rare_keys").alias("key"))
+            # A large group of copies asks for the same keys.
+            found = look_up(wanted, rare.toDF("key", "weight"), ["key"])
+            terms = terms.union(found.select("doc_id", "row_key", "weight", F.lit(0)))
+        total = F.sum("log_probability") / F.sum("repeats")
+        return terms.groupBy("doc_id", "row_key").agg(total.alias("log_probability"))
+
+    def _common_entries(self) -> _CommonEntries:
+        rows = self.arrays.where(~F.col("is_rare")).toArrow().sort_by("hash_range")
+        keys, weights = (
+            rows[name].combine_chunks().flatten().to_numpy() for name in ("keys", "weights")
         )
+        return _CommonEntries(keys, weights, self.has_rare, self.order)
 
-    def _joined_scores(self, texts: DataFrame) -> DataFrame:
-        """A block asks once for each of its keys, so even the commonest n-gram is no busy key."""
-        entries = self.arrays.select(F.inline(F.arrays_zip("keys", "weights")))
-        with working_tables(texts.sparkSession) as keep:
-            # The blocks are written with their numbers, so a repeated task can't number them anew.
-            blocks = map_partitions(texts, _blocks, f"texts array<{_TEXT}>")
-            blocks = keep(blocks.withColumn("block", F.monotonically_increasing_id()))
-            ask = partial(_wanted_keys, order=self.order)
-            wanted = map_partitions(blocks, ask, "block long, key long")
-            # The keys far outweigh the texts by whose size Spark would decide on a broadcast.
-            found = wanted.hint("merge").join(entries.toDF("key", "weight"), "key")
-            served = blocks.hint("merge").join(_sorted_arrays(found, "block"), "block", "left")
-            score = partial(_scored_blocks, order=self.order)
-            return materialize(map_partitions(served, score, _SCORE))
-
-    def _parts(self, arrays_per_pass: int) -> Iterator[_Part]:
-        for first in range(0, self.hash_ranges, arrays_per_pass):
-            wanted = F.col("hash_range").between(first, first + arrays_per_pass - 1)
-            rows = self.arrays.where(wanted).toArrow().sort_by("hash_range")
-            keys, weights = (
-                rows[name].combine_chunks().flatten().to_numpy() for name in ("keys", "weights")
-            )
-            yield _Part(first, self.order, keys, weights)
 
+class _CommonEntries(NamedTuple):
+    """The most used entries of the models. With an n-gram they hold its context and its suffix."""
 
-class _Part(NamedTuple):
-    """Consecutive hash ranges of the models, or all the entries that some texts need."""
-
-    first_range: int
-    order: int
     keys: np.ndarray
     weights: np.ndarray
+    has_rare: bool
+    order: int
 
     def score(self, batches: Batches) -> Iterator[Columns]:
-        floor = 0.0 if self.first_range else math.log(_UNIFORM)
+        """Each text's log probability by these entries, and the keys that may still add to it."""
         for model_id, chunk in _by_model(batches):
+            model = np.array([model_id])
             grams, offsets = _grams(chunk["text"], self.order)
-            weights = np.append(self._summed(model_id, grams, self.order), 0.0)
+            weights, is_known = self._summed(model, grams, self.order)
             sizes = np.diff(offsets)
-            found = np.where(sizes > 0, np.add.reduceat(weights, offsets[:-1]), 0.0)
-            totals = found + sizes * floor
-            part = np.full(len(sizes), self.first_range)
-            yield {**columns_of(chunk), "part": part, "log_probability": totals}
-
-    def _summed(self, model_id: int, grams: np.ndarray, order: int) -> np.ndarray:
-        """The weights of n-grams, their contexts and all lower orders, each looked up once."""
+            found = np.where(sizes > 0, np.add.reduceat(np.append(weights, 0.0), offsets[:-1]), 0.0)
+            places = np.flatnonzero(~is_known & self.has_rare)
+            yield {
+                **columns_of(chunk),
+                "log_probability": found + sizes * math.log(_UNIFORM),
+                "rare_keys": self._lacking(model, grams, places, offsets),
+            }
+
+    def _summed(self, model: np.ndarray, grams: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
+        """The weights of n-grams with their contexts and lower orders, and which are here."""
         encoded = pa.array(grams).dictionary_encode()
-        distinct, model = encoded.dictionary.to_numpy(), np.array([model_id])
-        weights = self._found(_keys(model, order, distinct))
-        weights += self._found(_keys(model, -order, distinct >> 8))
+        distinct, kinds = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        weights, is_known = self._found(_keys(model, order, distinct))
+        weights += self._found(_keys(model, -order, distinct >> 8))[0]
         if order > 1:
-            weights += self._summed(model_id, distinct & _mask(order - 1), order - 1)
-        return weights.take(encoded.indices.to_numpy())
-
-    def _found(self, keys: np.ndarray) -> np.ndarray:
-        weights = np.zeros(len(keys))
+            weights += self._summed(model, distinct & _mask(order - 1), order - 1)[0]
+        return weights.take(kinds), is_known.take(kinds)
+
+    def _lacking(
+        self, model: np.ndarray, grams: np.ndarray, places: np.ndarray, offsets: np.ndarray
+    ) -> pa.Array:
+        """For each text, the keys that its n-grams at ``places`` need and that aren't here."""
+        lacking = []
+        for order in range(self.order, 0, -1):
+            suffixes = grams[places] & _mask(order)
+            keys = np.array([_keys(model, order, suffixes), _keys(model, -order, suffixes >> 8)])
+            is_lacking = ~self._found(keys.ravel())[1].reshape(keys.shape)
+            lacking.append([np.array([places, places])[is_lacking], keys[is_lacking]])
+            places = places[is_lacking[0]]
+        places, keys = np.hstack(lacking)
+        rows = np.searchsorted(offsets, places, "right") - 1
+        sizes = np.bincount(rows, minlength=len(offsets) - 1)
+        return pa.ListArray.from_arrays(offsets_of(sizes), keys[np.argsort(rows, kind="stable")])
+
+    def _found(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each key, or 0, and whether it is here."""
+        weights, is_known = np.zeros(len(keys)), np.zeros(len(keys), bool)
         if len(self.keys):
             rising = np.argsort(keys)
             places = np.searchsorted(self.keys, keys[rising]).clip(max=len(self.keys) - 1)
-            weights[rising] = np.where(self.keys[places] == keys[rising], self.weights[places], 0)
-        return weights
+            is_known[rising] = self.keys[places] == keys[rising]
+            weights[rising] = self.weights[places]
+        return weights * is_known, is_known
 
 
 def _mask(order: int) -> int:
@@ -186,7 +192,7 @@ def _keys(model_ids: np.ndarray, kinds: np.ndarray | int, grams: np.ndarray) ->
 
 
 def _keyed(batch: pa.RecordBatch) -> Columns:
-    return {"key": _keys(*numbers(batch, "model_id", "kind", "gram")), "weight": batch["weight"]}
+    return {**columns_of(batch), "key": _keys(*numbers(batch, "model_id", "kind", "gram"))}
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -208,40 +214,29 @@ def _by_model(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
                 yield int(model_id), chunk
 
 
-def _blocks(batches: Batches) -> Iterator[Columns]:
-    for _, chunk in _by_model(batches):
-        yield {"texts": pa.ListArray.from_arrays([0, chunk.num_rows], chunk.to_struct_array())}
-
+def _tier(uses: str) -> Column:
+    """How much an entry is used, in four steps for each doubling, so in at most 256."""
+    return F.floor(4 * F.log2(uses))
 
-def _opened(batches: Batches) -> Iterator[tuple[Columns, pa.RecordBatch]]:
-    """The cells of each block, and its texts as a batch."""
-    for batch in batches:
-        for cells in zip(*batch.columns):
-            block = dict(zip(batch.schema.names, cells))
-            yield block, pa.RecordBatch.from_struct_array(block["texts"].values)
 
+def _size_and_rare_tier(shares: DataFrame, broadcast_entries: int) -> tuple[int, int]:
+    """The number of entries, and the highest tier that doesn't fit the broadcast; -1 if all do."""
+    tiers = F.array(_tier("uses"), F.when(F.col("leads_context"), _tier("context_uses")))
+    sizes = shares.select(F.explode(tiers).alias("tier")).dropna().groupBy("tier").count()
+    sizes = dict(sorted(sizes.collect(), reverse=True))
+    reached = zip(sizes, accumulate(sizes.values()))
+    rare_tier = next((tier for tier, entries in reached if entries > broadcast_entries), -1)
+    return sum(sizes.values()), rare_tier
 
-def _wanted_keys(batches: Batches, order: int) -> Iterator[Columns]:
-    for block, texts in _opened(batches):
-        grams, model = _grams(texts["text"], order)[0], texts["model_id"][:1].to_numpy()
-        for size in range(order, 0, -1):
-            grams = np.unique(grams & _mask(size))
-            keys = np.append(_keys(model, size, grams), _keys(model, -size, np.unique(grams >> 8)))
-            yield {"block": pa.repeat(block["block"], len(keys)), "key": keys}
 
-
-def _scored_blocks(batches: Batches, order: int) -> Iterator[Columns]:
-    for block, texts in _opened(batches):
-        keys, weights = (np.asarray(block[name].values or []) for name in ("keys", "weights"))
-        yield from _Part(0, order, keys, weights).score([texts])
-
-
-def _sorted_arrays(entries: DataFrame, group: str) -> DataFrame:
+def _sorted_arrays(entries: DataFrame, n_entries: int) -> DataFrame:
+    """Hashes spread evenly over the ranges, which bounds the size of each array."""
+    bits = max(n_entries // ENTRIES_PER_ARRAY, 1).bit_length()
     return (
-        entries.groupBy(group)
+        entries.groupBy("is_rare", F.shiftright("key", 64 - bits).alias("hash_range"))
         .agg(F.sort_array(F.collect_list(F.struct("key", "weight"))).alias("entries"))
-        .select(group, "entries.key", "entries.weight")
-        .toDF(group, "keys", "weights")
+        .select("is_rare", "hash_range", "entries.key", "entries.weight")
+        .toDF("is_rare", "hash_range", "keys", "weights")
     )
 
 
@@ -270,17 +265,21 @@ def _suffix(order: Column) -> Column:
 
 
 def _with_lower_orders(counts: DataFrame, order: int) -> DataFrame:
-    """Add the shorter n-grams. Their count is the number of different bytes seen before them."""
+    """Add the shorter n-grams. Their count is the number of different bytes seen before them.
+
+    ``uses`` is how often an n-gram of any order occurs.
+    """
     longer = F.col("longer")
     continuations = (
         counts.withColumn("longer", F.explode(F.lit(list(range(1, order + 1)))))
         .where(longer > 1)
-        .select("model_id", "longer", _suffix(longer).alias("gram"))
-        .distinct()
+        .groupBy("model_id", "longer", _suffix(longer).alias("gram"))
+        .agg(F.sum("count").alias("uses"))
         .groupBy("model_id", (longer - 1).alias("order"), _suffix(longer - 1).alias("gram"))
-        .count()
+        .agg(F.count("*").alias("count"), F.sum("uses").alias("uses"))
     )
-    return continuations.unionByName(counts.withColumn("order", F.lit(order)))
+    longest = counts.withColumns({"order": F.lit(order), "uses": F.col("count")})
+    return continuations.unionByName(longest)
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
@@ -307,6 +306,8 @@ def _discounted(counts: DataFrame, discounts: DataFrame) -> DataFrame:
         "model_id",
         "order",
         "gram",
+        "uses",
+        F.sum("uses").over(same_context).alias("context_uses"),
         ((count - discount) / total).alias("own"),
         (F.sum(discount).over(same_context) / total).alias("backoff"),
         (F.col("gram") == F.min("gram").over(same_context)).alias("leads_context"),
@@ -326,10 +327,11 @@ def _weights(shares: DataFrame, top_order: int) -> DataFrame:
         )
         levels.append(level.drop("suffix"))
 
-    def entry(kind: Column, gram: Column, weight: Column) -> Column:
-        return F.struct(kind, gram, weight).cast("struct<kind: long, gram: long, weight: float>")
+    def entry(kind: Column, gram: Column, weight: Column, uses: str) -> Column:
+        layout = "struct<kind: long, gram: long, weight: float, uses: long>"
+        return F.struct(kind, gram, weight, uses).cast(layout)
 
-    of_gram = entry(F.col("order"), F.col("gram"), F.log1p(F.col("own") / backed_off))
-    of_context = entry(-F.col("order"), F.shiftright("gram", 8), F.log("backoff"))
+    of_gram = entry(F.col("order"), F.col("gram"), F.log1p(F.col("own") / backed_off), "uses")
+    of_context = entry(-F.col("order"), F.shiftright("gram", 8), F.log("backoff"), "context_uses")
     entries = F.array_compact(F.array(of_gram, F.when(F.col("leads_context"), of_context)))
     return reduce(DataFrame.unionByName, levels).select("model_id", F.inline(entries))

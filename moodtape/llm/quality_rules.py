@@ -14,7 +14,7 @@ from moodtape.execution import materialize
 from moodtape.llm.arrays import Words, flat_bytes
 from moodtape.llm.batches import Columns, map_chunks
 from moodtape.llm.documents import id_and_text, row_key, whole_text, without_rows
-from moodtape.llm.ngram_model import ARRAYS_PER_PASS, MAX_PASSES, NgramModels
+from moodtape.llm.ngram_model import BROADCAST_ENTRIES, NgramModels
 from moodtape.operators.skew import look_up
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -32,8 +32,8 @@ class QualityRules:
 
     All languages share a model, so that a quotation in another language is no fault. With
     ``model_per_language``, text that isn't in its stated language is rejected too. More
-    ``arrays_per_pass`` take more memory and fewer scans, and a model that needs more scans than
-    ``max_passes`` is joined rather than broadcast. Neither changes a result.
+    ``broadcast_entries`` of the model take more memory and leave less to join. They change no
+    result.
     """
 
     min_words: int = 50
@@ -42,8 +42,7 @@ class QualityRules:
     model_per_language: bool = False
     band_spreads: float = 4.0
     least_margin: float = 0.25
-    arrays_per_pass: int = ARRAYS_PER_PASS
-    max_passes: int = MAX_PASSES
+    broadcast_entries: int = BROADCAST_ENTRIES
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -99,9 +98,8 @@ def drop_poor_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
 def _log_probabilities(docs: DataFrame, rules: QualityRules) -> DataFrame:
     scope, half = ["lang"] * rules.model_per_language, F.pmod(F.xxhash64(whole_text()), F.lit(2))
     own, other = (F.xxhash64(*scope, each).alias("model_id") for each in (half, 1 - half))
-    models = NgramModels.fit(docs.select(whole_text(), own), rules.order)
-    texts = id_and_text(docs, row_key("lang"), other)
-    return models.log_probabilities(texts, rules.arrays_per_pass, rules.max_passes)
+    models = NgramModels.fit(docs.select(whole_text(), own), rules.order, rules.broadcast_entries)
+    return models.log_probabilities(id_and_text(docs, row_key("lang"), other))
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:

@@ -45,10 +45,11 @@ class KneserNey:
 
 
 @pytest.mark.parametrize(
-    ("order", "arrays_per_pass", "max_passes"), [(1, 128, 1), (5, 3, 100), (5, 1, 1)]
+    ("order", "broadcast_entries", "has_rare"),
+    [(1, 10**6, False), (5, 10**6, False), (5, 2000, True), (5, 0, True)],
 )
 def test_the_stored_model_gives_the_textbook_probabilities(
-    spark, scattered, monkeypatch, order, arrays_per_pass, max_passes
+    spark, scattered, monkeypatch, order, broadcast_entries, has_rare
 ):
     monkeypatch.setattr(ngram_model, "ENTRIES_PER_ARRAY", 4000)
     rng = random.Random(order)
@@ -56,7 +57,10 @@ def test_the_stored_model_gives_the_textbook_probabilities(
     corpora.append([])
     training = [(model, text) for model, texts in enumerate(corpora) for text in texts]
     table = spark.createDataFrame(training, ["model_id", "text"])
-    models = ngram_model.NgramModels.fit(table, order)
+    models = ngram_model.NgramModels.fit(table, order, broadcast_entries)
+    n_common = len(models._common_entries().keys)
+    assert models.has_rare == has_rare and n_common <= broadcast_entries
+    assert not has_rare or n_common >= broadcast_entries / 2
 
     probes = ["", "t", prose(rng, 30), "", prose(rng, 30, "fr"), "unseen 中\x00", ""]
     asked = [(model, place, model, text) for model in range(3) for place, text in enumerate(probes)]
@@ -66,21 +70,19 @@ def test_the_stored_model_gives_the_textbook_probabilities(
         sum(math.log(by_hand[model].probability(gram)) for gram in by_hand[model].grams(text))
         for model, *_, text in asked
     ]
-    if arrays_per_pass == 1:
-        # Beyond the allowed passes, no part of the model may be collected.
-        monkeypatch.delattr(ngram_model.NgramModels, "_parts")
-    found = [row[2] for row in rows(models.log_probabilities(texts, arrays_per_pass, max_passes))]
+    found = [row[2] for row in rows(models.log_probabilities(texts))]
     assert found == pytest.approx(wanted, rel=1e-5)
     context = b" the"[: order - 1]
     assert sum(by_hand[0].probability(context + bytes([b])) for b in range(256)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("count", [0, 40])
-def test_a_joined_model_gives_the_verdicts_of_a_broadcast_one(spark, count):
+@pytest.mark.parametrize(("count", "broadcast_entries"), [(0, 0), (40, 0), (40, 300)])
+def test_a_joined_model_gives_the_verdicts_of_a_broadcast_one(spark, count, broadcast_entries):
     rng = random.Random(4)
     texts = [*ODD_TEXTS, prose(rng, 200_000), *(prose(rng, 80) for _ in range(32))][:count]
     docs = documents(spark, zip([None, 1, 1, *range(2, count)], texts))
-    joined = rows(quality_rules.judge_documents(docs, QualityRules(order=3, max_passes=0)))
+    rules = QualityRules(order=3, broadcast_entries=broadcast_entries)
+    joined = rows(quality_rules.judge_documents(docs, rules))
     assert len(joined) == count
     assert not count or joined == rows(quality_rules.judge_documents(docs, QualityRules(order=3)))
 
