@@ -21,13 +21,16 @@ SUBSCRIBERS_PER_SHARD = 500
 ROWS_PER_SHARD = 200_000
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str], per_shard: int) -> DataFrame:
+def busy_keys(
+    rows: DataFrame, keys: Sequence[str], per_shard: int, weight: str | None = None
+) -> DataFrame:
     """The keys with more than ``per_shard`` rows and the ``shards`` that each should be cut into.
 
-    There are at most ``MAX_BUSY_KEYS``, so the result is always safe to broadcast.
+    A row stands for as many as its ``weight`` says, if that is given. There are at most
+    ``MAX_BUSY_KEYS``, so the result is always safe to broadcast.
     """
-    count = F.col("count")
-    busiest = rows.groupBy(*keys).count().where(count > per_shard)
+    count, total = F.col("count"), F.sum(weight) if weight else F.count("*")
+    busiest = rows.groupBy(*keys).agg(total.alias("count")).where(count > per_shard)
     busiest = busiest.orderBy(count.desc(), *keys).limit(MAX_BUSY_KEYS)
     shards = F.least(F.ceil(count / per_shard), F.lit(MAX_SHARDS)).cast("int")
     return F.broadcast(busiest.select(*keys, shards.alias("shards")))
@@ -84,15 +87,20 @@ def preceding_max(
     segment: Column,
     value: Column,
     output: str,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``output``: the greatest non-null ``value`` among the key's earlier rows in ``order``.
 
     One window per key would pass a busy key through a single task. Busy keys are cut by
     ``segment``, a number that never falls as ``order`` rises. Each segment is scanned on its own
     and then combined with the greatest value of all the segments before it.
+
+    The rows are counted to find the busy keys, unless ``sizes`` has each key's ``count`` already,
+    whole or in parts. Sizes that are off can unbalance the work, but don't change the result.
     """
+    counted, weight = (rows, None) if sizes is None else (sizes, "count")
     is_busy = F.col("shards").isNotNull()
-    cut = rows.join(busy_keys(rows, [key], ROWS_PER_SHARD), key, "left").withColumn(
+    cut = rows.join(busy_keys(counted, [key], ROWS_PER_SHARD, weight), key, "left").withColumn(
         "segment", F.when(is_busy, segment).otherwise(0)
     )
 

@@ -42,12 +42,15 @@ def closing_ticks(ticks: DataFrame) -> DataFrame:
     return keep_last(ticks, ["series_id", "date"], TICK_ORDER)
 
 
-def price_as_of(lookups: DataFrame, ticks: DataFrame, max_age_hours: int) -> DataFrame:
+def price_as_of(
+    lookups: DataFrame, ticks: DataFrame, max_age_hours: int, sizes: DataFrame | None = None
+) -> DataFrame:
     """As-of join: add the ``price`` of the latest tick of ``series_id`` at or before ``quoted_at``.
 
     Lookups without a tick in the last ``max_age_hours`` are dropped. Ticks and lookups are sorted
     into one timeline per series, so each tick is handled once however many lookups follow it, and
-    the timeline of a busy series is cut by the minute.
+    the timeline of a busy series is cut by the minute. ``sizes``, the ``count`` of each series'
+    ticks and lookups, spares the pass that finds those.
     """
     quotes = ticks.select("series_id", "quoted_at", F.struct(*TICK_ORDER, "price").alias("tick"))
     is_lookup = F.col("tick").isNull()
@@ -58,6 +61,7 @@ def price_as_of(lookups: DataFrame, ticks: DataFrame, max_age_hours: int) -> Dat
         segment=F.floor(F.unix_seconds("quoted_at") / _SEGMENT_SECONDS),
         value=F.col("tick"),
         output="latest",
+        sizes=sizes,
     )
     age = micros_between(F.col("latest.quoted_at"), F.col("quoted_at"))
     found = timeline.where(is_lookup & (age <= max_age_hours * MICROS_PER_HOUR))

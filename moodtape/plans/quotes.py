@@ -32,10 +32,9 @@ def intraday_premium(
     usable = ticks.usable_ticks(read_table(spark, data_dir, "ticks")).drop("date")
     subscribers = boards.withColumnRenamed("local_coin_id", "series_id")
 
-    # Both results are read several times, to find the busy series and then to handle them. Written
-    # once, they spare three shuffles of all ticks.
+    # The quotes are read several times. Written once, they lose their repeats only once.
     quotes = materialize(drop_unused(usable, subscriptions(boards, slots), "series_id").distinct())
-    local_quotes = materialize(fan_out(quotes, subscribers, ["series_id"], split_rows=True))
+    local_quotes = fan_out(quotes, subscribers, ["series_id"], split_rows=True)
     local_quotes = local_quotes.withColumnRenamed("price", "local_price")
 
     key = ["board_id", "tick_id", "quoted_at", "local_price"]
@@ -43,7 +42,11 @@ def intraday_premium(
         "foreign_price": {"series_id": F.col("bitcoin_id")},
         "fx_rate": {"series_id": F.col("fx_id")},
     }
-    found = ticks.price_as_of(stack(local_quotes, key, "leg", legs), quotes, max_age_hours)
+    # A series is looked up once for each local quote of each of its boards.
+    n_quotes = materialize(quotes.groupBy("series_id").count())
+    n_lookups = stack(fan_out(n_quotes, subscribers, ["series_id"]), ["count"], "leg", legs)
+    sizes = n_quotes.unionByName(n_lookups.drop("leg"))
+    found = ticks.price_as_of(stack(local_quotes, key, "leg", legs), quotes, max_age_hours, sizes)
     premium = premium_percent(F.col("local_price"), F.col("foreign_price"), F.col("fx_rate"))
     return (
         found.groupBy(*key)
