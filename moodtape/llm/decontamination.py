@@ -3,7 +3,8 @@
 By the q-gram lemma, a string of m characters that occurs with at most k edits shares at least
 ``m + 1 - q * (k + 1)`` q-grams with that place, and they lie on ``k + 1`` neighbouring diagonals
 (Rasmussen, Stoye and Myers, 2006). So shared q-grams are counted in overlapping bands of diagonals,
-and only the bands that reach the bound are aligned. The filter loses no match.
+first for whole items and then for their windows, and only the bands that reach the bound are
+aligned. The filter loses no match.
 
 Documents are never shuffled. The benchmark is indexed and broadcast in blocks of bounded size.
 """
@@ -27,10 +28,11 @@ from moodtape.llm.arrays import flat_bytes, offsets_of, ranges, runs, window_has
 from moodtape.llm.batches import Columns, columns_of, map_chunks, with_each_block
 from moodtape.llm.documents import id_and_text, row_key, whole_text, without_rows
 
-BLOCK_CHARS = 1_000_000
+# The index of a block takes about 100 MB in each Python worker.
+BLOCK_CHARS = 4_000_000
 
 _CHUNK_BYTES = 2**19
-_HITS_IN_MEMORY = 2_000_000
+_HITS_IN_MEMORY = 600_000
 _ALIGNED_AT_ONCE = 20_000
 _SPACE = ord(" ")
 
@@ -103,7 +105,7 @@ def drop_contaminated(
 
 
 class QgramIndex:
-    """The windows of some benchmark items, and where each q-gram occurs in them."""
+    """The windows of some benchmark items, and where each q-gram occurs in the items."""
 
     def __init__(self, items: pa.Table, matching: Matching):
         self._q = q = matching.q
@@ -118,19 +120,22 @@ class QgramIndex:
         self._items = np.repeat(np.arange(len(item_sizes)), self._item_windows)
         in_item = np.minimum(ranges(0, self._item_windows) * stride, last_starts[self._items])
         self._starts = item_starts[self._items] + in_item
-        self._sizes = np.minimum(item_sizes[self._items], matching.window_chars)
-        allowed = (self._sizes * matching.edit_rate).astype(int)
-        self._budgets = np.minimum(allowed, self._sizes // q - 1)
-        self._least_hits = self._sizes + 1 - q * (self._budgets + 1)
+        sizes = np.minimum(item_sizes, matching.window_chars)
+        budgets = np.minimum((sizes * matching.edit_rate).astype(int), sizes // q - 1)
+        self._item_bounds = sizes + 1 - q * (budgets + 1)
+        self._sizes, self._budgets = sizes[self._items], budgets[self._items]
+        self._window_bounds = self._item_bounds[self._items]
+        self._last_grams = self._starts + self._sizes - q
 
         # Q-grams that collide in the table only add hits, which the alignment sorts out.
-        n_grams = self._sizes - q + 1
-        self._bits = min(int(8 * n_grams.sum() + 1).bit_length(), 23)
-        slots = self._slots(self._codes)[ranges(self._starts, n_grams)]
+        n_grams = np.where(is_long_enough, item_sizes - q + 1, 0)
+        self._bits = min(int(32 * n_grams.sum() + 1).bit_length(), 23)
+        places = ranges(item_starts, n_grams).astype(np.int32)
+        slots = self._slots(self._codes)[places]
         by_slot = np.argsort(slots)
         self._slot_starts = offsets_of(np.bincount(slots, minlength=2**self._bits)).astype(np.int32)
-        self._hit_windows = np.repeat(np.arange(len(n_grams), dtype=np.int32), n_grams)[by_slot]
-        self._hit_places = ranges(0, n_grams).astype(np.int32)[by_slot]
+        self._hit_items = np.repeat(np.arange(len(n_grams), dtype=np.int32), n_grams)[by_slot]
+        self._hit_places = places[by_slot]
 
     def leaks(self, chunk: pa.RecordBatch) -> Columns:
         """A row for each text of the chunk and item of the index that it contains."""
@@ -171,16 +176,26 @@ class QgramIndex:
         for start, size in zip(*runs(np.cumsum(n_hits) // _HITS_IN_MEMORY)):
             stretch = slice(start, np.searchsorted(positions, positions[start + size - 1] + reach))
             hits = ranges(firsts[stretch], n_hits[stretch])
-            diagonals = np.repeat(positions[stretch], n_hits[stretch]) - self._hit_places.take(hits)
-            windows = self._hit_windows.take(hits).astype(np.int64)
-            halves = windows << 32 | diagonals // self._half_band
-            halves, counts = np.unique(halves, return_counts=True)
-            # A band is two halves side by side, so every half belongs to two bands.
-            is_pair = np.diff(halves) == 1
-            with_upper = counts + np.append(counts[1:] * is_pair, 0)
-            least = self._least_hits[halves >> 32]
-            bands = np.concatenate([halves[with_upper >= least], halves[counts >= least] - 1])
-            yield np.array([bands >> 32, (bands & 2**32 - 1) * self._half_band])
+            places = self._hit_places.take(hits)
+            shifts = np.repeat(positions[stretch], n_hits[stretch]) - places
+            may_match = self._in_full_band(self._hit_items.take(hits), shifts)
+            yield self._window_bands(places[may_match], shifts[may_match])
+
+    def _in_full_band(self, items: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+        """Whether each hit's whole item reaches the bound there. If not, no window of it does."""
+        halves = items.astype(np.int64) << 32 | (shifts + len(self._codes)) // self._half_band
+        bands = _full_bands(halves, self._item_bounds)
+        is_inside = pc.is_in(pa.array(halves), pa.array(np.append(bands, bands + 1)))
+        return is_inside.to_numpy(zero_copy_only=False)
+
+    def _window_bands(self, places: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+        """Count each hit for all the windows that hold its q-gram."""
+        firsts = np.searchsorted(self._last_grams, places)
+        n_windows = np.searchsorted(self._starts, places, "right") - firsts
+        windows = ranges(firsts, n_windows)
+        diagonals = np.repeat(shifts, n_windows) + self._starts[windows]
+        bands = _full_bands(windows << 32 | diagonals // self._half_band, self._window_bounds)
+        return np.array([bands >> 32, (bands & 2**32 - 1) * self._half_band])
 
     def _aligned(self, codes: np.ndarray, windows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Window, start, end and edits of the best alignment in each band that has one in budget.
@@ -208,6 +223,19 @@ class QgramIndex:
         return np.hstack(found)
 
 
+def _full_bands(halves: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The lower halves of the bands that reach their bound, given the half in which each hit lies.
+
+    A half's high 32 bits choose its bound. A band is two halves side by side, so every half belongs
+    to two bands.
+    """
+    halves, counts = np.unique(halves, return_counts=True)
+    with_upper = counts.copy()
+    with_upper[:-1] += counts[1:] * (np.diff(halves) == 1)
+    least = bounds[halves >> 32]
+    return np.concatenate([halves[with_upper >= least], halves[counts >= least] - 1])
+
+
 def _normalized(texts: pa.Array, margin: int) -> tuple[np.ndarray, ...]:
     """The folded code points of all texts, with ``margin`` zeros around each.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,26 @@ def test_exactly_the_items_within_budget_are_found(monkeypatch, alphabet, hits_i
     ]
 
 
+@pytest.mark.parametrize(("alphabet", "hits_in_memory"), [("ab", 500), ("abdefghi", 10**6)])
+def test_exactly_the_windows_within_budget_are_found(monkeypatch, alphabet, hits_in_memory):
+    monkeypatch.setattr(decontamination, "_HITS_IN_MEMORY", hits_in_memory)
+    rng = random.Random(3)
+    items = ["".join(rng.choices(alphabet, k=size)) for size in (41, 10, 97, 160)]
+    excerpts = (item[rng.randrange(len(item) // 2) :][:70] for item in items * 15)
+    texts = [edited(rng, excerpt, rng.randint(0, 5)) for excerpt in excerpts]
+    wanted = []
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        starts = {min(start, len(item) - 40) for start in range(0, len(item) - 30, 10)}
+        edits = [fewest_edits(item[start : start + 40], text) for start in starts]
+        if matches := [each for each in edits if each <= 4]:
+            wanted.append((doc_id, item_id, min(matches), len(matches) / len(edits)))
+
+    index = QgramIndex(pa.table({"item_id": range(4), "text": items}), Matching(40, 0.1, q=6))
+    ids = pa.array(range(len(texts)))
+    found = pa.table(index.leaks(pa.record_batch({"doc_id": ids, "row_key": ids, "text": texts})))
+    assert wanted and rows(found.select(["doc_id", "item_id", "edits", "share"])) == wanted
+
+
 def test_items_are_located_whatever_their_case_spacing_and_block(spark):
     rng = random.Random(2)
     short, long = prose(rng, 12, "fr"), prose(rng, 200)
