@@ -7,13 +7,15 @@
 4. Those passages are compared with their source, shingle by shingle.
 5. Votes can go to a document that has only part of a passage. So the passages that are shared under
    every hash function, and still unexplained, are matched among themselves by their whole content.
+6. The other unexplained passages with enough shared min-hashes are compared with the earlier
+   holders of their rarest shingles, earliest first, until one matches or none is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.execution import materialize, working_tables
+from moodtape.execution import Keep, materialize, working_tables
 from moodtape.llm.arrays import (
     Words,
     binaries,
@@ -37,6 +39,7 @@ from moodtape.llm.batches import (
     Batches,
     Columns,
     chunks,
+    columns_of,
     map_chunks,
     map_partitions,
     numbers,
@@ -44,9 +47,12 @@ from moodtape.llm.batches import (
 )
 from moodtape.llm.compact_windows import Forest
 from moodtape.llm.documents import id_and_text, row_key, with_edited_text
-from moodtape.operators.skew import look_up
+from moodtape.operators.skew import fan_out, look_up
 
 _WORD_BYTES = 4
+_RANKED_AT_ONCE = 20_000
+# Each pass over a shingle's holders reaches so many times as far as the one before.
+_HOLDER_GROWTH = 16
 # A window's document among those of its batch that have the same min-hash.
 _ALONE, _LEADS, _FOLLOWS = range(3)
 
@@ -94,12 +100,14 @@ def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
             windows = keep_briefly(_shared_windows(texts, search))
             sources = keep_briefly(_first_holders(windows, "signature", "place"))
             candidates = keep(_candidates(look_up(windows, sources, ["signature"]), search))
-        compared = keep(_compared(candidates, texts, search))
+        compared = keep(_compared(candidates.where("is_likely").drop("is_likely"), texts, search))
         rest = compared.where(F.col("content").isNotNull())
         holders = keep(_first_holders(rest, "content", "first"))
         verbatim = _verbatim_repeats(look_up(rest, holders, ["content"]))
         matches = compared.where(F.col("content").isNull()).select(verbatim.columns).union(verbatim)
-        return materialize(_longest_runs(matches, search))
+        matches = keep(matches)
+        edited = _edited_repeats(candidates, matches, texts, search, keep)
+        return materialize(_longest_runs(reduce(DataFrame.unionByName, edited, matches), search))
 
 
 def drop_repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
@@ -131,15 +139,26 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return string_hashes(words.vocabulary).astype("<u4")[words.ids], offsets_of(words.counts)
 
 
+def _hashed_words(texts: DataFrame) -> DataFrame:
+    def hashed(chunk: pa.RecordBatch) -> Columns:
+        return {"words": binaries(*_word_hashes(chunk["text"]))}
+
+    return map_chunks(texts, hashed, "doc_id long, words binary")
+
+
 def _shared_windows(texts: DataFrame, search: Search) -> DataFrame:
     """The windows whose min-hash, their ``signature``, is also one of another document."""
     schema = "signature long, doc_id long, place long, role byte"
     windows = map_partitions(texts, partial(map, partial(_windows, search=search)), schema)
-    # Only a signature's first document in a batch has to meet those of other batches.
-    peers = Window.partitionBy("signature", F.when(F.col("role") == _FOLLOWS, F.col("doc_id")))
+    return _only_shared(windows, "signature")
+
+
+def _only_shared(rows: DataFrame, key: str) -> DataFrame:
+    # Only a key's first document in a batch has to meet those of other batches.
+    peers = Window.partitionBy(key, F.when(F.col("role") == _FOLLOWS, F.col("doc_id")))
     has_peer = F.min("doc_id").over(peers) < F.max("doc_id").over(peers)
     is_shared = (F.col("role") != _ALONE) | has_peer
-    return windows.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared", "role")
+    return rows.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared", "role")
 
 
 def _place_shape(search: Search) -> tuple[int, ...]:
@@ -161,14 +180,17 @@ def _windows(batch: pa.RecordBatch, search: Search) -> Columns:
             places = np.ravel_multi_index(parts, _place_shape(search))
             found.append([signatures, chunk["doc_id"].to_numpy()[rows], places])
     signatures, ids, places = np.hstack(found)
+    roles = _roles(signatures, ids)
+    return {"signature": signatures, "doc_id": ids, "place": places, "role": roles}
+
 
+def _roles(signatures: np.ndarray, ids: np.ndarray) -> np.ndarray:
     by_signature = np.argsort(signatures)
     starts, sizes = runs(signatures[by_signature])
     first_id, last_id = np.empty((2, len(ids)), np.int64)
     first_id[by_signature] = np.repeat(np.minimum.reduceat(ids[by_signature], starts), sizes)
     last_id[by_signature] = np.repeat(np.maximum.reduceat(ids[by_signature], starts), sizes)
-    roles = np.select([first_id == last_id, ids == first_id], [_ALONE, _LEADS], _FOLLOWS)
-    return {"signature": signatures, "doc_id": ids, "place": places, "role": roles}
+    return np.select([first_id == last_id, ids == first_id], [_ALONE, _LEADS], _FOLLOWS)
 
 
 def _first_holders(rows: DataFrame, key: str, place: str) -> DataFrame:
@@ -178,7 +200,10 @@ def _first_holders(rows: DataFrame, key: str, place: str) -> DataFrame:
 
 
 def _candidates(votes: DataFrame, search: Search) -> DataFrame:
-    """Runs of passage starts, each with the source that its votes agree on, or with none."""
+    """Runs of passages with enough shared min-hashes, and any source that their votes agree on.
+
+    A run ``is_likely`` a repeat if it has such a source, or if all its min-hashes are shared.
+    """
     votes = (
         votes.select("doc_id", "place", "source.doc_id", "source.place")
         .toDF("doc_id", "place", "source_doc_id", "source_place")
@@ -189,7 +214,7 @@ def _candidates(votes: DataFrame, search: Search) -> DataFrame:
     def join_intervals(batches: Batches) -> Iterator[Columns]:
         return (_agreeing_runs(batch, search) for batch in whole_groups(batches, "doc_id"))
 
-    schema = "doc_id long, first int, passages int, source_doc_id long, shift int"
+    schema = "doc_id long, first int, passages int, source_doc_id long, shift int, is_likely boolean"
     return map_partitions(votes, join_intervals, schema)
 
 
@@ -215,8 +240,9 @@ def _agreeing_runs(votes: pa.RecordBatch, search: Search) -> Columns:
     has_source = support[winner] >= search.min_votes
     source, shift = source[winner] * has_source, shift[winner] * has_source
 
-    is_candidate = has_source | (covering >= 0).all(axis=0)
-    starts, sizes = runs(is_candidate, has_source, source, shift)
+    is_likely = has_source | (covering >= 0).all(axis=0)
+    is_candidate = is_likely | ((covering >= 0).sum(axis=0) >= search.min_votes)
+    starts, sizes = runs(is_candidate, is_likely, has_source, source, shift)
     starts, sizes = starts[is_candidate[starts]], sizes[is_candidate[starts]]
     return {
         "doc_id": documents[cuts[starts] >> 32],
@@ -224,29 +250,30 @@ def _agreeing_runs(votes: pa.RecordBatch, search: Search) -> Columns:
         "passages": cuts[starts + sizes] - cuts[starts],
         "source_doc_id": pa.array(source[starts], mask=~has_source[starts]),
         "shift": shift[starts],
+        "is_likely": is_likely[starts],
     }
 
 
-def _compared(candidates: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+def _compared(
+    candidates: DataFrame, texts: DataFrame, search: Search, with_content: bool = True
+) -> DataFrame:
     """Runs of passages that match their source, and a ``content`` hash for each that differs."""
 
-    def hashed(chunk: pa.RecordBatch) -> Columns:
-        return {"holder": chunk["doc_id"], "words": binaries(*_word_hashes(chunk["text"]))}
-
     def side(is_own: bool, holder: str, start: Column) -> Column:
         fields = F.struct(F.lit(is_own), holder, start)
         return fields.cast("struct<is_own: boolean, holder: long, at: int>")
 
-    first, at = F.col("first"), F.col("at") * _WORD_BYTES
+    # Edits can move the partner of an end shingle out of a run, so excerpts have a margin.
+    first, at = F.col("first"), (F.col("at") - search.slack) * _WORD_BYTES
     sides = F.array(
         side(True, "doc_id", first), side(False, "source_doc_id", first + F.col("shift"))
     )
     # A shifted range can stick out of its source at either end; what is missing there is padded.
-    size = (F.col("passages") + search.min_words - 1) * _WORD_BYTES
+    size = (F.col("passages") + search.min_words - 1 + 2 * search.slack) * _WORD_BYTES
     missing, padding = F.greatest(-at, F.lit(0)), F.lit(b"\0")
     inside = F.substring("words", at + missing + 1, size - missing)
     excerpt = F.rpad(F.concat(F.rpad(F.lit(b""), missing, padding), inside), size, padding)
-    words = map_chunks(texts, hashed, "holder long, words binary")
+    words = _hashed_words(texts).withColumnRenamed("doc_id", "holder")
     # One source can serve most of the candidates.
     pairs = (
         look_up(candidates.select("*", F.inline(sides)), words, ["holder"])
@@ -260,7 +287,7 @@ def _compared(candidates: DataFrame, texts: DataFrame, search: Search) -> DataFr
 
     def verify(batches: Batches) -> Iterator[Columns]:
         for chunk in chunks(batches, "own"):
-            yield from _verified(chunk, search)
+            yield from _verified(chunk, search, with_content)
 
     schema = (
         "doc_id long, first int, passages int, source_doc_id long, shift int, similarity double, "
@@ -269,13 +296,13 @@ def _compared(candidates: DataFrame, texts: DataFrame, search: Search) -> DataFr
     return map_partitions(pairs, verify, schema)
 
 
-def _verified(pairs: pa.RecordBatch, search: Search) -> Iterator[Columns]:
+def _verified(pairs: pa.RecordBatch, search: Search, with_content: bool) -> Iterator[Columns]:
     content, offsets = flat_bytes(pairs["own"])
     other_content, _ = flat_bytes(pc.coalesce(pairs["other"], pairs["own"]))
     words, other_words = content.view("<u4"), other_content.view("<u4")
     ids, firsts, passages, shifts = numbers(pairs, "doc_id", "first", "passages", "shift")
     rows, steps = np.repeat(np.arange(len(ids)), passages), ranges(0, passages)
-    starts = offsets[rows] // _WORD_BYTES + steps
+    starts = offsets[rows] // _WORD_BYTES + search.slack + steps
     similarity = _similarities(words, other_words, search)[starts]
     has_source = pairs["source_doc_id"].is_valid().to_numpy(zero_copy_only=False)
     is_match = has_source[rows] & (similarity >= search.min_similarity)
@@ -288,15 +315,17 @@ def _verified(pairs: pa.RecordBatch, search: Search) -> Iterator[Columns]:
             "shift": shifts[rows[places]],
         }
 
-    heads, sizes = runs(rows, is_match)
+    heads, sizes = runs(rows, is_match, is_match * similarity)
     # An edited passage may be the first of its exact wording, so it is hashed as well.
     matched, open_ones = is_match[heads], np.flatnonzero(~is_match | (similarity < 1))
     yield {
         **described(heads[matched]),
         "passages": sizes[matched],
-        "similarity": np.minimum.reduceat(similarity, heads)[matched],
+        "similarity": similarity[heads[matched]],
         "content": pa.nulls(matched.sum()),
     }
+    if not with_content:
+        return
     yield {
         **described(open_ones),
         "passages": np.ones(len(open_ones), np.int32),
@@ -337,6 +366,171 @@ def _verbatim_repeats(with_sources: DataFrame) -> DataFrame:
     )
 
 
+def _edited_repeats(
+    shared: DataFrame, matches: DataFrame, texts: DataFrame, search: Search, keep: Keep
+) -> Iterator[DataFrame]:
+    """The matches among ``shared`` passages of those that ``matches`` leaves unexplained.
+
+    Of equal passages only the first is a source. A passage leaves the search once it has a match,
+    so a group of near copies isn't compared pair by pair.
+    """
+    distinct = _without(shared, matches.where("similarity = 1"))
+    places = _shared_shingles(distinct, texts, search, keep)
+    unexplained, tried = _without(shared, matches), 0
+    while not (probes := keep(_probes(unexplained, places, tried, search))).isEmpty():
+        reach = max(tried, 1) * _HOLDER_GROWTH
+        candidates = keep(_with_holders(probes, places, tried, reach))
+        ids = candidates.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
+        involved = look_up(texts, keep(ids.distinct()), ["doc_id"])
+        found = keep(_earliest(_compared(candidates, involved, search, with_content=False)))
+        yield found
+        unfinished = probes.where(F.col("holders") > reach)
+        if unfinished.isEmpty():
+            return
+        unexplained, tried = _without(unfinished, found), reach
+
+
+def _without(passages: DataFrame, taken: DataFrame) -> DataFrame:
+    """The runs of passage starts that lie in a run of ``passages`` and in none of ``taken``."""
+
+    def edges(rows: DataFrame, name: str) -> DataFrame:
+        ends = f"stack(2, first, 1, first + passages, -1) AS (at, {name})"
+        return rows.selectExpr("doc_id", ends)
+
+    in_order = Window.partitionBy("doc_id").orderBy("at")
+    is_left = (F.sum("wanted").over(in_order) > 0) & (F.sum("taken").over(in_order) == 0)
+    size = F.lead("at").over(in_order) - F.col("at")
+    return (
+        edges(passages, "wanted")
+        .unionByName(edges(taken, "taken"), allowMissingColumns=True)
+        .fillna(0)
+        .withColumns({"first": F.col("at"), "passages": size, "is_left": is_left})
+        .where("is_left AND passages > 0")
+        .select("doc_id", "first", "passages")
+    )
+
+
+def _shared_shingles(
+    passages: DataFrame, texts: DataFrame, search: Search, keep: Keep
+) -> DataFrame:
+    """Each place in the passages of a shingle that several documents have in theirs."""
+
+    def shingled(chunk: pa.RecordBatch) -> Columns:
+        content, offsets = flat_bytes(chunk["words"])
+        words, offsets = content.view("<u4"), offsets // _WORD_BYTES
+        rows = pc.list_parent_indices(chunk["runs"]).to_numpy()
+        firsts, sizes = (field.to_numpy() for field in chunk["runs"].flatten().flatten())
+        # An id can stand for several texts, and a run can then lie beyond the end of one.
+        room = np.diff(offsets)[rows] - search.shingle_words + 1 - firsts
+        is_wanted = np.zeros(len(words), bool)
+        sizes = np.clip(room, 0, sizes + search.span - 1)
+        is_wanted[ranges(offsets[rows] + firsts, sizes)] = True
+        places = np.flatnonzero(is_wanted)
+        rows = np.searchsorted(offsets, places, "right") - 1
+        shingles = window_hashes(words, search.shingle_words)[places].view(np.int64)
+        ids, at = chunk["doc_id"].to_numpy()[rows], places - offsets[rows]
+        return {"shingle": shingles, "doc_id": ids, "at": at, "role": _roles(shingles, ids)}
+
+    own_runs = F.collect_list(F.struct("first", "passages")).alias("runs")
+    earliest, last = F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last")
+    with working_tables(texts.sparkSession) as keep_briefly:
+        wanted = keep_briefly(passages.groupBy("doc_id").agg(own_runs))
+        words = look_up(_hashed_words(texts), wanted, ["doc_id"])
+        schema = "shingle long, doc_id long, at int, role byte"
+        places = keep_briefly(_only_shared(map_chunks(words, shingled, schema, "words"), "shingle"))
+        counts = places.groupBy("shingle").agg(earliest, last, F.count("*").alias("holders"))
+        shared = keep_briefly(counts.where("last > earliest").drop("last"))
+        return keep(look_up(places, shared, ["shingle"]))
+
+
+def _probes(passages: DataFrame, places: DataFrame, tried: int, search: Search) -> DataFrame:
+    """Shingles of which any source of a passage has one, unless all their holders were tried."""
+    rows = (
+        places.where("doc_id > earliest")
+        .drop("earliest")
+        .unionByName(passages.withColumnRenamed("first", "at"), allowMissingColumns=True)
+        .repartition("doc_id")
+        .sortWithinPartitions("doc_id")
+    )
+
+    def choose(batches: Batches) -> Iterator[Columns]:
+        for batch in whole_groups(batches, "doc_id"):
+            yield from _rarest_shingles(batch, search)
+
+    schema = "doc_id long, first int, passages int, at int, shingle long, holders long"
+    return map_partitions(rows, choose, schema).where(F.col("holders") > tried)
+
+
+def _rarest_shingles(rows: pa.RecordBatch, search: Search) -> Iterator[Columns]:
+    """A source lacks at most ``slack`` shingles of a passage, so it has one of any ``slack + 1``.
+
+    The rarest are chosen, beginning with those that no earlier document has. A passage with more
+    than ``slack`` of those, or with one at an end, has no source.
+    """
+    ids, at, sizes, shingles, holders = (
+        rows[name].fill_null(0).to_numpy()
+        for name in ("doc_id", "at", "passages", "shingle", "holders")
+    )
+    keys = np.unique(ids, return_inverse=True)[1] << 32 | at
+    places, known = np.unique(keys[holders > 0], return_index=True)
+    known = np.flatnonzero(holders)[known]
+    by_rarity = np.lexsort((shingles[known], holders[known]))
+    ranks = np.argsort(by_rarity)
+
+    starts = ranges(keys, sizes)
+    starts = starts[np.isin(starts, places) & np.isin(starts + search.span - 1, places)]
+    for part in np.array_split(starts, len(starts) // _RANKED_AT_ONCE + 1):
+        begin, end = np.searchsorted(places, [part, part + search.span])[:, :, None]
+        inside = begin + np.arange(search.span)
+        rarest = np.sort(np.where(inside < end, ranks[np.minimum(inside, end - 1)], len(ranks)))
+        spare = end - begin - (search.span - search.slack)
+        passages, columns = np.nonzero(np.arange(search.span) <= spare)
+        pairs = np.array([part[passages], known[by_rarity[rarest[passages, columns]]]])
+        firsts, chosen = pairs[:, np.lexsort(pairs)]
+        heads, lengths = runs(chosen, firsts - np.arange(len(firsts)))
+        yield {
+            **columns_of(rows.take(chosen[heads])),
+            "first": firsts[heads] & 2**32 - 1,
+            "passages": lengths,
+        }
+
+
+def _with_holders(probes: DataFrame, places: DataFrame, tried: int, reach: int) -> DataFrame:
+    """Runs of passages, each with an earlier holder of a probe, from ``tried`` up to ``reach``."""
+    rank = F.row_number().over(Window.partitionBy("shingle").orderBy("doc_id", "at"))
+    holders = (
+        places.join(probes.select("shingle"), "shingle", "semi")
+        .withColumn("rank", rank)
+        .where((F.col("rank") > tried) & (F.col("rank") <= reach))
+        .selectExpr("shingle", "doc_id AS source_doc_id", "at AS source_at")
+    )
+    pair = ["doc_id", "source_doc_id", "shift"]
+    in_order = Window.partitionBy(*pair).orderBy("first", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        fan_out(holders, probes, ["shingle"], split_rows=True)
+        .where("source_doc_id < doc_id")
+        .withColumns({"shift": F.expr("source_at - at"), "end": F.expr("first + passages")})
+        .withColumn("leaves_gap", F.col("first") > reached)
+        .withColumn("run", F.count_if("leaves_gap").over(in_order))
+        .groupBy(*pair, "run")
+        .agg(F.min("first").alias("first"), (F.max("end") - F.min("first")).alias("passages"))
+        .drop("run")
+    )
+
+
+def _earliest(matches: DataFrame) -> DataFrame:
+    """Each matching passage with only the first of its sources, at its best place there."""
+    source = F.struct("source_doc_id", -F.col("similarity"), "shift", "similarity")
+    return (
+        matches.withColumn("first", F.explode(F.expr("sequence(first, first + passages - 1)")))
+        .groupBy("doc_id", "first")
+        .agg(F.min(source).alias("source"))
+        .select("doc_id", "first", "source.source_doc_id", "source.shift", "source.similarity")
+        .withColumn("passages", F.lit(1))
+    )
+
+
 def _longest_runs(matches: DataFrame, search: Search) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("first", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -6,10 +6,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodtape.llm import passages, queries
-from moodtape.llm.arrays import mixed, offsets_of
+from moodtape.llm.arrays import mixed, offsets_of, window_hashes
 from moodtape.llm.compact_windows import Forest
 from moodtape.llm.documents import read_corpus_table
 from tests.compare import rows
@@ -81,6 +82,68 @@ def test_passages_with_an_edit_in_every_fifty_words_are_found(spark):
     assert pairs <= {(copy, copy - 1) for copy in range(1, 300, 2)} and len(pairs) >= 147
 
 
+def repeated_words(texts: list[str]) -> set[tuple[int, int]]:
+    """The words of all passages that match an earlier one, by comparing all with the same ends."""
+    earlier, repeated = defaultdict(list), set()
+    for doc_id, words in enumerate(map(str.split, texts)):
+        for start in range(len(words) - 49):
+            passage = words[start : start + 50]
+            ours, others = shingles(passage), earlier[*passage[:5], *passage[-5:]]
+            sources = (theirs for source, theirs in others if source < doc_id)
+            if any((ours & each).total() >= 0.8 * (ours | each).total() for each in sources):
+                repeated.update((doc_id, at) for at in range(start, start + 50))
+            others.append((doc_id, ours))
+    return repeated
+
+
+def most_votes(*pair: str) -> int:
+    """The most min-hashes on which a passage of one text agrees with any of the other."""
+
+    def min_hashes(text: str) -> np.ndarray:
+        hashes, least = window_hashes(passages._word_hashes(pa.array([text]))[0], 5), []
+        for _ in range(4):
+            hashes = mixed(hashes)
+            least.append([hashes[start : start + 46].min() for start in range(len(hashes) - 45)])
+        return np.array(least)
+
+    ours, theirs = map(min_hashes, pair)
+    return (ours[:, None] == theirs[:, :, None]).sum(axis=0).max()
+
+
+def test_edited_repeats_are_found_behind_any_number_of_partial_holders(spark, scattered):
+    # The texts and their edits are made up for the test.
+    rng, texts, copies = random.Random(5), [], set()
+    for group in range(30):
+        words = prose(rng, 60).split()
+        for part in [words[:40], words[20:]] * (20 if group < 3 else 1):
+            filler = [f"#{len(texts)}.{at}" for at in range(20)]
+            texts.append(" ".join([*filler[:10], *part, *filler[10:]]))
+        texts.append(" ".join(words))
+        words[30] = ["changed", "", f"{words[30]} added"][group % 3]
+        copies.add((len(texts), len(texts) - 1))
+        texts.append(" ".join(words))
+    found = rows(passages.repeated_passages(documents(spark, enumerate(texts))))
+    assert_sound_and_complete(dict(enumerate(texts)), found)
+    voted = {pair for pair in copies if most_votes(*(texts[doc_id] for doc_id in pair)) >= 2}
+    pairs = {row[:2] for row in found}
+    assert pairs <= copies and len(pairs & voted) == len(voted) == 29
+
+
+def test_near_copies_are_covered_as_by_comparing_all_passages(spark):
+    # The texts and their edits are made up for the test.
+    rng, texts = random.Random(6), []
+    original = prose(rng, 120).split()
+    for copy in range(60):
+        places = rng.sample(range(120), 3)
+        edited = (f"#{copy}" if at in places else word for at, word in enumerate(original))
+        texts.append(" ".join(edited))
+    found = rows(passages.repeated_passages(documents(spark, enumerate(texts))))
+    assert_sound_and_complete(dict(enumerate(texts)), found)
+    covered = {(row[0], at) for row in found for at in range(*row[2:4])}
+    wanted = repeated_words(texts)
+    assert len(covered) == len(wanted) and covered == wanted
+
+
 def test_a_source_of_most_documents_is_compared_in_shards(spark):
     rng = random.Random(4)
     passage = prose(rng, 60)
