@@ -4,24 +4,26 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.execution import materialize
+from moodtape.execution import Keep, materialize, working_tables
 from moodtape.llm.batches import Batches, Columns, map_chunks, map_partitions, transposed
 from moodtape.llm.documents import whole_text
-from moodtape.llm.wrappers import Slot, main_text
+from moodtape.llm.wrappers import RAREST_SLOT, Slot, branches, main_text, matching
 from moodtape.operators.skew import look_up
 
 _CHUNK_BYTES = 8 * 2**20
 _LANES = 256
 _WRAPPERS_PER_BATCH = 1000
 _PARTIAL = "host string, lane int, wrapper string"
+_BRANCHES = "host string, page_key long, tree string"
+_READERS = {"html": Slot.of_page, "tree": Slot.from_json}
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
@@ -29,15 +31,15 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
     Pages are merged where they are read. Those partial wrappers are merged in lanes and then per
     host, so a host with most of the pages is shared by many tasks, and no HTML is shuffled.
+
+    What few of a host's pages have, such as a rare layout, is induced from those pages alone. Each
+    such branch has a row of its own, whose ``host`` ends in a slash and the branch's name.
     """
-    rows = _with_host(pages).where(F.col("host") != "")
-    lane = F.pmod(F.xxhash64("page_id", "url"), F.lit(_LANES)).alias("lane")
-    rows = rows.select("host", lane, "html")
-    wrappers = map_chunks(rows, _of_pages, _PARTIAL, "html", _CHUNK_BYTES)
-    for keys in (("host", "lane"), ("host",)):
-        in_order = wrappers.repartition(*keys).sortWithinPartitions("host", "lane", "wrapper")
-        wrappers = map_partitions(in_order, _of_wrappers, _PARTIAL)
-    return materialize(wrappers.drop("lane"))
+    rows = _with_host(pages)
+    hosts = _host_wrappers(rows)
+    with working_tables(pages.sparkSession) as keep:
+        levels = (level for _, level in _branch_levels(rows, hosts, keep, induce=True))
+        return materialize(reduce(DataFrame.unionByName, levels, hosts))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -46,18 +48,66 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Each page is aligned with its host's wrapper. Text that all the host's pages have in the same
     place is template. Of the rest, the article is the part of the tree with the title and most of
     the varying text, less link lists and what the markup itself calls menu, advert, comment and the
-    like. Its blocks are joined by LF in page order, each with single spaces.
+    like. Its blocks are joined by LF in page order, each with single spaces. A layout keeps its
+    template however small its share of the host is.
 
     A null or empty ``html`` gives an empty text. A page whose ``url`` is null or names no known
     host is judged on its own. Copies of a page don't make its article template, and rows with a
     null or repeated id are treated like any others.
     """
-    known = induce_wrappers(pages) if wrappers is None else wrappers
-    rows = look_up(_with_host(pages), known, ["host"], "left")
+    rows = _with_host(pages)
+    known = _host_wrappers(rows) if wrappers is None else wrappers
+    with working_tables(pages.sparkSession) as keep:
+        found = [
+            look_up(trees.drop("tree"), level, ["host"])
+            for trees, level in _branch_levels(rows, known, keep, induce=wrappers is None)
+        ]
+        rows = look_up(rows, known, ["host"], "left")
+        if found:
+            own = F.collect_set(F.struct("host", "wrapper")).alias("branches")
+            by_page = materialize(reduce(DataFrame.union, found).groupBy("page_key").agg(own))
+            rows = look_up(rows.select("*", _page_key()), by_page, ["page_key"], "left")
     texts = map_chunks(rows, _extracted, "page_id long, url string, text string", "html")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _host_wrappers(rows: DataFrame) -> DataFrame:
+    lane = F.pmod(F.xxhash64("page_id", "url"), F.lit(_LANES)).alias("lane")
+    rows = rows.where(F.col("host") != "").select("host", lane, "html")
+    return materialize(_merged_by_host(map_chunks(rows, _of_pages, _PARTIAL, "html", _CHUNK_BYTES)))
+
+
+def _merged_by_host(wrappers: DataFrame) -> DataFrame:
+    for keys in (("host", "lane"), ("host",)):
+        in_order = wrappers.repartition(*keys).sortWithinPartitions("host", "lane", "wrapper")
+        merge = partial(_of_wrappers, is_last="lane" not in keys)
+        wrappers = map_partitions(in_order, merge, _PARTIAL)
+    return wrappers.drop("lane")
+
+
+def _branch_levels(
+    rows: DataFrame, known: DataFrame, keep: Keep, induce: bool
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The pages' branches and the wrappers for them, then those branches' own, until none is left.
+
+    The wrappers are induced, or else taken from ``known``. Each level lies deeper in the pages.
+    """
+    rows = look_up(rows.select("host", _page_key(), "html"), known, ["host"])
+    trees = keep(map_chunks(rows, partial(_branches, column="html"), _BRANCHES, "html"))
+    while not trees.isEmpty():
+        if induce:
+            rows = trees.withColumn("lane", F.pmod("page_key", F.lit(_LANES)))
+            merge = partial(_of_pages, column="tree")
+            known = keep(_merged_by_host(map_chunks(rows, merge, _PARTIAL, "tree", _CHUNK_BYTES)))
+        yield trees, known
+        rows = look_up(trees, known, ["host"])
+        trees = keep(map_chunks(rows, partial(_branches, column="tree"), _BRANCHES, "tree"))
+
+
+def _page_key() -> Column:
+    return F.xxhash64("page_id", "url", "html").alias("page_key")
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     host = F.lower(F.regexp_extract(url, r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
@@ -65,7 +115,7 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), url, whole_text("html"), host)
 
 
-def _merged(wrappers: Iterable[Slot]) -> str:
+def _merged(wrappers: Iterable[Slot]) -> Slot:
     """Merge like with like, as in a binary counter, so that a late layout can gather support."""
     levels: list[Slot] = []
     for seen, wrapper in enumerate(wrappers, 1):
@@ -74,10 +124,10 @@ def _merged(wrappers: Iterable[Slot]) -> str:
         levels.append(wrapper)
     while len(levels) > 1:
         levels[-2].merge(levels.pop())
-    return levels[0].to_json()
+    return levels[0]
 
 
-def _of_pages(chunk: pa.RecordBatch) -> Columns:
+def _of_pages(chunk: pa.RecordBatch, column: str = "html") -> Columns:
     by_host = defaultdict(list)
     for row, host in enumerate(chunk["host"].to_pylist()):
         by_host[host].append(row)
@@ -85,24 +135,46 @@ def _of_pages(chunk: pa.RecordBatch) -> Columns:
         "host": list(by_host),
         "lane": chunk["lane"].take([rows[0] for rows in by_host.values()]),
         "wrapper": [
-            _merged(Slot.of_page(chunk["html"][row].as_py()) for row in rows)
+            _merged(_READERS[column](chunk[column][row].as_py()) for row in rows).to_json()
             for rows in by_host.values()
         ],
     }
 
 
-def _of_wrappers(batches: Batches) -> Iterator[Columns]:
+def _of_wrappers(batches: Batches, is_last: bool) -> Iterator[Columns]:
     rows = (row for batch in batches for row in batch.to_pylist())
     merged = []
     for host, parts in groupby(rows, itemgetter("host")):
-        merged.append((host, 0, _merged(Slot.from_json(part["wrapper"]) for part in parts)))
+        wrapper = _merged(Slot.from_json(part["wrapper"]) for part in parts)
+        merged.append((host, 0, (wrapper.settle() if is_last else wrapper).to_json()))
         if len(merged) == _WRAPPERS_PER_BATCH:
             yield transposed(merged, ("host", "lane", "wrapper"))
             merged = []
     yield transposed(merged, ("host", "lane", "wrapper"))
 
 
+def _branches(chunk: pa.RecordBatch, column: str) -> Columns:
+    loaded, found = lru_cache(maxsize=256)(Slot.from_json), []
+    for row in _one_by_one(chunk):
+        if (wrapper := loaded(row["wrapper"])).pages > RAREST_SLOT:
+            host, slash, name = row["host"].partition("/")
+            pairs = matching(_READERS[column](row[column]), wrapper)
+            for path, tree in branches(pairs, slash + name):
+                found.append((host + path, row["page_key"], tree.to_json()))
+    return transposed(found, ("host", "page_key", "tree"))
+
+
 def _extracted(chunk: pa.RecordBatch) -> Columns:
-    loaded = lru_cache(maxsize=256)(Slot.from_json)
-    pages = zip(chunk["html"].to_pylist(), (wrapper.as_py() for wrapper in chunk["wrapper"]))
-    return {"text": [main_text(html, wrapper and loaded(wrapper)) for html, wrapper in pages]}
+    loaded = lru_cache(maxsize=256)(lambda stored: stored and Slot.from_json(stored))
+
+    def text(row: dict) -> str:
+        own = {each["host"]: each["wrapper"] for each in row.get("branches") or ()}
+        wrapper = loaded(row["wrapper"])
+        return main_text(row["html"], wrapper, lambda path: loaded(own.get(row["host"] + path)))
+
+    return {"text": list(map(text, _one_by_one(chunk)))}
+
+
+def _one_by_one(chunk: pa.RecordBatch) -> Iterator[dict]:
+    """Every row carries its wrapper, so a whole chunk's would take much memory."""
+    return (chunk.slice(row, 1).to_pylist()[0] for row in range(chunk.num_rows))

@@ -2,6 +2,9 @@
 
 Trees are aligned by simple tree matching (Yang, 1991). A single page is a wrapper too, and merging
 two wrappers gives that of all their pages, so the work can be split in any way.
+
+A wrapper keeps only the slots that many of its pages have. What a page has besides are its
+branches. The branches at one place have a wrapper of their own, and so on down the tree.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from operator import attrgetter
 from typing import NamedTuple
@@ -22,7 +25,7 @@ from moodtape.llm.dom import PROSE_TAGS, Block, Element, Label, parse
 # the slot's only text, and so many where it stands among texts that vary.
 PAGES_FOR_CONSTANT_SLOT = 3
 PAGES_FOR_CONSTANT_TEXT = 6
-# A slot that fewer than one page in so many has is forgotten, which bounds a wrapper's size.
+# A slot that fewer than one page in so many has is left to a branch, which bounds a wrapper's size.
 RAREST_SLOT = 50
 # More equal siblings than this are a list, and one slot, as paragraphs always are.
 MAX_SEPARATE_SIBLINGS = 8
@@ -105,6 +108,14 @@ class Slot:
             ours.children = [each for each in ours.children if each.pages * RAREST_SLOT >= total]
         return self
 
+    def settle(self) -> Slot:
+        """Leave to branches also the slots that may have lost witnesses in an earlier merge."""
+        if self.pages > RAREST_SLOT:
+            needed = len(self.witnesses)
+            for slot in self.walk():
+                slot.children = [each for each in slot.children if len(each.witnesses) == needed]
+        return self
+
     def template_texts(self) -> dict[int, int]:
         """Those of the common texts that enough different pages vouch for."""
         is_constant = sum(self.common_texts.values()) * self.pages == self.chars
@@ -160,19 +171,46 @@ def _matched_siblings(ours: list[Slot], theirs: list[Slot]) -> _Pairs:
     return backwards[::-1]
 
 
-def main_text(html: str, wrapper: Slot | None) -> str:
+def branches(pairs: _Pairs, path: str = "") -> Iterator[tuple[str, Slot]]:
+    """The path and tree of each branch that a ``matching`` with the wrapper at ``path`` leaves out.
+
+    A branch is the unmatched children of a slot that have one label, under an empty root.
+    """
+    # A branch of which nothing matched would only give itself again.
+    if not pairs or pairs[0][1].pages <= RAREST_SLOT or (path and len(pairs) == 1):
+        return
+    (tree, wrapper), partners, groups = pairs[0], dict(pairs), defaultdict(list)
+    for slot, partner in pairs:
+        for child in slot.children:
+            if child not in partners:
+                groups[partner, child.label].append(child)
+    places = {slot: place for place, slot in enumerate(wrapper.walk())} if groups else {}
+    for (partner, label), children in groups.items():
+        name = xxh3_64_intdigest(json.dumps([path, places[partner], label]))
+        yield f"/{name:x}", Slot(Label(""), children, 1, 0, 0, 0, {}, tree.witnesses)
+
+
+def main_text(
+    html: str, wrapper: Slot | None, branch_wrapper: Callable[[str], Slot | None] = lambda _: None
+) -> str:
     """The varying text of a page's article, a line per block. Without a wrapper, all varies."""
-    page = _folded([parse(html)])
-    return "\n".join(block.text for block in sorted(_AlignedPage(page, wrapper).article()))
+    page, partners = _folded([parse(html)]), {}
+    waiting = [("", page, wrapper)]
+    while waiting:
+        path, tree, known = waiting.pop()
+        pairs = matching(tree, known) if known else []
+        partners.update(pairs)
+        waiting += ((at, branch, branch_wrapper(at)) for at, branch in branches(pairs, path))
+    return "\n".join(block.text for block in sorted(_AlignedPage(page, partners).article()))
 
 
 class _AlignedPage:
     """A page whose slots are judged by their partners in the wrapper, or else by themselves."""
 
-    def __init__(self, page: Slot, wrapper: Slot | None):
+    def __init__(self, page: Slot, partners: dict[Slot, Slot]):
         self._page = page
         slots = list(page.walk())
-        self._known = dict(zip(slots, slots)) | dict(matching(page, wrapper) if wrapper else ())
+        self._known = {slot: partners.get(slot, slot) for slot in slots}
         self._weight: dict[Slot, float] = {}
         self._titled: set[Slot] = set()
         self._dropped: set[Slot] = set()

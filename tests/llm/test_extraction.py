@@ -172,6 +172,30 @@ def test_hosts_are_learned_apart_across_tasks(spark, scattered):
     assert rows(found) == [wanted[0], *wanted[:-2], wanted[-1]]
 
 
+def test_a_layout_keeps_its_template_whatever_its_share_of_the_host(spark, scattered):
+    def inside(names: list[str], made: list[tuple[str, str]]) -> list[tuple[str, str]]:
+        return [("".join(f"<div class={n}>" for n in names) + html, text) for html, text in made]
+
+    *rare, later = site("undeclared", 41)
+    mixed = site("declared", 2000) + rare
+    themes = [f"theme{one}{other}" for one in "abcdefgh" for other in "abcdefgh"]
+    hosts = {
+        "beside": mixed,
+        "framed": inside(["frame"], mixed),
+        "themed": [page for theme in themes for page in inside([theme], rare[:7])],
+        "nested": site("table", 4000) + inside(["old"], site("declared", 60) + rare[:7]),
+    }
+    made = list(enumerate((f"//{host}.example", *page) for host in hosts for page in hosts[host]))
+    table = pages(spark, [(n, url, html) for n, (url, html, _) in made])
+    found = dict(rows(extraction.extract_main_text(table).select("page_id", "text")))
+    assert len(found) == len(made)
+    assert sum(found[n] != text for n, (*_, text) in made) == 0
+
+    stored = extraction.induce_wrappers(table.where("url = '//beside.example'"))
+    new = extraction.extract_main_text(pages(spark, [(0, "//beside.example", later[0])]), stored)
+    assert rows(new.select("text")) == [(later[1],)]
+
+
 def test_the_sample_gives_its_article_elements(spark, sample_dir):
     def article(html: str) -> str:
         blocks = re.split("</?p>|</?h1>|<br>", re.search("(?s)<article>(.*)</article>", html)[1])
