@@ -28,11 +28,12 @@ from moodtape.llm.arrays import flat_bytes, offsets_of, ranges, runs, window_has
 from moodtape.llm.batches import Columns, columns_of, map_chunks, with_each_block
 from moodtape.llm.documents import id_and_text, row_key, whole_text, without_rows
 
-# The index of a block takes about 100 MB in each Python worker.
+# The index of a block takes about 180 MB in each Python worker.
 BLOCK_CHARS = 4_000_000
 
 _CHUNK_BYTES = 2**19
 _HITS_IN_MEMORY = 600_000
+_WINDOW_HITS_IN_MEMORY = 2_000_000
 _ALIGNED_AT_ONCE = 20_000
 _SPACE = ord(" ")
 
@@ -42,12 +43,10 @@ class Matching:
     """What counts as a leak.
 
     Texts are compared in lower case, with every run of other characters than letters, marks and
-    digits as one space. An item is cut into windows of ``window_chars`` that start a quarter of a
-    window apart; a shorter item is one window. It has leaked if any window occurs with at most
-    ``edit_rate`` edits per character, and fewer than the window has whole q-grams. Items below
-    ``min_chars`` would occur by chance, and match nothing.
-
-    With the defaults, any 80 characters of an item, some 13 words, hold a whole window.
+    digits as one space. Any ``window_chars`` of an item in a row are a window; a shorter item is
+    one window. It has leaked if any window, or the whole item, occurs with at most ``edit_rate``
+    edits per character, and fewer than it has whole q-grams. Items below ``min_chars`` would occur
+    by chance, and match nothing.
     """
 
     window_chars: int = 64
@@ -68,6 +67,8 @@ def find_leaks(
     last. ``edits`` is the fewest that any window needs, and ``coverage`` the share of the item's
     windows that match. Null and empty texts match nothing. Null ids are reported like any others,
     and rows that repeat both id and text are reported once; ``row_key`` tells the rest apart.
+
+    An item that matches only as a whole has the whole's span and edits, and a ``coverage`` of 0.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
     n_blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
@@ -109,23 +110,19 @@ class QgramIndex:
 
     def __init__(self, items: pa.Table, matching: Matching):
         self._q = q = matching.q
-        self._half_band = max(int(matching.window_chars * matching.edit_rate), 1)
         self._item_ids = items["item_id"].combine_chunks()
         self._codes, _, item_starts, item_sizes = _normalized(items["text"].combine_chunks(), 0)
 
-        stride = max(matching.window_chars // 4, 1)
-        last_starts = np.maximum(item_sizes - matching.window_chars, 0)
-        is_long_enough = item_sizes >= max(matching.min_chars, q)
-        self._item_windows = np.where(is_long_enough, -(-last_starts // stride) + 1, 0)
-        self._items = np.repeat(np.arange(len(item_sizes)), self._item_windows)
-        in_item = np.minimum(ranges(0, self._item_windows) * stride, last_starts[self._items])
-        self._starts = item_starts[self._items] + in_item
         sizes = np.minimum(item_sizes, matching.window_chars)
-        budgets = np.minimum((sizes * matching.edit_rate).astype(int), sizes // q - 1)
-        self._item_bounds = sizes + 1 - q * (budgets + 1)
-        self._sizes, self._budgets = sizes[self._items], budgets[self._items]
-        self._window_bounds = self._item_bounds[self._items]
-        self._last_grams = self._starts + self._sizes - q
+        is_long_enough = item_sizes >= max(matching.min_chars, q)
+        self._item_windows = np.where(is_long_enough, item_sizes - sizes + 1, 0)
+        # With fewer edits than it takes to spoil all its windows, an item is found by a window.
+        spoiling = (_budgets(sizes, matching) + 1) * (item_sizes // matching.window_chars)
+        as_whole = (item_sizes > sizes) & (_budgets(item_sizes, matching) >= spoiling)
+        self._windows, self._wholes = (
+            _Windows(self._codes, item_starts, each_size, counts.astype(int), matching)
+            for each_size, counts in ((sizes, self._item_windows), (item_sizes, as_whole))
+        )
 
         # Q-grams that collide in the table only add hits, which the alignment sorts out.
         n_grams = np.where(is_long_enough, item_sizes - q + 1, 0)
@@ -140,20 +137,27 @@ class QgramIndex:
     def leaks(self, chunk: pa.RecordBatch) -> Columns:
         """A row for each text of the chunk and item of the index that it contains."""
         # The margin keeps every band inside the array and every alignment inside one text.
-        margin = int(self._sizes.max(initial=0)) + 2 * self._half_band
+        margin = max(self._windows.reach, self._wholes.reach)
         codes, origins, text_starts, text_sizes = _normalized(chunk["text"], margin)
-        bands = np.unique(np.hstack([np.empty((2, 0), int), *self._bands(codes, margin)]), axis=1)
-        parts = np.array_split(bands, bands.shape[1] // _ALIGNED_AT_ONCE + 1, axis=1)
-        windows, starts, ends, edits = np.hstack([self._aligned(codes, *part) for part in parts])
+        bands = {kind: [np.empty((2, 0), int)] for kind in (self._windows, self._wholes)}
+        for hits in self._hits(codes, margin):
+            for kind, found in bands.items():
+                found.extend(kind.bands(*hits))
+        parts, wholes = (kind.matches(codes, np.hstack(found)) for kind, found in bands.items())
+        # Whole items get negative numbers, which keeps them out of the count of windows.
+        wholes[1] = ~wholes[1]
+        items, windows, starts, ends, edits = np.hstack([parts, wholes])
 
         rows = np.searchsorted(text_starts, (starts + ends) // 2, "right") - 1
         starts = np.maximum(starts, text_starts[rows])
         ends = np.minimum(ends, (text_starts + text_sizes)[rows])
         spans = origins[starts], origins[ends - 1]
-        found = np.array([rows, self._items[windows], windows, *spans, edits])
-        rows, items, windows, starts, lasts, edits = found[:, np.lexsort((edits, windows, rows))]
+        found = np.array([rows, items, windows, *spans, edits])
+        in_order = np.lexsort((edits, windows, items, rows))
+        rows, items, windows, starts, lasts, edits = found[:, in_order]
         best, _ = runs(rows, windows)
-        firsts, n_windows = runs(rows[best], items[best])
+        firsts, _ = runs(rows[best], items[best])
+        n_windows = np.add.reduceat(windows[best] >= 0, firsts, dtype=int)
         return {
             **columns_of(chunk.select(["doc_id", "row_key"]).take(rows[best][firsts])),
             "item_id": self._item_ids.take(items[best][firsts]),
@@ -166,8 +170,8 @@ class QgramIndex:
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         return (window_hashes(codes, self._q) >> 64 - self._bits).view(np.int64)
 
-    def _bands(self, codes: np.ndarray, reach: int) -> Iterator[np.ndarray]:
-        """The window and first diagonal of the bands with enough hits, stretch by stretch."""
+    def _hits(self, codes: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The item, place and shift of the q-grams that the texts have, stretch by stretch."""
         slots = self._slots(codes)
         firsts = self._slot_starts.take(slots)
         n_hits = self._slot_starts.take(slots + 1) - firsts
@@ -178,8 +182,50 @@ class QgramIndex:
             hits = ranges(firsts[stretch], n_hits[stretch])
             places = self._hit_places.take(hits)
             shifts = np.repeat(positions[stretch], n_hits[stretch]) - places
-            may_match = self._in_full_band(self._hit_items.take(hits), shifts)
-            yield self._window_bands(places[may_match], shifts[may_match])
+            yield self._hit_items.take(hits), places, shifts
+
+
+class _Windows:
+    """For each item, ``counts`` windows of ``sizes`` characters that start one character apart."""
+
+    def __init__(
+        self,
+        codes: np.ndarray,
+        item_starts: np.ndarray,
+        sizes: np.ndarray,
+        counts: np.ndarray,
+        matching: Matching,
+    ):
+        budgets = _budgets(sizes, matching)
+        self._codes, self._has_windows = codes, counts > 0
+        self._item_bounds = sizes + 1 - matching.q * (budgets + 1)
+        self._items, self._sizes, self._budgets, self._window_bounds = (
+            np.repeat(each.astype(np.int32), counts)
+            for each in (np.arange(len(sizes)), sizes, budgets, self._item_bounds)
+        )
+        self._starts = ranges(item_starts, counts).astype(np.int32)
+        self._last_grams = self._starts + self._sizes - matching.q
+        self._half_band = int(self._budgets.max(initial=1))
+        self.reach = int(self._sizes.max(initial=0)) + 2 * self._half_band
+
+    def bands(
+        self, items: np.ndarray, places: np.ndarray, shifts: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The window and first diagonal of the bands with enough hits."""
+        hits = np.flatnonzero(self._has_windows[items])
+        hits = hits[self._in_full_band(items[hits], shifts[hits])]
+        positions = places[hits] + shifts[hits]
+        step = max(_WINDOW_HITS_IN_MEMORY // self.reach, 1)
+        for start in range(0, len(hits), step):
+            end = np.searchsorted(positions, positions[start : start + step][-1] + self.reach)
+            yield self._window_bands(places[hits[start:end]], shifts[hits[start:end]])
+
+    def matches(self, codes: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """Item, window, start, end and edits of the bands that hold an alignment in budget."""
+        bands = bands[:, np.unique(bands[0] << 32 | bands[1], return_index=True)[1]]
+        parts = np.array_split(bands, bands.shape[1] // _ALIGNED_AT_ONCE + 1, axis=1)
+        found = np.hstack([self._aligned(codes, *part) for part in parts])
+        return np.vstack([self._items[found[0]], found])
 
     def _in_full_band(self, items: np.ndarray, shifts: np.ndarray) -> np.ndarray:
         """Whether each hit's whole item reaches the bound there. If not, no window of it does."""
@@ -223,6 +269,10 @@ class QgramIndex:
         return np.hstack(found)
 
 
+def _budgets(sizes: np.ndarray, matching: Matching) -> np.ndarray:
+    return np.minimum((sizes * matching.edit_rate).astype(int), sizes // matching.q - 1)
+
+
 def _full_bands(halves: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The lower halves of the bands that reach their bound, given the half in which each hit lies.
 

@@ -66,7 +66,7 @@ def test_exactly_the_windows_within_budget_are_found(monkeypatch, alphabet, hits
     texts = [edited(rng, excerpt, rng.randint(0, 5)) for excerpt in excerpts]
     wanted = []
     for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
-        starts = {min(start, len(item) - 40) for start in range(0, len(item) - 30, 10)}
+        starts = range(len(item) - 39)
         edits = [fewest_edits(item[start : start + 40], text) for start in starts]
         if matches := [each for each in edits if each <= 4]:
             wanted.append((doc_id, item_id, min(matches), len(matches) / len(edits)))
@@ -77,6 +77,31 @@ def test_exactly_the_windows_within_budget_are_found(monkeypatch, alphabet, hits
     assert wanted and rows(found.select(["doc_id", "item_id", "edits", "share"])) == wanted
 
 
+def found_in(item: str, texts: list[str]) -> list[tuple]:
+    index = QgramIndex(pa.table({"item_id": [0], "text": [item]}), Matching())
+    ids = pa.array(range(len(texts)))
+    found = pa.table(index.leaks(pa.record_batch({"doc_id": ids, "row_key": ids, "text": texts})))
+    return rows(found.select(["doc_id", "start", "end", "edits"]))
+
+
+def test_an_excerpt_of_one_window_is_found_at_every_offset():
+    item = "".join(random.Random(4).choices("abdefghi", k=200))
+    found = found_in(item, [item[start : start + 64] for start in range(137)])
+    assert len(found) == 137
+    assert found == [(doc_id, 0, 64, 0) for doc_id in range(137)]
+
+
+@pytest.mark.parametrize(("size", "places"), [(100, [47]), (160, [50, 105])])
+def test_a_whole_item_within_budget_is_found_though_no_window_is(size, places):
+    # The item and the damage to it are made up for the test.
+    text = item = "".join(random.Random(5).choices("abdefghi", k=size))
+    for place in places:
+        text = f"{text[:place]}cccccc{text[place + 6 :]}"
+    assert min(fewest_edits(item[start : start + 64], text) for start in range(size - 63)) > 5
+    beyond_budget = f"{text[:20]}ccc{text[23:]}"
+    assert found_in(item, [text, beyond_budget]) == [(0, 0, size, 6 * len(places))]
+
+
 def test_items_are_located_whatever_their_case_spacing_and_block(spark):
     rng = random.Random(2)
     short, long = prose(rng, 12, "fr"), prose(rng, 200)
