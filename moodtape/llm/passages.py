@@ -7,8 +7,8 @@
 4. Those passages are compared with their source, shingle by shingle.
 5. Votes can go to a document that has only part of a passage. So the passages that are shared under
    every hash function, and still unexplained, are matched among themselves by their whole content.
-6. The other unexplained passages with enough shared min-hashes are compared with the earlier
-   holders of their rarest shingles, earliest first, until one matches or none is left.
+6. The other unexplained passages with enough shared min-hashes are compared with earlier passages
+   that have one of the same rarest shingles, earliest first, until one matches or none is left.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,6 @@ from moodtape.llm.batches import (
     Batches,
     Columns,
     chunks,
-    columns_of,
     map_chunks,
     map_partitions,
     numbers,
@@ -47,15 +47,24 @@ from moodtape.llm.batches import (
 )
 from moodtape.llm.compact_windows import Forest
 from moodtape.llm.documents import id_and_text, row_key, with_edited_text
+from moodtape.llm.holders import Holders, map_with_holders
 from moodtape.operators.skew import fan_out, look_up
 
 _WORD_BYTES = 4
 _RANKED_AT_ONCE = 20_000
+# Runs that are compared passage by passage are cut at multiples of this, and taken in small chunks.
+_SECTION = 128
+_PAIRED_BYTES = 2**16
 # Each pass over a shingle's holders reaches so many times as far as the one before.
 _HOLDER_GROWTH = 16
 # A window's document among those of its batch that have the same min-hash.
 _ALONE, _LEADS, _FOLLOWS = range(3)
 
+_MATCHES = "doc_id long, first int, passages int, source_doc_id long, shift int, similarity double"
+# A run of passages has a similarity if it matches a source. An edited passage may be the first of
+# its exact wording, so only a verbatim run makes do with the words of its first passage.
+_RUNS = f"{_MATCHES}, is_likely boolean, words binary"
+
 
 @dataclass(frozen=True)
 class Search:
@@ -83,6 +92,11 @@ class Search:
         """How many shingles of a passage can go unmatched, and so how far edits can move others."""
         return int(self.span * (1 - self.min_similarity) / (1 + self.min_similarity))
 
+    @property
+    def overhang(self) -> int:
+        """A run's words less its passages, with a margin of ``slack`` words at both ends."""
+        return self.min_words - 1 + 2 * self.slack
+
 
 def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """One row for each longest run of matching passages between a document and an earlier one.
@@ -100,14 +114,15 @@ def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
             windows = keep_briefly(_shared_windows(texts, search))
             sources = keep_briefly(_first_holders(windows, "signature", "place"))
             candidates = keep(_candidates(look_up(windows, sources, ["signature"]), search))
-        compared = keep(_compared(candidates.where("is_likely").drop("is_likely"), texts, search))
-        rest = compared.where(F.col("content").isNotNull())
-        holders = keep(_first_holders(rest, "content", "first"))
-        verbatim = _verbatim_repeats(look_up(rest, holders, ["content"]))
-        matches = compared.where(F.col("content").isNull()).select(verbatim.columns).union(verbatim)
-        matches = keep(matches)
-        edited = _edited_repeats(candidates, matches, texts, search, keep)
-        return materialize(_longest_runs(reduce(DataFrame.unionByName, edited, matches), search))
+        compared = keep(_compared(candidates, texts, search))
+        is_verbatim = F.col("similarity").eqNullSafe(1)
+        rest = keep(_with_verbatim_repeats(compared.where(~is_verbatim), search))
+        matches = compared.where(F.col("similarity").isNotNull()).union(rest.where(is_verbatim))
+        seams = keep(_seams(matches.where(is_verbatim)))
+        distinct = rest.where(~is_verbatim).select(seams.columns).union(seams)
+        edited = _edited_repeats(distinct, search, keep)
+        matches = reduce(DataFrame.unionByName, edited, matches.drop("is_likely", "words"))
+        return materialize(_longest_runs(matches, search))
 
 
 def drop_repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
@@ -254,10 +269,8 @@ def _agreeing_runs(votes: pa.RecordBatch, search: Search) -> Columns:
     }
 
 
-def _compared(
-    candidates: DataFrame, texts: DataFrame, search: Search, with_content: bool = True
-) -> DataFrame:
-    """Runs of passages that match their source, and a ``content`` hash for each that differs."""
+def _compared(candidates: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """The candidates, cut into runs that match their source equally well or not at all."""
 
     def side(is_own: bool, holder: str, start: Column) -> Column:
         fields = F.struct(F.lit(is_own), holder, start)
@@ -269,7 +282,7 @@ def _compared(
         side(True, "doc_id", first), side(False, "source_doc_id", first + F.col("shift"))
     )
     # A shifted range can stick out of its source at either end; what is missing there is padded.
-    size = (F.col("passages") + search.min_words - 1 + 2 * search.slack) * _WORD_BYTES
+    size = (F.col("passages") + search.overhang) * _WORD_BYTES
     missing, padding = F.greatest(-at, F.lit(0)), F.lit(b"\0")
     inside = F.substring("words", at + missing + 1, size - missing)
     excerpt = F.rpad(F.concat(F.rpad(F.lit(b""), missing, padding), inside), size, padding)
@@ -284,19 +297,10 @@ def _compared(
             F.max(F.when(~F.col("is_own"), F.col("excerpt"))).alias("other"),
         )
     )
-
-    def verify(batches: Batches) -> Iterator[Columns]:
-        for chunk in chunks(batches, "own"):
-            yield from _verified(chunk, search, with_content)
-
-    schema = (
-        "doc_id long, first int, passages int, source_doc_id long, shift int, similarity double, "
-        "content long"
-    )
-    return map_partitions(pairs, verify, schema)
+    return map_chunks(pairs, partial(_verified, search=search), _RUNS, "own")
 
 
-def _verified(pairs: pa.RecordBatch, search: Search, with_content: bool) -> Iterator[Columns]:
+def _verified(pairs: pa.RecordBatch, search: Search) -> Columns:
     content, offsets = flat_bytes(pairs["own"])
     other_content, _ = flat_bytes(pc.coalesce(pairs["other"], pairs["own"]))
     words, other_words = content.view("<u4"), other_content.view("<u4")
@@ -307,33 +311,35 @@ def _verified(pairs: pa.RecordBatch, search: Search, with_content: bool) -> Iter
     has_source = pairs["source_doc_id"].is_valid().to_numpy(zero_copy_only=False)
     is_match = has_source[rows] & (similarity >= search.min_similarity)
 
-    def described(places: np.ndarray) -> Columns:
-        return {
-            "doc_id": ids[rows[places]],
-            "first": firsts[rows[places]] + steps[places],
-            "source_doc_id": pairs["source_doc_id"].take(rows[places]),
-            "shift": shifts[rows[places]],
-        }
-
     heads, sizes = runs(rows, is_match, is_match * similarity)
-    # An edited passage may be the first of its exact wording, so it is hashed as well.
-    matched, open_ones = is_match[heads], np.flatnonzero(~is_match | (similarity < 1))
-    yield {
-        **described(heads[matched]),
-        "passages": sizes[matched],
-        "similarity": similarity[heads[matched]],
-        "content": pa.nulls(matched.sum()),
-    }
-    if not with_content:
-        return
-    yield {
-        **described(open_ones),
-        "passages": np.ones(len(open_ones), np.int32),
-        "similarity": np.ones(len(open_ones)),
-        "content": window_hashes(words, search.min_words)[starts[open_ones]].view(np.int64),
+    rows, is_match, similarity = rows[heads], is_match[heads], similarity[heads]
+    is_verbatim = is_match & (similarity == 1)
+    return {
+        "doc_id": ids[rows],
+        "first": firsts[rows] + steps[heads],
+        "passages": sizes,
+        "source_doc_id": pairs["source_doc_id"].take(rows),
+        "shift": shifts[rows],
+        "similarity": pa.array(similarity, mask=~is_match),
+        "is_likely": pairs["is_likely"].take(rows),
+        "words": _excerpts(words, starts[heads], np.where(is_verbatim, 1, sizes), search),
     }
 
 
+def _excerpts(
+    words: np.ndarray, starts: np.ndarray, passages: np.ndarray, search: Search
+) -> pa.Array:
+    """The words of each run of passages, with their margins."""
+    sizes = passages + search.overhang
+    return binaries(words[ranges(starts - search.slack, sizes)], offsets_of(sizes))
+
+
+def _words_of(excerpts: pa.Array, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """The words of excerpts end to end, and where the first passage of each starts."""
+    content, offsets = flat_bytes(excerpts)
+    return content.view("<u4"), offsets[:-1] // _WORD_BYTES + search.slack
+
+
 def _similarities(words: np.ndarray, other_words: np.ndarray, search: Search) -> np.ndarray:
     """The Jaccard similarity of the two passages at each start; 0 unless their ends are alike.
 
@@ -356,181 +362,322 @@ def _similarities(words: np.ndarray, other_words: np.ndarray, search: Search) ->
     return has_like_ends * shared / (2 * span - shared)
 
 
-def _verbatim_repeats(with_sources: DataFrame) -> DataFrame:
+class _Block(NamedTuple):
+    """The words of some documents' runs in one array, which has those of overlapping runs once."""
+
+    runs: pa.RecordBatch
+    words: np.ndarray
+    ids: np.ndarray  # each word's document
+    at: np.ndarray  # each word's place in its document
+    rows: np.ndarray  # each passage's run
+    starts: np.ndarray  # each passage's first word
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, search: Search) -> _Block:
+        batch = batch.sort_by([("doc_id", "ascending"), ("first", "ascending")])
+        ids, firsts, passages = numbers(batch, "doc_id", "first", "passages")
+        # Runs that lie apart get a blank second margin, so that no excerpt reaches a neighbour.
+        sizes = passages + search.overhang
+        steps = sizes + 2 * search.slack
+        np.minimum(steps[:-1], np.diff(firsts), out=steps[:-1], where=ids[:-1] == ids[1:])
+        origins = offsets_of(steps)[:-1] + search.slack
+        words = np.zeros(steps.sum(), "<u4")
+        words[ranges(origins, sizes)] = _words_of(batch["words"], search)[0]
+        at, rows = ranges(firsts - 2 * search.slack, steps), np.arange(len(ids)).repeat(passages)
+        starts = ranges(origins + search.slack, passages)
+        return cls(batch, words, ids.repeat(steps), at, rows, starts)
+
+    def per_passage(self, values: pa.Array) -> np.ndarray:
+        """A value of each run, for each of its passages."""
+        return values.to_numpy(zero_copy_only=False)[self.rows]
+
+    def covered(self, starts: np.ndarray, span: int, margin: int = 0) -> np.ndarray:
+        """Whether each word's shingle lies in one of the passages, or within ``margin`` of one."""
+        changes = np.zeros(len(self.words) + 1, np.int64)
+        changes[starts - margin] += 1
+        changes[starts + span + margin] -= 1
+        return np.cumsum(changes[:-1]) > 0
+
+
+def _word_count(passages: DataFrame, search: Search) -> int:
+    return passages.agg(F.sum(F.col("passages") + search.overhang)).first()[0] or 0
+
+
+def _with_verbatim_repeats(passages: DataFrame, search: Search) -> DataFrame:
+    """The runs cut anew, with a source for the likely passages that an earlier document has too."""
+
+    def contents(batch: pa.RecordBatch) -> Holders:
+        block = _Block.of(batch, search)
+        starts = block.starts[block.per_passage(block.runs["is_likely"])]
+        hashes = window_hashes(block.words, search.min_words)[starts]
+        return Holders.of(hashes, block.ids[starts], block.at[starts], np.ones(len(starts), bool))
+
+    def with_sources(batch: pa.RecordBatch, holders: Holders) -> list[Columns]:
+        block = _Block.of(batch, search)
+        ids, at = block.ids[block.starts], block.at[block.starts]
+        shared, entries = holders.find(window_hashes(block.words, search.min_words)[block.starts])
+        sources, shifts = ids.copy(), np.zeros_like(at)
+        sources[shared] = holders.earliest[entries]
+        shifts[shared] = holders.at[entries] - at[shared]
+        is_repeat = (sources < ids) & block.per_passage(block.runs["is_likely"])
+        heads, sizes = runs(block.rows, is_repeat, sources * is_repeat, shifts * is_repeat)
+        rows, is_repeat = block.rows[heads], is_repeat[heads]
+        words = _excerpts(block.words, block.starts[heads], np.where(is_repeat, 1, sizes), search)
+        cut = {
+            "doc_id": ids[heads],
+            "first": at[heads],
+            "passages": sizes,
+            "source_doc_id": pa.array(sources[heads], mask=~is_repeat),
+            "shift": shifts[heads],
+            "similarity": pc.if_else(is_repeat, 1.0, block.runs["similarity"].take(rows)),
+            "is_likely": block.runs["is_likely"].take(rows),
+            "words": words,
+        }
+        return [cut]
+
+    return map_with_holders(passages, _word_count(passages, search), contents, with_sources, _RUNS)
+
+
+def _seams(verbatim: DataFrame) -> DataFrame:
+    """The passages where one verbatim run follows another, and so the margins can be new."""
+    ends = verbatim.selectExpr("doc_id", "first + passages AS first")
     return (
-        with_sources.where(F.col("doc_id") > F.col("source.doc_id"))
-        .withColumn("source_doc_id", F.col("source.doc_id"))
-        .withColumn("shift", F.col("source.first") - F.col("first"))
-        .select("doc_id", "first", "source_doc_id", "shift")
-        .withColumns({"passages": F.lit(1), "similarity": F.lit(1.0)})
+        verbatim.join(ends, ["doc_id", "first"], "semi")
+        .groupBy("words")
+        .agg(F.min(F.struct("doc_id", "first", "similarity")).alias("earliest"))
+        .select("earliest.*", F.lit(1).alias("passages"), "words")
     )
 
 
-def _edited_repeats(
-    shared: DataFrame, matches: DataFrame, texts: DataFrame, search: Search, keep: Keep
-) -> Iterator[DataFrame]:
-    """The matches among ``shared`` passages of those that ``matches`` leaves unexplained.
+def _edited_repeats(distinct: DataFrame, search: Search, keep: Keep) -> Iterator[DataFrame]:
+    """The matches among ``distinct`` passages of those that are still unexplained.
 
     Of equal passages only the first is a source. A passage leaves the search once it has a match,
     so a group of near copies isn't compared pair by pair.
     """
-    distinct = _without(shared, matches.where("similarity = 1"))
-    places = _shared_shingles(distinct, texts, search, keep)
-    unexplained, tried = _without(shared, matches), 0
-    while not (probes := keep(_probes(unexplained, places, tried, search))).isEmpty():
+    prefixes = keep(_prefixes(distinct, search))
+    probes = prefixes.where("is_probe").withColumn("section", F.expr(f"first DIV {_SECTION}"))
+    sources, tried = prefixes.where("NOT is_probe"), 0
+    while not probes.isEmpty():
         reach = max(tried, 1) * _HOLDER_GROWTH
-        candidates = keep(_with_holders(probes, places, tried, reach))
-        ids = candidates.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
-        involved = look_up(texts, keep(ids.distinct()), ["doc_id"])
-        found = keep(_earliest(_compared(candidates, involved, search, with_content=False)))
+        holders = keep(_ranked_holders(sources, probes, tried, reach + 1))
+        pairs = fan_out(holders.where(F.col("rank") <= reach), probes, ["shingle"], split_rows=True)
+        found = keep(_earliest(_matches(pairs.where("source_doc_id < doc_id"), search)))
         yield found
-        unfinished = probes.where(F.col("holders") > reach)
-        if unfinished.isEmpty():
+        untried = holders.where(F.col("rank") > reach).select("shingle", "source_doc_id")
+        if untried.isEmpty():
             return
-        unexplained, tried = _without(unfinished, found), reach
+        unfinished = look_up(probes, untried, ["shingle"]).where("source_doc_id < doc_id")
+        probes, tried = keep(_without(unfinished.drop("source_doc_id"), found)), reach
 
 
-def _without(passages: DataFrame, taken: DataFrame) -> DataFrame:
-    """The runs of passage starts that lie in a run of ``passages`` and in none of ``taken``."""
+def _prefixes(distinct: DataFrame, search: Search) -> DataFrame:
+    """Runs of passages under each of their rarest shingles, as probes and as sources.
 
-    def edges(rows: DataFrame, name: str) -> DataFrame:
-        ends = f"stack(2, first, 1, first + passages, -1) AS (at, {name})"
-        return rows.selectExpr("doc_id", ends)
-
-    in_order = Window.partitionBy("doc_id").orderBy("at")
-    is_left = (F.sum("wanted").over(in_order) > 0) & (F.sum("taken").over(in_order) == 0)
-    size = F.lead("at").over(in_order) - F.col("at")
-    return (
-        edges(passages, "wanted")
-        .unionByName(edges(taken, "taken"), allowMissingColumns=True)
-        .fillna(0)
-        .withColumns({"first": F.col("at"), "passages": size, "is_left": is_left})
-        .where("is_left AND passages > 0")
-        .select("doc_id", "first", "passages")
-    )
+    Two passages that match have at most ``slack`` unmatched shingles each. So the rarest shingle
+    that they match on is among the ``slack + 1`` rarest of both.
+    """
 
+    def shingles(batch: pa.RecordBatch) -> Holders:
+        block = _Block.of(batch, search)
+        places = np.flatnonzero(block.covered(block.starts, search.span, search.slack))
+        hashes = window_hashes(block.words, search.shingle_words)[places]
+        is_seam = block.per_passage(block.runs["similarity"]) == 1
+        is_held = block.covered(block.starts[~is_seam], search.span)[places]
+        return Holders.of(hashes, block.ids[places], np.zeros_like(places), is_held)
 
-def _shared_shingles(
-    passages: DataFrame, texts: DataFrame, search: Search, keep: Keep
-) -> DataFrame:
-    """Each place in the passages of a shingle that several documents have in theirs."""
-
-    def shingled(chunk: pa.RecordBatch) -> Columns:
-        content, offsets = flat_bytes(chunk["words"])
-        words, offsets = content.view("<u4"), offsets // _WORD_BYTES
-        rows = pc.list_parent_indices(chunk["runs"]).to_numpy()
-        firsts, sizes = (field.to_numpy() for field in chunk["runs"].flatten().flatten())
-        # An id can stand for several texts, and a run can then lie beyond the end of one.
-        room = np.diff(offsets)[rows] - search.shingle_words + 1 - firsts
-        is_wanted = np.zeros(len(words), bool)
-        sizes = np.clip(room, 0, sizes + search.span - 1)
-        is_wanted[ranges(offsets[rows] + firsts, sizes)] = True
-        places = np.flatnonzero(is_wanted)
-        rows = np.searchsorted(offsets, places, "right") - 1
-        shingles = window_hashes(words, search.shingle_words)[places].view(np.int64)
-        ids, at = chunk["doc_id"].to_numpy()[rows], places - offsets[rows]
-        return {"shingle": shingles, "doc_id": ids, "at": at, "role": _roles(shingles, ids)}
-
-    own_runs = F.collect_list(F.struct("first", "passages")).alias("runs")
-    earliest, last = F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last")
-    with working_tables(texts.sparkSession) as keep_briefly:
-        wanted = keep_briefly(passages.groupBy("doc_id").agg(own_runs))
-        words = look_up(_hashed_words(texts), wanted, ["doc_id"])
-        schema = "shingle long, doc_id long, at int, role byte"
-        places = keep_briefly(_only_shared(map_chunks(words, shingled, schema, "words"), "shingle"))
-        counts = places.groupBy("shingle").agg(earliest, last, F.count("*").alias("holders"))
-        shared = keep_briefly(counts.where("last > earliest").drop("last"))
-        return keep(look_up(places, shared, ["shingle"]))
-
-
-def _probes(passages: DataFrame, places: DataFrame, tried: int, search: Search) -> DataFrame:
-    """Shingles of which any source of a passage has one, unless all their holders were tried."""
-    rows = (
-        places.where("doc_id > earliest")
-        .drop("earliest")
-        .unionByName(passages.withColumnRenamed("first", "at"), allowMissingColumns=True)
-        .repartition("doc_id")
-        .sortWithinPartitions("doc_id")
+    schema = (
+        "is_probe boolean, shingle long, doc_id long, first int, passages int, words binary, "
+        "starts array<int>, anchors binary"
     )
+    rarest = partial(_rarest_shingles, search=search)
+    return map_with_holders(distinct, _word_count(distinct, search), shingles, rarest, schema)
+
+
+def _rarest_shingles(batch: pa.RecordBatch, holders: Holders, search: Search) -> list[Columns]:
+    """A block's probes and sources. A shingle that has no possible partner ranks first, as -1."""
+    block, holders = _Block.of(batch, search), holders.take(np.lexsort(holders[:2]))
+    places, ranks = holders.find(window_hashes(block.words, search.shingle_words))
+    is_known = block.covered(block.starts, search.span, search.slack)
+    backward, forward = np.full((2, len(block.words)), -1)
+    backward[places] = np.where(holders.earliest[ranks] < block.ids[places], ranks, -1)
+    forward[places] = np.where(holders.last[ranks] > block.ids[places], ranks, -1)
+    forward[~is_known] = -1
+
+    def as_runs(keys: np.ndarray, anchors: np.ndarray | None = None) -> Columns:
+        ranks, starts = keys >> 32, keys & 2**32 - 1
+        heads, sizes = runs(ranks, starts - np.arange(len(starts)), block.at[starts] // _SECTION)
+        # Neighbouring runs have most words in common, and so compress well side by side.
+        in_order = np.argsort(starts[heads])
+        ranks, starts, sizes = ranks[heads[in_order]], starts[heads[in_order]], sizes[in_order]
+        columns = {
+            "is_probe": np.full(len(starts), anchors is not None),
+            "shingle": holders.hashes[ranks],
+            "doc_id": block.ids[starts],
+            "first": block.at[starts],
+            "passages": sizes,
+            "words": _excerpts(block.words, starts, sizes, search),
+            **dict.fromkeys(["starts", "anchors"], pa.nulls(len(starts))),
+        }
+        if anchors is not None:
+            each, offsets = ranges(starts, sizes), offsets_of(sizes)
+            columns["starts"] = pa.ListArray.from_arrays(offsets, block.at[each])
+            columns["anchors"] = binaries(anchors[each].ravel(), offsets * anchors.shape[1])
+        return columns
 
-    def choose(batches: Batches) -> Iterator[Columns]:
-        for batch in whole_groups(batches, "doc_id"):
-            yield from _rarest_shingles(batch, search)
-
-    schema = "doc_id long, first int, passages int, at int, shingle long, holders long"
-    return map_partitions(rows, choose, schema).where(F.col("holders") > tried)
+    return [
+        as_runs(*_probe_keys(block, backward, search)),
+        as_runs(_source_keys(block, forward, is_known, search)),
+    ]
 
 
-def _rarest_shingles(rows: pa.RecordBatch, search: Search) -> Iterator[Columns]:
-    """A source lacks at most ``slack`` shingles of a passage, so it has one of any ``slack + 1``.
+def _probe_keys(block: _Block, ranks: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """``rank << 32 | start`` of the unexplained passages, and where their rarest shingles lie.
 
-    The rarest are chosen, beginning with those that no earlier document has. A passage with more
-    than ``slack`` of those, or with one at an end, has no source.
+    A passage with more than ``slack`` shingles that no earlier document has, or with one at an end,
+    has no source. And as a source has both its ends, no shingle commoner than those is needed.
     """
-    ids, at, sizes, shingles, holders = (
-        rows[name].fill_null(0).to_numpy()
-        for name in ("doc_id", "at", "passages", "shingle", "holders")
+    span, slack = search.span, search.slack
+    starts = block.starts[block.per_passage(block.runs["similarity"].is_null())]
+    starts = starts[_window_counts(ranks < 0, span)[starts] <= slack]
+    keys, anchors = [], np.zeros((len(ranks), slack + 1), np.int32)
+    for part in np.array_split(starts[:, None], len(starts) // _RANKED_AT_ONCE + 1):
+        inside = ranks[part + np.arange(span)]
+        rarest, steps = np.divmod(np.sort(inside * span + np.arange(span))[:, : slack + 1], span)
+        anchors[part[:, 0], : steps.shape[1]] = np.where(rarest < 0, steps[:, -1:], steps)
+        is_needed = (rarest >= 0) & (rarest <= np.minimum(inside[:, :1], inside[:, -1:]))
+        keys.append(_sorted_set((rarest << 32 | part)[is_needed]))
+    return np.sort(np.concatenate(keys)), anchors
+
+
+def _source_keys(
+    block: _Block, ranks: np.ndarray, is_known: np.ndarray, search: Search
+) -> np.ndarray:
+    """``rank << 32 | start`` of each document's different passages that a later one can match.
+
+    The partner of an end shingle can lie in a margin, so rare shingles there are listed too.
+    """
+    span, slack = search.span, search.slack
+    is_whole = _window_counts(is_known, span) == span
+    starts = np.flatnonzero(is_whole & (_window_counts(ranks < 0, span) <= slack))
+    contents = window_hashes(block.words, search.overhang + 1)[starts - slack]
+    starts = starts[np.unique(contents + mixed(block.ids[starts]), return_index=True)[1]]
+    keys = []
+    for part in np.array_split(starts[:, None], len(starts) // _RANKED_AT_ONCE + 1):
+        around = ranks[part + np.arange(-slack, span + slack)]
+        rarest = np.sort(around[:, slack : slack + span])[:, : slack + 1]
+        is_needed = (around >= 0) & (around <= rarest[:, -1:])
+        keys.append(_sorted_set((around << 32 | part)[is_needed]))
+    return np.sort(np.concatenate(keys))
+
+
+def _window_counts(flags: np.ndarray, width: int) -> np.ndarray:
+    totals = offsets_of(flags)
+    return totals[width:] - totals[:-width]
+
+
+def _sorted_set(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[runs(values)[0]]
+
+
+def _ranked_holders(sources: DataFrame, probes: DataFrame, tried: int, reach: int) -> DataFrame:
+    """The sources under each probed shingle, earliest first, from ``tried`` up to ``reach``."""
+    latest = probes.groupBy("shingle").agg(F.max("doc_id").alias("latest"))
+    described = ["doc_id", "first", "passages", "words"]
+    rank = F.row_number().over(Window.partitionBy("shingle").orderBy("doc_id", "first"))
+    return (
+        look_up(sources.select("shingle", *described), latest, ["shingle"])
+        .where("doc_id < latest")
+        .withColumn("rank", rank)
+        .where((F.col("rank") > tried) & (F.col("rank") <= reach))
+        .select("shingle", "rank", *(F.col(name).alias(f"source_{name}") for name in described))
     )
-    keys = np.unique(ids, return_inverse=True)[1] << 32 | at
-    places, known = np.unique(keys[holders > 0], return_index=True)
-    known = np.flatnonzero(holders)[known]
-    by_rarity = np.lexsort((shingles[known], holders[known]))
-    ranks = np.argsort(by_rarity)
-
-    starts = ranges(keys, sizes)
-    starts = starts[np.isin(starts, places) & np.isin(starts + search.span - 1, places)]
-    for part in np.array_split(starts, len(starts) // _RANKED_AT_ONCE + 1):
-        begin, end = np.searchsorted(places, [part, part + search.span])[:, :, None]
-        inside = begin + np.arange(search.span)
-        rarest = np.sort(np.where(inside < end, ranks[np.minimum(inside, end - 1)], len(ranks)))
-        spare = end - begin - (search.span - search.slack)
-        passages, columns = np.nonzero(np.arange(search.span) <= spare)
-        pairs = np.array([part[passages], known[by_rarity[rarest[passages, columns]]]])
-        firsts, chosen = pairs[:, np.lexsort(pairs)]
-        heads, lengths = runs(chosen, firsts - np.arange(len(firsts)))
-        yield {
-            **columns_of(rows.take(chosen[heads])),
-            "first": firsts[heads] & 2**32 - 1,
-            "passages": lengths,
-        }
 
 
-def _with_holders(probes: DataFrame, places: DataFrame, tried: int, reach: int) -> DataFrame:
-    """Runs of passages, each with an earlier holder of a probe, from ``tried`` up to ``reach``."""
-    rank = F.row_number().over(Window.partitionBy("shingle").orderBy("doc_id", "at"))
-    holders = (
-        places.join(probes.select("shingle"), "shingle", "semi")
-        .withColumn("rank", rank)
-        .where((F.col("rank") > tried) & (F.col("rank") <= reach))
-        .selectExpr("shingle", "doc_id AS source_doc_id", "at AS source_at")
+def _matches(pairs: DataFrame, search: Search) -> DataFrame:
+    """The passages of each probe that match one of the source that it is paired with."""
+    best = partial(_best_matches, search=search)
+    return map_chunks(pairs, best, _MATCHES, "words", _PAIRED_BYTES)
+
+
+def _alignments(pairs: pa.RecordBatch, search: Search) -> np.ndarray:
+    """Two passages are aligned if one of the probe's rarest shingles has the same place in both.
+
+    Gives the row of each such two and their steps into both runs, ordered by row, shift and step.
+    """
+    (own, origins), (other, other_origins) = (
+        _words_of(pairs[name], search) for name in ("words", "source_words")
     )
-    pair = ["doc_id", "source_doc_id", "shift"]
-    in_order = Window.partitionBy(*pair).orderBy("first", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        fan_out(holders, probes, ["shingle"], split_rows=True)
-        .where("source_doc_id < doc_id")
-        .withColumns({"shift": F.expr("source_at - at"), "end": F.expr("first + passages")})
-        .withColumn("leaves_gap", F.col("first") > reached)
-        .withColumn("run", F.count_if("leaves_gap").over(in_order))
-        .groupBy(*pair, "run")
-        .agg(F.min("first").alias("first"), (F.max("end") - F.min("first")).alias("passages"))
-        .drop("run")
+    own, other = (window_hashes(each, search.shingle_words) for each in (own, other))
+    firsts, passages, sizes = numbers(pairs, "first", "passages", "source_passages")
+    rows = pc.list_parent_indices(pairs["starts"]).to_numpy()
+    steps, sizes = pairs["starts"].flatten().to_numpy() - firsts[rows], sizes[rows]
+    anchors = flat_bytes(pairs["anchors"])[0].view(np.int32).reshape(passages.sum(), -1)
+    other_starts = ranges(other_origins[rows], sizes)
+    is_aligned = np.zeros(len(other_starts), bool)
+    for anchor in anchors[offsets_of(passages)[rows] + steps].T:
+        wanted = own[origins[rows] + steps + anchor]
+        is_aligned |= other[other_starts + anchor.repeat(sizes)] == wanted.repeat(sizes)
+    rows, steps = (each.repeat(sizes)[is_aligned] for each in (rows, steps))
+    other_steps = other_starts[is_aligned] - other_origins[rows]
+    return np.array([rows, steps, other_steps])[:, np.lexsort((steps, other_steps - steps, rows))]
+
+
+def _best_matches(pairs: pa.RecordBatch, search: Search) -> Columns:
+    rows, steps, other_steps = _alignments(pairs, search)
+    heads, counts = runs(rows, other_steps - steps)
+    sizes = steps[heads + counts - 1] - steps[heads] + 1 + search.overhang
+
+    def side(name: str, first_steps: np.ndarray) -> np.ndarray:
+        words, origins = _words_of(pairs[name], search)
+        excerpts = words[ranges(origins[rows[heads]] + first_steps - search.slack, sizes)]
+        # A blank after each excerpt keeps its shingles from being paired with those of the next.
+        return np.insert(excerpts, np.cumsum(sizes), 0)
+
+    own, other = side("words", steps[heads]), side("source_words", other_steps[heads])
+    starts = np.repeat(offsets_of(sizes + 1)[:-1] - steps[heads], counts) + steps
+    similarity = _similarities(own, other, search)[starts + search.slack]
+    ids, firsts, source_ids, source_firsts = (
+        each[rows] for each in numbers(pairs, "doc_id", "first", "source_doc_id", "source_first")
     )
+    firsts, shifts = firsts + steps, source_firsts + other_steps - firsts - steps
+    best = np.flatnonzero(similarity >= search.min_similarity)
+    best = best[np.lexsort([each[best] for each in (shifts, -similarity, source_ids, firsts, ids)])]
+    best = best[runs(ids[best], firsts[best])[0]]
+    return {
+        "doc_id": ids[best],
+        "first": firsts[best],
+        "passages": np.ones(len(best), np.int32),
+        "source_doc_id": source_ids[best],
+        "shift": shifts[best],
+        "similarity": similarity[best],
+    }
 
 
 def _earliest(matches: DataFrame) -> DataFrame:
     """Each matching passage with only the first of its sources, at its best place there."""
     source = F.struct("source_doc_id", -F.col("similarity"), "shift", "similarity")
     return (
-        matches.withColumn("first", F.explode(F.expr("sequence(first, first + passages - 1)")))
-        .groupBy("doc_id", "first")
+        matches.groupBy("doc_id", "first")
         .agg(F.min(source).alias("source"))
         .select("doc_id", "first", "source.source_doc_id", "source.shift", "source.similarity")
         .withColumn("passages", F.lit(1))
     )
 
 
+def _without(probes: DataFrame, found: DataFrame) -> DataFrame:
+    """The probes with only those ``starts`` for which nothing was found, if any are left."""
+    section = F.expr(f"first DIV {_SECTION}").alias("section")
+    taken = found.groupBy("doc_id", section).agg(F.collect_list("first").alias("taken"))
+    return (
+        probes.join(taken, ["doc_id", "section"], "left")
+        .withColumn("starts", F.coalesce(F.array_except("starts", "taken"), "starts"))
+        .where(F.size("starts") > 0)
+        .drop("taken")
+    )
+
+
 def _longest_runs(matches: DataFrame, search: Search) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("first", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

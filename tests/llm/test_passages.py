@@ -15,7 +15,7 @@ from moodtape.llm.compact_windows import Forest
 from moodtape.llm.documents import read_corpus_table
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, ids_and_texts, prose, words_of
-from tests.scale import as_if_large
+from tests.scale import as_if_large, rows_moved
 
 
 def shingles(words: list[str]) -> Counter:
@@ -144,6 +144,32 @@ def test_near_copies_are_covered_as_by_comparing_all_passages(spark):
     assert len(covered) == len(wanted) and covered == wanted
 
 
+def test_monotonous_texts_are_not_paired_place_by_place(spark):
+    # The texts, long runs of a few words, are made up for the test.
+    rng, vocabulary = random.Random(7), "abcdefghijkl"
+    texts = {
+        doc_id: "".join(f"{word} " * rng.randint(25, 44) for word in rng.sample(vocabulary, 6))
+        for doc_id in range(100)
+    }
+    with rows_moved(spark) as moved:
+        found = rows(passages.repeated_passages(documents(spark, texts)))
+    assert_sound_and_complete(texts, found)
+    assert any(row[-1] < 1 for row in found)
+    assert moved["written"] < 2 * sum(len(text.split()) for text in texts.values())
+
+
+def test_a_source_can_be_pieced_together_from_verbatim_repeats(spark):
+    # The texts and their edits are made up for the test.
+    rng, texts = random.Random(8), []
+    for _ in range(10):
+        words = prose(rng, 51).split()
+        texts += map(" ".join, [words[:50], words[1:], words, words[:25] + words[26:]])
+    found = rows(passages.repeated_passages(documents(spark, enumerate(texts))))
+    assert_sound_and_complete(dict(enumerate(texts)), found)
+    edited = [row[:4] for row in found if row[-1] < 1]
+    assert edited == [(copy, copy - 1, 0, 50) for copy in range(3, 40, 4)]
+
+
 def test_a_source_of_most_documents_is_compared_in_shards(spark):
     rng = random.Random(4)
     passage = prose(rng, 60)
