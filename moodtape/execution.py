@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+import threading
+import uuid
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -29,6 +31,24 @@ class StepsFailed(RuntimeError):
         self.errors = dict(errors)
 
 
+class SharedTables:
+    """Working tables for steps that run side by side. The first to ask for one writes it."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+        self._tables: dict[Hashable, DataFrame] = {}
+        self._locks: dict[Hashable, threading.Lock] = {}
+
+    def get(self, key: Hashable, rows: DataFrame, *parts: str) -> DataFrame:
+        """The key's table, made of ``rows`` if it is new. A filter on ``parts`` skips folders."""
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._tables:
+                folder = f"{self._folder}/{uuid.uuid4().hex}"
+                rows.write.partitionBy(*parts).parquet(folder)
+                self._tables[key] = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        return self._tables[key]
+
+
 def run_independently(spark: SparkSession, steps: Mapping[str, Callable[[], object]]) -> None:
     """Submit the steps side by side, so that they share the cluster and none can stop another."""
     with ThreadPoolExecutor(len(steps)) as pool:
@@ -77,6 +97,17 @@ def working_tables(spark: SparkSession) -> Iterator[Keep]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def shared_tables(spark: SparkSession) -> Iterator[SharedTables]:
+    """Give ``SharedTables`` in a new folder, which is removed at the end of the block."""
+    folder = store_folder(spark, None)
+    try:
+        yield SharedTables(folder)
+    finally:
+        location, file_system = hadoop_path(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Their lineage stays, so a lost executor loses nothing."""

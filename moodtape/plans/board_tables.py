@@ -5,7 +5,7 @@ How fetched rows reach a stored table is the business of :mod:`moodtape.plans.co
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,6 +26,7 @@ BOARD_DAY = ["board_id", "date"]
 COINS = ("bitcoin", "ethereum", "solana", "ripple")
 
 _RUN_AND_DAY = ("run_id", "date")
+_BAR_SLOTS = ("nasdaq", "sp500", "vix", "gold", "fx")
 _PREMIUM_CELLS = "local_price double, foreign_price double, fx_rate double, premium_percent double"
 
 # The leg of a premium that each feed supplies, in full runs and in daily runs.
@@ -40,8 +41,8 @@ class BoardTable:
     """``fetch`` gives the ``cells`` per ``board_id``, ``run_id`` and ``date``, decoding ``feeds``.
 
     A row takes data for one of the board's ``slots``, or for all with ``needs_all_slots``. A daily
-    run corrects its own day and the ``overlap_days`` before it. The dashboard knows the table as
-    ``file_name``.
+    run corrects its own day and the ``overlap_days`` before it. With ``takes_snapshots`` it gives
+    no other day than its own, from spot quotes. The dashboard knows the table as ``file_name``.
     """
 
     name: str
@@ -53,6 +54,7 @@ class BoardTable:
     needs_all_slots: bool = False
     reads_bars: bool = True
     overlap_days: int = 0
+    takes_snapshots: bool = False
 
     @property
     def schema(self) -> str:
@@ -67,15 +69,21 @@ class BoardTable:
         return ["market_bars"] * self.reads_bars + ["raw_payloads"] * bool(self.feeds)
 
     def inputs(self, landed: Landed) -> DataFrame:
-        """The ``series_id`` of every landed row that the table may use. No body is read."""
-        sources = [landed.bars] if self.reads_bars else []
+        """Each ``series_id`` that the table may use, with a ``count`` of its landed rows.
+
+        A series may be listed more than once, with a part of its count. No body is read.
+        """
+        sources = [_counted(landed, "bar_counts", landed.bars)] if self.reads_bars else []
         if self.feeds:
-            sources.append(landed.payloads.where(F.col("feed").isin(*self.feeds)))
-        return reduce(DataFrame.union, (rows.select("series_id") for rows in sources))
+            responses = _counted(landed, "response_counts", landed.payloads, "feed")
+            sources.append(responses.where(F.col("feed").isin(*self.feeds)))
+        return reduce(DataFrame.union, (rows.select("series_id", "count") for rows in sources))
 
     def with_inputs(self, boards: DataFrame, landed: Landed) -> DataFrame:
         """Those of the boards for which enough has landed that they might get a row."""
-        fed = subscriptions(boards, self.slots).join(self.inputs(landed).distinct(), "series_id")
+        inputs = self.inputs(landed).select("series_id")
+        series = inputs if landed.shared else inputs.distinct()
+        fed = subscriptions(boards, self.slots).join(series, "series_id", "semi")
         needed = len(self.slots) if self.needs_all_slots else 1
         enough = fed.groupBy("board_id").count().where(F.col("count") >= needed)
         return boards.join(enough, "board_id", "semi")
@@ -101,7 +109,7 @@ def _fetch_coins(landed: Landed) -> DataFrame:
 
 
 def _fetch_stocks(landed: Landed) -> DataFrame:
-    closes = _offer(fetches.market_closes(landed.bars, landed.runs), "bars")
+    closes = _offer(fetches.market_closes(_bars(landed, ["nasdaq", "sp500"]), landed.runs), "bars")
     scores = by_day(_offer(fetches.stock_scores(landed.records(*STOCK.feeds)), "scores"))
     legs = {
         "nasdaq": Leg("nasdaq", "bars"),
@@ -113,16 +121,14 @@ def _fetch_stocks(landed: Landed) -> DataFrame:
 
 
 def _fetch_volatility(landed: Landed) -> DataFrame:
-    closes = fetches.market_closes(landed.bars, landed.runs, skip_missing=True)
+    closes = fetches.market_closes(_bars(landed, ["vix"]), landed.runs, skip_missing=True)
     rounded = landed.wanted_days(closes).withColumn("value", round_scaled(F.col("value"), DECIMALS))
     return align(landed.boards, rounded, {"close_price": Leg("vix")}, _RUN_AND_DAY)
 
 
 def _fetch_coin_premium(landed: Landed) -> DataFrame:
-    offers = [
-        _decoded_legs(landed, _COIN_HISTORY, _COIN_QUOTES),
-        _offer(fetches.market_closes(landed.bars, _runs(landed, FULL)), "fx_rate"),
-    ]
+    closes = fetches.market_closes(_bars(landed, ["fx"], FULL), _runs(landed, FULL))
+    offers = [_decoded_legs(landed, _COIN_HISTORY, _COIN_QUOTES), _offer(closes, "fx_rate")]
     if DAILY in landed.modes:
         offers.append(_current_rates(landed))
     if landed.decoder and landed.run_ids(FULL):
@@ -138,12 +144,10 @@ def _fetch_coin_premium(landed: Landed) -> DataFrame:
 
 
 def _fetch_gold_premium(landed: Landed) -> DataFrame:
-    offers = [
-        _decoded_legs(landed, _GOLD_HISTORY, _GOLD_QUOTES),
-        _offer(fetches.market_closes(landed.bars, _runs(landed, FULL)), "foreign_price"),
-    ]
+    closes = fetches.market_closes(_bars(landed, ["gold"], FULL), _runs(landed, FULL))
+    offers = [_decoded_legs(landed, _GOLD_HISTORY, _GOLD_QUOTES), _offer(closes, "foreign_price")]
     if DAILY in landed.modes:
-        futures = fetches.last_closes(landed.bars, _runs(landed, DAILY))
+        futures = fetches.last_closes(_bars(landed, ["gold"], DAILY), _runs(landed, DAILY))
         offers += [_offer(_on_run_day(futures, landed), "foreign_price"), _current_rates(landed)]
     return _premiums(landed, ASSETS["gold"], offers).drop("run_mode")
 
@@ -191,8 +195,30 @@ def _dated_records(landed: Landed, history: Collection[str], quotes: Collection[
 
 
 def _current_rates(landed: Landed) -> DataFrame:
-    rates = fetches.current_rates(landed.records("fx_spot"), landed.bars, _runs(landed, DAILY))
-    return _offer(_on_run_day(rates, landed), "fx_rate")
+    bars = _bars(landed, ["fx"], DAILY)
+    rates = fetches.current_rates(landed.records("fx_spot"), bars, _runs(landed, DAILY))
+    return landed.reused("current_rates", _offer(_on_run_day(rates, landed), "fx_rate"))
+
+
+def _bars(landed: Landed, slots: Sequence[str], mode: str | None = None) -> DataFrame:
+    """Bars that include those of the series in some slots, from all runs or from one mode's.
+
+    For tables that share their scans, one scan files the bars by slot and mode.
+    """
+    if not landed.shared:
+        return landed.bars if landed.kept_bars is None else landed.kept_bars
+    followed = subscriptions(landed.boards, _BAR_SLOTS).select("series_id", "leg").distinct()
+    bars = landed.bars.join(landed.runs.drop("run_day"), "run_id").join(followed, "series_id")
+    filed = landed.reused("bars", bars, "leg", "run_mode")
+    wanted = filed.where(F.col("leg").isin([_BAR_SLOTS.index(slot) for slot in slots]))
+    return wanted.where(F.col("run_mode") == mode) if mode else wanted
+
+
+def _counted(landed: Landed, name: str, rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows with a ``count``. Where scans are shared, they are added up by series and ``keys``."""
+    if not landed.shared:
+        return rows.withColumn("count", F.lit(1))
+    return landed.reused(name, rows.groupBy("series_id", *keys).count())
 
 
 def _on_run_day(quotes: DataFrame, landed: Landed) -> DataFrame:
@@ -245,6 +271,7 @@ COIN_PREMIUM = BoardTable(
     fetch=_fetch_coin_premium,
     slots=("local_coin", "bitcoin", "fx"),
     needs_all_slots=True,
+    takes_snapshots=True,
 )
 GOLD_PREMIUM = BoardTable(
     name="gold_premium",
@@ -254,5 +281,6 @@ GOLD_PREMIUM = BoardTable(
     fetch=_fetch_gold_premium,
     slots=("local_gold", "gold", "fx"),
     needs_all_slots=True,
+    takes_snapshots=True,
 )
 BOARD_TABLES = (STOCK, COIN, VOLATILITY, COIN_PREMIUM, GOLD_PREMIUM)

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.execution import Keep, run_independently, working_tables
+from moodtape.execution import Keep, run_independently, shared_tables, working_tables
 from moodtape.operators.runs import DAILY, FULL, net_changes
 from moodtape.plans import board_tables
 from moodtape.plans.board_tables import BOARD_DAY, BOARD_TABLES, BoardTable, feeds_of
@@ -70,9 +70,11 @@ def collect(
                 csv.write(target.read(), "board_id", target.content_id)
         collected[table.name] = target.read()
 
-    with working_tables(spark) as keep:
+    with working_tables(spark) as keep, shared_tables(spark) as shared:
         layouts, decoder = feeds_with(field_paths or {}), Decoder(feeds_of(tables), keep)
         landed = Landed(spark, data_dir, through=through_run, layouts=layouts, decoder=decoder)
+        if len(tables) > 1:
+            landed = replace(landed, shared=shared)
         steps = {table.name: partial(update, table, landed, keep) for table in tables}
         run_independently(spark, steps)
     return {table.name: collected[table.name] for table in tables}
@@ -260,4 +262,8 @@ def _net_changes(
     rest = keep(table.with_inputs(unserved, landed))
     if rest.isEmpty():
         return usual
-    return usual.unionByName(of(landed.of_boards(rest, table.slots), stored_boards))
+    of_rest = landed.of_boards(rest, table.slots)
+    if table.takes_snapshots and DAILY in landed.modes:
+        # History, quotes and rates would each scan the sources again.
+        of_rest = of_rest.scanned_once(table.feeds, keep)
+    return usual.unionByName(of(of_rest, stored_boards))

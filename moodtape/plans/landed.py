@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.execution import Keep
+from moodtape.execution import Keep, SharedTables
 from moodtape.operators import fetches
 from moodtape.operators.align import subscriptions
 from moodtape.operators.runs import DAILY, FULL, is_recent, run_days
@@ -40,6 +40,9 @@ class Landed:
     only_boards: DataFrame | None = None
     only_series: DataFrame | None = None
     opened: dict[str, Any] = field(default_factory=dict)
+    listing: threading.Lock = field(default_factory=threading.Lock)
+    shared: SharedTables | None = None
+    kept_bars: DataFrame | None = None
 
     @cached_property
     def boards(self) -> DataFrame:
@@ -69,15 +72,23 @@ class Landed:
             return self.decoder.records(self, feeds)
         return valid_records(self.payloads, feeds, self.layouts)
 
+    def reused(self, name: str, rows: DataFrame, *parts: str) -> DataFrame:
+        """The rows, computed once for all who ask by that name in these runs, if ``shared``."""
+        if not self.shared:
+            return rows
+        return self.shared.get((name, self.modes, self.after, self.through), rows, *parts)
+
     def run_ids(self, *modes: str) -> list[int]:
         """The ids of these runs, or of some modes' runs, in order. The calendar bounds them."""
 
         def listed() -> list:
             return sorted(self._table("collection_runs").select("run_id", "run_mode").collect())
 
+        with self.listing:
+            runs = self._once("runs", listed)
         return [
             run.run_id
-            for run in self._once("runs", listed)
+            for run in runs
             if run.run_mode in self.modes and run.run_mode in (modes or self.modes)
             if self.after is None or run.run_id > self.after
             if self.through is None or run.run_id <= self.through
@@ -94,7 +105,11 @@ class Landed:
     def of_boards(self, boards: DataFrame, slots: Sequence[str]) -> Landed:
         """The data of some boards. Responses for other series are left undecoded."""
         series = subscriptions(boards, slots).select("series_id")
-        return replace(self, only_boards=boards, only_series=series, decoder=None)
+        return replace(self, only_boards=boards, only_series=series, decoder=None, shared=None)
+
+    def scanned_once(self, feeds: Collection[str], keep: Keep) -> Landed:
+        """The same data for several readers: the bars are copied, and the feeds decoded once."""
+        return replace(self, kept_bars=keep(self.bars), decoder=Decoder(feeds, keep))
 
     def wanted_days(self, values: DataFrame) -> DataFrame:
         """Drop what daily runs fetched for days before the ``recent_days``, if those are set."""

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moodtape.plans.board_tables import BoardTable
 from moodtape.plans.landed import Landed
@@ -25,7 +26,8 @@ def apply_new_runs(table: BoardTable, target: StoredTable, landed: Landed, apply
     """Bring ``target`` up to the last of the landed runs. Without new input, nothing is written."""
 
     def input_rows(after: int | None, through: int) -> int:
-        return table.inputs(replace(landed, after=after, through=through)).count()
+        inputs = table.inputs(replace(landed, after=after, through=through))
+        return inputs.agg(F.sum("count")).collect()[0][0] or 0
 
     def make_pass(after: int | None, through: int) -> None:
         last_pass = {"after": after, "through": through, "input_rows": input_rows(after, through)}
