collect_from_site_history: scan site files once, reuse decoded runs

Symptom: Each table scanned all CSV files for its own, and boards without seeded rows read and decoded the daily runs a second time.
Evidence: On 0.05 GB the job read 15,848,159 rows in 240 stages, with 5 scans of csv_files, 6 of market_bars and 7 of raw_payloads.
Fix: One scan sorts out the site files; stock and volatility boards without rows reuse the bars and records just read; the premiums, whose daily runs give only their own day, take one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1135 -> 844 s, shuffle 0.91 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 1.70 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 197 -> 195 MB; at 6 GB of input CPU 2740 -> 2257 s, shuffle 5.62 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 25.53 -> 9.84 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 591 -> 583 MB; with hot keys, at 1 GB of input CPU 1138 -> 879 s, shuffle 0.81 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 1.55 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 196 -> 196 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.execution import Keep, run_independently, shared_tables, working_tables
+from moodtape.operators.fetches import FALLBACK_COIN_FEED
 from moodtape.operators.runs import DAILY, FULL, net_changes
 from moodtape.plans import board_tables
 from moodtape.plans.board_tables import BOARD_DAY, BOARD_TABLES, BoardTable, feeds_of
@@ -243,27 +244,49 @@ def _net_changes(
     from earlier runs, and only the recent days of daily ones. Everything is read only for the rest.
     Input of less than a megabyte per core isn't worth those further jobs, and is rebuilt in one.
     """
-
-    def of(some: Landed, boards_with_rows: DataFrame | None = None) -> DataFrame:
-        return net_changes(table.fetch(some), some.runs, table.overlap_days, boards_with_rows)
-
-    recent, newest_full = replace(landed, recent_days=table.overlap_days), landed.last_run_id(FULL)
-    if newest_full is not None:
-        if all(map(landed.is_small, table.sources)):
-            return of(landed, stored_boards)
-        usual = served = keep(of(replace(recent, after=newest_full - 1)).where("is_rebuilt"))
-    elif stored_boards is not None:
-        served = stored_boards.distinct()
-        usual = of(recent).join(served, "board_id", "semi")
-    else:
-        return of(landed)
-
-    unserved = landed.boards.join(served.select("board_id").distinct(), "board_id", "anti")
-    rest = keep(table.with_inputs(unserved, landed))
+    newest_full = landed.last_run_id(FULL)
+    if newest_full is None and stored_boards is not None:
+        return _daily_changes(table, keep, landed, stored_boards).where("board_id IS NOT NULL")
+    if newest_full is None or all(map(landed.is_small, table.sources)):
+        return _changes(table, landed, stored_boards)
+
+    recent = replace(landed, recent_days=table.overlap_days, after=newest_full - 1)
+    usual = keep(_changes(table, recent).where("is_rebuilt"))
+    rest = keep(_unserved(table, landed, usual))
     if rest.isEmpty():
         return usual
     of_rest = landed.of_boards(rest, table.slots)
     if table.takes_snapshots and DAILY in landed.modes:
         # History, quotes and rates would each scan the sources again.
         of_rest = of_rest.scanned_once(table.feeds, keep)
-    return usual.unionByName(of(of_rest, stored_boards))
+    return usual.unionByName(_changes(table, of_rest, stored_boards))
+
+
+def _daily_changes(
+    table: BoardTable, keep: Keep, landed: Landed, stored_boards: DataFrame
+) -> DataFrame:
+    """The ``_net_changes`` of runs that are all daily, for a table that has rows."""
+    if table.takes_snapshots:
+        # A run gives only its own day, so a board without rows needs no more than the others.
+        return _changes(table, landed, stored_boards)
+    usual = _changes(table, replace(landed, recent_days=table.overlap_days))
+    rest = keep(_unserved(table, landed, stored_boards))
+    if rest.isEmpty():
+        return usual
+    of_rest = landed.of_boards(rest, table.slots)
+    if FALLBACK_COIN_FEED not in table.feeds:
+        # All that these runs brought has just been decoded and filed, except for the fallback.
+        of_rest = replace(of_rest, decoder=landed.decoder, shared=landed.shared)
+    return usual.join(rest, "board_id", "anti").unionByName(_changes(table, of_rest))
+
+
+def _changes(
+    table: BoardTable, landed: Landed, stored_boards: DataFrame | None = None
+) -> DataFrame:
+    return net_changes(table.fetch(landed), landed.runs, table.overlap_days, stored_boards)
+
+
+def _unserved(table: BoardTable, landed: Landed, served: DataFrame) -> DataFrame:
+    """The boards that have no row in ``served``, but might get one from the landed runs."""
+    unserved = landed.boards.join(served.select("board_id").distinct(), "board_id", "anti")
+    return table.with_inputs(unserved, landed)

@@ -8,12 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.execution import run_independently
+from moodtape.execution import SharedTables, run_independently, shared_tables
 from moodtape.functions.numbers import parse_number
 from moodtape.operators.dedupe import keep_last
 from moodtape.operators.runs import DAILY
 from moodtape.plans.board_tables import BOARD_DAY, BOARD_TABLES, BoardTable
-from moodtape.plans.collection import collect, seed
+from moodtape.plans.collection import collect, open_table, seed
 from moodtape.plans.consolidation import COIN_FILE_SPELLINGS
 from moodtape.session import store_folder
 from moodtape.sources import csv_text
@@ -42,14 +42,23 @@ def collect_from_site_history(
     root = store_folder(spark, store_dir)
     boards = read_table(spark, data_dir, "boards")
     files = read_table(spark, data_dir, "csv_files").join(boards, "board_id", "semi")
+    name_of = {table: (file_names or {}).get(table.name, table.file_name) for table in BOARD_TABLES}
+    names = list(name_of.values())
+    site_files = csv_text.files_named(files, csv_text.SITE_FOLDER, names).withColumn(
+        "name_no", F.array_position(F.lit(names), F.col("file_name"))
+    )
 
-    def take_over(table: BoardTable) -> None:
-        name = (file_names or {}).get(table.name, table.file_name)
-        published = csv_text.files_named(files, csv_text.SITE_FOLDER, [name])
+    def take_over(table: BoardTable, shared: SharedTables) -> None:
+        # One scan sorts out the files of all tables. A table that exists takes none.
+        exists = open_table(spark, root, table).version > 0
+        by_name = site_files if exists else shared.get("site_files", site_files, "name_no")
+        published = by_name.where(F.col("name_no") == names.index(name_of[table]) + 1)
         headers = {**COIN_FILE_SPELLINGS, **(spellings or {}).get(table.name, {})}
         seed(spark, root, table, history_in_files(published, table.cell_names, headers))
 
-    run_independently(spark, {table.name: partial(take_over, table) for table in BOARD_TABLES})
+    with shared_tables(spark) as shared:
+        steps = {table.name: partial(take_over, table, shared) for table in BOARD_TABLES}
+        run_independently(spark, steps)
     tables = collect(spark, data_dir, root, DAILY, export=False, field_paths=field_paths)
     key = ["board_id", "table_name", "date"]
     cells = (

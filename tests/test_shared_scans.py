@@ -8,9 +8,10 @@ from moodtape.execution import StepsFailed
 from moodtape.operators.runs import DAILY, FULL
 from moodtape.plans.board_tables import BOARD_TABLES, GOLD_PREMIUM, STOCK, VOLATILITY
 from moodtape.plans.collection import collect
+from moodtape.plans.takeover import collect_from_site_history
 from moodtape.sinks.commits import CommitLog
 from tests.compare import rows
-from tests.landing import Landing, day
+from tests.landing import Landing, day, millis
 from tests.scale import as_if_large, rows_moved
 
 UNFOLLOWED_BARS = 5000
@@ -72,3 +73,62 @@ def test_a_shared_scan_that_fails_stops_only_the_tables_that_need_it(spark, land
         collect(spark, data_dir, store_dir, DAILY, export=False)
     assert list(failure.value.errors) == [table.name for table in BOARD_TABLES if table.reads_bars]
     assert CommitLog(spark, f"{store_dir}/coin").latest().progress == run
+
+
+def test_a_takeover_scans_the_files_once_and_the_bars_twice(spark, landing, store_dir):
+    slots = {"nasdaq_id": 1, "vix_id": 2, "local_gold_id": 3, "gold_id": 4, "fx_id": 5}
+    seeded, new = landing.board(**slots), landing.board(**slots)
+    for name in ("stock.csv", "vix_index.csv", "gold.csv"):
+        landing.file(seeded, "site", name, "date\n2023-12-31")
+    for _ in range(UNFOLLOWED_BARS):
+        landing.file(seeded, "site", "notes.csv", "")
+    run = landing.run(DAILY, 20)
+    landing.payload("gold_spot", 3, run, '<p class="no_today">8</p>')
+    for series in (1, 2, 4, 5):
+        landing.bar(series, run, 1, 1.0)
+        landing.bar(series, run, 20, 2.0)
+    land_unfollowed_bars(landing, run)
+    data_dir = landing.land()
+
+    with as_if_large(spark), rows_moved(spark) as moved:
+        cells = collect_from_site_history(spark, data_dir, store_dir)
+    assert moved["read"] < 4 * UNFOLLOWED_BARS
+    first_cells = cells.where("column_name IN ('nasdaq', 'close_price', 'local_price')")
+    assert rows(first_cells.dropna().select("board_id", "table_name", "date")) == [
+        *((seeded, name, day(20)) for name in ("gold_premium", "stock", "volatility")),
+        (new, "gold_premium", day(20)),
+        *((new, name, day(number)) for name in ("stock", "volatility") for number in (1, 20)),
+    ]
+
+    with rows_moved(spark) as moved:
+        collect_from_site_history(spark, data_dir, store_dir)
+    assert moved["read"] < 2 * UNFOLLOWED_BARS
+
+
+def test_a_takeover_copes_with_null_ids_odd_texts_and_one_file_for_two_tables(spark, landing):
+    slots = {"sentiment_id": 1, "local_coin_id": 2, "bitcoin_id": 3, "fx_id": 4}
+    seeded, new = landing.board(**slots), landing.board(**slots)
+    landing.board(board_id=None, **slots)
+    for _ in range(2):
+        landing.file(seeded, "site", "", "date,sentiment,local_price\n2023-12-31,5,6")
+    landing.file(new, "site", "", None)
+    landing.file(None, "site", "", "date,sentiment\n2023-12-31,7")
+    run = landing.run(DAILY, 2)
+    scores = [{"x": millis(number), "y": number} for number in (1, 2)]
+    landing.payload("stock_sentiment", 1, run, {"sentiment_historical": {"data": scores}})
+    landing.payload("local_ticker", 2, run, [{"trade_price": 9}])
+    landing.payload("foreign_ticker", 3, run, {"price": 3})
+    landing.bar(4, run, 2, 3.0)
+
+    names = {"stock": "", "coin_premium": ""}
+    cells = collect_from_site_history(spark, landing.land(), file_names=names)
+    some = cells.where("column_name IN ('sentiment', 'local_price')").drop("column_name")
+    assert rows(some) == [
+        (seeded, "coin_premium", day(0), 6.0),
+        (seeded, "coin_premium", day(2), 9.0),
+        (seeded, "stock", day(0), 5.0),
+        (seeded, "stock", day(2), 2.0),
+        (new, "coin_premium", day(2), 9.0),
+        (new, "stock", day(1), 1.0),
+        (new, "stock", day(2), 2.0),
+    ]
