rolling_indicators: shuffle the log once, by series

Symptom: The log was shuffled by series and day to find each day's last write, and again by series for the windows.
Evidence: On 0.03 GB the two shuffles wrote 42 and 28 MB, and the aggregate before the first only cut 2,540,948 rows to 2,365,767.
Fix: Shuffle once by series and pick the last write there; a scan of the ids finds busy series, which are still reduced first. Partitions are not merged and the range sorts drop the date, to hold task memory down.
Effect: at 1 GB of input CPU 420 -> 424 s, shuffle 0.75 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 772 -> 180 MB; at 6 GB of input CPU 1669 -> 1359 s, shuffle 4.60 -> 2.51 GB, spill 3.23 -> 0.00 GB, read 1.40 -> 1.44 GB, longest task 41 -> 12 s, peak JVM execution memory of a task 1577 -> 516 MB; with hot keys, at 1 GB of input CPU 359 -> 418 s, shuffle 0.64 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.51 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 671 -> 180 MB.

@@ -2,7 +2,7 @@
 
 Every operator starts by reducing the log to one row per series and day, with a map-side aggregate.
 After that the calendar bounds a series' size, however often it was rewritten, which is what makes
-a window or an array per series safe.
+a window or an array per series safe. ``stored_days_by_series`` does so only for the busy series.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moodtape.functions.bands import is_score
 from moodtape.functions.dates import days_through, utc_day
 from moodtape.functions.numbers import finite
+from moodtape.operators import skew
 from moodtape.operators.dedupe import keep_first, keep_last
 from moodtape.sizing import as_lookup, drop_unused
 
@@ -60,6 +61,30 @@ def stored_days(observations: DataFrame) -> DataFrame:
     return keep_last(log, DAY_KEY, ["obs_id"]).drop("obs_id")
 
 
+def stored_days_by_series(observations: DataFrame) -> DataFrame:
+    """The ``stored_days`` with each series in one partition, in one shuffle instead of two.
+
+    Few days are written twice, so it is cheaper to pick the last write after that shuffle. A scan
+    of the ids first finds the series that would swamp a task, and those are still reduced before.
+    """
+    busy = skew.busy_keys(observations, ["series_id"], skew.ROWS_PER_SHARD).collect()
+    is_busy = F.coalesce(F.col("series_id").isin([row.series_id for row in busy]), F.lit(False))
+    # A write without an id has no place in the order, and gives its day no value.
+    value = F.when(F.col("obs_id").isNotNull(), F.col("value")).alias("value")
+    log = writes(observations.where(~is_busy)).select(*DAY_KEY, value, "obs_id")
+    reduced = stored_days(observations.where(is_busy))
+    newest_first = Window.partitionBy(*DAY_KEY).orderBy(F.desc("obs_id"))
+    # Adaptive execution would merge partitions by their compressed size, whatever is sorted next.
+    partitions = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        log.unionByName(reduced, allowMissingColumns=True)
+        .repartition(partitions, "series_id")
+        .withColumn("recency", F.row_number().over(newest_first))
+        .where("recency = 1")
+        .select(*DAY_KEY, "value")
+    )
+
+
 def valued_days(observations: DataFrame) -> DataFrame:
     """The stored days that have a value."""
     return stored_days(observations).where("value IS NOT NULL")
@@ -75,9 +100,13 @@ def scores_on_scale(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     return sentiment_days(observations, catalog).where(is_score(F.col("value")))
 
 
-def price_days(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The days of the price series that have a positive value, with their ``kind``."""
-    return _of_series(stored_days(observations).where("value > 0"), catalog.where(~is_sentiment()))
+def price_days(observations: DataFrame, catalog: DataFrame, by_series: bool = False) -> DataFrame:
+    """The days of the price series that have a positive value, with their ``kind``.
+
+    With ``by_series`` each series lies in one partition, so windows over it need no shuffle.
+    """
+    days = stored_days_by_series(observations) if by_series else stored_days(observations)
+    return _of_series(days.where("value > 0"), catalog.where(~is_sentiment()))
 
 
 def with_previous(days: DataFrame) -> DataFrame:

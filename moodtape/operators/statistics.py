@@ -48,7 +48,7 @@ def with_trailing_range(days: DataFrame, width: int) -> DataFrame:
     the tail of the block before: two running aggregates, whatever the width.
     """
     value, is_tail = F.col("value"), F.col("is_tail")
-    day_number = F.unix_date("date")
+    day_number, own_day = F.unix_date("date"), F.col("block") * width + F.col("offset")
     block = Window.partitionBy("series_id", "block")
     head = block.orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
     tail = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
@@ -57,6 +57,7 @@ def with_trailing_range(days: DataFrame, width: int) -> DataFrame:
         days.withColumn("is_tail", F.explode(F.lit([False, True])))
         .withColumn("block", F.floor(day_number / width) + is_tail.cast("int"))
         .withColumn("offset", F.pmod(day_number, width))
+        .drop("date")  # Block and offset tell it, so the sorts need not carry it.
         .withColumns({"low": F.min(tail_value).over(tail), "high": F.max(tail_value).over(tail)})
         .where(~is_tail)
         .withColumns(
@@ -65,7 +66,8 @@ def with_trailing_range(days: DataFrame, width: int) -> DataFrame:
                 "high": F.greatest("high", F.max(value).over(head)),
             }
         )
-        .drop("is_tail", "block", "offset")
+        .withColumn("date", F.date_from_unix_date(own_day.cast("int")))
+        .select(*days.columns, "low", "high")
     )
 
 

@@ -22,10 +22,12 @@ def rolling_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.avg(value).over(history.day_range(1 - days, 0, "series_id")).alias(f"mean_{days}")
 
     prices = history.price_days(
-        read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "series_catalog")
+        read_table(spark, data_dir, "observations"),
+        read_table(spark, data_dir, "series_catalog"),
+        by_series=True,
     )
     peak = F.max(value).over(history.day_range(Window.unboundedPreceding, 0, "series_id"))
-    return with_trailing_range(prices.repartition("series_id"), 365).select(
+    return with_trailing_range(prices, 365).select(
         *history.DAY_KEY,
         value,
         mean(30),
